@@ -1,0 +1,35 @@
+"""The values that hold a large share of a table, found in one pass without shuffling its rows."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhall.functions.columns import ColumnOrName, as_column
+
+_MERGE_GROUPS = 256
+
+
+def frequent_values(rows: DataFrame, value: ColumnOrName, min_share: float) -> DataFrame:
+    """The non-null values whose estimated share of the rows is at least ``min_share``.
+
+    Returns ``value``, its ``estimate`` and the exact ``total`` of non-null values: at most
+    ``2 / min_share`` rows. An estimate is off by less than a quarter of ``min_share * total``.
+    """
+    # A frequent-items sketch that tracks n values errs by under 3.5 / n of the total.
+    tracked = F.lit(math.ceil(14 / min_share))
+    reported = F.lit(math.ceil(2 / min_share))
+    values = rows.select(as_column(value).alias("value")).dropna()
+    # Merging in two levels keeps any one task from receiving the sketch of every input file.
+    sketches = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
+        F.count("*").alias("total"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    return (
+        sketches.agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .where(F.col("total") > 0)
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)), "total")
+        .toDF("value", "estimate", "total")
+        .where(F.col("estimate") >= F.col("total") * min_share)
+    )
