@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def company_segments(
     habits = materialize(buying_habits(companies, engagements, as_of))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(1))
-    points = habits.withColumn("features", _standardised(habits))
+    points = habits.withColumn("features", array_to_vector(_standardised(habits)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
     centres = model.clusterCenters()
     most_frequent_first = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])

@@ -73,12 +73,13 @@ def _compare_with_each(
 
 
 def _sweep(rows: DataFrame, value: str, bands: DataFrame) -> DataFrame:
-    def band_ends(end: str, phase: int, step: int) -> DataFrame:
+    def band_ends(end: str, phase: int, direction: int) -> DataFrame:
+        step = F.when(F.col("low") <= F.col("high"), direction)
         return bands.select(
             end,
             F.col(end).alias("at"),
             F.lit(phase).alias("phase"),
-            F.lit(step).alias("step"),
+            step.alias("step"),
             (F.col("rate") * step).alias("rate_step"),
             F.when(F.col("rate").isNotNull(), step).alias("rated_step"),
         )

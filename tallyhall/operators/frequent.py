@@ -26,9 +26,10 @@ def frequent_values(rows: DataFrame, value: ColumnOrName, min_share: float) -> D
         F.count("*").alias("total"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Without a grouping key an empty partition would yield a blank sketch, which Spark cannot merge.
     return (
-        sketches.agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
+        sketches.groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)), "total")
         .toDF("value", "estimate", "total")
         .where(F.col("estimate") >= F.col("total") * min_share)

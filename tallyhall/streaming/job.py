@@ -76,6 +76,8 @@ class StreamJob(ABC):
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
+            # Spark saves a batch's state only if all of it is computed, even when it is a replay.
+            batch.count()
             self.store(batch, f"batch {number}")
 
 
