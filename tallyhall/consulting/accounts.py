@@ -99,9 +99,9 @@ def network_rank(
     damping: float = 0.85,
 ) -> DataFrame:
     """How central each professional and company is in the web of engagements. Scores add to 1."""
-    pairs = engagements.groupBy(*PAIR).agg(F.count_distinct("engagement_id").alias("weight"))
-    staffed = lookup(pairs, professionals.select("professional_id"), "professional_id", "left_semi")
-    links = lookup(staffed, companies.select("company_id"), "company_id", "left_semi")
+    links = engagements.groupBy(*PAIR).agg(F.count_distinct("engagement_id").alias("weight"))
+    for key, known in zip(PAIR, (professionals, companies), strict=True):
+        links = lookup(links, known.select(key), key, skew_from=engagements)
     return two_sided_rank(links, *PAIR, "weight", iterations, damping).select(
         F.when(F.col("is_left"), "professional").otherwise("company").alias("node_type"),
         F.col("node").alias("node_id"),

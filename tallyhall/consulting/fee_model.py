@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import instant
 from tallyhall.operators.effects import AMOUNT, AdditiveModel
 from tallyhall.operators.lookups import lookup
+from tallyhall.sources.scratch import materialize
 
 FACTORS = [
     "salary_step",
@@ -37,15 +38,17 @@ def predicted_fees(
         "profession_id",
         F.floor(F.log2("salary") * STEPS_PER_DOUBLING).alias("salary_step"),
     )
+    sectors = companies.select("company_id", "sector_id")
 
     def described(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("price_year", F.least(F.year("ended_at"), F.lit(last_training_year)))
         staffed = lookup(dated, staff, "professional_id", "left")
-        return lookup(staffed, companies.select("company_id", "sector_id"), "company_id", "left")
+        return lookup(staffed, sectors, "company_id", "left", skew_from=rows)
 
     is_past = F.col("ended_at") < instant(cutoff)
     training = described(engagements.where(is_past & (F.col("fee") > 0)))
     model = AdditiveModel.fit(training, "fee", FACTORS, AMOUNT, SHRINKAGE)
-    return model.predict(described(engagements.where(~is_past)), "predicted_fee").select(
+    recent = materialize(described(engagements.where(~is_past)))
+    return model.predict(recent, "predicted_fee").select(
         "engagement_id", "professional_id", "company_id", "fee", "predicted_fee"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.arithmetic import MONEY_TOTAL, ratio, rounded_mean, whole_pesos
 from tallyhall.functions.dates import in_month, in_year, month_of, year_before
 from tallyhall.functions.text import surnames_first
-from tallyhall.operators.lookups import code_list, with_labels, with_match_flag
+from tallyhall.operators.lookups import code_list, with_labels, with_match_flags
 from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
@@ -91,14 +91,16 @@ def fee_reconciliation(
     professionals: DataFrame, engagements: DataFrame, code_labels: DataFrame
 ) -> DataFrame:
     """All engagements and fees by month, split by whether ``monthly_fees`` shows them or why not."""
-    checked = professionals
-    for name in ("profession", "district"):
-        checked = with_match_flag(checked, code_list(code_labels, name), f"{name}_id", f"has_{name}")
+    checked = with_match_flags(
+        professionals,
+        profession_id=code_list(code_labels, "profession"),
+        district_id=code_list(code_labels, "district"),
+    )
     outcome = (
         F.when(F.col("end_month").isNull(), "no_end")
-        .when(F.col("has_profession").isNull(), "no_professional")
-        .when(~F.col("has_profession"), "no_profession")
-        .when(~F.col("has_district"), "no_district")
+        .when(F.col("has_profession_id").isNull(), "no_professional")
+        .when(~F.col("has_profession_id"), "no_profession")
+        .when(~F.col("has_district_id"), "no_district")
         .otherwise("reported")
     )
     return (

@@ -36,7 +36,7 @@ def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Colu
     """
     divisor = F.nullif(as_column(denominator), F.lit(0))
     halves = F.call_function("div", as_column(numerator) * 2, divisor)
-    return halves - F.call_function("div", halves, F.lit(2))
+    return F.round(halves * exact(0.5)).cast("bigint")
 
 
 def rounded_mean(amount: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from tallyhall.functions.dates import (
 from tallyhall.functions.formats import date_text, money_text, percent_text
 from tallyhall.functions.text import join_text
 from tallyhall.lending.loans import current_loans, returned_late
-from tallyhall.operators.lookups import lookup, with_labels
+from tallyhall.operators.lookups import code_list, lookup
 from tallyhall.operators.ordered import rank_rows, sort_rows
 from tallyhall.sources.layouts import SORT_MONTH
 from tallyhall.sources.sql_text import select_sql
@@ -50,10 +50,11 @@ def late_return_fines(
 
     As in the fines view, a row is listed once for each discount of the student's program.
     """
-    enrolled = with_labels(students, code_labels, "program").select("student_id", "program_id")
-    borrowed = lookup(loans.where(returned_late()), enrolled, "student_id")
-    priced = lookup(borrowed, _prices(books), "book_id")
-    discounted = lookup(priced, fine_discounts(rate_rules), "program_id", "left")
+    late = loans.where(returned_late())
+    programs = code_list(code_labels, "program").select("program_id")
+    discounts = lookup(programs, fine_discounts(rate_rules), "program_id", "left")
+    enrolled = _with_price_and_program(late, books, students, skew_from=late)
+    discounted = lookup(enrolled, discounts, "program_id", skew_from=students)
     return discounted.select("loan_id", "student_id", "book_id", "returned_at", *_fine_columns())
 
 
@@ -88,7 +89,9 @@ def publish_late_fines(
         JOIN {table("books")} USING (book_id)
         JOIN {table("students")} USING (student_id)
         JOIN programs USING (program_id)
+        ORDER BY returned_at DESC, loan_id, spark_partition_id()
     """
+    # Fines are worked out and formatted after the sort, which has spread the rows evenly.
     fined = select_sql(spark, matched, ["*", *_fine_columns()])
     printed = [
         "loan_id",
@@ -103,11 +106,8 @@ def publish_late_fines(
         percent_text("discount_pct").alias("discount_pct"),
         money_text("final_fine").alias("final_fine"),
     ]
-    report = select_sql(spark, fined, printed)
     warehouse.drop_view(name)
-    return warehouse.create_view(
-        name, f"{report} ORDER BY returned_at DESC, loan_id, spark_partition_id()"
-    )
+    return warehouse.create_view(name, select_sql(spark, fined, printed))
 
 
 def publish_late_counts(warehouse: Warehouse, name: str, loans: str, due_year: int) -> DataFrame:
@@ -136,10 +136,10 @@ def fine_statements(
 ) -> DataFrame:
     """What each student owes per year: every loan billed once, at the program's best discount."""
     best_discounts = fine_discounts(rate_rules).groupBy("program_id").agg(F.max("pct").alias("pct"))
-    borrowers = lookup(students, best_discounts, "program_id", "left").select("student_id", "pct")
     late = current_loans(loans).where(returned_late())
+    enrolled = _with_price_and_program(late, books, students, skew_from=loans)
     return (
-        lookup(lookup(late, _prices(books), "book_id"), borrowers, "student_id")
+        lookup(enrolled, best_discounts, "program_id", "left", skew_from=students)
         .select("*", *_fine_columns())
         .groupBy("student_id", F.year("due_at").alias("due_year"))
         .agg(
@@ -155,7 +155,7 @@ def overdue_accruals(loans: DataFrame, books: DataFrame, as_of: date | None = No
     """Overdue loans that are still out, which the fines view omits, with the fine so far."""
     now = instant(as_of)
     overdue = current_loans(loans).where(F.col("returned_at").isNull() & (F.col("due_at") < now))
-    return lookup(overdue, _prices(books), "book_id", "left").select(
+    return lookup(overdue, _prices(books), "book_id", "left", skew_from=loans).select(
         "loan_id",
         "student_id",
         "book_id",
@@ -174,6 +174,14 @@ def _prices(books: DataFrame) -> DataFrame:
     return books.select("book_id", "price")
 
 
+def _with_price_and_program(
+    loans: DataFrame, books: DataFrame, students: DataFrame, skew_from: DataFrame
+) -> DataFrame:
+    priced = lookup(loans, _prices(books), "book_id", skew_from=skew_from)
+    programs = students.select("student_id", "program_id")
+    return lookup(priced, programs, "student_id", skew_from=skew_from)
+
+
 def _late_in_report_year(as_of: date | None) -> Column:
     return in_year("due_at", year_before(as_of, YEARS_BACK)) & returned_late()
 

@@ -22,16 +22,19 @@ VISIT_GAP = timedelta(minutes=30)
 SKETCH_SIZE_LOG2 = 14
 
 
-def with_program(loans: DataFrame, students: DataFrame) -> DataFrame:
+def with_program(
+    loans: DataFrame, students: DataFrame, skew_from: DataFrame | None = None
+) -> DataFrame:
     """Loans whose student is known and in a program, with its ``program_id``."""
-    return lookup(loans, students.select("student_id", "program_id").dropna(), "student_id")
+    programs = students.select("student_id", "program_id").where(F.col("program_id").isNotNull())
+    return lookup(loans, programs, "student_id", skew_from=skew_from)
 
 
 def late_return_trend(loans: DataFrame, students: DataFrame) -> DataFrame:
     """How often and by how much books come back late, per program and due month."""
     days_late = F.when(returned_late(), days_between("due_at", "returned_at"))
     return (
-        with_program(current_loans(loans).dropna(subset=["due_at"]), students)
+        with_program(current_loans(loans).dropna(subset=["due_at"]), students, skew_from=loans)
         .groupBy("program_id", month_of("due_at").alias("due_month"))
         .agg(
             F.count("*").alias("loan_count"),

@@ -23,8 +23,9 @@ def late_return_chances(loans: DataFrame, students: DataFrame, cutoff: date) ->
     """
     timed = current_loans(loans).dropna(subset=["started_at", "due_at"])
     is_new = F.col("started_at") >= instant(cutoff)
+    programs = students.select("student_id", "program_id")
     described = materialize(
-        lookup(timed, students.select("student_id", "program_id"), "student_id", "left").select(
+        lookup(timed, programs, "student_id", "left", skew_from=loans).select(
             "loan_id",
             "student_id",
             "program_id",

@@ -29,17 +29,13 @@ def suggested_books(
     loans: DataFrame, students: DataFrame, books: DataFrame, cutoff: date, limit: int = 10
 ) -> DataFrame:
     """The most appealing books that each borrower has not had, from loans before the cut-off."""
-    readings = loans.where(F.col("started_at") < instant(cutoff)).select(*_READING).distinct()
-    catalogued = lookup(readings, books.select("book_id"), "book_id", "left_semi")
-    history = materialize(
-        lookup(catalogued, students.select("student_id", "program_id"), "student_id")
-    )
+    earlier = loans.where(F.col("started_at") < instant(cutoff)).select(*_READING)
+    programs = students.select("student_id", "program_id")
+    catalogued = lookup(earlier.distinct(), books.select("book_id"), "book_id", skew_from=earlier)
+    history = materialize(lookup(catalogued, programs, "student_id", skew_from=earlier))
     memberships = materialize(_memberships(history))
-    offered = lookup(
-        _places_to_try(memberships, limit),
-        _charts(history, memberships),
-        [*_AUDIENCE, "place"],
-    )
+    charts = materialize(_charts(history, memberships))
+    offered = lookup(_places_to_try(memberships, limit), charts, [*_AUDIENCE, "place"])
     unread = (
         offered.groupBy(*_READING)
         .agg(F.max("appeal").alias("appeal"))

@@ -91,6 +91,6 @@ class AdditiveModel:
         scored = rows.withColumn(_SCORE, F.lit(self.base_score))
         added = F.col(_SCORE) + F.coalesce(_EFFECT, F.lit(0.0))
         for factor, effect in self.effects.items():
-            matched = lookup(scored, effect, factor, "left", nulls_match=True)
+            matched = lookup(scored, effect, factor, "left", nulls_match=True, skew_from=rows)
             scored = matched.withColumn(_SCORE, added).drop(_EFFECT)
         return scored

@@ -25,7 +25,7 @@ def connected_clusters(memberships: DataFrame, node: str, link: str) -> DataFram
     remaining = memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).dropna()
     merges = []
     for seed in itertools.count():
-        shared = materialize(_with_link_leaders(remaining.distinct(), seed))
+        shared = materialize(_with_link_leaders(remaining, seed))
         if merges and shared.isEmpty():
             break
         first_leader = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
@@ -46,9 +46,10 @@ def _with_link_leaders(memberships: DataFrame, seed: int) -> DataFrame:
     """Memberships of the links that still join several nodes, each with the link's first node."""
     leaders = memberships.groupBy("link").agg(
         F.min_by("node", F.xxhash64(F.lit(seed), "node")).alias("leader"),
-        F.count("*").alias("members"),
+        (F.min("node") < F.max("node")).alias("joins_several"),
     )
-    return lookup(memberships, leaders.where(F.col("members") > 1).drop("members"), "link")
+    shared_links = leaders.where("joins_several").select("link", "leader")
+    return lookup(memberships, shared_links, "link").distinct()
 
 
 def two_sided_rank(
@@ -77,7 +78,8 @@ def two_sided_rank(
     )
     targets = nodes.select(~F.col("is_left"), "node", "parts")
     targets = targets.toDF("is_left", "target", "target_parts")
-    described = lookup(lookup(directed, nodes, ["is_left", "node"]), targets, ["is_left", "target"])
+    sourced = lookup(directed, nodes, ["is_left", "node"])
+    described = lookup(sourced, targets, ["is_left", "target"], skew_from=directed)
     routes = materialize(
         described.select(
             "is_left",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.frequent import frequent_values
-from tallyhall.operators.sizing import fits_broadcast
+from tallyhall.operators.sizing import fits_broadcast, shuffle_partitions
 
 MIN_HOT_SHARE = 0.002
 
@@ -19,12 +19,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a dimension, however unevenly the rows are spread over its keys.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it, one pass over the
     keys finds those that would overload a task. Their rows are spread over many tasks, and only
     their dimension rows are copied to each. The result is that of the plain join either way.
+
+    If the rows are costly to compute, give their source table as ``skew_from`` to have that
+    searched for hot keys instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -33,10 +37,11 @@ def lookup(
     if fits_broadcast(dimension):
         return join(rows, F.broadcast(dimension), keys, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     # Both sides must hash the keys as the same types to agree on which of them are hot.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = frequent_values(rows, key_hash, max(MIN_HOT_SHARE, 0.5 / tasks)).collect()
+    searched = rows if skew_from is None else skew_from
+    hot = frequent_values(searched, key_hash, max(MIN_HOT_SHARE, 0.5 / tasks)).collect()
     if not hot:
         return join(rows, dimension, keys, how)
 
@@ -56,10 +61,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def with_match_flag(rows: DataFrame, targets: DataFrame, key: str, name: str) -> DataFrame:
-    """Add a boolean column: whether the row's key is among the targets, whose keys are unique."""
-    marked = lookup(rows, targets.select(key, F.lit(True).alias(name)), key, "left")
-    return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
+def with_match_flags(rows: DataFrame, **targets: DataFrame) -> DataFrame:
+    """For each ``key=table``, add ``has_<key>``: whether the table's unique key has that value."""
+    flagged = rows
+    for key, table in targets.items():
+        known = table.select(key, F.lit(True).alias(f"has_{key}"))
+        flagged = lookup(flagged, known, key, "left", skew_from=rows)
+    flags = (F.col(f"has_{key}").isNotNull().alias(f"has_{key}") for key in targets)
+    return flagged.select(*rows.columns, *flags)
 
 
 def with_child_count(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
@@ -77,9 +86,10 @@ def code_list(code_labels: DataFrame, name: str) -> DataFrame:
 
 def with_labels(rows: DataFrame, code_labels: DataFrame, *names: str) -> DataFrame:
     """Add a label from each named code list. Rows with a null or unknown code drop out."""
+    labelled = rows
     for name in names:
-        rows = lookup(rows, code_list(code_labels, name), f"{name}_id")
-    return rows
+        labelled = lookup(labelled, code_list(code_labels, name), f"{name}_id", skew_from=rows)
+    return labelled
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

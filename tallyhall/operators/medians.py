@@ -22,7 +22,7 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     reached = ordered.with_running(keys, _reached=(F.sum, "_count")).result()
     below = F.col("_reached") - F.col("_count")
     return (
-        lookup(reached, sizes, keys, nulls_match=True)
+        lookup(reached, sizes, keys, nulls_match=True, skew_from=ordered.result())
         .where(F.col("_size").between(2 * below, 2 * F.col("_reached")))
         .groupBy(*keys)
         .agg(unrounded_mean(value).alias(name))

@@ -8,14 +8,13 @@ corrected by one summary row from each of the other slices.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName
-from tallyhall.operators.lookups import join_null_safe
 from tallyhall.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -46,7 +45,9 @@ _MERGES = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 class OrderedRows:
     """Rows in a fixed total order, to which numbers and running aggregates can be added."""
 
+    _stored: DataFrame
     _rows: DataFrame
+    _slice_per_task: bool = False
 
     @classmethod
     def sort(cls, rows: DataFrame, *order: ColumnOrName) -> OrderedRows:
@@ -57,19 +58,20 @@ class OrderedRows:
             _POSITION: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
             _WHOLE_TABLE: F.lit(True),
         }
-        return cls(materialize(ranged.sortWithinPartitions(*order).withColumns(places)))
+        stored = materialize(ranged.sortWithinPartitions(*order).withColumns(places))
+        return cls(stored, stored)
 
     def with_column(self, name: str, value: Column) -> OrderedRows:
         """Add an ordinary column, for a later aggregate to use."""
-        return OrderedRows(self._rows.withColumn(name, value))
+        return replace(self, _rows=self._rows.withColumn(name, value))
 
     def with_row_number(self, name: str) -> OrderedRows:
         """Number the rows 1, 2, 3 and so on, without shuffling them again."""
-        sizes = self._rows.groupBy(_WHOLE_TABLE, _SLICE).agg(F.count("*").alias(name))
-        offsets = sizes.select(_SLICE, F.sum(name).over(_earlier_slices([_WHOLE_TABLE])).alias(name))
+        sizes = self._stored.groupBy(_WHOLE_TABLE, _SLICE).count()
+        earlier = _slices_of([_WHOLE_TABLE]).rowsBetween(*Frame.BEFORE.value)
+        offsets = sizes.select(_SLICE, F.sum("count").over(earlier).alias(name))
         number = F.coalesce(name, F.lit(0)) + F.col(_POSITION) + 1
-        # There is one offset per slice.
-        return OrderedRows(self._rows.join(F.broadcast(offsets), _SLICE).withColumn(name, number))
+        return replace(self, _rows=_with_summary(self._rows, offsets).withColumn(name, number))
 
     def with_running(
         self, within: Sequence[str] = (), frame: Frame = Frame.SO_FAR, **aggregates: Aggregate
@@ -78,36 +80,46 @@ class OrderedRows:
 
         They restart for each value of ``within``, which must be the leading sort columns.
         """
-        keys = list(within) or [_WHOLE_TABLE]
+        keys, rows = list(within) or [_WHOLE_TABLE], self._rows
+        slices = max(len(self._stored.inputFiles()), 1)
+        if not self._slice_per_task:
+            rows = rows.repartitionById(slices, _SLICE)
         local = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION).rowsBetween(*frame.value)
-        carried = {name: f"_carried_{name}" for name in aggregates}
-        carries = self._carries(keys, {carried[name]: aggregates[name] for name in aggregates})
-        totals = {
-            name: _MERGES[function](function(value).over(local), F.col(carried[name]))
-            for name, (function, value) in aggregates.items()
-        }
-        rows = join_null_safe(self._rows, F.broadcast(carries), [_SLICE, *keys], "left")
-        return OrderedRows(rows.withColumns(totals).drop(*carried.values()))
+        totals = {name: total(value).over(local) for name, (total, value) in aggregates.items()}
+        if slices > 1:
+            rows = _with_summary(rows, self._carries(keys, aggregates))
+            carry = F.when(F.struct(*keys) == F.col("_first_group"), F.col("_carry"))
+            for name, (total, _) in aggregates.items():
+                totals[name] = _MERGES[total](totals[name], carry[name])
+        return OrderedRows(self._stored, rows.withColumns(totals).drop("_first_group", "_carry"), True)
 
     def result(self) -> DataFrame:
         """The rows with the added columns, in no particular order."""
         return self._rows.drop(_SLICE, _POSITION, _WHOLE_TABLE)
 
     def _carries(self, keys: list[str], aggregates: dict[str, Aggregate]) -> DataFrame:
-        """What each group brings into a slice from earlier ones: at most two rows per slice.
+        """For each slice, its first group and what that group brings in from earlier slices.
 
-        Groups are contiguous, so only a group that opens some slice can lie in more than one.
+        Groups are contiguous, so only rows of a group that opens their own slice or the next
+        one have anything to pass on.
         """
-        spanning = self._rows
-        if keys != [_WHOLE_TABLE]:
-            openers = self._rows.where(F.col(_POSITION) == 0).select(*keys)
-            spanning = join_null_safe(self._rows, F.broadcast(openers), keys, "left_semi")
-        per_slice = spanning.groupBy(_SLICE, *keys).agg(
-            *(function(value).alias(name) for name, (function, value) in aggregates.items())
+        group = F.struct(*keys)
+        openers = self._stored.where(F.col(_POSITION) == 0).select(
+            _SLICE,
+            group.alias("_first_group"),
+            F.lead(group).over(_slices_of([_WHOLE_TABLE])).alias("_next_group"),
         )
-        earlier = _earlier_slices(keys)
-        return per_slice.withColumns(
-            {name: function(name).over(earlier) for name, (function, _) in aggregates.items()}
+        is_first = group == F.col("_first_group")
+        earlier = _slices_of(keys).rowsBetween(*Frame.BEFORE.value)
+        carried = (total(name).over(earlier).alias(name) for name, (total, _) in aggregates.items())
+        return (
+            _with_summary(self._rows, openers)
+            .where(is_first | (group == F.col("_next_group")))
+            .groupBy(_SLICE, *keys, is_first.alias("_is_first"))
+            .agg(*(total(value).alias(name) for name, (total, value) in aggregates.items()))
+            .withColumn("_carry", F.struct(*carried))
+            .where("_is_first")
+            .select(_SLICE, group.alias("_first_group"), "_carry")
         )
 
 
@@ -153,5 +165,11 @@ def top_rows(
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def _earlier_slices(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*Frame.BEFORE.value)
+def _slices_of(keys: Sequence[str]) -> WindowSpec:
+    """A window over summaries, of which a group has at most one per slice."""
+    return Window.partitionBy(*keys).orderBy(_SLICE)
+
+
+def _with_summary(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Attach one summary per slice. Their number is bounded by that of the shuffle partitions."""
+    return rows.join(F.broadcast(summaries), _SLICE)

@@ -1,15 +1,20 @@
 """Count the baskets that two items share, exactly, even when some baskets are huge."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.lookups import lookup
-from tallyhall.operators.ordered import top_rows
+from tallyhall.operators.sizing import shuffle_partitions
 from tallyhall.sources.scratch import materialize
 
-BLOCK_SIZE = 128
+MAX_SMALL_BASKET = 64
+PAIRS_PER_TASK = 2_000_000
+
+_TILE = ["low_block", "high_block"]
+_TILES_PER_TASK = 3
 
 
 def shared_baskets(
@@ -17,95 +22,118 @@ def shared_baskets(
     basket: Sequence[str],
     item: str,
     min_shared: int = 1,
-    block_size: int = BLOCK_SIZE,
+    max_small_basket: int = MAX_SMALL_BASKET,
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` found in at least ``min_shared`` baskets.
 
-    ``members`` lists each item of each basket once, without nulls. The result has the number of
-    baskets ``shared`` and the number that hold each item, ``count_a`` and ``count_b``.
-
-    A basket larger than ``block_size`` gets two protections. First, a pair in n baskets is also
-    in one that is not among either item's n - 1 largest, so items sit those out and are only
-    looked up in them for pairs found elsewhere. A lone huge basket is thus never paired at all.
-    Second, what is left of it is cut into blocks that different tasks pair.
+    ``members`` lists each item of each basket once, without nulls, and is read several times.
+    The result has the number of baskets ``shared``, and the number that hold each item as
+    ``count_a`` and ``count_b``. Baskets are paired one by one only if none of them is large.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     basket = list(basket)
     members = members.select(*basket, F.col(item).alias("item"))
-    counts = members.groupBy("item").count()
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-
-    pairs = _pairs_in_small(lookup(members, large, basket, "left_anti"), basket)
+    large = sizes.where(F.col("size") > max_small_basket)
     if large.isEmpty():
-        shared = _count(pairs)
+        shared = _count_by_basket(members, basket)
     else:
-        in_large = lookup(members, large, basket)
-        shared = _count_with_large(pairs, in_large, basket, min_shared, block_size)
+        shared = _count_by_tile(_with_homes(members, large, basket, min_shared), basket)
 
-    frequent = shared.where(F.col("shared") >= min_shared)
+    frequent = materialize(shared.where(F.col("shared") >= min_shared))
+    counts = members.groupBy("item").count()
     with_a = lookup(frequent, counts.toDF("item_a", "count_a"), "item_a")
-    with_both = lookup(with_a, counts.toDF("item_b", "count_b"), "item_b")
+    with_both = lookup(with_a, counts.toDF("item_b", "count_b"), "item_b", skew_from=frequent)
     return with_both.select("item_a", "item_b", "shared", "count_a", "count_b")
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
-
-
-def _pairs_in_small(members: DataFrame, basket: list[str]) -> DataFrame:
+def _count_by_basket(members: DataFrame, basket: list[str]) -> DataFrame:
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     return (
         members.groupBy(*basket)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", F.posexplode("items").alias("index", "item_a"))
-        .select(
-            "item_a",
-            F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b"),
-        )
+        .select("item_a", F.explode(later_items).alias("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _count_with_large(
-    small_pairs: DataFrame, members: DataFrame, basket: list[str], min_shared: int, block_size: int
+def _with_homes(
+    members: DataFrame, large: DataFrame, basket: list[str], min_shared: int
 ) -> DataFrame:
-    membership = ["item", *basket]
-    largest = top_rows(members, ["item"], [F.desc("size"), *basket], min_shared - 1, "place")
-    sitting_out = materialize(largest.select(*membership))
-    paired = members.select(*membership).join(sitting_out, membership, "left_anti")
-    found = materialize(_count(small_pairs.union(_pairs_by_block(paired, basket, block_size))))
-
-    def also_in_sat_out_baskets(absent: str, partner: str) -> DataFrame:
-        probes = lookup(found, sitting_out.withColumnRenamed("item", absent), absent)
-        partners = members.select(F.col("item").alias(partner), *basket)
-        hits = lookup(probes, partners, [partner, *basket], "left_semi")
-        return hits.select("item_a", "item_b", *basket)
-
-    missed = also_in_sat_out_baskets("item_a", "item_b").union(
-        also_in_sat_out_baskets("item_b", "item_a")
+    """Give each item a ``home``, its largest basket, and mark it ``away`` in all the others.
+
+    Two items that share several baskets meet in one where at least one of them is away. So items
+    at home need not be paired with each other: if they meet elsewhere, a common home adds one to
+    their count. A lone huge basket is thus never paired at all. Items in too few baskets to be
+    part of any result are dropped.
+    """
+    if min_shared == 1:
+        return members.withColumns({"home": F.lit(None).cast("bigint"), "away": F.lit(True)})
+    numbered = materialize(large.withColumn("number", F.monotonically_increasing_id()))
+    sized = lookup(members, numbered, basket, "left")
+    homes = (
+        sized.groupBy("item")
+        .agg(F.max(F.struct("size", "number"))["number"].alias("home"), F.count("*").alias("count"))
+        .where(F.col("count") >= min_shared)
     )
-    both = found.unionByName(_count(missed.distinct()))
-    return both.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
+    away = F.coalesce(F.col("home") != F.col("number"), F.lit(True))
+    housed = lookup(sized, materialize(homes), "item", skew_from=members)
+    return materialize(housed.select(*basket, "item", "home", away.alias("away")))
+
 
+def _count_by_tile(members: DataFrame, basket: list[str]) -> DataFrame:
+    """Count pairs where they are formed, so that no pair is shuffled and no task holds a basket.
 
-def _pairs_by_block(members: DataFrame, basket: list[str], block_size: int) -> DataFrame:
-    splits = members.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = (
-        lookup(members, splits, basket)
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
+    Items are hashed into blocks, and every two blocks make a tile. A tile receives its two
+    blocks of each basket, and with them every occurrence of its pairs.
+    """
+    work = members.groupBy(*basket).agg((F.count("*") / 2 * F.count_if("away")).alias("pairs"))
+    (pairs,) = work.agg(F.sum("pairs")).first()
+    tasks = max(shuffle_partitions(members), math.ceil((pairs or 0) / PAIRS_PER_TASK))
+    tiles = _tiles(members, basket, tasks)
+
+    partners = F.when(F.col("one.away"), F.col("high_items")).otherwise(F.col("high_items_away"))
+    one, other = F.col("one.item"), F.col("other.item")
+    return (
+        tiles.withColumn("high_items_away", F.filter("high_items", lambda member: member["away"]))
+        .withColumn("one", F.explode("low_items"))
+        .withColumn("other", F.explode(partners))
+        .where((F.col("low_block") < F.col("high_block")) | (one < other))
+        .groupBy(*_TILE, F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
+        .agg(F.count("*") + F.max(F.when(F.col("one.home") == F.col("other.home"), 1).otherwise(0)))
+        .drop(*_TILE)
+        .toDF("item_a", "item_b", "shared")
     )
-    meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
-    others = blocks.withColumnsRenamed({"block": "other", "items": "other_items"})
-    # A fixed task count stops Spark from merging these few rows, which are about to multiply.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tiles(members: DataFrame, basket: list[str], tasks: int) -> DataFrame:
+    """One row per tile and basket with something to pair, partitioned by tile."""
+    block_count = math.ceil(math.sqrt(2 * _TILES_PER_TASK * tasks))
+    block = F.col("block")
+    hashed = members.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(block_count)))
+    blocks = hashed.groupBy(*basket, block).agg(
+        F.collect_list(F.struct("item", "home", "away")).alias("items"),
+        F.bool_or("away").alias("any_away"),
+    )
+    contents = hashed.groupBy(*basket).agg(
+        F.collect_set(block).alias("all_blocks"),
+        F.collect_set(F.when(F.col("away"), block)).alias("away_blocks"),
+    )
+    partners = F.when(F.col("any_away"), F.col("all_blocks")).otherwise(F.col("away_blocks"))
+
+    def items_of(side: str):
+        return F.first(F.when(block == F.col(side), F.col("items")), ignorenulls=True)
+
     return (
-        meetings.repartition(tasks, *basket, "other")
-        .join(others, [*basket, "other"])
-        .withColumn("one", F.explode("items"))
-        .withColumn("another", F.explode("other_items"))
-        .where((F.col("block") != F.col("other")) | (F.col("one") < F.col("another")))
-        .select(
-            F.least("one", "another").alias("item_a"), F.greatest("one", "another").alias("item_b")
-        )
+        lookup(blocks, contents, basket, skew_from=members)
+        .repartition(shuffle_partitions(members), *basket, block)
+        .withColumn("partner", F.explode(partners))
+        .withColumn("low_block", F.least(block, "partner"))
+        .withColumn("high_block", F.greatest(block, "partner"))
+        .repartition(tasks, *_TILE)
+        .groupBy(*_TILE, *basket)
+        .agg(items_of("low_block").alias("low_items"), items_of("high_block").alias("high_items"))
     )

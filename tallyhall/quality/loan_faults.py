@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.lookups import with_match_flag
+from tallyhall.operators.lookups import with_match_flags
 from tallyhall.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted_loans"
@@ -14,15 +14,14 @@ def with_reasons(loans: DataFrame, books: DataFrame, students: DataFrame) -> Dat
     """Add ``reasons``: all of a row's faults joined by commas, or null if it has none."""
     started = F.col("started_at")
     faults = {
-        "bad_book": ~F.col("known_book"),
-        "bad_student": ~F.col("known_student"),
+        "bad_book": ~F.col("has_book_id"),
+        "bad_student": ~F.col("has_student_id"),
         "missing_time": started.isNull() | F.col("due_at").isNull(),
         "due_before_start": F.col("due_at") < started,
         "returned_before_start": F.col("returned_at") < started,
     }
     reasons = F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items()))
-    checked = with_match_flag(loans, books, "book_id", "known_book")
-    checked = with_match_flag(checked, students, "student_id", "known_student")
+    checked = with_match_flags(loans, book_id=books, student_id=students)
     return checked.select(*loans.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 

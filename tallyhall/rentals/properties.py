@@ -86,7 +86,7 @@ def price_position(properties: DataFrame) -> DataFrame:
     )
     placed = numbered.with_running(["type_code", "rent_per_m2"], first_at_price=(F.min, "row"))
     cheaper = F.col("first_at_price") - F.col("first_of_type")
-    return lookup(placed.result(), types, "type_code", nulls_match=True).select(
+    return lookup(placed.result(), types, "type_code", nulls_match=True, skew_from=priced).select(
         "property_id",
         "type_code",
         "rent_per_m2",

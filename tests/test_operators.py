@@ -163,7 +163,7 @@ def test_bursts_break_only_after_more_than_the_gap(spark, either_plan):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_pairs_are_exact_with_baskets_larger_than_a_block(spark, min_shared):
+def test_pairs_are_exact_with_large_baskets(spark, min_shared):
     rng = random.Random(4)
     sizes = [60, 35, 35, 9, *(rng.randint(1, 6) for _ in range(50))]
     baskets = [sorted(rng.sample(range(70), size)) for size in sizes]
@@ -171,7 +171,7 @@ def test_pairs_are_exact_with_baskets_larger_than_a_block(spark, min_shared):
     singles = Counter(itertools.chain(*baskets))
     pairs = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_shared]
-    assert bag(shared_baskets(members, ["b"], "i", min_shared, block_size=5)) == sorted(expected)
+    assert bag(shared_baskets(members, ["b"], "i", min_shared, max_small_basket=5)) == sorted(expected)
 
 
 def test_a_lone_huge_basket_is_not_paired(spark):
