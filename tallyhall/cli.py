@@ -51,7 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     values = vars(options) | {"spark": spark}
     if values.get("warehouse"):
         values["warehouse"] = Warehouse(spark, options.warehouse, options.database)
-    result = options.job(**{name: values[name] for name in inspect.signature(options.job).parameters})
+    parameters = inspect.signature(options.job).parameters
+    result = options.job(**{name: values[name] for name in parameters})
     if result is None:
         print(f"Paused after {options.stop_after}.")
     elif options.output is None:

@@ -2,17 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.consulting.tiers import monthly_engagements
-from tallyhall.functions.arithmetic import MONEY_TOTAL
+from tallyhall.functions.arithmetic import MONEY_TOTAL, ratio
+from tallyhall.functions.cases import grade
 from tallyhall.functions.dates import as_of_date, in_year, month_of, year_before
 from tallyhall.operators.graphs import two_sided_rank
 from tallyhall.operators.lookups import lookup
+from tallyhall.operators.ordered import OrderedRows
 
 PAIR = ["professional_id", "company_id"]
 
+# The share of all fees at which each class of account after the first begins.
+ACCOUNT_CLASSES = {0.8: "B", 0.95: "C"}
+
 
 def lapsed(companies: DataFrame, engagements: DataFrame, as_of: date | None = None) -> DataFrame:
     """Companies that bought nothing last year, which the tier view omits, with their past worth."""
@@ -51,13 +56,14 @@ def trailing_fees(
         .join(companies, "company_id", "left_semi")
     )
     company = Window.partitionBy("company_id")
-    next_busy_month = F.coalesce(F.lead("busy_month").over(company.orderBy("busy_month")), next_month)
+    following = F.lead("busy_month").over(company.orderBy("busy_month"))
+    next_busy_month = F.coalesce(following, next_month)
     all_months = busy_months.withColumn("idle_until", F.add_months(next_busy_month, -1)).withColumn(
         "report_month",
         F.explode(F.sequence("busy_month", "idle_until", F.expr("INTERVAL 1 MONTH"))),
     )
 
-    def trailing(amount: str):
+    def trailing(amount: str) -> Column:
         own = F.when(F.col("report_month") == F.col("busy_month"), F.col(amount))
         twelve_months = company.orderBy("report_month").rowsBetween(-11, Window.currentRow)
         return F.coalesce(F.sum(own).over(twelve_months), F.lit(0))
@@ -82,6 +88,37 @@ def lifetime_totals(companies: DataFrame, engagements: DataFrame) -> DataFrame:
     return companies.select("company_id", "company_name").join(totals, "company_id")
 
 
+def fee_concentration(
+    companies: DataFrame, engagements: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """Last year's paying companies from the largest down, with the share of all fees so far.
+
+    A company's class is set by the share that the larger ones hold before it, so the largest is
+    always in class A.
+    """
+    paying = (
+        engagements.where(in_year("ended_at", year_before(as_of)))
+        .groupBy("company_id")
+        .agg(F.sum("fee").alias("total_fees"))
+        .where(F.col("total_fees") > 0)
+        .join(companies, "company_id", "left_semi")
+    )
+    ordered = OrderedRows.sort(paying, F.desc("total_fees"), "company_id")
+    all_fees = ordered.result().agg(F.sum("total_fees")).scalar()
+    share_before = ratio(F.col("fees_so_far") - F.col("total_fees"), all_fees)
+    return (
+        ordered.with_running(fees_so_far=(F.sum, "total_fees"), fee_rank=(F.sum, F.lit(1)))
+        .result()
+        .select(
+            "company_id",
+            "fee_rank",
+            "total_fees",
+            ratio("fees_so_far", all_fees).alias("cumulative_share"),
+            grade(share_before, ACCOUNT_CLASSES, "A").alias("account_class"),
+        )
+    )
+
+
 def retained_pairs(engagements: DataFrame, as_of: date | None = None) -> DataFrame:
     """Pairs of professional and company that worked together in both of the last two years."""
     earlier, later = (

@@ -1,16 +1,17 @@
 """Stored monthly totals per company, kept current without reading old engagements again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.dates import month_of
+from tallyhall.functions.dates import instant, month_of
 from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
-KEYS = ["company_id", "end_month"]
 SCHEMA = """
     company_id bigint, end_month date, engagement_count bigint, total_fees decimal(28,2),
-    first_load string, last_load string
+    first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz
 """
 
 
@@ -19,38 +20,46 @@ def open_company_months(warehouse: Warehouse) -> Table:
     return warehouse.table("company_months", partition_by="end_month").ensure(SCHEMA)
 
 
-def merge_engagements(table: Table, engagements: DataFrame, load: str) -> None:
-    """Add one load of new or late engagements, rewriting only the months in which they ended.
+def merge_new_engagements(table: Table, engagements: DataFrame) -> None:
+    """Add the engagements recorded since the last merge, rewriting only the months they ended in.
 
-    A load whose name has been merged before is skipped, so a retry counts nothing twice.
+    The totals themselves say how far they reach, so a retry counts nothing twice. Extracts must
+    be given whole and in the order in which they were recorded.
     """
-    additions = (
-        engagements.dropna(subset=["company_id", "ended_at"])
-        .groupBy("company_id", month_of("ended_at").alias("end_month"))
-        .agg(F.count("*").alias("added_count"), F.sum("fee").alias("added_fees"))
-        .withColumn("load", F.lit(load))
+    (reach,) = table.read().agg(F.max("last_recorded_at")).first()
+    unmerged = engagements.dropna(subset=["company_id", "ended_at"])
+    if reach is not None:
+        unmerged = unmerged.where(F.col("recorded_at") > instant(reach))
+    additions = unmerged.select(
+        "company_id",
+        month_of("ended_at").alias("end_month"),
+        F.lit(1).alias("engagement_count"),
+        F.col("fee").alias("total_fees"),
+        F.col("recorded_at").alias("first_recorded_at"),
+        F.col("recorded_at").alias("last_recorded_at"),
     )
-    table.merge(additions, _add_totals, label=load)
+    table.merge(additions, _add_totals, label=f"recorded after {reach}")
 
 
-def totals_after(table: Table, load: str) -> DataFrame:
-    """The stored totals, with what the latest load, of the given name, did to each."""
+def totals_against_close(table: Table, closed_on: date) -> DataFrame:
+    """The stored totals, with what the rows recorded since a closing date did to each."""
     action = (
-        F.when(F.col("first_load") == load, "inserted")
-        .when(F.col("last_load") == load, "updated")
+        F.when(F.col("first_recorded_at") >= instant(closed_on), "inserted")
+        .when(F.col("last_recorded_at") >= instant(closed_on), "updated")
         .otherwise("unchanged")
     )
-    return table.read().withColumn("merge_action", action).drop("first_load", "last_load")
+    totals = table.read().withColumn("merge_action", action)
+    return totals.drop("first_recorded_at", "last_recorded_at")
 
 
 def _add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    def added(total: str, addition: str):
-        return F.coalesce(F.col(total) + F.col(addition), total, addition).alias(total)
-
-    return stored.join(additions, KEYS, "full").select(
-        *KEYS,
-        added("engagement_count", "added_count"),
-        added("total_fees", "added_fees"),
-        F.coalesce("first_load", "load").alias("first_load"),
-        F.coalesce("load", "last_load").alias("last_load"),
+    return (
+        stored.unionByName(additions)
+        .groupBy("company_id", "end_month")
+        .agg(
+            F.sum("engagement_count").alias("engagement_count"),
+            F.sum("total_fees").alias("total_fees"),
+            F.min("first_recorded_at").alias("first_recorded_at"),
+            F.max("last_recorded_at").alias("last_recorded_at"),
+        )
     )

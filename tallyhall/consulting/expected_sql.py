@@ -273,6 +273,21 @@ COMPANY_TRAILING_FEES = """
     GROUP BY ALL
 """
 
+COMPANY_FEE_CONCENTRATION = """
+    WITH ranked AS (
+        SELECT company_id, row_number() OVER largest_first AS fee_rank,
+               CAST(sum(fee) AS DECIMAL(28,2)) AS total_fees,
+               sum(sum(fee)) OVER largest_first AS so_far, sum(sum(fee)) OVER () AS overall
+        FROM engagements JOIN companies USING (company_id) WHERE year(ended_at) = 2025
+        GROUP BY company_id HAVING sum(fee) > 0
+        WINDOW largest_first AS (ORDER BY sum(fee) DESC, company_id)
+    )
+    SELECT company_id, fee_rank, total_fees, so_far / overall AS cumulative_share,
+           CASE WHEN so_far - total_fees < 0.8 * overall THEN 'A'
+                WHEN so_far - total_fees < 0.95 * overall THEN 'B' ELSE 'C' END AS account_class
+    FROM ranked
+"""
+
 RETAINED_WORKING_PAIRS = """
     SELECT professional_id, company_id FROM engagements WHERE year(ended_at) IN (2024, 2025)
     GROUP BY professional_id, company_id HAVING count(DISTINCT year(ended_at)) = 2

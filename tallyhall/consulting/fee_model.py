@@ -32,7 +32,7 @@ def predicted_fees(
     The fee is a product of one learned multiplier per factor. Later engagements are priced at
     the level of the last year of training.
     """
-    last_training_year = (cutoff - timedelta(days=1)).year
+    last_training_year = F.lit((cutoff - timedelta(days=1)).year)
     staff = professionals.select(
         "professional_id",
         "profession_id",
@@ -41,7 +41,7 @@ def predicted_fees(
     sectors = companies.select("company_id", "sector_id")
 
     def described(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("price_year", F.least(F.year("ended_at"), F.lit(last_training_year)))
+        dated = rows.withColumn("price_year", F.least(F.year("ended_at"), last_training_year))
         staffed = lookup(dated, staff, "professional_id", "left")
         return lookup(staffed, sectors, "company_id", "left", skew_from=rows)
 

@@ -90,7 +90,7 @@ def rebuild_fee_month(
 def fee_reconciliation(
     professionals: DataFrame, engagements: DataFrame, code_labels: DataFrame
 ) -> DataFrame:
-    """All engagements and fees by month, split by whether ``monthly_fees`` shows them or why not."""
+    """All engagements and fees by month, split into those reported and the reasons for the rest."""
     checked = with_match_flags(
         professionals,
         profession_id=code_list(code_labels, "profession"),

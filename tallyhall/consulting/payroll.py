@@ -91,7 +91,7 @@ def append_pay_statements(warehouse: Warehouse, label: str | None = None) -> Dat
 
 
 def print_order(professionals: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """The position in which each statement is printed. A missing commission sorts last, not as 0."""
+    """The position in which each statement is printed. A null commission sorts last, not as 0."""
     listed = _on_payroll(professionals, code_labels).select(
         "professional_id", "profession", "salary", "commission", "tax_id"
     )

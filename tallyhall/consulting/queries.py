@@ -139,10 +139,9 @@ def merge_late_engagements(
     engagements = read_table(spark, data_dir, "engagements")
     known_at_close = F.col("recorded_at") < instant(closed_on)
     table = company_months.open_company_months(warehouse or Warehouse.scratch(spark))
-    first_load, late_load = f"before {closed_on}", f"since {closed_on}"
-    company_months.merge_engagements(table, engagements.where(known_at_close), first_load)
-    company_months.merge_engagements(table, engagements.where(~known_at_close), late_load)
-    return company_months.totals_after(table, late_load)
+    company_months.merge_new_engagements(table, engagements.where(known_at_close))
+    company_months.merge_new_engagements(table, engagements.where(~known_at_close))
+    return company_months.totals_against_close(table, closed_on)
 
 
 def reconcile_monthly_fees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +206,13 @@ def company_trailing_fees(
     return accounts.trailing_fees(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
 
 
+def company_fee_concentration(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+) -> DataFrame:
+    """How much of last year's fees hangs on the largest accounts, with an A, B or C class."""
+    return accounts.fee_concentration(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
+
+
 def retained_working_pairs(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
 ) -> DataFrame:

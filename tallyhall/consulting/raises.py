@@ -18,7 +18,7 @@ WORKING_COPY = "working_professionals"
 
 @dataclass(frozen=True)
 class RaisePolicy:
-    """Whoever ended an engagement in ``month`` gets a raise, a higher one from ``fee_target`` on."""
+    """Whoever ended an engagement in ``month`` is raised, and by more from ``fee_target`` on."""
 
     month: int = 3
     fee_target: Number = 1_000_000
@@ -26,7 +26,7 @@ class RaisePolicy:
     higher_pct: int = 15
 
     def pct(self, fees: Column) -> Column:
-        """The raise for a month's fees. Only a total known to miss the target gets the lower one."""
+        """The raise for a month's fees. Only a total known to miss the target gets the lower."""
         return F.when(fees < exact(self.fee_target), self.lower_pct).otherwise(self.higher_pct)
 
 

@@ -130,6 +130,36 @@ PEAK_CONCURRENT_LOANS = f"""
     QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY level DESC, moment) = 1
 """
 
+IDLE_BOOKS = """
+    SELECT book_id, title, count(*) AS total_copies,
+           (SELECT max(started_at) FROM loans WHERE loans.book_id = books.book_id) AS last_lent_at,
+           CAST(sum(price) AS DECIMAL(28,2)) AS shelf_value
+    FROM books JOIN book_copies USING (book_id)
+    ANTI JOIN (FROM loans WHERE started_at >= DATE '2025-06-15') USING (book_id)
+    GROUP BY books.book_id, title
+"""
+
+RECONCILE_LATE_FINES = f"""
+    WITH judged AS (
+        SELECT due_at, {_fine("returned_at")} AS amount,
+               (SELECT count(*) FROM {DISCOUNTS} WHERE program_id = students.program_id) AS offers,
+               CASE WHEN books.book_id IS NULL THEN 'no_book'
+                    WHEN students.student_id IS NULL THEN 'no_student'
+                    WHEN programs.program_id IS NULL THEN 'no_program' END AS fault
+        FROM loans
+        LEFT JOIN books ON books.book_id = loans.book_id
+        LEFT JOIN students ON students.student_id = loans.student_id
+        LEFT JOIN {sql.code_list("program")} programs ON programs.program_id = students.program_id
+        WHERE due_at < returned_at
+    )
+    SELECT CAST(year(due_at) AS INTEGER) AS due_year,
+           coalesce(fault, if(offers > 1, 'listed_repeatedly', 'listed')) AS outcome,
+           count(*) AS late_rows,
+           CAST(sum(if(fault IS NULL, greatest(offers, 1), 0)) AS BIGINT) AS listed_rows,
+           CAST(sum(amount) AS BIGINT) AS total_fine
+    FROM judged GROUP BY ALL
+"""
+
 SORT_LATE_RETURNS = f"""
     SELECT loan_id, strftime(returned_at, '%d/%m/%Y') AS return_date,
            rank() OVER (ORDER BY returned_at DESC) AS sort_position

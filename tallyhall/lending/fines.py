@@ -51,8 +51,7 @@ def late_return_fines(
     As in the fines view, a row is listed once for each discount of the student's program.
     """
     late = loans.where(returned_late())
-    programs = code_list(code_labels, "program").select("program_id")
-    discounts = lookup(programs, fine_discounts(rate_rules), "program_id", "left")
+    discounts = _program_discounts(code_labels, rate_rules)
     enrolled = _with_price_and_program(late, books, students, skew_from=late)
     discounted = lookup(enrolled, discounts, "program_id", skew_from=students)
     return discounted.select("loan_id", "student_id", "book_id", "returned_at", *_fine_columns())
@@ -123,7 +122,7 @@ def publish_late_counts(warehouse: Warehouse, name: str, loans: str, due_year: i
 
 
 def ranked_late_returns(loans: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The fines view's late returns ranked from the newest, by the time and not its printed date."""
+    """The report year's late returns ranked from the newest, by time and not by printed date."""
     late = loans.where(_late_in_report_year(as_of)).select("loan_id", "returned_at")
     ranked = rank_rows(late, "returned_at", "sort_position", highest_first=True)
     return sort_rows(ranked, "sort_position", "loan_id").select(
@@ -165,11 +164,53 @@ def overdue_accruals(loans: DataFrame, books: DataFrame, as_of: date | None = No
     )
 
 
+def fine_reconciliation(
+    loans: DataFrame,
+    students: DataFrame,
+    books: DataFrame,
+    code_labels: DataFrame,
+    rate_rules: DataFrame,
+) -> DataFrame:
+    """All late loan rows by due year, split by how the fines view treats them.
+
+    ``listed_rows`` is what the view shows of them: none for a broken link, and more than there
+    are where a program has several discounts. ``total_fine`` counts each row once, undiscounted.
+    """
+    late = loans.where(returned_late())
+    listings = _program_discounts(code_labels, rate_rules).groupBy("program_id").count()
+    priced = lookup(late, _prices(books).withColumn("has_book", F.lit(True)), "book_id", "left")
+    known = students.select("student_id", "program_id", F.lit(True).alias("has_student"))
+    enrolled = lookup(priced, known, "student_id", "left", skew_from=late)
+    outcome = (
+        F.when(F.col("has_book").isNull(), "no_book")
+        .when(F.col("has_student").isNull(), "no_student")
+        .when(F.col("count").isNull(), "no_program")
+        .when(F.col("count") > 1, "listed_repeatedly")
+        .otherwise("listed")
+    )
+    times_listed = F.when(F.col("has_book"), F.col("count"))
+    return (
+        lookup(enrolled, listings, "program_id", "left", skew_from=students)
+        .groupBy(F.year("due_at").alias("due_year"), outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("late_rows"),
+            F.coalesce(F.sum(times_listed), F.lit(0)).alias("listed_rows"),
+            F.sum(fine_until("returned_at")).alias("total_fine"),
+        )
+    )
+
+
 def fine_discounts(rate_rules: DataFrame) -> DataFrame:
     """The discounts as ``program_id`` and ``pct``. A program may have none or several."""
     return rate_rules.where(F.col("kind") == "fine_discount").select("program_id", "pct")
 
 
+def _program_discounts(code_labels: DataFrame, rate_rules: DataFrame) -> DataFrame:
+    """Each known program once per discount, or once with a null ``pct`` if it has none."""
+    programs = code_list(code_labels, "program").select("program_id")
+    return lookup(programs, fine_discounts(rate_rules), "program_id", "left")
+
+
 def _prices(books: DataFrame) -> DataFrame:
     return books.select("book_id", "price")
 

@@ -85,7 +85,9 @@ def desk_visits(loans: DataFrame) -> DataFrame:
     return (
         with_burst_start(checkouts, "student_id", "started_at", VISIT_GAP, "visit_start")
         .groupBy("student_id", "visit_start")
-        .agg(F.max("started_at").alias("visit_end"), F.count_distinct("loan_id").alias("loan_count"))
+        .agg(
+            F.max("started_at").alias("visit_end"), F.count_distinct("loan_id").alias("loan_count")
+        )
     )
 
 

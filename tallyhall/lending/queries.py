@@ -107,6 +107,19 @@ def peak_concurrent_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.peak_demand(*read_tables(spark, data_dir, *_STOCK_TABLES))
 
 
+def idle_books(
+    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, idle_months: int = 12
+) -> DataFrame:
+    """Books whose copies have stood unborrowed for a long time, as candidates for weeding."""
+    return stock.idle_stock(*read_tables(spark, data_dir, *_STOCK_TABLES), as_of, idle_months)
+
+
+def reconcile_late_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late returns that the fines view drops or lists twice, by year and reason."""
+    tables = read_tables(spark, data_dir, *_READER_TABLES, "code_labels", "rate_rules")
+    return fines.fine_reconciliation(*tables)
+
+
 def sort_late_returns(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
     """Late returns ranked from the newest to the oldest."""
     return fines.ranked_late_returns(read_table(spark, data_dir, "loans"), as_of)

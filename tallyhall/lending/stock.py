@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.arithmetic import exact, rounded_quotient
-from tallyhall.functions.dates import in_year, instant, year_before
+from tallyhall.functions.arithmetic import MONEY_TOTAL, exact, rounded_quotient
+from tallyhall.functions.dates import as_of_date, in_year, instant, year_before
 from tallyhall.functions.formats import percent_text
 from tallyhall.lending.loans import current_loans
 from tallyhall.operators.lookups import with_child_count
@@ -168,6 +168,26 @@ def peak_demand(books: DataFrame, copies: DataFrame, loans: DataFrame) -> DataFr
     return with_total_copies(peaks, copies).withColumn("shortfall", shortfall)
 
 
+def idle_stock(
+    books: DataFrame,
+    copies: DataFrame,
+    loans: DataFrame,
+    as_of: date | None = None,
+    idle_months: int = 12,
+) -> DataFrame:
+    """Books with copies that nobody has borrowed for ``idle_months``, and what the copies cost."""
+    last_lent = loans.groupBy("book_id").agg(F.max("started_at").alias("last_lent_at"))
+    idle_since = F.add_months(as_of_date(as_of), -idle_months)
+    lent_lately = F.col("last_lent_at").cast("date") >= idle_since
+    value = (F.col("price") * F.col("total_copies")).cast(MONEY_TOTAL)
+    return (
+        with_total_copies(books, copies)
+        .join(last_lent, "book_id", "left")
+        .where((F.col("total_copies") > 0) & ~lent_lately.eqNullSafe(True))
+        .select("book_id", "title", "total_copies", "last_lent_at", value.alias("shelf_value"))
+    )
+
+
 def _audited_books(books: DataFrame, loans: DataFrame, clerks: Sequence[int]) -> DataFrame:
     """Books that the clerks lent at least once, with their number of loans by anybody."""
     lent = loans.groupBy("book_id").agg(

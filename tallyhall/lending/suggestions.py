@@ -8,9 +8,10 @@ so the work grows in step with the history.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.columns import ColumnOrName, as_column
 from tallyhall.functions.dates import instant
 from tallyhall.operators.lookups import lookup
 from tallyhall.operators.merging import greatest_rows
@@ -76,8 +77,8 @@ def reading_circles(history: DataFrame) -> DataFrame:
     return greatest_rows(votes, "student_id", ["votes", "circle"]).drop("votes")
 
 
-def _share(part, whole):
-    return F.try_divide(part, F.try_add(whole, F.lit(DAMPING)))
+def _share(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    return as_column(part) / (as_column(whole) + DAMPING)
 
 
 def _memberships(history: DataFrame) -> DataFrame:
@@ -119,4 +120,5 @@ def _places_to_try(memberships: DataFrame, limit: int) -> DataFrame:
         "first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE)))
     ).repartition("student_id", "first")
     last = F.least(F.col("first") + _PLACES_PER_PAGE - 1, depth)
-    return pages.select("student_id", *_AUDIENCE, F.explode(F.sequence("first", last)).alias("place"))
+    places = F.explode(F.sequence("first", last))
+    return pages.select("student_id", *_AUDIENCE, places.alias("place"))

@@ -17,7 +17,7 @@ _OPENS, _LOOKS_UP, _CLOSES = 0, 1, 2
 
 
 class Bands:
-    """Inclusive ranges with the columns ``low``, ``high`` and ``rate``. Gaps and overlaps may occur.
+    """Inclusive ranges as ``low``, ``high`` and ``rate``, which may leave gaps or overlap.
 
     Up to ``max_inline`` bands become a plain expression, which needs no shuffle. A longer table
     is sorted together with the distinct values and swept once.

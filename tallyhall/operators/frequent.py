@@ -26,7 +26,7 @@ def frequent_values(rows: DataFrame, value: ColumnOrName, min_share: float) -> D
         F.count("*").alias("total"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # Without a grouping key an empty partition would yield a blank sketch, which Spark cannot merge.
+    # Without a grouping key, an empty partition would yield a blank sketch that cannot be merged.
     return (
         sketches.groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))

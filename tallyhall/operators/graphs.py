@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.lookups import lookup
-from tallyhall.sources.scratch import materialize
+from tallyhall.operators.sizing import fitting_partitions
+from tallyhall.sources.scratch import cached, materialize
 
 LINKS_PER_PART = 100_000
 ITERATIONS_PER_SAVE = 5
@@ -66,11 +67,34 @@ def two_sided_rank(
     ``links`` has one row per linked pair. Returns ``is_left``, ``node`` and ``score``. The links
     of a hub are divided into parts once, and its score is sent to each part in every iteration.
     """
-    pairs = materialize(links.select(left, right, weight).toDF("left", "right", "weight"))
-    directed = pairs.select(F.lit(True), "left", "right", "weight").union(
-        pairs.select(F.lit(False), "right", "left", "weight")
-    )
-    directed = directed.toDF("is_left", "node", "target", "weight")
+    nodes, routes = _routes(links.select(left, right, weight), links_per_part)
+    even_score = 1 / max(nodes.count(), 1)
+    scores = nodes.select("is_left", "node", "parts", F.lit(even_score).alias("score"))
+    new_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+    # The routes are arranged once and kept, so that an iteration shuffles scores only.
+    source = ["is_left", "node", "part"]
+    arranged = routes.repartition(fitting_partitions(routes), *source).sortWithinPartitions(*source)
+    with cached(arranged):
+        for done in range(1, iterations + 1):
+            scores = (
+                arranged.join(scores.withColumn("part", each_part), source)
+                .groupBy(~F.col("is_left"), "target", "target_parts")
+                .agg(new_score)
+                .toDF(*scores.columns)
+            )
+            if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores.drop("parts")
+
+
+def _routes(links: DataFrame, links_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and each link in both directions with its share of its source's weight."""
+    pairs = materialize(links.toDF("left", "right", "weight"))
+    forwards = pairs.select(F.lit(True), "left", "right", "weight")
+    backwards = pairs.select(F.lit(False), "right", "left", "weight")
+    directed = forwards.union(backwards).toDF("is_left", "node", "target", "weight")
     nodes = materialize(
         directed.groupBy("is_left", "node").agg(
             F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_part).alias("parts")
@@ -79,29 +103,12 @@ def two_sided_rank(
     targets = nodes.select(~F.col("is_left"), "node", "parts")
     targets = targets.toDF("is_left", "target", "target_parts")
     sourced = lookup(directed, nodes, ["is_left", "node"])
-    described = lookup(sourced, targets, ["is_left", "target"], skew_from=directed)
-    routes = materialize(
-        described.select(
-            "is_left",
-            "node",
-            F.pmod(F.xxhash64("target"), "parts").alias("part"),
-            "target",
-            "target_parts",
-            (F.col("weight") / F.col("total")).alias("share"),
-        )
+    routes = lookup(sourced, targets, ["is_left", "target"], skew_from=directed).select(
+        "is_left",
+        "node",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        "target_parts",
+        (F.col("weight") / F.col("total")).alias("share"),
     )
-
-    even_score = 1 / max(nodes.count(), 1)
-    scores = nodes.select("is_left", "node", "parts", F.lit(even_score).alias("score"))
-    received = F.sum(F.col("score") * F.col("share"))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
-        sent = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        scores = (
-            routes.join(sent, ["is_left", "node", "part"])
-            .groupBy(~F.col("is_left"), "target", "target_parts")
-            .agg((1 - damping) * even_score + damping * received)
-            .toDF("is_left", "node", "parts", "score")
-        )
-    return scores.drop("parts")
+    return nodes, materialize(routes)

@@ -91,7 +91,8 @@ class OrderedRows:
             carry = F.when(F.struct(*keys) == F.col("_first_group"), F.col("_carry"))
             for name, (total, _) in aggregates.items():
                 totals[name] = _MERGES[total](totals[name], carry[name])
-        return OrderedRows(self._stored, rows.withColumns(totals).drop("_first_group", "_carry"), True)
+        totalled = rows.withColumns(totals).drop("_first_group", "_carry")
+        return replace(self, _rows=totalled, _slice_per_task=True)
 
     def result(self) -> DataFrame:
         """The rows with the added columns, in no particular order."""

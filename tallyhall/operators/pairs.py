@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.lookups import lookup
@@ -97,15 +97,16 @@ def _count_by_tile(members: DataFrame, basket: list[str]) -> DataFrame:
 
     partners = F.when(F.col("one.away"), F.col("high_items")).otherwise(F.col("high_items_away"))
     one, other = F.col("one.item"), F.col("other.item")
+    common_home = F.when(F.col("one.home") == F.col("other.home"), 1).otherwise(0)
     return (
         tiles.withColumn("high_items_away", F.filter("high_items", lambda member: member["away"]))
         .withColumn("one", F.explode("low_items"))
         .withColumn("other", F.explode(partners))
         .where((F.col("low_block") < F.col("high_block")) | (one < other))
-        .groupBy(*_TILE, F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
-        .agg(F.count("*") + F.max(F.when(F.col("one.home") == F.col("other.home"), 1).otherwise(0)))
+        .withColumns({"item_a": F.least(one, other), "item_b": F.greatest(one, other)})
+        .groupBy(*_TILE, "item_a", "item_b")
+        .agg((F.count("*") + F.max(common_home)).alias("shared"))
         .drop(*_TILE)
-        .toDF("item_a", "item_b", "shared")
     )
 
 
@@ -124,7 +125,7 @@ def _tiles(members: DataFrame, basket: list[str], tasks: int) -> DataFrame:
     )
     partners = F.when(F.col("any_away"), F.col("all_blocks")).otherwise(F.col("away_blocks"))
 
-    def items_of(side: str):
+    def items_of(side: str) -> Column:
         return F.first(F.when(block == F.col(side), F.col("items")), ignorenulls=True)
 
     return (

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+BYTES_PER_TASK = 16 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of the rows. No job is run."""
@@ -17,3 +19,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fitting_partitions(rows: DataFrame) -> int:
+    """A partition count for stored rows that keeps all cores busy and no task overloaded."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, estimated_bytes(rows) // BYTES_PER_TASK)

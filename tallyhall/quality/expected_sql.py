@@ -69,3 +69,16 @@ VALIDATE_LOANS = """
     LEFT JOIN students ON students.student_id = loans.student_id
     WHERE reasons <> ''
 """
+
+AUDIT_EXTRACT_DELAYS = f"""
+    WITH delays AS (
+        SELECT fee, {sql.month("ended_at")} AS end_month,
+               CAST(greatest(date_diff('month', ended_at, recorded_at), 0) AS INTEGER)
+                   AS months_late,
+               cume_dist() OVER (PARTITION BY end_month ORDER BY months_late) AS known_share
+        FROM engagements WHERE ended_at IS NOT NULL
+    )
+    SELECT end_month, months_late, count(*) AS engagement_count,
+           CAST(sum(fee) AS DECIMAL(28,2)) AS total_fees, known_share
+    FROM delays GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.quality import identities, links, loan_faults
+from tallyhall.quality import delays, identities, links, listings, loan_faults
 from tallyhall.sources.extracts import read_table, read_tables
 from tallyhall.sources.warehouse import Warehouse
 
@@ -29,3 +29,13 @@ def validate_loans(
     """Store the sound loan rows as a table, and return the quarantined rest with their faults."""
     tables = read_tables(spark, data_dir, "loans", "books", "students")
     return loan_faults.screen_loans(warehouse or Warehouse.scratch(spark), *tables)
+
+
+def audit_property_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings to correct before the rent report: zero areas, doubtful rents and retyped codes."""
+    return listings.listing_problems(read_table(spark, data_dir, "rental_properties"))
+
+
+def audit_extract_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's engagements were in the months after it, to time the close."""
+    return delays.month_completeness(read_table(spark, data_dir, "engagements"))

@@ -90,4 +90,5 @@ def loan_row_states(spark: SparkSession, data_dir: str, as_of: date | None = AS_
     if_out = F.when(F.col("due_at") < instant(as_of), "overdue").otherwise("out")
     if_back = F.when(returned_late(), "returned late").otherwise("returned")
     state = F.when(F.col("returned_at").isNull(), if_out).otherwise(if_back)
-    return read_table(spark, data_dir, "loans").select("loan_id", "recorded_at", state.alias("state"))
+    loans = read_table(spark, data_dir, "loans")
+    return loans.select("loan_id", "recorded_at", state.alias("state"))

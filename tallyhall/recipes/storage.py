@@ -101,7 +101,8 @@ def loans_started_last_year(
 ) -> DataFrame:
     """Arrange for a year filter: last year's loans, read from their own folder alone."""
     loans = read_table(spark, data_dir, "loans")
-    copy = layouts.store_by_year(Warehouse.scratch(spark), "loans", loans, "started_at", "start_year")
+    warehouse = Warehouse.scratch(spark)
+    copy = layouts.store_by_year(warehouse, "loans", loans, "started_at", "start_year")
     return copy.where(F.col("start_year") == year_before(as_of))
 
 

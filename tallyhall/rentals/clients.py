@@ -28,7 +28,7 @@ FILLER_MOBILE = 111_111_111
 
 
 def income_band() -> Column:
-    """A client's band. The bands are set in whole pesos, so 399,999.50 falls through to the last."""
+    """A client's band. The bands are set in whole pesos, so 399,999.50 falls in the last."""
     income = F.col("income")
     return (
         F.when(income > 500_000, "TRAMO 1")

@@ -30,7 +30,7 @@ class RentModel:
     departures: DataFrame
 
     def estimate(self, properties: DataFrame) -> DataFrame:
-        """Add ``estimated_rent`` to properties whose area is above 0."""
+        """Add ``estimated_rent``, which is null unless the area is above 0."""
         typed = lookup(_with_type(properties), self.departures, "type", "left", nulls_match=True)
         intercept = self.intercept + F.coalesce("extra_intercept", F.lit(0.0))
         slope = self.slope + F.coalesce("extra_slope", F.lit(0.0))
@@ -40,8 +40,12 @@ class RentModel:
 
 def fit_rent_model(priced: DataFrame) -> RentModel:
     """Fit on properties with a rent and an area above 0, then again without the typing errors."""
-    error = F.abs(F.log("rent") - F.log("estimated_rent"))
-    return _fit(_fit(priced).estimate(priced).where(error < math.log(OUTLIER_FACTOR)))
+    return _fit(_fit(priced).estimate(priced).where(~is_mistyped()))
+
+
+def is_mistyped() -> Column:
+    """Whether a rent above 0 is too far from its estimate to be believed."""
+    return F.abs(F.log("rent") - F.log("estimated_rent")) >= math.log(OUTLIER_FACTOR)
 
 
 def estimated_rents(properties: DataFrame, folds: int = 5, held_out_fold: int = 1) -> DataFrame:

@@ -1,5 +1,7 @@
 """Input tables. Each is ``<data_dir>/<name>.parquet``: one file, or a folder of files."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.sources import files
@@ -18,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if an extract lacks a declared column, which Spark would silently read as nulls."""
     path = table_path(data_dir, name)
-    found = {column.lower() for column in spark.read.parquet(path).columns}
+    found = _stored_columns(spark, path, files.modified_at(spark, path))
     missing = [column for column in SCHEMAS[name].names if column not in found]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -41,6 +43,8 @@ def read_stream(
 ) -> DataFrame:
     """Read the files of an input table as they arrive, with its declared schema."""
     path = table_path(data_dir, name)
+    if not spark.read.schema(SCHEMAS[name]).parquet(path).isEmpty():
+        require_columns(spark, data_dir, name)
     if files.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
@@ -50,3 +54,9 @@ def read_stream(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*SCHEMAS[name].names)
+
+
+@lru_cache(maxsize=128)
+def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> frozenset[str]:
+    """Reading a footer takes a Spark job, so it is done once per state of an extract."""
+    return frozenset(column.lower() for column in spark.read.parquet(path).columns)

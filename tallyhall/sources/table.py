@@ -24,7 +24,7 @@ from tallyhall.sources.commits import CommitLog
 from tallyhall.sources.sql_text import quote_name
 
 _PARTITION = "_partition"
-_WHOLE_TABLE = "all"
+_WHOLE_TABLE = ""
 
 Folders = dict[str, list[str]]
 
@@ -126,7 +126,7 @@ class Table:
         """
         if columns is not None:
             if len(columns) != len(rows.columns):
-                raise ValueError(f"{len(columns)} columns are listed for {len(rows.columns)} values")
+                raise ValueError(f"{len(columns)} columns listed for {len(rows.columns)} values")
             rows = rows.toDF(*columns)
         self._add(self._existing_version(), rows, label)
 
@@ -160,8 +160,7 @@ class Table:
         label: str | None = None,
     ) -> None:
         """Rewrite just the partitions that the changes fall in, as ``combine(stored, changes)``."""
-        if not self.has_applied(label):
-            touched = self.partitions_of(changes)
+        if not self.has_applied(label) and (touched := self.partitions_of(changes)):
             self.rewrite(lambda stored: combine(stored, changes), touched, label)
 
     def publish(self) -> None:
@@ -196,7 +195,8 @@ class Table:
         return version
 
     def _partition_text(self) -> Column:
-        return F.coalesce(as_column(self._partition_by).cast("string"), F.lit("none"))
+        text = as_column(self._partition_by).cast("string")
+        return F.when(text != "", text).otherwise("none")
 
     def _read(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
         paths = [
@@ -233,6 +233,8 @@ class Table:
     def _commit(
         self, base: _Version, schema: StructType, folders: Folders, label: str | None
     ) -> None:
+        if _WHOLE_TABLE in folders and len(folders) > 1:
+            raise ValueError(f"{self.name} was made with another partition_by")
         labels = list(base.labels) if label is None else [*base.labels, label]
         entry = {"schema": schema.jsonValue(), "folders": folders, "labels": labels}
         self._log.add(entry, after=base.number)

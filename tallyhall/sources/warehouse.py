@@ -28,7 +28,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self.database = database or "tallyhall_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        fingerprint = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self.database = database or f"tallyhall_{fingerprint}"
         location = quote_text(self.path("_catalog"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {location}")
 

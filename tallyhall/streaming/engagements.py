@@ -10,8 +10,9 @@ from tallyhall.functions.cases import decode
 from tallyhall.functions.dates import month_of
 from tallyhall.operators.merging import upsert
 from tallyhall.operators.ordered import top_rows
+from tallyhall.sources.scratch import cached
 from tallyhall.sources.table import id_stripe
-from tallyhall.streaming.job import StreamJob, cached
+from tallyhall.streaming.job import StreamJob
 
 OFFER_THRESHOLDS = {least_yearly_count(monthly): offer for monthly, offer in OFFERS.items()}
 
@@ -90,7 +91,9 @@ class CompanyOffers(StreamJob):
 
     name = "live_company_offers"
     source = "engagements"
-    schema = "company_id bigint, end_year int, threshold int, offer string, reached_at timestamp_ntz"
+    schema = """
+        company_id bigint, end_year int, threshold int, offer string, reached_at timestamp_ntz
+    """
 
     _ACCOUNT_YEAR = ["company_id", "end_year"]
 
@@ -121,4 +124,5 @@ class CompanyOffers(StreamJob):
             self.table.merge(earned, upsert(*self._ACCOUNT_YEAR, "threshold"), label)
 
     def _earliest(self, records: DataFrame) -> DataFrame:
-        return top_rows(records, self._ACCOUNT_YEAR, ["recorded_at"], max(OFFER_THRESHOLDS), "place")
+        kept = max(OFFER_THRESHOLDS)
+        return top_rows(records, self._ACCOUNT_YEAR, ["recorded_at"], kept, "place")

@@ -1,8 +1,6 @@
 """What all the streams share: exactly-once delivery of each batch into a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -10,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.columns import ColumnOrName
 from tallyhall.sources.extracts import read_stream, read_tables
+from tallyhall.sources.scratch import cached
 from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
@@ -79,12 +78,3 @@ class StreamJob(ABC):
             # Spark saves a batch's state only if all of it is computed, even when it is a replay.
             batch.count()
             self.store(batch, f"batch {number}")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once. Lost blocks are recomputed from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

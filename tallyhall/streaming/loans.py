@@ -10,8 +10,9 @@ from tallyhall.lending.loans import LOAN_COLUMNS, current_loans, returned_late
 from tallyhall.lending.stock import with_total_copies
 from tallyhall.operators.lookups import join_null_safe, lookup
 from tallyhall.operators.merging import upsert
+from tallyhall.sources.scratch import cached
 from tallyhall.sources.table import Table, id_stripe
-from tallyhall.streaming.job import StreamJob, cached
+from tallyhall.streaming.job import StreamJob
 
 
 class LoanIngest(StreamJob):

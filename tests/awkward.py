@@ -6,11 +6,10 @@ of the values are null, and values crowd on ties, limits and the edges of period
 
 import random
 from datetime import datetime, timedelta
-from decimal import Decimal
 
 from tallyhall.consulting.payroll import TRANSPORT_BONUS
 
-NAMES = ["ana-maría", "O'NEIL", "ñandú", "Nube", "nube", "Óscar", " dos  espacios ", "", "岚溪", "x9y"]
+NAMES = ["ana-maría", "O'NEIL", "ñandú", "Nube", "nube", "Óscar", " de  la ", "", "岚溪", "x9y"]
 ADDRESSES = ["av. 7b; lote 2\\b", 'pasaje "el sol"\n\tfondo', "", " ", "null", "s/i", "CALLE Ñ 12"]
 AMOUNTS = ["0", "0.49", "0.50", "-0.50", "1.50", "999999.50", "500000", "1000000", "9999999999"]
 SALARIES = ["0", "350000", "499999", "499999.50", "500000", "850000", "1005.55", "2000000.01"]
@@ -77,7 +76,8 @@ def awkward_tables(seed):
     def professional(person):
         codes = [pick([1, 1, 2, 2, 3, 4, 5, 99]) for _ in range(4)]
         names = [pick(NAMES) for _ in range(3)]
-        return (person, pick([1, 2, 3]), *names, *codes, pick(SALARIES), pick(["0", "0.1", "0.3025"]))
+        tax_id, salary, commission = pick([1, 2, 3]), pick(SALARIES), pick(["0", "0.1", "0.3025"])
+        return (person, tax_id, *names, *codes, salary, commission)
 
     def company(account):
         details = pick(NAMES[:2]), pick(["-50", "150"]), pick(MOMENTS[:1])
@@ -96,14 +96,16 @@ def awkward_tables(seed):
     rules += [("fine_discount", program, None, None, pct) for program, pct in discounts]
     return {
         "rental_clients": with_repeats([client() for _ in range(200)]),
-        "employees": [(n, pick([1, 1, 4, 5]), pick([10, 50, 60]), pick(SALARIES)) for n in range(99)],
+        "employees": [
+            (number, pick([1, 1, 4, 5]), pick([10, 50, 60]), pick(SALARIES)) for number in range(99)
+        ],
         "rental_properties": [listing(number) for number in range(-5, 150)],
         "professionals": [professional(person) for person in ids],
         "companies": [company(account) for account in ids],
         "engagements": with_repeats(
             [(n % 900, key(), key(), pick(AMOUNTS), pick([moment()]), moment()) for n in range(999)]
         ),
-        "books": [(book, pick(NAMES), pick([*AMOUNTS, Decimal(50), 1050])) for book in ids],
+        "books": [(book, pick(NAMES), pick([*AMOUNTS, 50, 1050])) for book in ids],
         "book_copies": [(number, key()) for number in range(40)],
         "students": [(n, pick(NAMES), pick(NAMES), pick([1, 1, 2, 3, 4, 99])) for n in ids],
         "loans": with_repeats([loan() for _ in range(900)]),

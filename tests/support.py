@@ -89,7 +89,7 @@ def assert_matches_sql(result, sql, data_dir):
 
 def rows_of(result, *columns):
     """The result's rows as tuples, in the order delivered."""
-    return [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
+    return [tuple(row[name] for name in columns or result.columns) for row in result.collect()]
 
 
 def bag(result, *columns):

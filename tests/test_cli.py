@@ -36,7 +36,8 @@ def test_a_stream_catches_up(spark, small_data, tmp_path, capsys):
 
 
 def test_the_reporting_date_defaults_to_today():
-    assert build_parser().parse_args(["query", "report_late_fines", "--data-dir", "x"]).as_of is None
+    options = build_parser().parse_args(["query", "report_late_fines", "--data-dir", "x"])
+    assert options.as_of is None
 
 
 def test_a_bad_amount_is_refused(capsys):

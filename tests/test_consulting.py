@@ -6,8 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhall.consulting import company_months, payroll, queries
-from tallyhall.sources.extracts import read_table
+from tallyhall.consulting import payroll, queries
 from tallyhall.sources.table import TableExistsError
 from tests.support import bag, column, plan_of, rows_of
 
@@ -81,9 +80,10 @@ def test_pay_is_rounded_once_and_a_second_append_doubles_it(spark, extracts, war
         rate_rules=[band(0, 2000, 10)],
     )
     amounts = ("commission_amount", "fee_amount", "transport_bonus", "total_pay")
+    banded, unbanded = (101, 101, 0, 1206), (0, None, 0, None)
     for times in (1, 2):
         statements = queries.report_payroll(spark, data_dir, warehouse)
-        assert bag(statements, *amounts) == [(0, None, 0, None)] * times + [(101, 101, 0, 1206)] * times
+        assert bag(statements, *amounts) == [unbanded] * times + [banded] * times
 
 
 def test_overlapping_bands_fail_the_payroll_but_not_its_audit(spark, extracts, warehouse):
@@ -95,7 +95,8 @@ def test_overlapping_bands_fail_the_payroll_but_not_its_audit(spark, extracts, w
     with pytest.raises(PySparkException, match="salary 100.00 lies in several bands"):
         queries.report_payroll(spark, data_dir, warehouse)
     assert warehouse.read(payroll.STATEMENT_TABLE).count() == 0
-    assert rows_of(queries.audit_salary_bands(spark, data_dir)) == [(2, 100, 2, "overlap", None, None)]
+    problems = queries.audit_salary_bands(spark, data_dir)
+    assert rows_of(problems) == [(2, 100, 2, "overlap", None, None)]
 
 
 def test_an_overlap_is_harmless_for_someone_not_on_the_payroll(spark, extracts, either_plan):
@@ -111,13 +112,14 @@ def test_statements_print_with_nulls_as_the_greatest_value(spark, extracts):
     pay = [(100, None), (100, 0.5), (None, 0), (200, 0), (100, 0.5)]
     staff = [professional(salary=salary, commission=commission) for salary, commission in pay]
     listing = queries.sort_payroll_order(spark, extracts(professionals=staff, code_labels=CODES))
-    assert rows_of(listing, "sort_position", "professional_id") == list(enumerate([3, 4, 2, 5, 1], 1))
+    assert column(listing, "professional_id") == [3, 4, 2, 5, 1]
+    assert column(listing, "sort_position") == [1, 2, 3, 4, 5]
 
 
 def test_tiers_and_offers_change_at_the_rounded_monthly_mean(spark, extracts):
     counts = [5, 6, 29, 30, 53, 54, 65, 66, 77, 78]
     data_dir = extracts(
-        companies=[{"company_id": n, "company_name": f"{n:02}", "declared_vat": 50} for n in counts],
+        companies=[(n, None, None, f"{n:02}", 50, None) for n in counts],
         engagements=[engagement(company_id=n) for n in counts for _ in range(n)],
     )
     view = queries.report_company_tiers(spark, data_dir)
@@ -155,17 +157,17 @@ def test_rebuilding_a_month_changes_that_month_alone(spark, extracts, warehouse)
 
     first_files = backfill("2025-03-01", "2025-04-01").inputFiles()
     rebuilt = backfill("2025-03-01", "2025-03-02", "2025-04-01", "2025-04-02")
-    assert bag(rebuilt, "end_month", "total_fees") == [(date(2025, 3, 1), 10), (date(2025, 4, 1), 20)]
+    assert [(month.month, fees) for month, _, _, fees, *_ in bag(rebuilt)] == [(3, 10), (4, 20)]
     assert backfill().inputFiles() == [path for path in first_files if "2025-03-01" in path]
 
 
-def test_a_retried_load_is_counted_once(spark, extracts, warehouse):
-    engagements = read_table(spark, extracts(engagements=[engagement(fee=7)]), "engagements")
-    table = company_months.open_company_months(warehouse)
-    for load in ("monday", "tuesday", "tuesday", "monday"):
-        company_months.merge_engagements(table, engagements, load)
-    totals = company_months.totals_after(table, "tuesday")
-    assert rows_of(totals) == [(1, date(2025, 3, 1), 2, 14, "updated")]
+def test_a_retried_merge_counts_nothing_twice(spark, extracts, warehouse):
+    days = ("2025-03-16", "2026-01-01", "2026-02-01")
+    work = [engagement(fee=7, recorded_at=day) for day in days]
+    for known, action in [(1, "unchanged"), (2, "updated"), (2, "updated"), (3, "updated")]:
+        data_dir = extracts(engagements=work[:known])
+        totals = queries.merge_late_engagements(spark, data_dir, warehouse=warehouse)
+        assert rows_of(totals) == [(1, date(2025, 3, 1), known, 7 * known, action)]
 
 
 def test_the_trailing_year_runs_through_idle_months(spark, extracts):

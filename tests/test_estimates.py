@@ -23,7 +23,8 @@ def test_borrowers_per_period(spark, data_dir):
               FROM loans WHERE started_at IS NOT NULL)
         JOIN students USING (student_id) WHERE program_id IS NOT NULL GROUP BY ALL
     """)
-    estimates = {row[:2]: row[2] for row in rows_of(lending.approx_active_borrowers(spark, data_dir))}
+    rows = rows_of(lending.approx_active_borrowers(spark, data_dir))
+    estimates = {(program, period): borrowers for program, period, borrowers in rows}
     assert estimates == pytest.approx(dict(exact.fetchall()), rel=0.05, abs=2)
 
 
@@ -44,7 +45,8 @@ def test_popular_books(spark, data_dir):
     exact = dict(counted.fetchall())
     total = sum(exact.values())
     listed = rows_of(lending.approx_popular_books(spark, data_dir))
-    assert {book for book, count in exact.items() if count >= 0.002 * total} <= {r[0] for r in listed}
+    required = {book for book, count in exact.items() if count >= 0.002 * total}
+    assert required <= {book for book, _, _ in listed}
     for book, estimate, total_loans in listed:
         assert exact[book] >= 0.001 * total >= abs(estimate - exact[book])
         assert total_loans == total
@@ -58,7 +60,8 @@ def test_fee_quantiles(spark, data_dir):
     """)
     groups = dict(grouped.fetchall())
     estimates = bag(consulting.approx_fee_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimates] == [(*g, p) for g in sorted(groups) for p in (10, 50, 90, 99)]
+    expected_keys = [(*group, level) for group in sorted(groups) for level in (10, 50, 90, 99)]
+    assert [row[:3] for row in estimates] == expected_keys
     for sector, year, level, count, estimate in estimates:
         fees = groups[sector, year]
         assert count == len(fees) and estimate in fees
@@ -85,7 +88,8 @@ def test_sector_overlap_beyond_the_size_of_a_sketch(spark):
         "id div 200000 AS company_id", "id - 100000 * (id div 200000) AS professional_id"
     )
     estimates = bag(estimated_sector_overlap(companies, engagements))
-    for (*_, either, both), exact in zip(estimates, [(3e5, 1e5), (4e5, 0), (3e5, 1e5)], strict=True):
+    exact_sizes = [(3e5, 1e5), (4e5, 0), (3e5, 1e5)]
+    for (*_, either, both), exact in zip(estimates, exact_sizes, strict=True):
         assert (either, both) == pytest.approx(exact, abs=0.03 * exact[0])
     repeated = engagements.union(engagements).repartition(5)
     assert bag(estimated_sector_overlap(companies, repeated)) == estimates

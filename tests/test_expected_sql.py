@@ -31,6 +31,15 @@ def test_on_empty_tables(spark, empty_data, query):
 
 
 def test_only_estimates_and_models_lack_sql():
-    prefixes = ("approx_", "predict_", "estimate_", "segment_", "recommend_", "forecast_")
-    unstated = [name for name, query in named_queries().items() if not expected_sql_of(query)]
-    assert all(name.startswith(prefixes) for name in unstated)
+    estimates = {"active_borrowers", "fee_quantiles", "popular_books", "sector_overlap"}
+    models = {
+        "audit_property_listings",
+        "estimate_property_rent",
+        "forecast_loan_demand",
+        "predict_engagement_fee",
+        "predict_late_return",
+        "recommend_books",
+        "segment_companies",
+    }
+    unstated = {name for name, query in named_queries().items() if not expected_sql_of(query)}
+    assert unstated == models | {f"approx_{name}" for name in estimates}

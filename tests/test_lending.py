@@ -31,7 +31,7 @@ def fines_for(spark, extracts):
             books=[{"price": price}],
             students=[{"first_name": "Ana", "program_id": 1}],
             code_labels=[("program", 1, "Arte")],
-            rate_rules=[{"kind": "fine_discount", "program_id": 1, "pct": pct} for pct in discounts],
+            rate_rules=[(n, "fine_discount", 1, None, None, p) for n, p in enumerate(discounts)],
             loans=[period(None, returned_at, due_at=due_at) for returned_at in returns],
         )
         return queries.report_late_fines(spark, data_dir, as_of)
@@ -43,7 +43,8 @@ def test_stock_counts_all_loans_of_the_books_that_the_clerks_lent(spark, extract
     data_dir = extracts(
         books=[{"book_id": book} for book in (30, 20, 10)],
         book_copies=[{"book_id": 30}] * 5,
-        loans=[lent(10, 180), lent(20, 999), lent(30, 150), lent(30, 999), lent(30, 150, "2025-01-01")],
+        loans=[lent(10, 180), lent(20, 999), lent(30, 150), lent(30, 999)]
+        + [lent(30, 150, started_at="2025-01-01")],
     )
     assert bag(queries.report_stock_control(spark, data_dir, warehouse=warehouse)) == [
         (1, 10, None, 0, 1, -1, "%", "N"),
@@ -59,7 +60,8 @@ def test_control_numbers_carry_on_from_the_stored_ones(spark, extracts, warehous
     data_dir = extracts(books=[{}, {}], loans=lendings)
     for year in (2023, 2024, 2025, 2023):
         register = queries.continue_control_ids(spark, data_dir, year, year, 100, step, warehouse)
-    assert set(rows_of(register)) == {(100, 2023, 2), (100 + step, 2025, 1), (100 + 2 * step, 2025, 2)}
+    entries = bag(register, "report_year", "book_id", "control_id")
+    assert entries == [(2023, 2, 100), (2025, 1, 100 + step), (2025, 2, 100 + 2 * step)]
 
 
 def test_the_discount_comes_off_the_unrounded_fine(fines_for):
@@ -86,6 +88,12 @@ def test_the_fines_view_follows_the_clock_without_a_date(spark, fines_for):
     assert fines_for(100, [f"{year}-07-02"], as_of=None, due_at=f"{year}-07-01").count() == 1
 
 
+def test_the_reconciliation_accounts_for_every_row_of_the_fines_view(spark, awkward_data):
+    listed = queries.reconcile_late_fines(spark, awkward_data).where("due_year = 2024")
+    view = queries.report_late_fines(spark, awkward_data)
+    assert sum(column(listed, "listed_rows")) == view.count()
+
+
 def test_late_returns_are_delivered_in_rank_order(spark, small_data, large_data_plans):
     positions = column(queries.sort_late_returns(spark, small_data), "sort_position")
     assert positions[0] == 1 and positions == sorted(positions)
@@ -104,7 +112,8 @@ def test_a_copy_handed_straight_on_counts_once_but_continues_a_spell(spark, extr
     data_dir = extracts(books=[{}], loans=chain)
     start, as_of = datetime(2026, 6, 1), datetime(2026, 6, 15)
     assert rows_of(queries.peak_concurrent_loans(spark, data_dir)) == [(1, 1, start, 0, 1)]
-    assert rows_of(queries.continuous_holding_spells(spark, data_dir)) == [(1, 1, start, as_of, 2, 14)]
+    spells = queries.continuous_holding_spells(spark, data_dir)
+    assert rows_of(spells) == [(1, 1, start, as_of, 2, 14)]
 
 
 def test_stock_can_be_taken_at_any_instant(spark, extracts):

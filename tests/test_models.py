@@ -1,4 +1,4 @@
-"""Each model beats a naive guess on held-out rows, learns nothing from them, and copes with dirt."""
+"""Each model beats a naive guess on held-out rows, learns nothing from them and copes with dirt."""
 
 import math
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.consulting import queries as consulting
 from tallyhall.lending import queries as lending
+from tallyhall.quality.queries import audit_property_listings
 from tallyhall.rentals import queries as rentals
 from tallyhall.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
@@ -66,7 +67,8 @@ def test_late_chances_rank_loans_and_are_calibrated(spark, data_dir):
 
 def test_suggestions_beat_the_most_popular_books(spark, data_dir):
     sql = f"""
-        WITH later AS (SELECT DISTINCT student_id, book_id FROM loans WHERE year(started_at) >= 2026),
+        WITH
+        later AS (SELECT DISTINCT student_id, book_id FROM loans WHERE year(started_at) >= 2026),
         chart AS (
             SELECT book_id, row_number() OVER (ORDER BY count(*) DESC, book_id) AS place
             FROM {HISTORY} GROUP BY book_id
@@ -157,7 +159,8 @@ def test_segments_are_compact_and_ordered_by_frequency(spark, data_dir):
     ids=["rent", "fee", "late", "forecast", "segment"],
 )
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
-def test_every_row_is_scored(spark, request, large_data_plans, data, query, output, limits, known_sql):
+@pytest.mark.usefixtures("large_data_plans")
+def test_every_row_is_scored(spark, request, data, query, output, limits, known_sql):
     data_dir = request.getfixturevalue(data)
     result = query(spark, data_dir)
     assert all(limits[0] < value < limits[1] for value in column(result, output))
@@ -169,7 +172,8 @@ def test_every_row_is_scored(spark, request, large_data_plans, data, query, outp
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-def test_students_get_ten_unread_books_unless_fewer_are_left(spark, request, large_data_plans, data):
+@pytest.mark.usefixtures("large_data_plans")
+def test_students_get_ten_unread_books_unless_fewer_are_left(spark, request, data):
     data_dir = request.getfixturevalue(data)
     read = dict(duck(data_dir).sql(f"SELECT #1, list(#2) FROM {HISTORY} GROUP BY 1").fetchall())
     all_books = {book for books in read.values() for book in books}
@@ -244,3 +248,17 @@ def test_identical_companies_share_one_segment(spark, extracts):
     work = [{"company_id": company, "ended_at": "2025-01-01"} for company in (1, 2, 3)]
     segments = consulting.segment_companies(spark, extracts(companies=[{}] * 3, engagements=work))
     assert rows_of(segments.agg(F.count("*"), F.max("segment"))) == [(3, 1)]
+
+
+def test_planted_listing_errors_are_found_and_no_others(spark, extracts, either_plan):
+    sound = [(n, "AD"[n % 2], (20 + n) * (9_000, 300)[n % 2], 20 + n) for n in range(100)]
+    sound += [(100, None, None, 0), (101, "F", 5, None)]
+    planted = {
+        (200, "A", 450_000, 0): "zero_area",
+        (201, "A", 4_500_000, 50): "doubtful_rent",
+        (202, "D", 1_500, 50): "doubtful_rent",
+        (203, "A", 0, 50): "doubtful_rent",
+        (204, " a", 450_000, 50): "retyped_code",
+    }
+    found = audit_property_listings(spark, extracts(rental_properties=[*sound, *planted]))
+    assert bag(found, "property_id", "problem") == [(row[0], kind) for row, kind in planted.items()]

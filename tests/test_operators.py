@@ -167,11 +167,13 @@ def test_pairs_are_exact_with_large_baskets(spark, min_shared):
     rng = random.Random(4)
     sizes = [60, 35, 35, 9, *(rng.randint(1, 6) for _ in range(50))]
     baskets = [sorted(rng.sample(range(70), size)) for size in sizes]
-    members = frame(spark, "b int, i int", [(b, i) for b, items in enumerate(baskets) for i in items])
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     singles = Counter(itertools.chain(*baskets))
     pairs = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_shared]
-    assert bag(shared_baskets(members, ["b"], "i", min_shared, max_small_basket=5)) == sorted(expected)
+    members = frame(spark, "b int, i int", rows)
+    counted = shared_baskets(members, ["b"], "i", min_shared, max_small_basket=5)
+    assert bag(counted) == sorted(expected)
 
 
 def test_a_lone_huge_basket_is_not_paired(spark):
@@ -185,7 +187,8 @@ def test_clusters_follow_long_chains_and_crowded_links(spark):
     rows = [(node, link) for link, pair in enumerate(itertools.pairwise(chain)) for node in pair]
     rows += [(node, -1) for node in range(10, 900)] + [(1, -2), (1, -2), (2, None), (3, None)]
     clusters = connected_clusters(frame(spark, "n bigint, l bigint", rows), "n", "l")
-    expected = [(n, 10, 890) for n in range(10, 900)] + [(n, min(chain), 400) for n in sorted(chain)]
+    expected = [(node, 10, 890) for node in range(10, 900)]
+    expected += [(node, min(chain), 400) for node in sorted(chain)]
     assert bag(clusters, "n", "cluster_id", "cluster_size") == expected
 
 

@@ -48,13 +48,14 @@ def test_the_directory_puts_enye_after_n_and_ignores_accents_at_first(spark, ext
 
 
 def test_composed_and_decomposed_accents_tie_in_spanish_order(spark, extracts, large_data_plans):
-    data_dir = extracts(rental_clients=[{"first_name": n} for n in ("é", "é", "f") * 4])
+    names = ["é", "e\N{COMBINING ACUTE ACCENT}", "f"] * 4
+    data_dir = extracts(rental_clients=[{"first_name": n} for n in names])
     positions = rows_of(queries.sort_clients_spanish(spark, data_dir).drop("tax_id", "full_name"))
     assert set(positions) == {(1, 9), (1, 1), (9, 5)}
 
 
 def test_branches_are_grouped_by_code_and_sorted_by_the_exact_mean(spark, extracts):
-    salaries = [(1, 50, 1000), (1, 60, "1000.40"), (1, 60, None), (9, None, 20000), (2, 10, "999.99")]
+    salaries = [(1, 50, 1000), (1, 60, 1000.40), (1, 60, None), (9, None, 20000), (2, 10, 999.99)]
     data_dir = extracts(employees=[(number, *row) for number, row in enumerate(salaries)])
     assert rows_of(queries.report_branch_salaries(spark, data_dir, min_avg_salary=1000)) == [
         (9, "Otra Categoría", 0, "Otra Sucursal", "$20.000"),
@@ -65,7 +66,8 @@ def test_branches_are_grouped_by_code_and_sorted_by_the_exact_mean(spark, extrac
 
 def test_rent_per_square_metre_is_a_mean_of_ratios(spark, extracts):
     listings = [("A", 100000, 10), ("A", 100000, 100), ("A", 400000, None), ("A", None, 0)]
-    listings += [("B", 1000, 1), (None, 10000, 1), ("C", 10000, 3), ("C", 10000, 3), ("C", 25000, 3)]
+    listings += [("B", 1000, 1), (None, 10000, 1)]
+    listings += [("C", 10000, 3), ("C", 10000, 3), ("C", 25000, 3)]
     data_dir = extracts(rental_properties=[(number, *row) for number, row in enumerate(listings)])
     assert rows_of(queries.report_property_rents(spark, data_dir)) == [
         (None, "OTRO TIPO", 0, "$10.000", "1,00", "$10.000", "Medio"),
@@ -85,7 +87,9 @@ def test_a_rent_on_a_zero_area_fails_the_report(spark, extracts, ansi):
 def test_a_budget_reaches_a_rent_only_to_the_cent(spark, extracts):
     data_dir = extracts(
         rental_clients=[{"income": income} for income in ("199.99", 200, 600)],
-        rental_properties=[(1, "A", 100, None), (2, "A", 300, 50), (3, "A", 200, 50), (4, "A", 0, 99)],
+        rental_properties=[
+            {"rent": rent, "area": area} for rent, area in [(100, 0), (300, 50), (200, 50), (0, 99)]
+        ],
     )
     answers = bag(queries.affordable_property_counts(spark, data_dir).drop("income"))
     assert answers == [(1, 0, None, None), (2, 1, None, None), (3, 3, 3, Decimal(50))]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhall.rentals.clients import load_export
 from tallyhall.sources.commits import ConcurrentCommitError
 from tallyhall.sources.delimited import read_delimited, write_delimited
-from tallyhall.sources.extracts import MissingColumnsError, read_table
+from tallyhall.sources.extracts import MissingColumnsError, read_stream, read_table
 from tallyhall.sources.scratch import materialize, shared_folder
 from tallyhall.sources.table import TableExistsError, TableNotFoundError
 from tallyhall.sources.warehouse import Warehouse
@@ -33,12 +33,14 @@ def failing(rows):
     return rows.withColumn("id", F.when(F.col("id") == 2, F.raise_error("lost")).otherwise(9))
 
 
-def test_a_missing_column_fails_the_read(spark, extracts):
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_column_that_goes_missing_fails_the_read(spark, extracts, read):
     data_dir = extracts(books=[(1, "title", 5)])
+    assert read(spark, data_dir, "books").columns == ["book_id", "title", "price"]
     path = Path(data_dir, "books.parquet")
     pq.write_table(pq.read_table(path).drop_columns("price"), path)
     with pytest.raises(MissingColumnsError, match="price"):
-        read_table(spark, data_dir, "books")
+        read(spark, data_dir, "books")
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
@@ -89,6 +91,12 @@ def test_a_rewrite_cannot_spill_into_other_partitions(table):
     assert table.read().count() == 3
 
 
+def test_a_partitioned_table_cannot_be_written_as_if_it_were_not(spark, warehouse, table):
+    with pytest.raises(ValueError, match="partition_by"):
+        warehouse.table("items").append(frame(spark, SCHEMA, [(4, "a")]))
+    assert table.read().count() == 3
+
+
 def test_a_writer_that_was_overtaken_commits_nothing(spark, warehouse, table):
     def overtaken(stored):
         warehouse.table("items", partition_by="part").append(frame(spark, SCHEMA, [(4, "a")]))
@@ -138,9 +146,10 @@ def test_a_view_cannot_take_the_name_of_a_table(warehouse, table):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     # Made up for the test: text that a careless reader would trim, split, unescape or take as null.
-    texts = [" a ", "x;y", 'say "hi"', '"', '""', "end\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "ñ岚😀"]
+    texts = [" a ", "x;y", 'say "hi"', '"', '""', "end\\", '\\"', "a\nb", "a\r\nb", "\r", "\t"]
     texts += ["null", "NULL", "\\N", "s/i", "#note", "NaN", " ", "\n", "a\r", "x" * 50_000]
-    rows = [(text, -number, Decimal("-0.50") * number**5, text) for number, text in enumerate(texts)]
+    texts += ["a\0b", "\0", "\x1a", "\ufeff", "\u2028", "ñ岚😀"]
+    rows = [(text, -n, Decimal("-0.50") * n**5, text) for n, text in enumerate(texts)]
     original = frame(spark, "a string, id bigint, amount decimal(18,2), z string", rows)
     write_delimited(original, str(tmp_path / "export"))
     loaded = read_delimited(spark, str(tmp_path / "export"), original.schema)
