@@ -3,22 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.arithmetic import MONEY, ratio
+from tallyhall.functions.arithmetic import MONEY, exact, ratio
 from tallyhall.functions.formats import money_text
 from tallyhall.functions.text import surnames_first
 from tallyhall.operators.lookups import lookup
 from tallyhall.operators.ordered import number_rows, top_rows
 from tallyhall.operators.pairs import shared_baskets
+from tallyhall.operators.sketches import THETA_SIZE_LOG2, distinct_sketches, percentiles
 from tallyhall.sources.scratch import materialize
 
 BANKING = 3
 RETAIL = 4
 
-# A sketch keeps 2**14 hashes: it is exact up to there, and has a standard error of 0.8% beyond.
-SKETCH_SIZE_LOG2 = 14
-
-# A percentile is off by at most 1 / accuracy in rank.
-PERCENTILE_ACCURACY = 2_000
+_SECTOR_YEAR = ["sector_id", "end_year"]
 
 
 def with_sector(
@@ -64,17 +61,17 @@ def top_earners(
     professionals: DataFrame, companies: DataFrame, engagements: DataFrame, limit: int = 10
 ) -> DataFrame:
     """The professionals with the highest fees in each sector and year, and their share of all."""
-    keys = ["sector_id", "end_year"]
-    billed = with_sector(engagements.dropna(subset=["fee", "ended_at"]), companies)
     earners = (
-        billed.groupBy("sector_id", F.year("ended_at").alias("end_year"), "professional_id")
+        _billed(engagements, companies)
+        .groupBy(*_SECTOR_YEAR, "professional_id")
         .agg(F.sum("fee").alias("total_fees"))
         .join(professionals, "professional_id", "left_semi")
     )
-    sector_fees = earners.groupBy(*keys).agg(F.sum("total_fees").alias("sector_fees"))
-    best = top_rows(earners, keys, [F.desc("total_fees"), "professional_id"], limit, "fee_rank")
-    return best.join(sector_fees, keys).select(
-        *keys,
+    sector_fees = earners.groupBy(*_SECTOR_YEAR).agg(F.sum("total_fees").alias("sector_fees"))
+    order = [F.desc("total_fees"), "professional_id"]
+    best = top_rows(earners, _SECTOR_YEAR, order, limit, "fee_rank")
+    return best.join(sector_fees, _SECTOR_YEAR).select(
+        *_SECTOR_YEAR,
         "fee_rank",
         "professional_id",
         "total_fees",
@@ -103,13 +100,11 @@ def sector_overlap(
 def estimated_sector_overlap(companies: DataFrame, engagements: DataFrame) -> DataFrame:
     """Estimated union and intersection of the professionals of every two sectors.
 
-    Only one Theta sketch per sector is shuffled. The sectors are numbered, and each then looks
+    Each sector is reduced to one sketch. The sectors are numbered, and each then looks
     up the sketches with lower numbers, which makes exactly the rows of the result.
     """
     staffed = with_sector(engagements.dropna(subset=["professional_id"]), companies)
-    sketches = staffed.groupBy("sector_id").agg(
-        F.theta_sketch_agg("professional_id", SKETCH_SIZE_LOG2).alias("sketch")
-    )
+    sketches = distinct_sketches(staffed, ["sector_id"], "professional_id")
     numbered = number_rows(sketches, ["sector_id"], "number")
     lower = numbered.select("sector_id", "sketch", "number").toDF("sector_a", "sketch_a", "number")
     higher = (
@@ -117,7 +112,7 @@ def estimated_sector_overlap(companies: DataFrame, engagements: DataFrame) -> Da
         .select("sector_id", "sketch", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
         .toDF("sector_b", "sketch_b", "number")
     )
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE_LOG2))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
         higher.join(lower, "number")
@@ -131,17 +126,16 @@ def fee_quantiles(
     companies: DataFrame, engagements: DataFrame, levels: tuple[int, ...] = (10, 50, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of the fees of each sector and year, from summaries of bounded size."""
-    shares = [level / 100 for level in levels]
-    billed = with_sector(engagements.dropna(subset=["fee", "ended_at"]), companies)
-    summaries = billed.groupBy("sector_id", F.year("ended_at").alias("end_year")).agg(
-        F.count("*").alias("fee_count"),
-        F.min("fee").alias("least"),
-        F.max("fee").alias("greatest"),
-        F.percentile_approx("fee", shares, PERCENTILE_ACCURACY).alias("estimates"),
-    )
-    by_level = F.map_from_arrays(F.lit(list(levels)), "estimates")
-    # The summary holds doubles, which can stray a cent outside the range of very large fees.
-    within_range = F.greatest("least", F.least("greatest", "estimate")).cast(MONEY)
-    return summaries.select("*", F.explode(by_level).alias("percentile_level", "estimate")).select(
-        "sector_id", "end_year", "percentile_level", "fee_count", within_range.alias("fee")
+    cents = (F.col("fee") * 100).cast("bigint")
+    billed = _billed(engagements, companies).withColumn("cents", cents)
+    return percentiles(billed, _SECTOR_YEAR, "cents", levels).select(
+        *_SECTOR_YEAR,
+        F.col("level").alias("percentile_level"),
+        F.col("count").alias("fee_count"),
+        (F.col("estimate") * exact(0.01)).cast(MONEY).alias("fee"),
     )
+
+
+def _billed(engagements: DataFrame, companies: DataFrame) -> DataFrame:
+    ended = engagements.dropna(subset=["fee", "ended_at"])
+    return with_sector(ended, companies).withColumn("end_year", F.year("ended_at"))

@@ -93,7 +93,8 @@ def publish_company_tiers(
         offer(monthly).alias("offer"),
     ]
     report = select_sql(spark, rated, columns)
-    return warehouse.create_view(name, f"{report} ORDER BY company_name NULLS LAST, company_tax_id")
+    order = "company_name NULLS LAST, company_tax_id, spark_partition_id()"
+    return warehouse.create_view(name, f"{report} ORDER BY {order}")
 
 
 def tier_changes(

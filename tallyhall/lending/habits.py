@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from tallyhall.functions.arithmetic import ratio
 from tallyhall.functions.dates import days_between, month_of
 from tallyhall.lending.loans import current_loans, returned_late
-from tallyhall.operators.frequent import frequent_values
 from tallyhall.operators.intervals import with_burst_start
 from tallyhall.operators.lookups import lookup
 from tallyhall.operators.ordered import top_rows
 from tallyhall.operators.pairs import shared_baskets
+from tallyhall.operators.sketches import distinct_sketches, frequent_values, merged_distinct_sketch
 from tallyhall.sources.scratch import materialize
 
 # The longest pause between two loans of one visit to the desk.
 VISIT_GAP = timedelta(minutes=30)
 
-# A sketch keeps 2**14 hashes: it is exact up to there, and has a standard error of 0.8% beyond.
-SKETCH_SIZE_LOG2 = 14
-
 
 def with_program(
     loans: DataFrame, students: DataFrame, skew_from: DataFrame | None = None
@@ -99,15 +96,10 @@ def popular_books(loans: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def borrower_sketches(loans: DataFrame, students: DataFrame) -> DataFrame:
-    """A summary of bounded size of the distinct borrowers of each program and month.
-
-    These are Theta sketches, whose estimates, unlike HyperLogLog's, do not depend on row order.
-    """
-    return (
-        with_program(loans.dropna(subset=["started_at"]), students)
-        .groupBy("program_id", month_of("started_at").alias("start_month"))
-        .agg(F.theta_sketch_agg("student_id", SKETCH_SIZE_LOG2).alias("sketch"))
-    )
+    """A summary of bounded size of the distinct borrowers of each program and month."""
+    started = loans.dropna(subset=["started_at"]).withColumn("start_month", month_of("started_at"))
+    keys = ["program_id", "start_month"]
+    return distinct_sketches(with_program(started, students), keys, "student_id")
 
 
 def active_borrowers(sketches: DataFrame) -> DataFrame:
@@ -115,9 +107,8 @@ def active_borrowers(sketches: DataFrame) -> DataFrame:
     periods = F.array(
         F.date_format("start_month", "yyyy-MM"), F.date_format("start_month", "yyyy"), F.lit("all")
     )
-    merged = F.theta_union_agg("sketch", SKETCH_SIZE_LOG2)
     return (
         sketches.withColumn("period_label", F.explode(periods))
         .groupBy("program_id", "period_label")
-        .agg(F.theta_sketch_estimate(merged).alias("borrowers"))
+        .agg(F.theta_sketch_estimate(merged_distinct_sketch("sketch")).alias("borrowers"))
     )

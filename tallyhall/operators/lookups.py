@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.frequent import frequent_values
 from tallyhall.operators.sizing import fits_broadcast, shuffle_partitions
+from tallyhall.operators.sketches import frequent_values
 
 MIN_HOT_SHARE = 0.002
 

@@ -81,12 +81,12 @@ class OrderedRows:
         They restart for each value of ``within``, which must be the leading sort columns.
         """
         keys, rows = list(within) or [_WHOLE_TABLE], self._rows
-        slices = max(len(self._stored.inputFiles()), 1)
-        if not self._slice_per_task:
-            rows = rows.repartitionById(slices, _SLICE)
+        slices = len(self._stored.inputFiles())
         local = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION).rowsBetween(*frame.value)
         totals = {name: total(value).over(local) for name, (total, value) in aggregates.items()}
         if slices > 1:
+            if not self._slice_per_task:
+                rows = rows.repartitionById(slices, _SLICE)
             rows = _with_summary(rows, self._carries(keys, aggregates))
             carry = F.when(F.struct(*keys) == F.col("_first_group"), F.col("_carry"))
             for name, (total, _) in aggregates.items():

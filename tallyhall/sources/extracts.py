@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.sources import files
 from tallyhall.sources.schemas import SCHEMAS
 
+# A backlog is streamed in batches of this size, so that a failure loses one batch at most.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 class MissingColumnsError(ValueError):
     """An extract lacks columns that its table declares."""
@@ -51,7 +54,9 @@ def read_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     # Extracts copied in with their original, older file times must not be skipped.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*SCHEMAS[name].names)
 

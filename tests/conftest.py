@@ -8,13 +8,7 @@ import pytest
 from tallyhall.session import build_session
 from tallyhall.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_extracts
-
-# Nothing is broadcast and no partitions are merged, so a few rows take the paths of a large table.
-LARGE_DATA_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import LARGE_DATA_PLANS, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -1,8 +1,7 @@
 """Building small inputs, and comparing results with DuckDB."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
@@ -17,6 +16,12 @@ from pyspark.sql.types import StructType
 from tallyhall.sources.commits import CommitLog
 from tallyhall.sources.schemas import SCHEMAS
 
+# Nothing is broadcast and no partitions are merged, so a few rows take the paths of a large table.
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(schema, rows):
     """Rows given as tuples or dicts. Decimals may be plain numbers, and times ISO text."""
@@ -104,9 +109,8 @@ def column(result, name):
 
 def plan_of(result):
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

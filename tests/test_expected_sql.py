@@ -1,33 +1,36 @@
 """Every named query with an exact result agrees with its SQL, on usual, awkward and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhall.named_queries import named_queries
-from tests.support import assert_matches_sql, expected_sql_of, plan_of
-
-each_exact_query = pytest.mark.parametrize(
-    "query",
-    [query for query in named_queries().values() if expected_sql_of(query)],
-    ids=lambda query: query.__name__,
-)
-
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, expected_sql_of, plan_of, settings
 
-@each_exact_query
-def test_on_the_sample_extracts(spark, medium_data, query):
-    assert_matches_sql(query(spark, medium_data), expected_sql_of(query), medium_data)
+EXACT_QUERIES = [query for query in named_queries().values() if expected_sql_of(query)]
+SETTINGS_FOR = {"medium_data": {}, "awkward_data": LARGE_DATA_PLANS, "empty_data": {}}
 
 
-@each_exact_query
-def test_on_awkward_rows_with_large_data_plans(spark, awkward_data, large_data_plans, query):
-    result = query(spark, awkward_data)
-    assert_matches_sql(result, expected_sql_of(query), awkward_data)
+def compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, expected_sql_of(query), data_dir)
     plan = plan_of(result)
     assert not [step for step in ("Cartesian", "NestedLoop", "Python", "Pandas") if step in plan]
 
 
-@each_exact_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), expected_sql_of(query), empty_data)
+@pytest.fixture(scope="module", params=SETTINGS_FOR)
+def comparisons(request, spark):
+    """The outcome for each selected query. They run side by side, as each leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
+    with settings(spark, SETTINGS_FOR[request.param]), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, spark, query, data_dir) for query in selected}
+
+
+@pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_only_estimates_and_models_lack_sql():

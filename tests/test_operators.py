@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.bands import Bands
 from tallyhall.operators.effects import AMOUNT, CHANCE, AdditiveModel
-from tallyhall.operators.frequent import frequent_values
 from tallyhall.operators.graphs import connected_clusters, two_sided_rank
 from tallyhall.operators.intervals import with_burst_start, with_chain_start
 from tallyhall.operators.lookups import lookup
@@ -27,6 +26,7 @@ from tallyhall.operators.ordered import (
     top_rows,
 )
 from tallyhall.operators.pairs import shared_baskets
+from tallyhall.operators.sketches import frequent_values, percentiles
 from tests.support import bag, column, frame, plan_of, rows_of
 
 
@@ -219,6 +219,15 @@ def test_frequent_values_stay_within_their_error_when_the_sketch_overflows(spark
     assert [row[1] for row in found] == pytest.approx([10_000, 100_000], abs=0.005 * 290_000)
 
 
+def test_percentiles_stay_within_their_error_when_the_sketch_overflows(spark):
+    ids = spark.range(1_000_000, numPartitions=12)
+    rows = ids.selectExpr("1 AS key", "id * 7 % 1000000 AS value")
+    estimates = percentiles(rows, ["key"], "value", [10, 50, 99])
+    assert set(column(estimates, "count")) == {1_000_000}
+    expected = {10: 100_000, 50: 500_000, 99: 990_000}
+    assert dict(rows_of(estimates, "level", "estimate")) == pytest.approx(expected, abs=2_500)
+
+
 def test_additive_models_recover_their_effects(spark, either_plan):
     cells = [(a, b) for a in (1, 2) for b in ("x", None)]
     rows = [(a, b, 100.0 * a * (1.5 if b else 1), n < 30 * a) for a, b in cells for n in range(100)]
