@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from tallyhall.functions.columns import ColumnOrName, as_column
 from tallyhall.sources import files
+from tallyhall.sources.catalog import publish_folders
 from tallyhall.sources.commits import CommitLog
-from tallyhall.sources.sql_text import quote_name
 
 _PARTITION = "_partition"
 _WHOLE_TABLE = ""
@@ -169,17 +169,7 @@ class Table:
             return
         version = self._existing_version()
         folders = [folder for group in version.folders.values() for folder in group]
-        if folders:
-            columns = ", ".join(map(quote_name, version.schema.names))
-            pattern = files.join(self._root, "{" + ",".join(folders) + "}")
-            query = f"SELECT {columns} FROM parquet.{quote_name(pattern)}"
-        else:
-            nulls = ", ".join(
-                f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote_name(column.name)}"
-                for column in version.schema
-            )
-            query = f"SELECT {nulls} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._sql_name} AS {query}")
+        publish_folders(self.spark, self._sql_name, self._root, folders, version.schema)
 
     def _version(self) -> _Version:
         number, entry = self._log.latest()

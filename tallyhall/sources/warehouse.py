@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName
 from tallyhall.sources import extracts, files
+from tallyhall.sources.catalog import fingerprint
 from tallyhall.sources.schemas import SCHEMAS
 from tallyhall.sources.scratch import shared_folder
 from tallyhall.sources.sql_text import quote_name, quote_text
@@ -28,8 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
-        fingerprint = hashlib.sha256(self.root.encode()).hexdigest()[:12]
-        self.database = database or f"tallyhall_{fingerprint}"
+        self.database = database or f"tallyhall_{fingerprint(self.root)}"
         location = quote_text(self.path("_catalog"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {location}")
 
@@ -46,7 +45,7 @@ class Warehouse:
         """The name by which SQL reads a table, view or alias."""
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} must consist of lower-case letters, digits and underscores")
-        return f"{quote_name(self.database)}.{quote_name(name)}"
+        return f"{quote_name(self.database)}.{name}"
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, view or alias."""
