@@ -70,10 +70,12 @@ def publish_late_fines(
     wanted = _late_in_report_year(as_of)
     if SORT_MONTH in warehouse.read(loans).columns:
         wanted &= F.year(SORT_MONTH) == year_before(as_of, YEARS_BACK)
+    # The input partition is the last sort key, so that a mass of identical rows is still split.
+    origin = F.spark_partition_id().alias("origin")
     late = select_sql(
         spark,
         f"SELECT * FROM {table(loans)}",
-        ["loan_id", "student_id", "book_id", "due_at", "returned_at"],
+        ["loan_id", "student_id", "book_id", "due_at", "returned_at", origin],
         where=wanted,
     )
     matched = f"""
@@ -88,7 +90,7 @@ def publish_late_fines(
         JOIN {table("books")} USING (book_id)
         JOIN {table("students")} USING (student_id)
         JOIN programs USING (program_id)
-        ORDER BY returned_at DESC, loan_id, spark_partition_id()
+        ORDER BY returned_at DESC, loan_id, origin
     """
     # Fines are worked out and formatted after the sort, which has spread the rows evenly.
     fined = select_sql(spark, matched, ["*", *_fine_columns()])

@@ -37,10 +37,12 @@ def suggested_books(
     memberships = materialize(_memberships(history))
     charts = materialize(_charts(history, memberships))
     offered = lookup(_places_to_try(memberships, limit), charts, [*_AUDIENCE, "place"])
+    already_read = history.select(*_READING, F.lit(True).alias("read"))
     unread = (
-        offered.groupBy(*_READING)
-        .agg(F.max("appeal").alias("appeal"))
-        .join(history, _READING, "left_anti")
+        offered.unionByName(already_read, allowMissingColumns=True)
+        .groupBy(*_READING)
+        .agg(F.max("appeal").alias("appeal"), F.count("read").alias("readings"))
+        .where(F.col("readings") == 0)
     )
     best = top_rows(unread, ["student_id"], [F.desc("appeal"), "book_id"], limit, "suggestion_rank")
     return best.select("student_id", "suggestion_rank", "book_id")
@@ -99,10 +101,14 @@ def _memberships(history: DataFrame) -> DataFrame:
 
 
 def _charts(history: DataFrame, memberships: DataFrame) -> DataFrame:
-    """All books of each audience, with their ``place`` by falling ``appeal``."""
+    """The books of each audience, with their ``place`` by falling ``appeal``.
+
+    A lone reader gives a book no appeal, so it need only be in the chart of everyone.
+    """
     sizes = memberships.groupBy(*_AUDIENCE).agg(F.count("*").alias("size"))
     counts = lookup(history, memberships, "student_id").groupBy(*_AUDIENCE, "book_id").count()
-    appeals = lookup(counts, sizes, _AUDIENCE).select(
+    charted = counts.where((F.col("count") > 1) | (F.col("audience_kind") == "everyone"))
+    appeals = lookup(charted, sizes, _AUDIENCE, skew_from=memberships).select(
         *_AUDIENCE, "book_id", _share(F.col("count") - 1, "size").alias("appeal")
     )
     ordered = OrderedRows.sort(appeals, *_AUDIENCE, F.desc("appeal"), "book_id")

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -29,14 +30,16 @@ def publish_folders(
         f"CREATE TABLE IF NOT EXISTS {parts} ({columns}) USING parquet"
         f" PARTITIONED BY (_folder string) LOCATION {quote_text(files.join(root, '_catalog'))}"
     )
-    is_live = "false"
-    if folders:
-        partitions = " ".join(
-            f"PARTITION (_folder = {quote_text(folder)})"
-            f" LOCATION {quote_text(files.join(root, folder))}"
-            for folder in folders
-        )
-        spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {partitions}")
-        is_live = f"_folder IN ({', '.join(map(quote_text, folders))})"
+    listed = spark.sql(f"SHOW PARTITIONS {parts}").collect()
+    known = {unquote(partition.removeprefix("_folder=")) for (partition,) in listed}
+    additions = " ".join(
+        f"PARTITION (_folder = {quote_text(folder)})"
+        f" LOCATION {quote_text(files.join(root, folder))}"
+        for folder in folders
+        if folder not in known
+    )
+    if additions:
+        spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {additions}")
+    is_live = f"_folder IN ({', '.join(map(quote_text, folders))})" if folders else "false"
     query = f"SELECT * EXCEPT (_folder) FROM {parts} WHERE {is_live}"
     spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS {query}")

@@ -106,7 +106,8 @@ class CompanyOffers(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         (companies,) = self.standing("companies")
-        arrivals = self._earliest(batch).join(companies, "company_id", "left_semi")
+        # Spark would move a semi join ahead of the limit, and shuffle a busy company's every row.
+        arrivals = self._earliest(batch).join(companies.select("company_id"), "company_id")
         earliest = self.state("earliest", arrivals, self.partition_by())
         with cached(arrivals):
             earliest.merge(arrivals, lambda old, new: self._earliest(old.unionByName(new)), label)
