@@ -119,6 +119,27 @@ def fee_concentration(
     )
 
 
+def cohort_retention(companies: DataFrame, engagements: DataFrame) -> DataFrame:
+    """For the companies first served in each year, how many bought in each year from then on."""
+    company_years = (
+        engagements.where(F.col("ended_at").isNotNull())
+        .groupBy("company_id", F.year("ended_at").alias("end_year"))
+        .agg(F.sum("fee").alias("fees"))
+        .join(companies, "company_id", "left_semi")
+    )
+    cohort = F.min("end_year").over(Window.partitionBy("company_id"))
+    cohort_size = F.max("active_companies").over(Window.partitionBy("first_year"))
+    return (
+        company_years.withColumn("first_year", cohort)
+        .groupBy("first_year", "end_year")
+        .agg(
+            F.count("*").alias("active_companies"),
+            F.sum("fees").cast(MONEY_TOTAL).alias("total_fees"),
+        )
+        .withColumn("retained_share", F.col("active_companies") / cohort_size)
+    )
+
+
 def retained_pairs(engagements: DataFrame, as_of: date | None = None) -> DataFrame:
     """Pairs of professional and company that worked together in both of the last two years."""
     earlier, later = (

@@ -288,6 +288,19 @@ COMPANY_FEE_CONCENTRATION = """
     FROM ranked
 """
 
+COMPANY_COHORT_RETENTION = """
+    WITH cohorts AS (
+        SELECT company_id, CAST(year(min(ended_at)) AS INTEGER) AS first_year,
+               count(*) OVER (PARTITION BY year(min(ended_at))) AS cohort_size
+        FROM engagements JOIN companies USING (company_id) GROUP BY company_id
+    )
+    SELECT first_year, CAST(year(ended_at) AS INTEGER) AS end_year,
+           count(DISTINCT company_id) AS active_companies,
+           CAST(sum(fee) AS DECIMAL(28,2)) AS total_fees,
+           count(DISTINCT company_id) / min(cohort_size) AS retained_share
+    FROM engagements JOIN cohorts USING (company_id) WHERE ended_at IS NOT NULL GROUP BY ALL
+"""
+
 RETAINED_WORKING_PAIRS = """
     SELECT professional_id, company_id FROM engagements WHERE year(ended_at) IN (2024, 2025)
     GROUP BY professional_id, company_id HAVING count(DISTINCT year(ended_at)) = 2

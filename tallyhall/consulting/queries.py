@@ -42,10 +42,11 @@ def report_monthly_fees(
     data_dir: str,
     as_of: date | None = AS_OF,
     warehouse: Warehouse | None = None,
+    month: int = fees.REPORT_MONTH,
 ) -> DataFrame:
     """Last April's fee statistics per professional, stored as a new table and read back."""
     table = (warehouse or Warehouse.scratch(spark)).table("monthly_fees")
-    table.create(fees.monthly_fees(*read_tables(spark, data_dir, *_FEE_TABLES), as_of))
+    table.create(fees.monthly_fees(*read_tables(spark, data_dir, *_FEE_TABLES), as_of, month))
     return table.read()
 
 
@@ -213,6 +214,11 @@ def company_fee_concentration(
     return accounts.fee_concentration(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
 
 
+def company_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the companies won in a year keep buying in the years after it."""
+    return accounts.cohort_retention(*read_tables(spark, data_dir, *_ACCOUNT_TABLES))
+
+
 def retained_working_pairs(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from tallyhall.functions import expected_sql as sql
 
-CURRENT_LOANS = """(
-    FROM loans QUALIFY row_number() OVER (
-        PARTITION BY loan_id
-        ORDER BY recorded_at DESC, returned_at DESC NULLS LAST, due_at DESC NULLS LAST,
-                 started_at DESC NULLS LAST, book_id DESC NULLS LAST, student_id DESC NULLS LAST,
-                 employee_id DESC NULLS LAST
-    ) = 1
+_GREATEST_FIRST = """
+    ORDER BY recorded_at DESC, returned_at DESC NULLS LAST, due_at DESC NULLS LAST,
+             started_at DESC NULLS LAST, book_id DESC NULLS LAST, student_id DESC NULLS LAST,
+             employee_id DESC NULLS LAST
+"""
+
+CURRENT_LOANS = f"""(
+    FROM loans QUALIFY row_number() OVER (PARTITION BY loan_id {_GREATEST_FIRST}) = 1
 )"""
 
 LATE_IN_REPORT_YEAR = "year(due_at) = 2024 AND due_at < returned_at"
@@ -77,6 +78,11 @@ CONTINUE_CONTROL_IDS = """
 
 MERGE_LOAN_VERSIONS = f"SELECT * FROM {CURRENT_LOANS}"
 
+LOAN_STATE_HISTORY = f"""
+    SELECT *, lead(recorded_at) OVER (PARTITION BY loan_id ORDER BY recorded_at) AS superseded_at
+    FROM (SELECT DISTINCT ON (loan_id, recorded_at) * FROM loans {_GREATEST_FIRST})
+"""
+
 CONTINUOUS_HOLDING_SPELLS = f"""
     WITH periods AS (
         SELECT student_id, book_id, started_at,

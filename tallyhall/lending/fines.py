@@ -6,45 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.arithmetic import Number, exact, rounded_quotient
-from tallyhall.functions.columns import ColumnOrName, as_column
+from tallyhall.functions.columns import ColumnOrName
 from tallyhall.functions.dates import (
     MICROS_PER_DAY,
     days_between,
     in_year,
     instant,
     micros_between,
-    month_of,
     year_before,
 )
-from tallyhall.functions.formats import date_text, money_text, percent_text
-from tallyhall.functions.text import join_text
+from tallyhall.functions.formats import date_text
 from tallyhall.lending.loans import current_loans, returned_late
 from tallyhall.operators.lookups import code_list, lookup
 from tallyhall.operators.ordered import rank_rows, sort_rows
-from tallyhall.sources.layouts import SORT_MONTH
-from tallyhall.sources.sql_text import select_sql
-from tallyhall.sources.warehouse import Warehouse
 
 # The fine per day as a share of the price, and how many years back the fines view looks.
 DAILY_RATE = 0.03
 YEARS_BACK = 2
 
 
-def fine_until(
-    end: ColumnOrName, discount_pct: ColumnOrName | None = None, daily_rate: Number = DAILY_RATE
-) -> Column:
+def fine_until(end: ColumnOrName, daily_rate: Number, discount_pct: Column | None = None) -> Column:
     """The fine from ``due_at`` to ``end`` in whole pesos. A discount comes off before rounding."""
-    charged_pct = exact(100) if discount_pct is None else exact(100) - as_column(discount_pct)
+    charged_pct = exact(100) if discount_pct is None else exact(100) - discount_pct
     accrued = F.col("price") * micros_between("due_at", end) * (exact(daily_rate) * charged_pct)
     return rounded_quotient(accrued, F.lit(100 * MICROS_PER_DAY))
 
 
+def fine_columns(daily_rate: Number) -> list[Column]:
+    """The days late, fine, discount and final fine of a loan that has a ``price`` and a ``pct``."""
+    discount = F.coalesce("pct", exact(0))
+    return [
+        days_between("due_at", "returned_at").alias("days_late"),
+        fine_until("returned_at", daily_rate).alias("fine"),
+        discount.alias("discount_pct"),
+        fine_until("returned_at", daily_rate, discount).alias("final_fine"),
+    ]
+
+
+def late_in_report_year(as_of: date | None) -> Column:
+    """Whether a loan came back late and was due in the year that the fines view covers."""
+    return in_year("due_at", year_before(as_of, YEARS_BACK)) & returned_late()
+
+
 def late_return_fines(
     loans: DataFrame,
     students: DataFrame,
     books: DataFrame,
     code_labels: DataFrame,
     rate_rules: DataFrame,
+    daily_rate: Number = DAILY_RATE,
 ) -> DataFrame:
     """The fine for each late loan row whose student, program and book are known.
 
@@ -54,78 +64,14 @@ def late_return_fines(
     discounts = _program_discounts(code_labels, rate_rules)
     enrolled = _with_price_and_program(late, books, students, skew_from=late)
     discounted = lookup(enrolled, discounts, "program_id", skew_from=students)
-    return discounted.select("loan_id", "student_id", "book_id", "returned_at", *_fine_columns())
-
-
-def publish_late_fines(
-    warehouse: Warehouse, as_of: date | None = None, name: str = "late_fines", loans: str = "loans"
-) -> DataFrame:
-    """Publish a view of the printed fines for loans due two years ago, latest return first.
-
-    It reads the attached ``students``, ``books``, ``code_labels`` and ``rate_rules``, and the
-    named loans, which may be a rearranged copy. Without ``as_of`` it moves on to a new year by
-    itself. A view cannot look for hot keys beforehand; Spark's adaptive skew join splits them.
-    """
-    spark, table = warehouse.spark, warehouse.sql_name
-    wanted = _late_in_report_year(as_of)
-    if SORT_MONTH in warehouse.read(loans).columns:
-        wanted &= F.year(SORT_MONTH) == year_before(as_of, YEARS_BACK)
-    # The input partition is the last sort key, so that a mass of identical rows is still split.
-    origin = F.spark_partition_id().alias("origin")
-    late = select_sql(
-        spark,
-        f"SELECT * FROM {table(loans)}",
-        ["loan_id", "student_id", "book_id", "due_at", "returned_at", origin],
-        where=wanted,
-    )
-    matched = f"""
-        WITH programs AS (
-            SELECT code AS program_id, label AS program, pct
-            FROM {table("code_labels")}
-            LEFT JOIN {table("rate_rules")} ON program_id = code AND kind = 'fine_discount'
-            WHERE list_name = 'program'
-        )
-        SELECT loan_id, first_name, surname1, program, pct, book_id, price, due_at, returned_at
-        FROM ({late})
-        JOIN {table("books")} USING (book_id)
-        JOIN {table("students")} USING (student_id)
-        JOIN programs USING (program_id)
-        ORDER BY returned_at DESC, loan_id, origin
-    """
-    # Fines are worked out and formatted after the sort, which has spread the rows evenly.
-    fined = select_sql(spark, matched, ["*", *_fine_columns()])
-    printed = [
-        "loan_id",
-        join_text("first_name", "surname1", separator=" ").alias("student_name"),
-        "program",
-        "book_id",
-        money_text("price").alias("price"),
-        date_text("due_at").alias("due_date"),
-        date_text("returned_at").alias("return_date"),
-        "days_late",
-        money_text("fine").alias("fine"),
-        percent_text("discount_pct").alias("discount_pct"),
-        money_text("final_fine").alias("final_fine"),
-    ]
-    warehouse.drop_view(name)
-    return warehouse.create_view(name, select_sql(spark, fined, printed))
-
-
-def publish_late_counts(warehouse: Warehouse, name: str, loans: str, due_year: int) -> DataFrame:
-    """Publish a view of the number of late returns in each month of a due year."""
-    late = select_sql(
-        warehouse.spark,
-        f"SELECT * FROM {warehouse.sql_name(loans)}",
-        [month_of("due_at").alias("due_month")],
-        where=returned_late() & in_year("due_at", due_year),
+    return discounted.select(
+        "loan_id", "student_id", "book_id", "returned_at", *fine_columns(daily_rate)
     )
-    counts = f"SELECT due_month, count(*) AS late_count FROM ({late}) GROUP BY due_month"
-    return warehouse.create_view(name, counts)
 
 
 def ranked_late_returns(loans: DataFrame, as_of: date | None = None) -> DataFrame:
     """The report year's late returns ranked from the newest, by time and not by printed date."""
-    late = loans.where(_late_in_report_year(as_of)).select("loan_id", "returned_at")
+    late = loans.where(late_in_report_year(as_of)).select("loan_id", "returned_at")
     ranked = rank_rows(late, "returned_at", "sort_position", highest_first=True)
     return sort_rows(ranked, "sort_position", "loan_id").select(
         "loan_id", date_text("returned_at").alias("return_date"), "sort_position"
@@ -133,7 +79,11 @@ def ranked_late_returns(loans: DataFrame, as_of: date | None = None) -> DataFram
 
 
 def fine_statements(
-    loans: DataFrame, students: DataFrame, books: DataFrame, rate_rules: DataFrame
+    loans: DataFrame,
+    students: DataFrame,
+    books: DataFrame,
+    rate_rules: DataFrame,
+    daily_rate: Number = DAILY_RATE,
 ) -> DataFrame:
     """What each student owes per year: every loan billed once, at the program's best discount."""
     best_discounts = fine_discounts(rate_rules).groupBy("program_id").agg(F.max("pct").alias("pct"))
@@ -141,7 +91,7 @@ def fine_statements(
     enrolled = _with_price_and_program(late, books, students, skew_from=loans)
     return (
         lookup(enrolled, best_discounts, "program_id", "left", skew_from=students)
-        .select("*", *_fine_columns())
+        .select("*", *fine_columns(daily_rate))
         .groupBy("student_id", F.year("due_at").alias("due_year"))
         .agg(
             F.count("*").alias("late_loans"),
@@ -152,7 +102,9 @@ def fine_statements(
     )
 
 
-def overdue_accruals(loans: DataFrame, books: DataFrame, as_of: date | None = None) -> DataFrame:
+def overdue_accruals(
+    loans: DataFrame, books: DataFrame, as_of: date | None = None, daily_rate: Number = DAILY_RATE
+) -> DataFrame:
     """Overdue loans that are still out, which the fines view omits, with the fine so far."""
     now = instant(as_of)
     overdue = current_loans(loans).where(F.col("returned_at").isNull() & (F.col("due_at") < now))
@@ -162,7 +114,7 @@ def overdue_accruals(loans: DataFrame, books: DataFrame, as_of: date | None = No
         "book_id",
         "due_at",
         days_between("due_at", now).alias("days_overdue"),
-        fine_until(now).alias("accrued_fine"),
+        fine_until(now, daily_rate).alias("accrued_fine"),
     )
 
 
@@ -172,6 +124,7 @@ def fine_reconciliation(
     books: DataFrame,
     code_labels: DataFrame,
     rate_rules: DataFrame,
+    daily_rate: Number = DAILY_RATE,
 ) -> DataFrame:
     """All late loan rows by due year, split by how the fines view treats them.
 
@@ -197,7 +150,7 @@ def fine_reconciliation(
         .agg(
             F.count("*").alias("late_rows"),
             F.coalesce(F.sum(times_listed), F.lit(0)).alias("listed_rows"),
-            F.sum(fine_until("returned_at")).alias("total_fine"),
+            F.sum(fine_until("returned_at", daily_rate)).alias("total_fine"),
         )
     )
 
@@ -223,17 +176,3 @@ def _with_price_and_program(
     priced = lookup(loans, _prices(books), "book_id", skew_from=skew_from)
     programs = students.select("student_id", "program_id")
     return lookup(priced, programs, "student_id", skew_from=skew_from)
-
-
-def _late_in_report_year(as_of: date | None) -> Column:
-    return in_year("due_at", year_before(as_of, YEARS_BACK)) & returned_late()
-
-
-def _fine_columns() -> list[Column]:
-    discount = F.coalesce("pct", exact(0))
-    return [
-        days_between("due_at", "returned_at").alias("days_late"),
-        fine_until("returned_at").alias("fine"),
-        discount.alias("discount_pct"),
-        fine_until("returned_at", discount).alias("final_fine"),
-    ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import days_between, in_year, instant
 from tallyhall.operators.intervals import with_chain_start
 from tallyhall.operators.merging import greatest_rows
+from tallyhall.operators.ordered import Frame, OrderedRows
 from tallyhall.sources.schemas import SCHEMAS
 from tallyhall.sources.table import Table, id_stripe
 from tallyhall.sources.warehouse import Warehouse
@@ -33,7 +34,21 @@ def returned_late() -> Column:
 
 def current_loans(loans: DataFrame) -> DataFrame:
     """One row per loan: its latest state, taken whole."""
-    return greatest_rows(loans, "loan_id", STATE_ORDER).select(*LOAN_COLUMNS)
+    return greatest_rows(loans, ["loan_id"], STATE_ORDER).select(*LOAN_COLUMNS)
+
+
+def state_history(loans: DataFrame) -> DataFrame:
+    """The states that each loan went through, with ``superseded_at`` null for the current one.
+
+    What was known at some time is the states recorded by then and not yet superseded.
+    """
+    recorded = greatest_rows(loans, ["loan_id", "recorded_at"], STATE_ORDER[1:])
+    return (
+        OrderedRows.sort(recorded, "loan_id", F.desc("recorded_at"))
+        .with_running(["loan_id"], Frame.BEFORE, superseded_at=(F.min, "recorded_at"))
+        .result()
+        .select(*LOAN_COLUMNS, "superseded_at")
+    )
 
 
 def open_current_loans(warehouse: Warehouse, name: str = "current_loans") -> Table:

@@ -8,7 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.defaults import AS_OF
-from tallyhall.lending import copies, fines, forecast, habits, late_model, loans, stock, suggestions
+from tallyhall.functions.arithmetic import Number
+from tallyhall.lending import (
+    copies,
+    fine_views,
+    fines,
+    forecast,
+    habits,
+    late_model,
+    loans,
+    stock,
+    suggestions,
+)
 from tallyhall.sources.extracts import read_table, read_tables
 from tallyhall.sources.layouts import read_days
 from tallyhall.sources.warehouse import Warehouse
@@ -35,11 +46,12 @@ def report_late_fines(
     data_dir: str,
     as_of: date | None = AS_OF,
     warehouse: Warehouse | None = None,
+    daily_rate: Number = fines.DAILY_RATE,
 ) -> DataFrame:
     """Publish and read the view of fines, before and after discounts, for loans returned late."""
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.attach(data_dir, *_READER_TABLES, "code_labels", "rate_rules")
-    return fines.publish_late_fines(warehouse, as_of)
+    return fine_views.publish_late_fines(warehouse, as_of, daily_rate=daily_rate)
 
 
 def layout_loans_by_due_date(
@@ -90,6 +102,11 @@ def merge_loan_versions(
     return table.read()
 
 
+def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state of each loan and how long it was current, to rerun a report as it once stood."""
+    return loans.state_history(read_table(spark, data_dir, "loans"))
+
+
 def continuous_holding_spells(
     spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
 ) -> DataFrame:

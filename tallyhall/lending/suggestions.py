@@ -63,7 +63,7 @@ def reading_circles(history: DataFrame) -> DataFrame:
         .select("book_id", "program_id", _share("count", "readers").alias("peculiarity"))
     )
     rated = lookup(history, materialize(peculiarity), ["book_id", "program_id"], nulls_match=True)
-    founders = greatest_rows(rated, "student_id", ["peculiarity", "book_id"])
+    founders = greatest_rows(rated, ["student_id"], ["peculiarity", "book_id"])
     first_circles = materialize(founders.select("student_id", F.col("book_id").alias("circle")))
 
     followings = lookup(history, first_circles, "student_id").groupBy("book_id", "circle").count()
@@ -76,7 +76,7 @@ def reading_circles(history: DataFrame) -> DataFrame:
         .groupBy("student_id", "circle")
         .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"))
     )
-    return greatest_rows(votes, "student_id", ["votes", "circle"]).drop("votes")
+    return greatest_rows(votes, ["student_id"], ["votes", "circle"]).drop("votes")
 
 
 def _share(part: ColumnOrName, whole: ColumnOrName) -> Column:

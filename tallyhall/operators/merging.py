@@ -35,9 +35,9 @@ def upsert(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return combine
 
 
-def greatest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The key and the ``order`` columns of each key's greatest row, with null as the lowest value.
+def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The keys and ``order`` columns of each group's greatest row, with null as the lowest value.
 
-    Every task keeps only its own best row per key before the shuffle.
+    Every task keeps only its own best row per group before the shuffle.
     """
-    return rows.groupBy(key).agg(F.max(F.struct(*order)).alias("best")).select(key, "best.*")
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("best")).select(*keys, "best.*")

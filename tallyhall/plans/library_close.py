@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhall.lending import copies
-from tallyhall.lending.fines import publish_late_fines
+from tallyhall.lending.fine_views import publish_late_fines
 from tallyhall.lending.stock import set_up_stock_control, store_stock_control
 from tallyhall.plans.run import YEARLY, Run, row_counts
 from tallyhall.sources.warehouse import Warehouse

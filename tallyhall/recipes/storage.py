@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import percent_of
 from tallyhall.functions.dates import in_year, year_before
-from tallyhall.lending.fines import publish_late_counts
+from tallyhall.lending.fine_views import publish_late_counts
 from tallyhall.operators.merging import update_where
 from tallyhall.operators.ordered import ascending, number_rows
 from tallyhall.sources import layouts

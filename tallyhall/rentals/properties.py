@@ -25,6 +25,9 @@ PROPERTY_TYPES = {
 }
 OTHER_TYPE = "OTRO TIPO"
 
+# The rent report leaves out types that cost this much per square metre or less.
+MIN_RENT_PER_M2 = 1_000
+
 
 def price_class(rent_per_m2: str) -> Column:
     """The class of a rent per square metre. Both ends of the middle class belong to it."""
@@ -44,7 +47,7 @@ def mean_rent_per_m2() -> Column:
     return F.round(F.avg(each), 12)
 
 
-def property_rents(properties: DataFrame, min_rent_per_m2: Number = 1_000) -> DataFrame:
+def property_rents(properties: DataFrame, min_rent_per_m2: Number = MIN_RENT_PER_M2) -> DataFrame:
     """Rent indicators of each property type above a rent per square metre, dearest first."""
     types = properties.groupBy("type_code").agg(
         F.count("type_code").alias("property_count"),

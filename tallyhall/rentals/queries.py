@@ -26,9 +26,12 @@ def report_branch_salaries(
     return staff.branch_salaries(read_table(spark, data_dir, "employees"), min_avg_salary)
 
 
-def report_property_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_property_rents(
+    spark: SparkSession, data_dir: str, min_rent_per_m2: Number = properties.MIN_RENT_PER_M2
+) -> DataFrame:
     """Mean rent, area and rent per square metre of each property type, with its price class."""
-    return properties.property_rents(read_table(spark, data_dir, "rental_properties"))
+    listings = read_table(spark, data_dir, "rental_properties")
+    return properties.property_rents(listings, min_rent_per_m2)
 
 
 def income_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:

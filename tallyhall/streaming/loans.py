@@ -79,35 +79,32 @@ class StockLevels(StreamJob):
         return arriving
 
     def store(self, batch: DataFrame, label: str) -> None:
-        books, copies = self.standing("books", "book_copies")
         states = self.state("loans", batch, id_stripe("loan_id"))
         is_open = F.col("returned_at").isNull().cast("bigint")
         loan_ids = batch.select("loan_id").distinct()
         before = states.read(states.partitions_of(batch)).join(loan_ids, "loan_id", "left_semi")
         with cached(before), cached(current_loans(before.unionByName(batch))) as after:
-            changes = (
-                batch.select("book_id", F.lit(0).alias("change"))
-                .union(before.select("book_id", -is_open))
-                .union(after.select("book_id", is_open))
-                .groupBy("book_id")
-                .agg(F.sum("change").alias("change"))
-                .join(books, "book_id", "left_semi")
-            )
+            named = batch.select("book_id", F.lit(0).alias("open_loans"))
+            moved = before.select("book_id", -is_open).union(after.select("book_id", is_open))
             # The levels go first: once the states are stored, the changes cannot be recomputed.
-            with cached(changes):
-                self.table.merge(with_total_copies(changes, copies), self._apply_changes, label)
+            with cached(self._add_up(named, moved)) as changes:
+                self._store_levels(changes, label)
             states.merge(after, upsert("loan_id"), label)
 
+    def _store_levels(self, changes: DataFrame, label: str) -> None:
+        books, copies = self.standing("books", "book_copies")
+        # Unknown books are counted too, in case they are catalogued after their first loan.
+        counts = self.state("open_loans", changes, self.partition_by())
+        counts.merge(changes, self._add_up, label)
+        changed = changes.join(books, "book_id", "left_semi")
+        lent = counts.read(counts.partitions_of(changes)).join(changed, "book_id", "left_semi")
+        available = F.col("total_copies") - F.col("open_loans")
+        levels = with_total_copies(lent, copies).withColumn("available", available)
+        self.table.merge(levels, upsert("book_id"), label)
+
     @staticmethod
-    def _apply_changes(levels: DataFrame, changes: DataFrame) -> DataFrame:
-        open_loans = F.coalesce("open_loans", F.lit(0)) + F.col("change")
-        changed = changes.join(levels.select("book_id", "open_loans"), "book_id", "left").select(
-            "book_id",
-            open_loans.alias("open_loans"),
-            "total_copies",
-            (F.col("total_copies") - open_loans).alias("available"),
-        )
-        return upsert("book_id")(levels, changed)
+    def _add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
+        return counts.union(more).groupBy("book_id").agg(F.sum("open_loans").alias("open_loans"))
 
 
 class DeskVisits(StreamJob):

@@ -15,7 +15,7 @@ from tallyhall.consulting.tiers import publish_company_tiers
 from tallyhall.defaults import AS_OF
 from tallyhall.lending import copies as loan_copies
 from tallyhall.lending.expected_sql import REPORT_LATE_FINES
-from tallyhall.lending.fines import publish_late_fines
+from tallyhall.lending.fine_views import publish_late_fines
 from tallyhall.sources import layouts
 from tallyhall.sources.extracts import read_table
 from tests.support import assert_matches_sql, bag, plan_of, settings

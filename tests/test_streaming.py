@@ -99,3 +99,12 @@ def test_a_running_stream_moves_a_corrected_loan_and_ignores_a_stale_one(warehou
             assert bag(job.table.read()) == levels
     finally:
         running.stop()
+
+
+def test_a_book_catalogued_after_its_first_loans_gets_the_right_level(warehouse, tmp_path):
+    inbox = Inbox(tmp_path, "loans")
+    inbox.deliver([{"book_id": 1}] * 3)
+    assert StockLevels(warehouse, inbox.data_dir).catch_up().count() == 0
+    pq.write_table(input_rows("books", [{"book_id": 1}]), Path(inbox.data_dir, "books.parquet"))
+    inbox.deliver([{"book_id": 1, "returned_at": "2026-01-01"}])
+    assert bag(StockLevels(warehouse, inbox.data_dir).catch_up()) == [(1, 2, 0, -2)]
