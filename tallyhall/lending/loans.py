@@ -56,9 +56,9 @@ def open_current_loans(warehouse: Warehouse, name: str = "current_loans") -> Tab
     return warehouse.table(name, partition_by=id_stripe("loan_id")).ensure(SCHEMAS["loans"])
 
 
-def merge_extract(table: Table, extract: DataFrame, label: str | None = None) -> None:
+def merge_extract(table: Table, extract: DataFrame) -> None:
     """Upsert an extract into the current loans. Extracts may come in any order, or twice."""
-    table.merge(extract, lambda stored, new: current_loans(stored.unionByName(new)), label)
+    table.merge(extract, _with_extract)
 
 
 def merge_archive(table: Table, loans: DataFrame) -> None:
@@ -87,3 +87,10 @@ def holding_spells(loans: DataFrame, as_of: date | None = None, min_loans: int =
         .where(F.col("loan_count") >= min_loans)
         .withColumn("days_held", days_between("spell_start", "spell_end"))
     )
+
+
+def _with_extract(stored: DataFrame, extract: DataFrame) -> DataFrame:
+    """Only the loans that the extract names are compared; the others pass straight through."""
+    named = extract.select("loan_id").distinct()
+    contested = stored.join(named, "loan_id", "left_semi").unionByName(extract)
+    return stored.join(named, "loan_id", "left_anti").unionByName(current_loans(contested))
