@@ -11,6 +11,8 @@ from tallyhall.functions.columns import ColumnOrName, as_column
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as empty."""
@@ -27,6 +29,16 @@ def lower_ascii(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def url_host(url: ColumnOrName) -> Column:
+    """What follows the first ``://`` up to the path, in lower case. Without one it is empty."""
+    return lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
+
+
+def url_path(url: ColumnOrName) -> Column:
+    """What follows the host up to the query or the fragment."""
+    return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once and hand it to ``body``.
 

@@ -13,11 +13,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.texts import let, lower_ascii, or_empty
+from tallyhall.llm.texts import let, or_empty, url_host, url_path
 from tallyhall.operators.lookups import lookup
 from tallyhall.sources.scratch import cached, materialize
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Each kind of suffix: the part of the URL that it ends, and its pattern.
 _SUFFIXES = {
     "top_level": ("host", r"(?:^|\.)([^.]*)\z"),
@@ -132,9 +131,9 @@ def entropy(text: Column) -> Column:
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:
-    url = or_empty("url")
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return urls.withColumns({"url": url, "host": lower_ascii(host), "path": path})
+    return urls.withColumns(
+        {"url": or_empty("url"), "host": url_host("url"), "path": url_path("url")}
+    )
 
 
 def _longest_fit(rules: Sequence[UrlRule]) -> Column:
