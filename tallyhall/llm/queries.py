@@ -1,11 +1,15 @@
 """The corpus operators, bound to whole tables and to their production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import quality_rules
+from tallyhall.llm.html_extraction import extract_main_text
+from tallyhall.llm.jaccard_join import jaccard_components
+from tallyhall.llm.line_dedup import remove_repeated_lines
 from tallyhall.llm.mixing import Mixture, cycled_weights, mix_sources
 from tallyhall.llm.packing import pack_documents
+from tallyhall.llm.secret_scan import LEARNED, PATTERNS, scan_secrets
 from tallyhall.llm.token_files import read_documents, write_token_files
 from tallyhall.llm.tokens import ID_TYPE, Encoder
 from tallyhall.llm.top_k import quantize, top_k_search
@@ -56,6 +60,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier, and how much it lost."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.length("text").alias("before")))
+    removed = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("long")
+    return cleaned.select("doc_id", "text", removed.alias("removed_chars"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for those whose id is divisible by 50."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -78,6 +90,31 @@ def token_file_contents(
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the pattern matches, and all secret spans."""
+
+    def count(kind: str) -> Column:
+        matches = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(matches).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    proven = F.filter("spans", lambda span: span["kind"] != LEARNED)
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the quality rules keep it.
 
@@ -96,6 +133,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where links need nine in ten three-word shingles in common."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from each document, beside its source's target."""
     return standard_mixture(read_corpus_table(spark, data_dir, "documents")).usage()
