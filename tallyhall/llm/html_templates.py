@@ -27,6 +27,8 @@ from tallyhall.sources.scratch import materialize
 
 PAGES_AT_ONCE = 500
 
+# A paragraph that every one of this many articles holds is not part of any of them.
+_PAGES_BEYOND_CHANCE = 6
 _VECTOR_MODULUS = 2**61 - 1
 _TOTALS = ("pages", "occurrences", "positions", "chars", "link_chars")
 _TOKEN_COUNTS = pa.schema(
@@ -35,6 +37,11 @@ _TOKEN_COUNTS = pa.schema(
 )
 
 
+class _Class(NamedTuple):
+    number: int | None
+    vector: int | None
+
+
 class Slot(NamedTuple):
     """The characters that one kind of element holds directly, over all pages of a host."""
 
@@ -123,22 +130,29 @@ def _valid_classes(tokens: list[dict]) -> list[list[int]]:
     """Group tokens by occurrence vector, and nest the groups from the root downwards.
 
     An element joins its parent's class if their vectors agree, and otherwise opens a class nested
-    in that one. Equal vectors in different places thus give different classes. Text can only join
-    the class of its own element: words that merely recur in a slot are data, not template.
+    in that one. Equal vectors in different places thus give different classes. Text opens no
+    class: words that merely recur in a slot are data. It joins the class of its own element or,
+    like a fixed paragraph among an article's, the class around that.
     """
     children = defaultdict(list)
     for token in tokens:
         children[token["parent"]].append(token)
     classes, numbers = defaultdict(list), {}
-    waiting = [(root, None, None) for root in children[None]]
+    outside = _Class(None, None)
+    waiting = [(root, outside, outside) for root in children[None]]
     while waiting:
-        token, number, vector = waiting.pop()
-        if token["vector"] != vector:
-            if token["is_text"]:
+        token, inner, outer = waiting.pop()
+        vector = token["vector"]
+        if vector != inner.vector:
+            if not token["is_text"]:
+                number = numbers.setdefault((inner.number, vector), len(numbers))
+                inner, outer = _Class(number, vector), inner
+            elif vector == outer.vector and token["pages"] >= _PAGES_BEYOND_CHANCE:
+                inner = outer
+            else:
                 continue
-            number = numbers.setdefault((number, token["vector"]), len(numbers))
-        classes[number].append((token["positions"], token["token"]))
-        waiting += [(child, number, token["vector"]) for child in children[token["token"]]]
+        classes[inner.number].append((token["positions"], token["token"]))
+        waiting += [(child, inner, outer) for child in children[token["token"]]]
     in_order = sorted(sorted(members) for members in classes.values() if len(members) > 1)
     return [[token for _, token in members] for members in in_order]
 
