@@ -57,7 +57,7 @@ class CharNetwork:
         cls,
         findings: Sequence[Finding],
         labels: np.ndarray,
-        epochs: int = 8,
+        epochs: int = 6,
         batch_size: int = 32,
         rate: float = 0.01,
         seed: int = 0,
