@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from tallyhall.plans.fee_review import fee_review
 from tallyhall.plans.library_close import library_close
 from tallyhall.plans.payroll_close import payroll_close
 from tallyhall.plans.real_estate import real_estate_reports
+from tallyhall.plans.report_files import export_reports
+from tallyhall.plans.served_views import serve_extracts
 from tallyhall.rentals.clients import load_export
 from tallyhall.session import build_session
 from tallyhall.sources.delimited import write_delimited
@@ -30,6 +32,8 @@ RUNS = {
     "library_close": library_close,
     "payroll_close": payroll_close,
     "load_client_export": load_export,
+    "export_reports": export_reports,
+    "serve_extracts": serve_extracts,
 }
 STREAMS = (LoanIngest, LateFines, StockLevels, DeskVisits, MonthlyFees, CompanyOffers, DualSector)
 
@@ -41,6 +45,7 @@ _HELP = {
     "every": "poll at this interval, such as '5 minutes', instead of catching up once",
     "files_per_batch": "most input files to take into one batch",
     "folder": "folder of the text export",
+    "line_end": r"what ends a record, such as $'\r\n' (default: a line feed)",
 }
 
 
@@ -103,10 +108,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if name == "spark":
             continue
         required = parameter.default is parameter.empty
-        default = None if required or name == "as_of" else parameter.default
+        default = None if required else parameter.default
         parser.add_argument(
             "--" + name.replace("_", "-"),
             type=_converter(parameter.annotation),
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=required,
             default=default,
             help=_HELP.get(name, None if default is None else f"(default: {default})"),

@@ -10,8 +10,9 @@ from tallyhall.functions.arithmetic import MONEY_TOTAL, ratio
 from tallyhall.functions.cases import grade
 from tallyhall.functions.dates import as_of_date, in_year, month_of, year_before
 from tallyhall.operators.graphs import two_sided_rank
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.operators.ordered import OrderedRows
+from tallyhall.sources.scratch import materialize
 
 PAIR = ["professional_id", "company_id"]
 
@@ -120,7 +121,10 @@ def fee_concentration(
 
 
 def cohort_retention(companies: DataFrame, engagements: DataFrame) -> DataFrame:
-    """For the companies first served in each year, how many bought in each year from then on."""
+    """For the companies first served in each year, how many bought in each year from then on.
+
+    Every cohort is followed up to the last year in which anyone bought, with 0 for an idle year.
+    """
     company_years = (
         engagements.where(F.col("ended_at").isNotNull())
         .groupBy("company_id", F.year("ended_at").alias("end_year"))
@@ -128,15 +132,24 @@ def cohort_retention(companies: DataFrame, engagements: DataFrame) -> DataFrame:
         .join(companies, "company_id", "left_semi")
     )
     cohort = F.min("end_year").over(Window.partitionBy("company_id"))
-    cohort_size = F.max("active_companies").over(Window.partitionBy("first_year"))
-    return (
+    active = (
         company_years.withColumn("first_year", cohort)
         .groupBy("first_year", "end_year")
         .agg(
             F.count("*").alias("active_companies"),
             F.sum("fees").cast(MONEY_TOTAL).alias("total_fees"),
         )
-        .withColumn("retained_share", F.col("active_companies") / cohort_size)
+    )
+    active = materialize(active)
+    years = F.sequence("first_year", active.agg(F.max("end_year")).scalar())
+    calendar = active.where("first_year = end_year").select(
+        "first_year", F.col("active_companies").alias("size"), F.explode(years).alias("end_year")
+    )
+    return (
+        calendar.join(active, ["first_year", "end_year"], "left")
+        .fillna({"active_companies": 0})
+        .withColumn("retained_share", F.col("active_companies") / F.col("size"))
+        .drop("size")
     )
 
 
@@ -158,8 +171,9 @@ def network_rank(
 ) -> DataFrame:
     """How central each professional and company is in the web of engagements. Scores add to 1."""
     links = engagements.groupBy(*PAIR).agg(F.count_distinct("engagement_id").alias("weight"))
+    skew = KeySkew(engagements, *PAIR)
     for key, known in zip(PAIR, (professionals, companies), strict=True):
-        links = lookup(links, known.select(key), key, skew_from=engagements)
+        links = lookup(links, known.select(key), key, skew_from=skew)
     return two_sided_rank(links, *PAIR, "weight", iterations, damping).select(
         F.when(F.col("is_left"), "professional").otherwise("company").alias("node_type"),
         F.col("node").alias("node_id"),

@@ -5,61 +5,60 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.arithmetic import MONEY_TOTAL
 from tallyhall.functions.dates import instant, month_of
+from tallyhall.sources.scratch import cached
 from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
 SCHEMA = """
-    company_id bigint, end_month date, engagement_count bigint, total_fees decimal(28,2),
-    first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz
+    company_id bigint, end_month date, batch string, engagement_count bigint,
+    total_fees decimal(28,2), first_recorded_at timestamp_ntz, last_recorded_at timestamp_ntz
 """
 
 
 def open_company_months(warehouse: Warehouse) -> Table:
-    """The table of totals, stored by month and created empty if need be."""
-    return warehouse.table("company_months", partition_by="end_month").ensure(SCHEMA)
+    """What each batch adds to each total, stored by month and created empty if need be."""
+    return warehouse.table("company_month_shares", partition_by="end_month").ensure(SCHEMA)
 
 
-def merge_new_engagements(table: Table, engagements: DataFrame) -> None:
-    """Add the engagements recorded since the last merge, rewriting only the months they ended in.
+def merge_engagements(table: Table, engagements: DataFrame, batch: str) -> None:
+    """Add a batch of engagements to the totals, rewriting only the months that they ended in.
 
-    The totals themselves say how far they reach, so a retry counts nothing twice. Extracts must
-    be given whole and in the order in which they were recorded.
+    ``batch`` names the delivery, such as by its file. Batches may come in any order and overlap
+    in time. One that is merged again takes the place of its own earlier share, so a retry counts
+    nothing twice and a delivery that has grown or been corrected loses nothing.
     """
-    (reach,) = table.read().agg(F.max("last_recorded_at")).first()
-    unmerged = engagements.dropna(subset=["company_id", "ended_at"])
-    if reach is not None:
-        unmerged = unmerged.where(F.col("recorded_at") > instant(reach))
-    additions = unmerged.select(
-        "company_id",
-        month_of("ended_at").alias("end_month"),
-        F.lit(1).alias("engagement_count"),
-        F.col("fee").alias("total_fees"),
-        F.col("recorded_at").alias("first_recorded_at"),
-        F.col("recorded_at").alias("last_recorded_at"),
+    shares = (
+        engagements.dropna(subset=["company_id", "ended_at"])
+        .groupBy("company_id", month_of("ended_at").alias("end_month"))
+        .agg(
+            F.lit(batch).alias("batch"),
+            F.count("*").alias("engagement_count"),
+            F.sum("fee").alias("total_fees"),
+            F.min("recorded_at").alias("first_recorded_at"),
+            F.max("recorded_at").alias("last_recorded_at"),
+        )
     )
-    table.merge(additions, _add_totals, label=f"recorded after {reach}")
+    is_own = F.col("batch") == batch
+    with cached(shares):
+        if months := table.partitions_of(table.read().where(is_own).unionByName(shares)):
+            table.rewrite(lambda stored: stored.where(~is_own).unionByName(shares), months)
 
 
 def totals_against_close(table: Table, closed_on: date) -> DataFrame:
-    """The stored totals, with what the rows recorded since a closing date did to each."""
+    """The total of each company and month, with what the rows recorded since a close did to it."""
     action = (
-        F.when(F.col("first_recorded_at") >= instant(closed_on), "inserted")
-        .when(F.col("last_recorded_at") >= instant(closed_on), "updated")
+        F.when(F.min("first_recorded_at") >= instant(closed_on), "inserted")
+        .when(F.max("last_recorded_at") >= instant(closed_on), "updated")
         .otherwise("unchanged")
     )
-    totals = table.read().withColumn("merge_action", action)
-    return totals.drop("first_recorded_at", "last_recorded_at")
-
-
-def _add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(additions)
+        table.read()
         .groupBy("company_id", "end_month")
         .agg(
             F.sum("engagement_count").alias("engagement_count"),
-            F.sum("total_fees").alias("total_fees"),
-            F.min("first_recorded_at").alias("first_recorded_at"),
-            F.max("last_recorded_at").alias("last_recorded_at"),
+            F.sum("total_fees").cast(MONEY_TOTAL).alias("total_fees"),
+            action.alias("merge_action"),
         )
     )

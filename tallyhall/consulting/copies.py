@@ -13,7 +13,7 @@ def store_by_year(
     warehouse: Warehouse, engagements: DataFrame, label: str | None = None
 ) -> DataFrame:
     """Store the engagements split by ``end_year``."""
-    return layouts.store_by_year(warehouse, BY_YEAR, engagements, "ended_at", "end_year", label)
+    return layouts.store_by_year(warehouse, BY_YEAR, engagements, "ended_at", label)
 
 
 def store_by_company(

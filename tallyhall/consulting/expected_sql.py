@@ -31,26 +31,37 @@ _REPORTABLE = f"""
     JOIN {sql.code_list("district")} USING (district_id)
 """
 
-_ON_PAYROLL = f"""
-    professionals
+_KNOWN_CODES = f"""
     JOIN {sql.code_list("profession")} USING (profession_id)
     JOIN {sql.code_list("insurer")} USING (insurer_id)
     JOIN {sql.code_list("contract_type")} USING (contract_type_id)
 """
 
+_ON_PAYROLL = f"professionals {_KNOWN_CODES}"
+
 # The map holds the transport bonus of each type of employment.
-_PAY = f"""(
-    SELECT *, coalesce(commission, 0) AS commission_rate,
-           CAST(salary AS DECIMAL(28,2)) * commission_rate AS exact_commission,
-           CAST(salary AS DECIMAL(28,2)) * pct * 0.01 AS exact_fee,
-           coalesce(MAP {{'Indefinido Jornada Completa': 150000,
-                          'Indefinido Jornada Parcial': 120000,
-                          'Plazo fijo': 60000, 'Honorarios': 50000}}[contract_type], 0) AS bonus,
-           CAST(round(salary + exact_commission + exact_fee + bonus) AS BIGINT) AS total_pay
-    FROM {_ON_PAYROLL}
+_PAY_FIGURES = """
+    coalesce(commission, 0) AS commission_rate,
+    CAST(salary AS DECIMAL(28,2)) * commission_rate AS exact_commission,
+    CAST(salary AS DECIMAL(28,2)) * pct * 0.01 AS exact_fee,
+    coalesce(MAP {'Indefinido Jornada Completa': 150000, 'Indefinido Jornada Parcial': 120000,
+                  'Plazo fijo': 60000, 'Honorarios': 50000}[contract_type], 0) AS bonus,
+    CAST(round(salary + exact_commission + exact_fee + bonus) AS BIGINT) AS total_pay
+"""
+
+PAY = f"""(
+    SELECT *, {_PAY_FIGURES} FROM {_ON_PAYROLL}
     LEFT JOIN {SALARY_BANDS} ON salary >= salary_min AND salary <= salary_max
 )"""
 
+_STATEMENT = f"""
+    tax_id, {sql.title("concat(first_name, ' ', surname1, ' ', surname2)")} AS full_name,
+    profession, insurer, salary, CAST(commission_rate AS DECIMAL(5,4)) AS commission,
+    CAST(round(exact_commission) AS BIGINT) AS commission_amount,
+    CAST(round(exact_fee) AS BIGINT) AS fee_amount,
+    CAST(bonus AS BIGINT) AS transport_bonus, total_pay
+"""
+
 RAISES = """(
     SELECT *, CAST(round(CAST(salary AS DECIMAL(28,2)) * if(fees < 1000000, 1.10, 1.15))
                    AS DECIMAL(18,2)) AS raised
@@ -91,14 +102,7 @@ APPLY_SALARY_RAISE = f"""
     LEFT JOIN (SELECT professional_id, raised FROM {RAISES}) USING (professional_id)
 """
 
-REPORT_PAYROLL = f"""
-    SELECT tax_id, {sql.title("concat(first_name, ' ', surname1, ' ', surname2)")} AS full_name,
-           profession, insurer, salary, CAST(commission_rate AS DECIMAL(5,4)) AS commission,
-           CAST(round(exact_commission) AS BIGINT) AS commission_amount,
-           CAST(round(exact_fee) AS BIGINT) AS fee_amount,
-           CAST(bonus AS BIGINT) AS transport_bonus, total_pay
-    FROM {_PAY}
-"""
+REPORT_PAYROLL = f"SELECT {_STATEMENT} FROM {PAY}"
 
 REPORT_COMPANY_TIERS = f"""
     WITH customers AS (
@@ -173,12 +177,68 @@ SORT_PAYROLL_ORDER = f"""
     FROM {_ON_PAYROLL}
 """
 
+LIST_PAY_STATEMENTS = f"""
+    SELECT DATE '2026-06-01' AS pay_month, sort_position AS statement_number, professional_id,
+           {_STATEMENT}
+    FROM {PAY}
+    JOIN (SELECT professional_id, sort_position FROM ({SORT_PAYROLL_ORDER})) USING (professional_id)
+"""
+
+
+def _past_pay(counted: str) -> str:
+    """Each professional's pay per month, by the latest of the terms that are counted."""
+    return f"""(
+        SELECT *, {_PAY_FIGURES}
+        FROM (
+            FROM (SELECT * REPLACE ({sql.month("pay_month")} AS pay_month) FROM pay_terms)
+            WHERE {counted}
+            QUALIFY row_number() OVER (
+                PARTITION BY professional_id, pay_month ORDER BY recorded_at DESC, terms_id DESC
+            ) = 1
+        ) {_KNOWN_CODES}
+        LEFT JOIN (FROM rate_history WHERE kind = 'salary_band')
+        ON salary BETWEEN salary_min AND salary_max
+           AND valid_from <= pay_month AND pay_month < valid_to
+    )"""
+
+
+_PAID_AT_CLOSE = _past_pay("recorded_at < pay_month + INTERVAL 1 MONTH")
+
+PAYROLL_BACK_PAY = f"""
+    WITH compared AS (
+        SELECT professional_id, pay_month,
+               if(closed.terms_id IS NULL, 0, closed.total_pay) AS paid,
+               if(latest.terms_id IS NULL, 0, latest.total_pay) AS owed, owed - paid AS adjustment
+        FROM {_PAID_AT_CLOSE} closed
+        FULL JOIN {_past_pay("true")} latest USING (professional_id, pay_month)
+    )
+    SELECT *, CAST(sum(coalesce(adjustment, 0)) OVER (
+                  PARTITION BY professional_id ORDER BY pay_month
+              ) AS BIGINT) AS balance
+    FROM compared WHERE paid IS DISTINCT FROM owed
+"""
+
+PAYROLL_MONTH_CHANGES = f"""
+    SELECT professional_id,
+           if(a.terms_id IS NULL, 'joined', if(b.terms_id IS NULL, 'left', 'stayed')) AS status,
+           a.total_pay AS pay_before, b.total_pay AS pay_after, pay_after - pay_before AS pay_change,
+           CAST(round(
+               CAST(b.salary - a.salary AS DECIMAL(28,2)) * (1 + a.commission_rate + a.pct * 0.01)
+           ) AS BIGINT) + 0 * pay_change AS salary_effect,
+           CAST(round(CAST(b.salary AS DECIMAL(28,2)) * (b.pct - a.pct) * 0.01) AS BIGINT)
+               AS band_effect,
+           b.bonus - a.bonus + 0 * pay_change AS contract_effect,
+           pay_change - salary_effect - band_effect - contract_effect AS other_effect
+    FROM (FROM {_PAID_AT_CLOSE} WHERE pay_month = DATE '2025-12-01') a
+    FULL JOIN (FROM {_PAID_AT_CLOSE} WHERE pay_month = DATE '2026-01-01') b USING (professional_id)
+"""
+
 PAYROLL_COST_SUMMARY = f"""
     SELECT if(profession_id IS NULL, 'all', if(contract_type_id IS NULL, 'profession', 'contract'))
                AS total_level,
            profession_id, contract_type_id, count(*) AS headcount,
            count(*) - count(total_pay) AS unpaid_count, CAST(sum(total_pay) AS BIGINT) AS total_pay
-    FROM {_PAY} GROUP BY ROLLUP (profession_id, contract_type_id)
+    FROM {PAY} GROUP BY ROLLUP (profession_id, contract_type_id)
 """
 
 AUDIT_SALARY_BANDS = f"""
@@ -291,14 +351,17 @@ COMPANY_FEE_CONCENTRATION = """
 COMPANY_COHORT_RETENTION = """
     WITH cohorts AS (
         SELECT company_id, CAST(year(min(ended_at)) AS INTEGER) AS first_year,
-               count(*) OVER (PARTITION BY year(min(ended_at))) AS cohort_size
+               count(*) OVER (PARTITION BY year(min(ended_at))) AS cohort_size,
+               max(year(max(ended_at))) OVER () AS last_year
         FROM engagements JOIN companies USING (company_id) GROUP BY company_id
     )
-    SELECT first_year, CAST(year(ended_at) AS INTEGER) AS end_year,
-           count(DISTINCT company_id) AS active_companies,
+    SELECT first_year, CAST(each_year AS INTEGER) AS end_year,
+           count(DISTINCT engagements.company_id) AS active_companies,
            CAST(sum(fee) AS DECIMAL(28,2)) AS total_fees,
-           count(DISTINCT company_id) / min(cohort_size) AS retained_share
-    FROM engagements JOIN cohorts USING (company_id) WHERE ended_at IS NOT NULL GROUP BY ALL
+           count(DISTINCT engagements.company_id) / min(cohort_size) AS retained_share
+    FROM (SELECT *, unnest(generate_series(first_year, last_year)) AS each_year FROM cohorts) years
+    LEFT JOIN engagements ON engagements.company_id = years.company_id AND year(ended_at) = each_year
+    GROUP BY ALL
 """
 
 RETAINED_WORKING_PAIRS = """

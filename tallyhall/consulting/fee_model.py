@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import instant
 from tallyhall.operators.effects import AMOUNT, AdditiveModel
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.sources.scratch import materialize
 
 FACTORS = [
@@ -39,16 +39,15 @@ def predicted_fees(
         F.floor(F.log2("salary") * STEPS_PER_DOUBLING).alias("salary_step"),
     )
     sectors = companies.select("company_id", "sector_id")
-
-    def described(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("price_year", F.least(F.year("ended_at"), last_training_year))
-        staffed = lookup(dated, staff, "professional_id", "left")
-        return lookup(staffed, sectors, "company_id", "left", skew_from=rows)
-
     is_past = F.col("ended_at") < instant(cutoff)
-    training = described(engagements.where(is_past & (F.col("fee") > 0)))
-    model = AdditiveModel.fit(training, "fee", FACTORS, AMOUNT, SHRINKAGE)
-    recent = materialize(described(engagements.where(~is_past)))
-    return model.predict(recent, "predicted_fee").select(
+    usable = engagements.where(~is_past | (is_past & (F.col("fee") > 0)))
+    dated = usable.withColumn("price_year", F.least(F.year("ended_at"), last_training_year))
+    party_skew = KeySkew(usable, "professional_id", "company_id")
+    staffed = lookup(dated, staff, "professional_id", "left", skew_from=party_skew)
+    described = materialize(lookup(staffed, sectors, "company_id", "left", skew_from=party_skew))
+
+    skew = KeySkew(described, *FACTORS)
+    model = AdditiveModel.fit(described.where(is_past), "fee", FACTORS, AMOUNT, SHRINKAGE, skew)
+    return model.predict(described.where(~is_past), "predicted_fee", skew).select(
         "engagement_id", "professional_id", "company_id", "fee", "predicted_fee"
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.arithmetic import MONEY_TOTAL, ratio, rounded_mean, whole_pesos
-from tallyhall.functions.dates import in_month, in_year, month_of, year_before
+from tallyhall.functions.dates import month_of, year_before
+from tallyhall.functions.periods import during
 from tallyhall.functions.text import surnames_first
 from tallyhall.operators.lookups import code_list, with_labels, with_match_flags
 from tallyhall.sources.table import Table
@@ -40,7 +41,7 @@ def monthly_fees(
     Professionals without a known profession and district drop out; ``fee_reconciliation`` shows
     how much that leaves unreported.
     """
-    ended = engagements.where(in_month("ended_at", year_before(as_of), month))
+    ended = during(engagements, "ended_at", year_before(as_of), month)
     statistics = ended.groupBy("professional_id").agg(*fee_statistics())
     return (
         _reportable(professionals, code_labels)
@@ -82,7 +83,7 @@ def rebuild_fee_month(
     month: date,
 ) -> None:
     """Recompute one stored month. The files of the other months are neither read nor changed."""
-    ended = engagements.where(in_month("ended_at", month.year, month.month))
+    ended = during(engagements, "ended_at", month.year, month.month)
     rebuilt = fee_history(professionals, ended, code_labels)
     history.rewrite(lambda _: rebuilt, partitions=[month.replace(day=1).isoformat()])
 
@@ -120,7 +121,7 @@ def year_totals(
 ) -> DataFrame:
     """Last year's work of every professional. No work counts as 0, but no fees total null."""
     totals = (
-        engagements.where(in_year("ended_at", year_before(as_of)))
+        during(engagements, "ended_at", year_before(as_of))
         .groupBy("professional_id")
         .agg(
             F.count("*").alias("engagement_count"),

@@ -1,14 +1,19 @@
 """Monthly pay: salary, commission, a fee set by the salary's band and a transport bonus."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.arithmetic import exact, percent_of, whole_pesos
 from tallyhall.functions.cases import decode
+from tallyhall.functions.dates import as_of_date
 from tallyhall.functions.text import given_name_first, title_case
 from tallyhall.operators.bands import Bands
 from tallyhall.operators.lookups import with_labels
 from tallyhall.operators.ordered import ascending, descending, number_rows
+from tallyhall.sources.scratch import materialize
+from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
 # The transport bonus in pesos for each type of employment, by its exact label.
@@ -19,12 +24,18 @@ TRANSPORT_BONUS = {
     "Honorarios": 50_000,
 }
 
+# Only those who have a known code in each of these lists are paid.
+REQUIRED_CODES = ("profession", "insurer", "contract_type")
+
 STATEMENT_TABLE = "pay_statements"
 STATEMENT_SCHEMA = """
     tax_id bigint, full_name string, profession string, insurer string,
     salary decimal(18,2), commission decimal(5,4),
     commission_amount bigint, fee_amount bigint, transport_bonus bigint, total_pay bigint
 """
+LISTING_SCHEMA = (
+    f"pay_month date, statement_number bigint, professional_id bigint, {STATEMENT_SCHEMA}"
+)
 
 # Payroll knows its tables by these aliases only, so they can be repointed without changing it.
 ALIASES = {
@@ -46,26 +57,49 @@ def earnings(salary: str, fee_pct: str) -> Column:
     return F.col(salary) * (1 + _commission()) + percent_of(salary, fee_pct)
 
 
+def with_pay(professionals: DataFrame, code_labels: DataFrame, rate_rules: DataFrame) -> DataFrame:
+    """Those on the payroll, with their labels, ``fee_pct``, ``transport_bonus`` and total."""
+    listed = _on_payroll(professionals, code_labels)
+    return with_total_pay(salary_bands(rate_rules).with_rate(listed, "salary", "fee_pct"))
+
+
+def with_total_pay(terms: DataFrame) -> DataFrame:
+    """Add ``transport_bonus`` and ``total_pay`` to terms with a ``contract_type`` and a fee."""
+    bonus = decode("contract_type", TRANSPORT_BONUS, 0).cast("bigint")
+    total = whole_pesos(earnings("salary", "fee_pct") + F.col("transport_bonus"))
+    return terms.withColumn("transport_bonus", bonus).withColumn("total_pay", total)
+
+
 def pay_statements(
     professionals: DataFrame, code_labels: DataFrame, rate_rules: DataFrame
 ) -> DataFrame:
-    """One statement per professional on the payroll. ``print_order`` gives their order.
+    """One statement per professional on the payroll. ``numbered_statements`` orders them.
 
     The total is rounded once from unrounded parts, so it can differ by a peso from the sum of
     the printed ones. A salary in no band has no fee and no total; one in several fails the job.
     """
-    return _with_pay(professionals, code_labels, rate_rules).select(
-        "tax_id",
-        title_case(given_name_first()).alias("full_name"),
-        "profession",
-        "insurer",
-        "salary",
-        _commission().alias("commission"),
-        whole_pesos(F.col("salary") * _commission()).alias("commission_amount"),
-        whole_pesos(percent_of("salary", "fee_pct")).alias("fee_amount"),
-        "transport_bonus",
-        "total_pay",
-    )
+    return with_pay(professionals, code_labels, rate_rules).select(*_statement_columns())
+
+
+def numbered_statements(
+    professionals: DataFrame, code_labels: DataFrame, rate_rules: DataFrame
+) -> DataFrame:
+    """The pay statements with their ``professional_id``, numbered in print order."""
+    paid = materialize(with_pay(professionals, code_labels, rate_rules))
+    numbered = number_rows(paid, _in_print_order(), "statement_number")
+    return numbered.select("statement_number", "professional_id", *_statement_columns())
+
+
+def open_listing(warehouse: Warehouse) -> Table:
+    """The table of each month's numbered statements, created empty if need be."""
+    return warehouse.table("pay_listing", partition_by="pay_month").ensure(LISTING_SCHEMA)
+
+
+def store_month(listing: Table, statements: DataFrame, month: date) -> None:
+    """Make numbered statements those of a month. Other months are neither read nor changed."""
+    first_day = month.replace(day=1)
+    dated = statements.withColumn("pay_month", as_of_date(first_day))
+    listing.rewrite(lambda _: dated, partitions=[first_day.isoformat()])
 
 
 def set_up_payroll(warehouse: Warehouse) -> None:
@@ -95,14 +129,7 @@ def print_order(professionals: DataFrame, code_labels: DataFrame) -> DataFrame:
     listed = _on_payroll(professionals, code_labels).select(
         "professional_id", "profession", "salary", "commission", "tax_id"
     )
-    order = [
-        ascending("profession"),
-        descending("salary"),
-        ascending("commission"),
-        ascending("tax_id"),
-        "professional_id",
-    ]
-    return number_rows(listed, order, "sort_position").orderBy("sort_position")
+    return number_rows(listed, _in_print_order(), "sort_position").orderBy("sort_position")
 
 
 def cost_summary(
@@ -110,7 +137,7 @@ def cost_summary(
 ) -> DataFrame:
     """The payroll by profession and type of employment, with subtotals and a grand total."""
     keys = ["profession_id", "contract_type_id"]
-    paid = _with_pay(professionals, code_labels, rate_rules)
+    paid = with_pay(professionals, code_labels, rate_rules)
     # A rollup of no rows has no grand total, so one blank row is added that counts for nothing.
     blank = professionals.sparkSession.range(1, numPartitions=1).select()
     return (
@@ -151,15 +178,27 @@ def _commission() -> Column:
 
 
 def _on_payroll(professionals: DataFrame, code_labels: DataFrame) -> DataFrame:
-    return with_labels(professionals, code_labels, "profession", "insurer", "contract_type")
+    return with_labels(professionals, code_labels, *REQUIRED_CODES)
 
 
-def _with_pay(professionals: DataFrame, code_labels: DataFrame, rate_rules: DataFrame) -> DataFrame:
-    return (
-        salary_bands(rate_rules)
-        .with_rate(_on_payroll(professionals, code_labels), "salary", "fee_pct")
-        .withColumn("transport_bonus", decode("contract_type", TRANSPORT_BONUS, 0).cast("bigint"))
-        .withColumn(
-            "total_pay", whole_pesos(earnings("salary", "fee_pct") + F.col("transport_bonus"))
-        )
-    )
+def _in_print_order() -> list[Column]:
+    return [
+        ascending("profession"),
+        descending("salary"),
+        *map(ascending, ("commission", "tax_id", "professional_id")),
+    ]
+
+
+def _statement_columns() -> list[Column | str]:
+    return [
+        "tax_id",
+        title_case(given_name_first()).alias("full_name"),
+        "profession",
+        "insurer",
+        "salary",
+        _commission().alias("commission"),
+        whole_pesos(F.col("salary") * _commission()).alias("commission_amount"),
+        whole_pesos(percent_of("salary", "fee_pct")).alias("fee_amount"),
+        "transport_bonus",
+        "total_pay",
+    ]

@@ -14,21 +14,22 @@ from tallyhall.consulting import (
     copies,
     fee_model,
     fees,
+    pay_history,
     payroll,
     raises,
     sectors,
     segments,
     tiers,
 )
-from tallyhall.defaults import AS_OF
-from tallyhall.functions.dates import instant
+from tallyhall.functions.dates import instant, today
 from tallyhall.sources.extracts import read_table, read_tables
-from tallyhall.sources.layouts import read_for_totals
+from tallyhall.sources.layouts import open_by_key
 from tallyhall.sources.warehouse import Warehouse
 
 _PARTIES = ("professionals", "companies", "engagements")
 _FEE_TABLES = ("professionals", "engagements", "code_labels")
 _PAY_TABLES = ("professionals", "code_labels", "rate_rules")
+_PAST_PAY_TABLES = ("pay_terms", "rate_history", "code_labels")
 _ACCOUNT_TABLES = ("companies", "engagements")
 
 
@@ -40,7 +41,7 @@ def report_dual_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_monthly_fees(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
     month: int = fees.REPORT_MONTH,
 ) -> DataFrame:
@@ -51,16 +52,25 @@ def report_monthly_fees(
 
 
 def report_fee_snapshot(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Last March's fees beside the current salary, as a check before and after a raise."""
-    return raises.fee_snapshot(*read_tables(spark, data_dir, "professionals", "engagements"), as_of)
+    """Last March's fees beside the current salary, as a check before and after a raise.
+
+    Salaries come from the warehouse's working copy of the professionals, if it has one.
+    """
+    professionals, engagements = read_tables(spark, data_dir, "professionals", "engagements")
+    if warehouse and (staff := warehouse.table(raises.WORKING_COPY)).exists():
+        professionals = staff.read()
+    return raises.fee_snapshot(professionals, engagements, as_of)
 
 
 def apply_salary_raise(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Raise salaries in the stored working copy of the professionals, made on first use."""
@@ -85,7 +95,7 @@ def report_payroll(
 def report_company_tiers(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish and read the view of last year's customers with their VAT refund, tier and offer."""
@@ -112,7 +122,8 @@ def layout_engagements_by_company(
     warehouse = warehouse or Warehouse.scratch(spark)
     companies, engagements = read_tables(spark, data_dir, *_ACCOUNT_TABLES)
     copies.store_by_company(warehouse, engagements, buckets)
-    return accounts.lifetime_totals(companies, read_for_totals(warehouse, copies.BY_COMPANY))
+    copy = open_by_key(warehouse, copies.BY_COMPANY)
+    return copy.per_key(lambda rows: accounts.lifetime_totals(companies, rows))
 
 
 def backfill_monthly_fees(
@@ -140,8 +151,8 @@ def merge_late_engagements(
     engagements = read_table(spark, data_dir, "engagements")
     known_at_close = F.col("recorded_at") < instant(closed_on)
     table = company_months.open_company_months(warehouse or Warehouse.scratch(spark))
-    company_months.merge_new_engagements(table, engagements.where(known_at_close))
-    company_months.merge_new_engagements(table, engagements.where(~known_at_close))
+    company_months.merge_engagements(table, engagements.where(known_at_close), "before the close")
+    company_months.merge_engagements(table, engagements.where(~known_at_close), "since the close")
     return company_months.totals_against_close(table, closed_on)
 
 
@@ -151,7 +162,7 @@ def reconcile_monthly_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def professional_year_totals(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Last year's engagements and fees of every professional, idle ones included."""
     return fees.year_totals(*read_tables(spark, data_dir, "professionals", "engagements"), as_of)
@@ -162,6 +173,35 @@ def sort_payroll_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.print_order(*read_tables(spark, data_dir, "professionals", "code_labels"))
 
 
+def list_pay_statements(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store the month's numbered pay statements, and list all stored months in print order."""
+    listing = payroll.open_listing(warehouse or Warehouse.scratch(spark))
+    statements = payroll.numbered_statements(*read_tables(spark, data_dir, *_PAY_TABLES))
+    payroll.store_month(listing, statements, as_of or today(spark))
+    return listing.read().orderBy("pay_month", "statement_number")
+
+
+def payroll_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is owed or was overpaid because terms arrived or changed after a month's close."""
+    return pay_history.back_pay(*read_tables(spark, data_dir, *_PAST_PAY_TABLES))
+
+
+def payroll_month_changes(
+    spark: SparkSession,
+    data_dir: str,
+    month_before: date = date(2025, 12, 1),
+    month_after: date = date(2026, 1, 1),
+) -> DataFrame:
+    """How each professional's pay changed between two closes, split by cause."""
+    tables = read_tables(spark, data_dir, *_PAST_PAY_TABLES)
+    return pay_history.month_changes(*tables, month_before, month_after)
+
+
 def payroll_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the payroll costs by profession and type of employment, with subtotals."""
     return payroll.cost_summary(*read_tables(spark, data_dir, *_PAY_TABLES))
@@ -173,7 +213,7 @@ def audit_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raise_payroll_impact(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """What the raise would do to each professional's pay. Nothing is changed."""
     tables = read_tables(spark, data_dir, "professionals", "engagements", "rate_rules")
@@ -189,26 +229,26 @@ def compound_salary_raises(
 
 
 def company_tier_changes(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each company's tier over the last three full years, with its moves up and down."""
     return tiers.tier_changes(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
 
 
-def lapsed_companies(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def lapsed_companies(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Companies that bought nothing last year, and what they were worth before."""
     return accounts.lapsed(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
 
 
 def company_trailing_fees(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each company's engagements and fees over a moving twelve months."""
     return accounts.trailing_fees(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
 
 
 def company_fee_concentration(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """How much of last year's fees hangs on the largest accounts, with an A, B or C class."""
     return accounts.fee_concentration(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)
@@ -220,7 +260,7 @@ def company_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retained_working_pairs(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Professionals and companies that kept working together over the last two full years."""
     return accounts.retained_pairs(read_table(spark, data_dir, "engagements"), as_of)
@@ -258,6 +298,6 @@ def predict_engagement_fee(
     return fee_model.predicted_fees(*read_tables(spark, data_dir, *_PARTIES), cutoff)
 
 
-def segment_companies(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def segment_companies(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Five customer segments learned from buying habits, beside the fixed tiers."""
     return segments.company_segments(*read_tables(spark, data_dir, *_ACCOUNT_TABLES), as_of)

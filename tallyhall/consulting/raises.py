@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.consulting.payroll import earnings, salary_bands
 from tallyhall.functions.arithmetic import MONEY, Number, exact, percent_of, whole_pesos
-from tallyhall.functions.dates import in_month, in_years, year_before
+from tallyhall.functions.dates import in_years, year_before
+from tallyhall.functions.periods import during
 from tallyhall.operators.merging import update_where
 from tallyhall.sources.table import Table
 
@@ -57,6 +58,14 @@ def raised_salaries(
     return update_where(professionals, fees, "professional_id", {"salary": new_salary})
 
 
+def admit_newcomers(staff: Table, professionals: DataFrame, label: str | None = None) -> None:
+    """Create the working copy, or add those whom it lacks. Stored salaries are kept."""
+    if staff.exists():
+        staff.extend(lambda old: professionals.join(old, "professional_id", "left_anti"), label)
+    else:
+        staff.create(professionals, label)
+
+
 def apply_raise(
     professionals: Table,
     engagements: DataFrame,
@@ -144,7 +153,7 @@ def salary_history(
 
 
 def _deciding_fees(engagements: DataFrame, as_of: date | None, policy: RaisePolicy) -> DataFrame:
-    ended = engagements.where(in_month("ended_at", year_before(as_of), policy.month))
+    ended = during(engagements, "ended_at", year_before(as_of), policy.month)
     return ended.groupBy("professional_id").agg(F.sum("fee").alias("fees"))
 
 

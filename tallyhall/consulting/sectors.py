@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.arithmetic import MONEY, exact, ratio
 from tallyhall.functions.formats import money_text
 from tallyhall.functions.text import surnames_first
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.operators.ordered import number_rows, top_rows
 from tallyhall.operators.pairs import shared_baskets
 from tallyhall.operators.sketches import THETA_SIZE_LOG2, distinct_sketches, percentiles
@@ -19,12 +19,16 @@ _SECTOR_YEAR = ["sector_id", "end_year"]
 
 
 def with_sector(
-    engagements: DataFrame, companies: DataFrame, only: tuple[int, ...] | None = None
+    engagements: DataFrame,
+    companies: DataFrame,
+    only: tuple[int, ...] | None = None,
+    skew: KeySkew | None = None,
 ) -> DataFrame:
     """Engagements whose company has a sector, or one of ``only``, with its ``sector_id``."""
     sector = F.col("sector_id")
     wanted = companies.where(sector.isNotNull() if only is None else sector.isin(*only))
-    return lookup(engagements, wanted.select("company_id", "sector_id"), "company_id")
+    sectors = wanted.select("company_id", "sector_id")
+    return lookup(engagements, sectors, "company_id", skew_from=skew)
 
 
 def dual_sector(

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tallyhall.functions.arithmetic import percent_of, rounded_quotient, whole_pesos
 from tallyhall.functions.cases import grade
 from tallyhall.functions.columns import ColumnOrName
-from tallyhall.functions.dates import (
-    as_of_date,
-    calendar_years_between,
-    in_year,
-    in_years,
-    year_before,
-)
+from tallyhall.functions.dates import as_of_date, calendar_years_between, in_years, year_before
+from tallyhall.functions.periods import in_period
 from tallyhall.sources.sql_text import select_sql
 from tallyhall.sources.warehouse import Warehouse
 
@@ -62,15 +57,12 @@ def publish_company_tiers(
     Without ``as_of`` it moves on to a new year by itself. Entries that agree in tax id, name, VAT
     and founding date count as one company, whatever their ids.
     """
-    spark, last_year = warehouse.spark, year_before(as_of)
-    in_period = in_year("ended_at", last_year)
-    if "end_year" in warehouse.read(engagements).columns:
-        in_period &= F.col("end_year") == last_year
+    spark = warehouse.spark
     served = select_sql(
         spark,
         f"SELECT * FROM {warehouse.sql_name(engagements)}",
         ["company_id", "professional_id"],
-        where=in_period,
+        where=in_period(warehouse.read(engagements), "ended_at", year_before(as_of)),
     )
     counted = f"""
         SELECT company_tax_id, company_name, declared_vat, founded_at, sum(staffed) AS staffed
@@ -93,8 +85,7 @@ def publish_company_tiers(
         offer(monthly).alias("offer"),
     ]
     report = select_sql(spark, rated, columns)
-    order = "company_name NULLS LAST, company_tax_id, spark_partition_id()"
-    return warehouse.create_view(name, f"{report} ORDER BY {order}")
+    return warehouse.create_view(name, f"{report} ORDER BY company_name NULLS LAST, company_tax_id")
 
 
 def tier_changes(

@@ -1,12 +1,5 @@
-"""Parameters of the standard reporting pack.
+"""What the rental agency's reports select unless they are told otherwise."""
 
-The named queries fall back on these, so that the same extract always gives the same figures.
-The jobs beneath them, and the command line, fall back on today's date instead.
-"""
-
-from datetime import date
-
-AS_OF = date(2026, 6, 15)
 MIN_INCOME = 100_000
 MAX_INCOME = 600_000
 MIN_AVG_SALARY = 850_000

@@ -7,7 +7,7 @@ daylight-saving gap. Nothing here does.
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName, as_column
@@ -16,6 +16,11 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+def today(spark: SparkSession) -> date:
+    """The present day in the session's zone, for a job that must keep to one date throughout."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
 def as_of_date(as_of: date | None = None) -> Column:
     """The reporting date. Without one, it is the day on which the query runs."""
     return F.current_date() if as_of is None else instant(as_of).cast("date")
@@ -34,7 +39,7 @@ def year_before(as_of: date | None, years: int = 1) -> Column:
 
 def in_years(time: ColumnOrName, first_year: Column | int, last_year: Column | int) -> Column:
     """Whether a time lies in a span of calendar years, as a range that a scan can be given."""
-    return _from_until(time, _first_day(first_year, 1), _first_day(last_year + 1, 1))
+    return from_until(time, first_day(first_year, 1), first_day(last_year + 1, 1))
 
 
 def in_year(time: ColumnOrName, year: Column | int) -> Column:
@@ -42,12 +47,6 @@ def in_year(time: ColumnOrName, year: Column | int) -> Column:
     return in_years(time, year, year)
 
 
-def in_month(time: ColumnOrName, year: Column | int, month: int) -> Column:
-    """Whether a time lies in one month of a year."""
-    first_day = _first_day(year, month)
-    return _from_until(time, first_day, F.add_months(first_day, 1))
-
-
 def month_of(time: ColumnOrName) -> Column:
     """The first day of a time's month."""
     return F.trunc(as_column(time).cast("date"), "month")
@@ -69,10 +68,12 @@ def calendar_years_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.year(end) - F.year(start)
 
 
-def _first_day(year: Column | int, month: int) -> Column:
+def first_day(year: Column | int, month: int) -> Column:
+    """The date on which a month of a year begins."""
     return F.make_date(F.lit(year), F.lit(month), F.lit(1))
 
 
-def _from_until(time: ColumnOrName, start: Column, end: Column) -> Column:
+def from_until(time: ColumnOrName, start: Column, end: Column) -> Column:
+    """Whether a time lies at or after ``start`` and before ``end``."""
     time = as_column(time)
     return (time >= start.cast("timestamp_ntz")) & (time < end.cast("timestamp_ntz"))

@@ -62,9 +62,9 @@ def phone(number: str) -> str:
     return rf"regexp_replace({digits}, '(..)(...)(....)', '\1-\2-\3')"
 
 
-def title(text: str) -> str:
-    """Text in title case."""
-    runs = rf"regexp_extract_all({text}, '[\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}]+')"
+def title(text: str, in_words: str = r"\p{L}\p{N}") -> str:
+    """Text in title case, where words are made of the given kinds of character."""
+    runs = f"regexp_extract_all({text}, '[{in_words}]+|[^{in_words}]+')"
     return f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.columns import ColumnOrName
 
 _WORD_BREAK = r"([^\p{L}\p{N}])"
+_WORD_BREAK_BUT_ACCENTS = r"([^\p{L}\p{N}\p{M}])"
 
 
 def join_text(*parts: ColumnOrName, separator: str = "") -> Column:
@@ -14,14 +15,16 @@ def join_text(*parts: ColumnOrName, separator: str = "") -> Column:
     return F.nullif(joined, F.lit(""))
 
 
-def title_case(text: ColumnOrName) -> Column:
+def title_case(text: ColumnOrName, accents_join: bool = False) -> Column:
     """Capitalise every run of letters and digits, as in ``Ana-María O'Neil``.
 
     ``initcap`` only starts a word after a space, so a space is lent to every other word break
-    for the length of the call.
+    for the length of the call. With ``accents_join``, an accent typed as a character of its own
+    belongs to its word.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    word_break = _WORD_BREAK_BUT_ACCENTS if accents_join else _WORD_BREAK
+    spaced = F.regexp_replace(text, word_break, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), word_break + " ", "$1")
 
 
 def given_name_first() -> Column:

@@ -36,8 +36,10 @@ def store_by_join_keys(
 
 def rows_per_key(warehouse: Warehouse) -> DataFrame:
     """The number of rows that each bucketed copy holds for each value of its key."""
-    counts = (
-        layouts.read_for_totals(warehouse, name).groupBy(key).count().select(F.lit(name), "*")
-        for name, (_, key) in BY_JOIN_KEY.items()
-    )
+
+    def count(name: str) -> DataFrame:
+        copy = layouts.open_by_key(warehouse, name)
+        return copy.per_key(lambda rows: rows.groupBy(copy.key).count()).select(F.lit(name), "*")
+
+    counts = map(count, BY_JOIN_KEY)
     return reduce(DataFrame.union, counts).toDF("layout", "key_value", "row_count")

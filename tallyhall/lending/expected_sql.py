@@ -136,12 +136,16 @@ PEAK_CONCURRENT_LOANS = f"""
     QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY level DESC, moment) = 1
 """
 
-IDLE_BOOKS = """
+IDLE_BOOKS = f"""
+    WITH begun AS (FROM {CURRENT_LOANS} WHERE started_at <= DATE '2026-06-15')
     SELECT book_id, title, count(*) AS total_copies,
-           (SELECT max(started_at) FROM loans WHERE loans.book_id = books.book_id) AS last_lent_at,
+           (SELECT max(started_at) FROM begun WHERE begun.book_id = books.book_id) AS last_lent_at,
            CAST(sum(price) AS DECIMAL(28,2)) AS shelf_value
     FROM books JOIN book_copies USING (book_id)
-    ANTI JOIN (FROM loans WHERE started_at >= DATE '2025-06-15') USING (book_id)
+    ANTI JOIN (
+        FROM begun
+        WHERE (started_at < DATE '2025-06-15' AND returned_at < DATE '2025-06-15') IS NOT TRUE
+    ) USING (book_id)
     GROUP BY books.book_id, title
 """
 
@@ -190,6 +194,34 @@ OVERDUE_LOAN_ACCRUALS = f"""
     WHERE returned_at IS NULL AND due_at < as_of
 """
 
+OVERDUE_AGING_BY_PROGRAM = f"""
+    SELECT program_id, program,
+           CASE WHEN days_overdue > 365 THEN 'over 365' WHEN days_overdue > 90 THEN 'up to 365'
+                WHEN days_overdue > 30 THEN 'up to 90' ELSE 'up to 30' END AS age_band,
+           count(*) AS loan_count, count(*) - count(accrued_fine) AS unpriced_loans,
+           CAST(sum(accrued_fine) AS BIGINT) AS accrued_fines
+    FROM ({OVERDUE_LOAN_ACCRUALS}) LEFT JOIN students USING (student_id)
+    LEFT JOIN {sql.code_list("program")} USING (program_id)
+    GROUP BY ALL
+"""
+
+RESTATE_LATE_FINES = f"""
+    WITH discounted AS (
+        SELECT *,
+               (SELECT CAST(coalesce(max(pct), 0) AS DECIMAL(5,2)) FROM {DISCOUNTS}
+                WHERE program_id = students.program_id) AS discount_now,
+               (SELECT CAST(coalesce(max(pct), 0) AS DECIMAL(5,2)) FROM rate_history
+                WHERE program_id = students.program_id AND kind = 'fine_discount'
+                AND returned_at >= valid_from AND returned_at < valid_to) AS discount_then
+        FROM {CURRENT_LOANS} JOIN books USING (book_id) JOIN students USING (student_id)
+        WHERE due_at < returned_at
+    )
+    SELECT loan_id, student_id, program_id, returned_at, discount_now, discount_then,
+           {_fine("returned_at", "discount_now")} AS fine_now,
+           {_fine("returned_at", "discount_then")} AS fine_then, fine_then - fine_now AS correction
+    FROM discounted WHERE discount_now <> discount_then
+"""
+
 PROGRAM_LATE_RETURN_TREND = f"""
     SELECT program_id, {sql.month("due_at")} AS due_month, count(*) AS loan_count,
            count(returned_at) AS returned_count,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhall.functions.arithmetic import Number
 from tallyhall.functions.dates import in_year, month_of, year_before
 from tallyhall.functions.formats import date_text, money_text, percent_text
+from tallyhall.functions.periods import in_period
 from tallyhall.functions.text import join_text
-from tallyhall.lending.fines import DAILY_RATE, YEARS_BACK, fine_columns, late_in_report_year
+from tallyhall.lending.fines import DAILY_RATE, YEARS_BACK, fine_columns
 from tallyhall.lending.loans import returned_late
-from tallyhall.sources.layouts import SORT_MONTH
 from tallyhall.sources.sql_text import select_sql
 from tallyhall.sources.warehouse import Warehouse
 
@@ -30,16 +30,12 @@ def publish_late_fines(
     itself. A view cannot look for hot keys beforehand; Spark's adaptive skew join splits them.
     """
     spark, table = warehouse.spark, warehouse.sql_name
-    wanted = late_in_report_year(as_of)
-    if SORT_MONTH in warehouse.read(loans).columns:
-        wanted &= F.year(SORT_MONTH) == year_before(as_of, YEARS_BACK)
-    # The input partition is the last sort key, so that a mass of identical rows is still split.
-    origin = F.spark_partition_id().alias("origin")
+    is_due = in_period(warehouse.read(loans), "due_at", year_before(as_of, YEARS_BACK))
     late = select_sql(
         spark,
         f"SELECT * FROM {table(loans)}",
-        ["loan_id", "student_id", "book_id", "due_at", "returned_at", origin],
-        where=wanted,
+        ["loan_id", "student_id", "book_id", "due_at", "returned_at"],
+        where=is_due & returned_late(),
     )
     matched = f"""
         WITH programs AS (
@@ -53,7 +49,7 @@ def publish_late_fines(
         JOIN {table("books")} USING (book_id)
         JOIN {table("students")} USING (student_id)
         JOIN programs USING (program_id)
-        ORDER BY returned_at DESC, loan_id, origin
+        ORDER BY returned_at DESC, loan_id
     """
     # Fines are worked out and formatted after the sort, which has spread the rows evenly.
     fined = select_sql(spark, matched, ["*", *fine_columns(daily_rate)])

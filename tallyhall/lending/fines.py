@@ -1,5 +1,6 @@
 """Fines for late returns: a share of the book's price per day, less the program's discount."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,17 @@ from tallyhall.functions.dates import (
 )
 from tallyhall.functions.formats import date_text
 from tallyhall.lending.loans import current_loans, returned_late
-from tallyhall.operators.lookups import code_list, lookup
+from tallyhall.operators.lookups import KeySkew, code_list, lookup
 from tallyhall.operators.ordered import rank_rows, sort_rows
+from tallyhall.sources.scratch import materialize
 
 # The fine per day as a share of the price, and how many years back the fines view looks.
 DAILY_RATE = 0.03
 YEARS_BACK = 2
 
+# The days overdue at which each age band ends.
+AGE_LIMITS = (30, 90, 365)
+
 
 def fine_until(end: ColumnOrName, daily_rate: Number, discount_pct: Column | None = None) -> Column:
     """The fine from ``due_at`` to ``end`` in whole pesos. A discount comes off before rounding."""
@@ -86,11 +91,10 @@ def fine_statements(
     daily_rate: Number = DAILY_RATE,
 ) -> DataFrame:
     """What each student owes per year: every loan billed once, at the program's best discount."""
-    best_discounts = fine_discounts(rate_rules).groupBy("program_id").agg(F.max("pct").alias("pct"))
     late = current_loans(loans).where(returned_late())
     enrolled = _with_price_and_program(late, books, students, skew_from=loans)
     return (
-        lookup(enrolled, best_discounts, "program_id", "left", skew_from=students)
+        lookup(enrolled, _best_discounts(rate_rules), "program_id", "left", skew_from=students)
         .select("*", *fine_columns(daily_rate))
         .groupBy("student_id", F.year("due_at").alias("due_year"))
         .agg(
@@ -118,6 +122,75 @@ def overdue_accruals(
     )
 
 
+def overdue_aging(
+    loans: DataFrame,
+    students: DataFrame,
+    books: DataFrame,
+    code_labels: DataFrame,
+    as_of: date | None = None,
+    age_limits: Sequence[int] = AGE_LIMITS,
+) -> DataFrame:
+    """The totals of ``overdue_accruals`` per program and age band. A band includes its limit.
+
+    Loans of unknown students count under the null program.
+    """
+    within = (F.when(F.col("days_overdue") <= days, f"up to {days}") for days in sorted(age_limits))
+    age_band = F.coalesce(*within, F.lit(f"over {max(age_limits)}")).alias("age_band")
+    figures = {
+        "loan_count": F.count("*"),
+        "unpriced_loans": F.count_if(F.col("accrued_fine").isNull()),
+        "accrued_fines": F.sum("accrued_fine"),
+    }
+    # Totalling per student first leaves the match with the students no hot key.
+    totals = (
+        overdue_accruals(loans, books, as_of)
+        .groupBy("student_id", age_band)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(students, "student_id", "left")
+        .groupBy("program_id", "age_band")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    labelled = totals.join(code_list(code_labels, "program"), "program_id", "left")
+    return labelled.select("program_id", "program", "age_band", *figures)
+
+
+def restated_fines(
+    loans: DataFrame,
+    students: DataFrame,
+    books: DataFrame,
+    rate_rules: DataFrame,
+    rate_history: DataFrame,
+    daily_rate: Number = DAILY_RATE,
+) -> DataFrame:
+    """Late returns whose program had another best discount then than now, priced at both."""
+    versions = (
+        rate_history.where(F.col("kind") == "fine_discount")
+        .groupBy("program_id")
+        .agg(F.collect_list(F.struct("valid_from", "valid_to", "pct")).alias("versions"))
+    )
+    discounts = materialize(versions.join(_best_discounts(rate_rules), "program_id", "full"))
+    late = current_loans(loans).where(returned_late())
+    enrolled = _with_price_and_program(late, books, students, skew_from=loans)
+    returned = F.col("returned_at")
+    valid = F.filter("versions", lambda v: (v["valid_from"] <= returned) & (returned < v["valid_to"]))
+    now, then = F.coalesce("pct", exact(0)), F.coalesce(F.array_max(valid["pct"]), exact(0))
+    return (
+        lookup(enrolled, discounts, "program_id", "left", skew_from=students)
+        .where(now != then)
+        .select(
+            "loan_id",
+            "student_id",
+            "program_id",
+            "returned_at",
+            now.alias("discount_now"),
+            then.alias("discount_then"),
+            fine_until(returned, daily_rate, now).alias("fine_now"),
+            fine_until(returned, daily_rate, then).alias("fine_then"),
+        )
+        .withColumn("correction", F.col("fine_then") - F.col("fine_now"))
+    )
+
+
 def fine_reconciliation(
     loans: DataFrame,
     students: DataFrame,
@@ -133,9 +206,11 @@ def fine_reconciliation(
     """
     late = loans.where(returned_late())
     listings = _program_discounts(code_labels, rate_rules).groupBy("program_id").count()
-    priced = lookup(late, _prices(books).withColumn("has_book", F.lit(True)), "book_id", "left")
+    skew = KeySkew(late, "book_id", "student_id")
+    catalogued = _prices(books).withColumn("has_book", F.lit(True))
+    priced = lookup(late, catalogued, "book_id", "left", skew_from=skew)
     known = students.select("student_id", "program_id", F.lit(True).alias("has_student"))
-    enrolled = lookup(priced, known, "student_id", "left", skew_from=late)
+    enrolled = lookup(priced, known, "student_id", "left", skew_from=skew)
     outcome = (
         F.when(F.col("has_book").isNull(), "no_book")
         .when(F.col("has_student").isNull(), "no_student")
@@ -160,6 +235,10 @@ def fine_discounts(rate_rules: DataFrame) -> DataFrame:
     return rate_rules.where(F.col("kind") == "fine_discount").select("program_id", "pct")
 
 
+def _best_discounts(rate_rules: DataFrame) -> DataFrame:
+    return fine_discounts(rate_rules).groupBy("program_id").agg(F.max("pct").alias("pct"))
+
+
 def _program_discounts(code_labels: DataFrame, rate_rules: DataFrame) -> DataFrame:
     """Each known program once per discount, or once with a null ``pct`` if it has none."""
     programs = code_list(code_labels, "program").select("program_id")
@@ -173,6 +252,7 @@ def _prices(books: DataFrame) -> DataFrame:
 def _with_price_and_program(
     loans: DataFrame, books: DataFrame, students: DataFrame, skew_from: DataFrame
 ) -> DataFrame:
-    priced = lookup(loans, _prices(books), "book_id", skew_from=skew_from)
+    skew = KeySkew(skew_from, "book_id", "student_id")
+    priced = lookup(loans, _prices(books), "book_id", skew_from=skew)
     programs = students.select("student_id", "program_id")
-    return lookup(priced, programs, "student_id", skew_from=skew_from)
+    return lookup(priced, programs, "student_id", skew_from=skew)

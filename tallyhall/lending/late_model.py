@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.dates import days_between, instant
 from tallyhall.lending.loans import current_loans, returned_late
 from tallyhall.operators.effects import CHANCE, AdditiveModel
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.sources.scratch import materialize
 
 # All of these are known when the book leaves the desk.
@@ -37,6 +37,7 @@ def late_return_chances(loans: DataFrame, students: DataFrame, cutoff: date) ->
             (~is_new & (F.col("returned_at") < instant(cutoff))).alias("is_settled"),
         )
     )
-    model = AdditiveModel.fit(described.where("is_settled"), "was_late", FACTORS, CHANCE, SHRINKAGE)
-    scored = model.predict(described.where("is_new"), "late_probability")
+    settled, skew = described.where("is_settled"), KeySkew(described, *FACTORS)
+    model = AdditiveModel.fit(settled, "was_late", FACTORS, CHANCE, SHRINKAGE, skew)
+    scored = model.predict(described.where("is_new"), "late_probability", skew)
     return scored.select("loan_id", "was_late", "late_probability")

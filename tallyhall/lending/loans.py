@@ -9,8 +9,9 @@ from tallyhall.functions.dates import days_between, in_year, instant
 from tallyhall.operators.intervals import with_chain_start
 from tallyhall.operators.merging import greatest_rows
 from tallyhall.operators.ordered import Frame, OrderedRows
+from tallyhall.sources.partitioning import KeyRanges
 from tallyhall.sources.schemas import SCHEMAS
-from tallyhall.sources.table import Table, id_stripe
+from tallyhall.sources.table import Table
 from tallyhall.sources.warehouse import Warehouse
 
 LOAN_COLUMNS = SCHEMAS["loans"].names
@@ -53,7 +54,7 @@ def state_history(loans: DataFrame) -> DataFrame:
 
 def open_current_loans(warehouse: Warehouse, name: str = "current_loans") -> Table:
     """The stored table of current loans, created empty if need be."""
-    return warehouse.table(name, partition_by=id_stripe("loan_id")).ensure(SCHEMAS["loans"])
+    return warehouse.table(name, partition_by=KeyRanges("loan_id")).ensure(SCHEMAS["loans"])
 
 
 def merge_extract(table: Table, extract: DataFrame) -> None:

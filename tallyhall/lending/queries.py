@@ -3,12 +3,13 @@
 Those that store something do so in ``warehouse``, or in a new scratch warehouse without one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import Number
+from tallyhall.functions.dates import today
 from tallyhall.lending import (
     copies,
     fine_views,
@@ -31,7 +32,7 @@ _READER_TABLES = ("loans", "students", "books")
 def report_stock_control(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The numbered report of copies against loans, stored as a new table and read back."""
@@ -44,7 +45,7 @@ def report_stock_control(
 def report_late_fines(
     spark: SparkSession,
     data_dir: str,
-    as_of: date | None = AS_OF,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
     daily_rate: Number = fines.DAILY_RATE,
 ) -> DataFrame:
@@ -57,13 +58,14 @@ def report_late_fines(
 def layout_loans_by_due_date(
     spark: SparkSession,
     data_dir: str,
-    due_year: int = AS_OF.year - fines.YEARS_BACK,
+    as_of: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Store the loans in due order, and read one year's late returns from that copy."""
+    """Store the loans in due order, and read the late returns due two years ago from that copy."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    copies.store_by_due_date(warehouse, read_table(spark, data_dir, "loans"))
-    due = read_days(warehouse, copies.BY_DUE_DATE, date(due_year, 1, 1), date(due_year, 12, 31))
+    copy = copies.store_by_due_date(warehouse, read_table(spark, data_dir, "loans"))
+    year = (as_of or today(spark)).year - fines.YEARS_BACK
+    due = read_days(copy, "due_at", date(year, 1, 1), date(year, 12, 31))
     return due.where(loans.returned_late())
 
 
@@ -108,13 +110,13 @@ def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_holding_spells(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Students who keep a title for long by chaining loans."""
     return loans.holding_spells(read_table(spark, data_dir, "loans"), as_of)
 
 
-def stock_on_date(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def stock_on_date(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every book's true stock at the start of a day, or at any instant given as a datetime."""
     return stock.stock_at(*read_tables(spark, data_dir, *_STOCK_TABLES), as_of)
 
@@ -125,7 +127,7 @@ def peak_concurrent_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_books(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, idle_months: int = 12
+    spark: SparkSession, data_dir: str, as_of: date | None = None, idle_months: int = 12
 ) -> DataFrame:
     """Books whose copies have stood unborrowed for a long time, as candidates for weeding."""
     return stock.idle_stock(*read_tables(spark, data_dir, *_STOCK_TABLES), as_of, idle_months)
@@ -137,7 +139,7 @@ def reconcile_late_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     return fines.fine_reconciliation(*tables)
 
 
-def sort_late_returns(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def sort_late_returns(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Late returns ranked from the newest to the oldest."""
     return fines.ranked_late_returns(read_table(spark, data_dir, "loans"), as_of)
 
@@ -148,12 +150,29 @@ def student_fine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_loan_accruals(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Overdue loans that never came back, with the fine that they have run up."""
     return fines.overdue_accruals(*read_tables(spark, data_dir, "loans", "books"), as_of)
 
 
+def overdue_aging_by_program(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    age_limits: Sequence[int] = fines.AGE_LIMITS,
+) -> DataFrame:
+    """Overdue loans and their fines by program and age, to decide what to chase or write off."""
+    tables = read_tables(spark, data_dir, *_READER_TABLES, "code_labels")
+    return fines.overdue_aging(*tables, as_of, age_limits)
+
+
+def restate_late_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past fines that today's discounts misstate, repriced at the discount of their time."""
+    tables = read_tables(spark, data_dir, *_READER_TABLES, "rate_rules", "rate_history")
+    return fines.restated_fines(*tables)
+
+
 def program_late_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How punctual each study program is, month by month."""
     return habits.late_return_trend(*read_tables(spark, data_dir, "loans", "students"))

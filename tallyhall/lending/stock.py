@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.arithmetic import MONEY_TOTAL, exact, rounded_quotient
-from tallyhall.functions.dates import as_of_date, in_year, instant, year_before
+from tallyhall.functions.dates import as_of_date, instant, year_before
 from tallyhall.functions.formats import percent_text
+from tallyhall.functions.periods import during
 from tallyhall.lending.loans import current_loans
 from tallyhall.operators.lookups import with_child_count
 from tallyhall.operators.ordered import OrderedRows, number_rows
@@ -43,7 +44,7 @@ def stock_control(
     came back, so ``available`` can be negative; ``stock_at`` gives the true stock. By the
     library's convention ``critical_stock`` is ``S`` when more than two copies are available.
     """
-    year_of_loans = loans.where(in_year("started_at", year_before(as_of, YEARS_BACK)))
+    year_of_loans = during(loans, "started_at", year_before(as_of, YEARS_BACK))
     stocked = with_total_copies(_audited_books(books, year_of_loans, clerks), copies)
     available = F.col("total_copies") - F.col("on_loan")
     loan_pct = rounded_quotient(F.col("on_loan") * 10_000, "total_copies") * exact(0.01)
@@ -103,7 +104,7 @@ def register_year(
     """
     if step == 0:
         raise ValueError("A sequence cannot have a step of 0")
-    audited = _audited_books(books, loans.where(in_year("started_at", year)), clerks)
+    audited = _audited_books(books, during(loans, "started_at", year), clerks)
 
     def next_entries(registered: DataFrame) -> DataFrame:
         (last,) = registered.agg((F.max if step > 0 else F.min)("control_id")).first()
@@ -175,15 +176,24 @@ def idle_stock(
     as_of: date | None = None,
     idle_months: int = 12,
 ) -> DataFrame:
-    """Books with copies that nobody has borrowed for ``idle_months``, and what the copies cost."""
-    last_lent = loans.groupBy("book_id").agg(F.max("started_at").alias("last_lent_at"))
-    idle_since = F.add_months(as_of_date(as_of), -idle_months)
-    lent_lately = F.col("last_lent_at").cast("date") >= idle_since
+    """Books whose copies have all stood on the shelf for ``idle_months``, and what they cost.
+
+    A loan that began earlier but was still out within that period counts as use. Loans that began
+    after ``as_of`` are ignored.
+    """
+    idle_since = F.add_months(as_of_date(as_of), -idle_months).cast("timestamp_ntz")
+    was_out = F.col("returned_at").isNull() | (F.greatest("started_at", "returned_at") >= idle_since)
+    last_lent = (
+        current_loans(loans)
+        .where(F.col("started_at") <= instant(as_of))
+        .groupBy("book_id")
+        .agg(F.max("started_at").alias("last_lent_at"), F.bool_or(was_out).alias("was_out"))
+    )
     value = (F.col("price") * F.col("total_copies")).cast(MONEY_TOTAL)
     return (
         with_total_copies(books, copies)
         .join(last_lent, "book_id", "left")
-        .where((F.col("total_copies") > 0) & ~lent_lately.eqNullSafe(True))
+        .where((F.col("total_copies") > 0) & ~F.col("was_out").eqNullSafe(True))
         .select("book_id", "title", "total_copies", "last_lent_at", value.alias("shelf_value"))
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName, as_column
 from tallyhall.functions.dates import instant
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.operators.merging import greatest_rows
 from tallyhall.operators.ordered import OrderedRows, top_rows
 from tallyhall.sources.scratch import materialize
@@ -23,6 +23,7 @@ DAMPING = 10
 
 _PLACES_PER_PAGE = 1_000
 _READING = ["student_id", "book_id"]
+_PROGRAM_BOOK = ["book_id", "program_id"]
 _AUDIENCE = ["audience_kind", "audience_id"]
 
 
@@ -32,10 +33,12 @@ def suggested_books(
     """The most appealing books that each borrower has not had, from loans before the cut-off."""
     earlier = loans.where(F.col("started_at") < instant(cutoff)).select(*_READING)
     programs = students.select("student_id", "program_id")
-    catalogued = lookup(earlier.distinct(), books.select("book_id"), "book_id", skew_from=earlier)
-    history = materialize(lookup(catalogued, programs, "student_id", skew_from=earlier))
-    memberships = materialize(_memberships(history))
-    charts = materialize(_charts(history, memberships))
+    loan_skew = KeySkew(earlier, *_READING)
+    catalogued = lookup(earlier.distinct(), books.select("book_id"), "book_id", skew_from=loan_skew)
+    history = materialize(lookup(catalogued, programs, "student_id", skew_from=loan_skew))
+    skew = KeySkew(history, *_READING, _PROGRAM_BOOK)
+    memberships = materialize(_memberships(history, skew))
+    charts = materialize(_charts(history, memberships, skew))
     offered = lookup(_places_to_try(memberships, limit), charts, [*_AUDIENCE, "place"])
     already_read = history.select(*_READING, F.lit(True).alias("read"))
     unread = (
@@ -48,7 +51,7 @@ def suggested_books(
     return best.select("student_id", "suggestion_rank", "book_id")
 
 
-def reading_circles(history: DataFrame) -> DataFrame:
+def reading_circles(history: DataFrame, skew: KeySkew) -> DataFrame:
     """Each student's ``circle``: a group of readers with like tastes, named after a book.
 
     A student starts in the circle of the book of theirs that is most peculiar to their program.
@@ -62,17 +65,20 @@ def reading_circles(history: DataFrame) -> DataFrame:
         .join(readers, "book_id")
         .select("book_id", "program_id", _share("count", "readers").alias("peculiarity"))
     )
-    rated = lookup(history, materialize(peculiarity), ["book_id", "program_id"], nulls_match=True)
+    rated = lookup(
+        history, materialize(peculiarity), _PROGRAM_BOOK, nulls_match=True, skew_from=skew
+    )
     founders = greatest_rows(rated, ["student_id"], ["peculiarity", "book_id"])
     first_circles = materialize(founders.select("student_id", F.col("book_id").alias("circle")))
 
-    followings = lookup(history, first_circles, "student_id").groupBy("book_id", "circle").count()
+    circled = lookup(history, first_circles, "student_id", skew_from=skew)
+    followings = circled.groupBy("book_id", "circle").count()
     sides = followings.groupBy("book_id").agg(
         F.max(F.struct("count", "circle"))["circle"].alias("circle"),
         _share(F.max("count") - 1, F.sum("count")).alias("vote"),
     )
     votes = (
-        lookup(history, materialize(sides), "book_id")
+        lookup(history, materialize(sides), "book_id", skew_from=skew)
         .groupBy("student_id", "circle")
         .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"))
     )
@@ -83,7 +89,7 @@ def _share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return as_column(part) / (as_column(whole) + DAMPING)
 
 
-def _memberships(history: DataFrame) -> DataFrame:
+def _memberships(history: DataFrame, skew: KeySkew) -> DataFrame:
     """Each student's audiences, with the number of books that the student has had."""
     audiences = F.stack(
         F.lit(3),
@@ -94,19 +100,20 @@ def _memberships(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("student_id", "program_id")
         .agg(F.count("*").alias("books_read"))
-        .join(reading_circles(history), "student_id")
+        .join(reading_circles(history, skew), "student_id")
         .select("student_id", "books_read", audiences.alias(*_AUDIENCE))
         .dropna()
     )
 
 
-def _charts(history: DataFrame, memberships: DataFrame) -> DataFrame:
+def _charts(history: DataFrame, memberships: DataFrame, skew: KeySkew) -> DataFrame:
     """The books of each audience, with their ``place`` by falling ``appeal``.
 
     A lone reader gives a book no appeal, so it need only be in the chart of everyone.
     """
     sizes = memberships.groupBy(*_AUDIENCE).agg(F.count("*").alias("size"))
-    counts = lookup(history, memberships, "student_id").groupBy(*_AUDIENCE, "book_id").count()
+    readings = lookup(history, memberships, "student_id", skew_from=skew)
+    counts = readings.groupBy(*_AUDIENCE, "book_id").count()
     charted = counts.where((F.col("count") > 1) | (F.col("audience_kind") == "everyone"))
     appeals = lookup(charted, sizes, _AUDIENCE, skew_from=memberships).select(
         *_AUDIENCE, "book_id", _share(F.col("count") - 1, "size").alias("appeal")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.lookups import lookup
+from tallyhall.operators.lookups import KeySkew, lookup
 from tallyhall.sources.scratch import materialize
 
 _SCORE = "_score"
@@ -66,31 +66,35 @@ class AdditiveModel:
         factors: Sequence[str],
         family: Family,
         shrinkage: float,
+        skew: KeySkew | None = None,
     ) -> AdditiveModel:
         """Learn the factors in turn, each by a Newton step on what the earlier ones leave over.
 
         List broad factors before ids. ``shrinkage`` draws the effects of rarely seen values
-        towards zero. Null is a value like any other.
+        towards zero. Null is a value like any other. The rows are stored with their score so far,
+        so that each factor is joined once. ``skew`` may bring the factors' hot values along.
         """
         training = materialize(rows.select(outcome, *factors))
+        skew = skew or KeySkew(training, *factors)
         observed, score = F.col(outcome), F.col(_SCORE)
         (base_score,) = training.agg(family.base_score(observed)).first()
-        model = cls(family, base_score, {})
         step = F.sum(family.residual(observed, score)) / (F.sum(family.weight(score)) + shrinkage)
+        scored, effects = training.withColumn(_SCORE, F.lit(base_score)), {}
         for factor in factors:
-            effect = materialize(model._score(training).groupBy(factor).agg(step.alias(_EFFECT)))
-            model = cls(family, base_score, model.effects | {factor: effect})
-        return model
+            effects[factor] = materialize(scored.groupBy(factor).agg(step.alias(_EFFECT)))
+            if len(effects) < len(factors):
+                scored = materialize(_add_effect(scored, factor, effects[factor], skew).drop(factor))
+        return cls(family, base_score, effects)
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, rows: DataFrame, name: str, skew: KeySkew | None = None) -> DataFrame:
         """Add the predicted outcome. A factor value never seen in training has no effect."""
-        prediction = self.family.prediction(F.col(_SCORE))
-        return self._score(rows).withColumn(name, prediction).drop(_SCORE)
-
-    def _score(self, rows: DataFrame) -> DataFrame:
+        skew = skew or KeySkew(rows, *self.effects)
         scored = rows.withColumn(_SCORE, F.lit(self.base_score))
-        added = F.col(_SCORE) + F.coalesce(_EFFECT, F.lit(0.0))
         for factor, effect in self.effects.items():
-            matched = lookup(scored, effect, factor, "left", nulls_match=True, skew_from=rows)
-            scored = matched.withColumn(_SCORE, added).drop(_EFFECT)
-        return scored
+            scored = _add_effect(scored, factor, effect, skew)
+        return scored.withColumn(name, self.family.prediction(F.col(_SCORE))).drop(_SCORE)
+
+
+def _add_effect(scored: DataFrame, factor: str, effect: DataFrame, skew: KeySkew) -> DataFrame:
+    matched = lookup(scored, effect, factor, "left", nulls_match=True, skew_from=skew)
+    return matched.withColumn(_SCORE, F.col(_SCORE) + F.coalesce(_EFFECT, F.lit(0.0))).drop(_EFFECT)

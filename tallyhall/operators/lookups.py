@@ -1,6 +1,7 @@
 """Joins from many rows to the few that describe them."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,35 @@ MIN_HOT_SHARE = 0.002
 _SALT = "_salt"
 
 
+class KeySkew:
+    """The hot values of several join keys of one table, found in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [_names(key) for key in keys]
+
+    def key_hash(self, key: list[str]) -> Column:
+        """Both sides of a join must hash a key as the same types to agree on what is hot."""
+        typed = (F.col(name).try_cast(self._rows.schema[name].dataType) for name in key)
+        return F.xxhash64(F.lit(self._keys.index(key)), *typed)
+
+    @cached_property
+    def shares(self) -> dict[int, float]:
+        """The share of the rows that each hot value has, by its ``key_hash``."""
+        count = len(self._keys)
+        hashes = self._rows.select(F.explode(F.array(*map(self.key_hash, self._keys))).alias("hash"))
+        least = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(self._rows))
+        hot = frequent_values(hashes, "hash", least / count).collect()
+        return {found.value: count * found.estimate / found.total for found in hot}
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
-    skew_from: DataFrame | None = None,
+    skew_from: DataFrame | KeySkew | None = None,
 ) -> DataFrame:
     """Join rows to a dimension, however unevenly the rows are spread over its keys.
 
@@ -28,24 +51,21 @@ def lookup(
     their dimension rows are copied to each. The result is that of the plain join either way.
 
     If the rows are costly to compute, give their source table as ``skew_from`` to have that
-    searched for hot keys instead.
+    searched for hot keys instead. Several lookups from one table share a ``KeySkew``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     join = join_null_safe if nulls_match else _join
     if fits_broadcast(dimension):
         return join(rows, F.broadcast(dimension), keys, how)
 
-    tasks = shuffle_partitions(rows)
-    # Both sides must hash the keys as the same types to agree on which of them are hot.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     searched = rows if skew_from is None else skew_from
-    hot = frequent_values(searched, key_hash, max(MIN_HOT_SHARE, 0.5 / tasks)).collect()
-    if not hot:
+    skew = searched if isinstance(searched, KeySkew) else KeySkew(searched, keys)
+    if not skew.shares:
         return join(rows, dimension, keys, how)
 
-    spread = _spread(key_hash, {key.value: key.estimate / key.total for key in hot}, tasks)
+    spread = _spread(skew.key_hash(keys), skew.shares, shuffle_partitions(rows))
     # The input partition splits even identical rows, and is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % spread)
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
@@ -63,10 +83,10 @@ def join_null_safe(
 
 def with_match_flags(rows: DataFrame, **targets: DataFrame) -> DataFrame:
     """For each ``key=table``, add ``has_<key>``: whether the table's unique key has that value."""
-    flagged = rows
+    flagged, skew = rows, KeySkew(rows, *targets)
     for key, table in targets.items():
         known = table.select(key, F.lit(True).alias(f"has_{key}"))
-        flagged = lookup(flagged, known, key, "left", skew_from=rows)
+        flagged = lookup(flagged, known, key, "left", skew_from=skew)
     flags = (F.col(f"has_{key}").isNotNull().alias(f"has_{key}") for key in targets)
     return flagged.select(*rows.columns, *flags)
 
@@ -86,12 +106,16 @@ def code_list(code_labels: DataFrame, name: str) -> DataFrame:
 
 def with_labels(rows: DataFrame, code_labels: DataFrame, *names: str) -> DataFrame:
     """Add a label from each named code list. Rows with a null or unknown code drop out."""
-    labelled = rows
+    labelled, skew = rows, KeySkew(rows, *(f"{name}_id" for name in names))
     for name in names:
-        labelled = lookup(labelled, code_list(code_labels, name), f"{name}_id", skew_from=rows)
+        labelled = lookup(labelled, code_list(code_labels, name), f"{name}_id", skew_from=skew)
     return labelled
 
 
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     return left.join(right, keys, how)
 

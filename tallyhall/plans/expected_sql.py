@@ -1,7 +1,15 @@
 """What the rehearsed runs must return, stated in DuckDB SQL for the tests."""
 
-from tallyhall.consulting.expected_sql import RAISES, REPORT_COMPANY_TIERS, REPORT_PAYROLL
+from tallyhall.consulting.expected_sql import (
+    PAY,
+    RAISES,
+    REPORT_COMPANY_TIERS,
+    REPORT_DUAL_SECTOR,
+    REPORT_MONTHLY_FEES,
+    REPORT_PAYROLL,
+)
 from tallyhall.lending.expected_sql import REPORT_LATE_FINES, REPORT_STOCK_CONTROL
+from tallyhall.plans.report_files import HEADINGS
 from tallyhall.rentals.expected_sql import (
     REPORT_BRANCH_SALARIES,
     REPORT_CLIENT_INCOME,
@@ -29,6 +37,32 @@ RUN_FEE_REVIEW = f"""
     FROM {RAISES}
 """
 
+RUN_SUCCESSIVE_FEE_REVIEWS = f"""
+    WITH RECURSIVE march AS (
+        SELECT professional_id, year(ended_at) AS fee_year, sum(fee) AS fees,
+               if(sum(fee) < 1000000, 1.10, 1.15) AS factor
+        FROM engagements WHERE month(ended_at) = 3 GROUP BY ALL
+    ), reviews AS (
+        SELECT 2023 AS review_year, professional_id, CAST(NULL AS BIGINT) AS total_fees,
+               salary AS salary_before, salary AS salary_after, false AS is_raised
+        FROM professionals
+        UNION ALL
+        SELECT review_year + 1, reviews.professional_id, round(fees), salary_after,
+               coalesce(round(CAST(salary_after AS DECIMAL(28,2)) * factor), salary_after),
+               factor IS NOT NULL
+        FROM reviews LEFT JOIN march
+        ON march.professional_id = reviews.professional_id AND fee_year = review_year
+        WHERE review_year < 2026
+    ), staff AS (
+        SELECT professionals.* REPLACE (salary_after AS salary)
+        FROM professionals JOIN reviews USING (professional_id) WHERE review_year = 2026
+    )
+    SELECT reviews.* EXCLUDE (is_raised), staff.salary AS current_salary, total_pay AS current_pay
+    FROM reviews JOIN staff USING (professional_id)
+    LEFT JOIN (WITH professionals AS (FROM staff) FROM {PAY}) USING (professional_id)
+    WHERE is_raised
+"""
+
 RUN_LIBRARY_CLOSE = _row_counts(
     "output_name",
     stock_control=REPORT_STOCK_CONTROL,
@@ -46,3 +80,20 @@ RUN_PAYROLL_CLOSE = _row_counts(
     engagements_by_year="FROM engagements",
     engagements_by_company="FROM engagements",
 )
+
+_EXPORTED_ROWS = _row_counts(
+    "report",
+    report_client_income=REPORT_CLIENT_INCOME,
+    report_branch_salaries=REPORT_BRANCH_SALARIES,
+    report_property_rents=REPORT_PROPERTY_RENTS,
+    report_dual_sector=REPORT_DUAL_SECTOR,
+    report_monthly_fees=REPORT_MONTHLY_FEES,
+    report_stock_control=REPORT_STOCK_CONTROL,
+    report_late_fines=REPORT_LATE_FINES,
+    report_payroll=REPORT_PAYROLL,
+    report_company_tiers=REPORT_COMPANY_TIERS,
+)
+
+EXPORT_REPORT_FILES = f"""
+    SELECT report, MAP {HEADINGS}[report] AS header, row_count FROM ({_EXPORTED_ROWS})
+"""

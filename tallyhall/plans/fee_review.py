@@ -1,12 +1,15 @@
 """The consulting firm's yearly fee review, from the reports to an audited raise."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.consulting.fees import monthly_fees
-from tallyhall.consulting.raises import WORKING_COPY, apply_raise, fee_snapshot
+from tallyhall.consulting.payroll import with_pay
+from tallyhall.consulting.raises import WORKING_COPY, admit_newcomers, apply_raise, fee_snapshot
 from tallyhall.consulting.sectors import dual_sector
 from tallyhall.plans.run import YEARLY, Run
 from tallyhall.sources.extracts import read_tables
@@ -19,39 +22,85 @@ def fee_review(
 ) -> DataFrame | None:
     """Run or resume the review of the year of ``as_of``. Nobody is raised twice in one year.
 
-    Returns each raised professional's salary before and after, or nothing if the run is paused.
+    Raises last: a review starts from the salaries that the earlier ones stored. Returns each
+    raised professional's salary before and after, or nothing if the run is paused.
     """
-    run = Run(warehouse, "fee-review", YEARLY, as_of)
-    professionals, companies, engagements, code_labels = read_tables(
-        warehouse.spark, data_dir, "professionals", "companies", "engagements", "code_labels"
-    )
-    staff = warehouse.table(WORKING_COPY)
-    sectors, monthly, before, after = (
-        warehouse.table(f"{name}_{run.as_of.year}")
-        for name in ("dual_sector", "monthly_fees", "snapshot_before", "snapshot_after")
+    review = _Review(warehouse, data_dir, as_of)
+    steps = {
+        "working_copy": review.update_staff,
+        "dual_sector": review.store_sector_report,
+        "monthly_fees": review.store_monthly_report,
+        **review.raise_steps(),
+    }
+    return review.salaries() if review.run.perform(steps, stop_after) else None
+
+
+def successive_reviews(warehouse: Warehouse, data_dir: str, dates: Sequence[date]) -> DataFrame:
+    """Grant the raises of several reviews in turn, and show each beside the pay that results.
+
+    A year that has been reviewed, here or by ``fee_review``, is reported but not raised again.
+    """
+    raises = {}
+    for as_of in dates:
+        review = _Review(warehouse, data_dir, as_of)
+        review.run.perform({"working_copy": review.update_staff, **review.raise_steps()})
+        raises[as_of.year] = review.salaries().select(F.lit(as_of.year).alias("review_year"), "*")
+    staff = warehouse.table(WORKING_COPY).read()
+    paid = with_pay(staff, *read_tables(warehouse.spark, data_dir, "code_labels", "rate_rules"))
+    salaries = staff.select("professional_id", F.col("salary").alias("current_salary"))
+    pay = paid.select("professional_id", F.col("total_pay").alias("current_pay"))
+    history = reduce(DataFrame.union, raises.values()).drop("tax_id")
+    return (
+        history.join(salaries, "professional_id")
+        .join(pay, "professional_id", "left")
+        .select(*history.columns, "current_salary", "current_pay")
     )
 
-    def store_sector_report() -> None:
-        sectors.create(dual_sector(staff.read(), companies, engagements), run.label)
 
-    def store_monthly_report() -> None:
-        monthly.create(monthly_fees(staff.read(), engagements, code_labels, run.as_of), run.label)
+class _Review:
+    """The steps of one year's review."""
 
-    def store_snapshot(table: Table) -> None:
-        table.create(fee_snapshot(staff.read(), engagements, run.as_of), run.label)
+    def __init__(self, warehouse: Warehouse, data_dir: str, as_of: date | None):
+        self.run = Run(warehouse, "fee-review", YEARLY, as_of)
+        self._warehouse = warehouse
+        self._data_dir = data_dir
+        self._staff = warehouse.table(WORKING_COPY)
+        self._before, self._after = self._table("snapshot_before"), self._table("snapshot_after")
 
-    steps = {
-        "working_copy": lambda: staff.replace(professionals, run.label),
-        "dual_sector": store_sector_report,
-        "monthly_fees": store_monthly_report,
-        "snapshot_before": lambda: store_snapshot(before),
-        "raise": lambda: apply_raise(staff, engagements, run.as_of, label=f"{run.label} raise"),
-        "snapshot_after": lambda: store_snapshot(after),
-    }
-    if not run.perform(steps, stop_after):
-        return None
-    old = before.read().select(
-        "professional_id", "tax_id", "total_fees", F.col("salary").alias("salary_before")
-    )
-    new = after.read().select("professional_id", F.col("salary").alias("salary_after"))
-    return old.join(new, "professional_id")
+    def update_staff(self) -> None:
+        admit_newcomers(self._staff, *self._read("professionals"), self.run.label)
+
+    def store_sector_report(self) -> None:
+        report = dual_sector(self._staff.read(), *self._read("companies", "engagements"))
+        self._table("dual_sector").create(report, self.run.label)
+
+    def store_monthly_report(self) -> None:
+        tables = self._read("engagements", "code_labels")
+        report = monthly_fees(self._staff.read(), *tables, self.run.as_of)
+        self._table("monthly_fees").create(report, self.run.label)
+
+    def raise_steps(self) -> dict[str, Callable[[], None]]:
+        (engagements,) = self._read("engagements")
+        as_of, label = self.run.as_of, self.run.label
+
+        def store_snapshot(table: Table) -> None:
+            table.create(fee_snapshot(self._staff.read(), engagements, as_of), label)
+
+        return {
+            "snapshot_before": lambda: store_snapshot(self._before),
+            "raise": lambda: apply_raise(self._staff, engagements, as_of, label=f"{label} raise"),
+            "snapshot_after": lambda: store_snapshot(self._after),
+        }
+
+    def salaries(self) -> DataFrame:
+        old = self._before.read().select(
+            "professional_id", "tax_id", "total_fees", F.col("salary").alias("salary_before")
+        )
+        new = self._after.read().select("professional_id", F.col("salary").alias("salary_after"))
+        return old.join(new, "professional_id")
+
+    def _table(self, name: str) -> Table:
+        return self._warehouse.table(f"{name}_{self.run.as_of.year}")
+
+    def _read(self, *names: str) -> list[DataFrame]:
+        return read_tables(self._warehouse.spark, self._data_dir, *names)

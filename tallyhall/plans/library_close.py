@@ -18,6 +18,7 @@ def library_close(
 ) -> DataFrame | None:
     """Run or resume the close of the year of ``as_of``. Finished outputs are kept as they are.
 
+    The fines view reads the copy in due order, and so shows the loans as they stood at the close.
     Returns the row count of every output, or nothing if the run is paused.
     """
     run = Run(warehouse, "library-close", YEARLY, as_of)
@@ -32,9 +33,9 @@ def library_close(
     steps = {
         "aliases": lambda: set_up_stock_control(warehouse),
         "stock_control": store_stock_report,
-        "late_fines": lambda: publish_late_fines(warehouse, run.as_of),
         "by_due_date": lambda: copies.store_by_due_date(warehouse, loans, run.label),
         "by_join_keys": lambda: copies.store_by_join_keys(warehouse, loans, students, run.label),
+        "late_fines": lambda: publish_late_fines(warehouse, run.as_of, loans=copies.BY_DUE_DATE),
     }
     if not run.perform(steps, stop_after):
         return None

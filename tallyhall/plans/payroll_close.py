@@ -19,6 +19,7 @@ def payroll_close(
 ) -> DataFrame | None:
     """Run or resume the close of the month of ``as_of``. Nobody is paid twice in one month.
 
+    The tier view reads the copy by year, and so shows the engagements as they stood at the close.
     Returns the row count of every output, or nothing if the run is paused.
     """
     run = Run(warehouse, "payroll-close", MONTHLY, as_of)
@@ -27,9 +28,11 @@ def payroll_close(
     steps = {
         "aliases": lambda: set_up_payroll(warehouse),
         "payroll": lambda: append_pay_statements(warehouse, run.label),
-        "company_tiers": lambda: publish_company_tiers(warehouse, run.as_of),
         "by_year": lambda: copies.store_by_year(warehouse, engagements, run.label),
         "by_company": lambda: copies.store_by_company(warehouse, engagements, label=run.label),
+        "company_tiers": lambda: publish_company_tiers(
+            warehouse, run.as_of, engagements=copies.BY_YEAR
+        ),
     }
     if not run.perform(steps, stop_after):
         return None

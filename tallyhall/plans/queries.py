@@ -9,12 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.defaults import AS_OF, MAX_INCOME, MIN_AVG_SALARY, MIN_INCOME
+from tallyhall.defaults import MAX_INCOME, MIN_AVG_SALARY, MIN_INCOME
 from tallyhall.functions.arithmetic import Number
-from tallyhall.plans.fee_review import fee_review
+from tallyhall.functions.dates import today
+from tallyhall.plans.fee_review import fee_review, successive_reviews
 from tallyhall.plans.library_close import library_close
 from tallyhall.plans.payroll_close import payroll_close
 from tallyhall.plans.real_estate import real_estate_reports
+from tallyhall.plans.report_files import export_reports
 from tallyhall.sources.warehouse import Warehouse
 
 
@@ -30,21 +32,44 @@ def run_real_estate_reports(
     return real_estate_reports(warehouse, data_dir, min_income, max_income, min_avg_salary)
 
 
-def run_fee_review(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def run_fee_review(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rehearse the fee review with a stop after the raise, and return the audited salaries."""
     return _rehearse(fee_review, "raise", spark, data_dir, as_of)
 
 
-def run_library_close(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def run_successive_fee_reviews(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, years: int = 3
+) -> DataFrame:
+    """Rehearse the raises of successive years, starting the last review but one a second time."""
+    last_year = (as_of or today(spark)).year
+    dates = [date(year, 6, 15) for year in range(last_year - years + 1, last_year + 1)]
+    return successive_reviews(Warehouse.scratch(spark), data_dir, dates + dates[-2:-1])
+
+
+def run_library_close(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rehearse the library's close with a stop after the stock table, and return its counts."""
     return _rehearse(library_close, "stock_control", spark, data_dir, as_of)
 
 
-def run_payroll_close(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def run_payroll_close(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Rehearse the payroll close with a stop after the statements, and return its counts."""
     return _rehearse(payroll_close, "payroll", spark, data_dir, as_of)
 
 
+def export_report_files(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    folder: str | None = None,
+    min_income: Number = MIN_INCOME,
+    max_income: Number = MAX_INCOME,
+    min_avg_salary: Number = MIN_AVG_SALARY,
+) -> DataFrame:
+    """Export nine reports as text, by default to a scratch folder, and read their sizes back."""
+    folder = folder or Warehouse.scratch(spark).path("export")
+    return export_reports(spark, data_dir, folder, min_income, max_income, min_avg_salary, as_of)
+
+
 def _rehearse(
     plan: Callable[..., DataFrame | None],
     critical_step: str,

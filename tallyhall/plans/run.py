@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.dates import today
 from tallyhall.sources.commits import CommitLog
 from tallyhall.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ class Run:
 
     def __init__(self, warehouse: Warehouse, plan: str, period: str, as_of: date | None = None):
         self._log = CommitLog(warehouse.spark, warehouse.path("plan-runs", plan))
-        self.as_of = as_of or self._unfinished_date() or _today(warehouse)
+        self.as_of = as_of or self._unfinished_date() or today(warehouse.spark)
         self.label = f"{plan} {self.as_of.strftime(period)}"
 
     def perform(
@@ -59,7 +60,3 @@ def row_counts(outputs: Mapping[str, DataFrame], name_column: str = "output_name
         for name, rows in outputs.items()
     )
     return reduce(DataFrame.union, counts)
-
-
-def _today(warehouse: Warehouse) -> date:
-    return warehouse.spark.sql("SELECT current_date()").first()[0]

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import Number, exact, percent_of, ratio, rounded_quotient
 from tallyhall.functions.dates import as_of_date, calendar_years_between, days_between
 from tallyhall.sources.extracts import read_table
 
 
-def engagement_ages(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def engagement_ages(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Use the reporting date, which is today's if ``as_of`` is None: days since the work ended."""
     age = F.datediff(as_of_date(as_of), "ended_at").alias("age_days")
     return read_table(spark, data_dir, "engagements").select("engagement_id", age)
@@ -35,7 +34,7 @@ def loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans").select("loan_id", kept)
 
 
-def company_ages(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def company_ages(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Subtract calendar years: the age that each company reaches in the reporting year."""
     age = calendar_years_between("founded_at", as_of_date(as_of)).alias("age_years")
     return read_table(spark, data_dir, "companies").select("company_id", age)

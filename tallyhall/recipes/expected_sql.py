@@ -224,7 +224,8 @@ STAFF_BY_BRANCH_AND_PAY = """
 
 PROFESSIONAL_NAMES = f"SELECT professional_id, {LISTED_NAME} AS full_name FROM professionals"
 
-DISPLAY_TITLES = f"SELECT book_id, {sql.title('title')} AS title FROM books"
+_SHOWN_TITLE = sql.title("title", in_words=r"\p{L}\p{N}\p{M}")
+DISPLAY_TITLES = f"SELECT book_id, {_SHOWN_TITLE} AS title FROM books"
 
 COPY_BARCODES = "SELECT copy_id, format('{:0>20}', copy_id) AS barcode FROM book_copies"
 

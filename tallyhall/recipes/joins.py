@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhall.consulting.payroll import salary_bands
 from tallyhall.consulting.sectors import BANKING, RETAIL, with_sector
-from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import exact
-from tallyhall.functions.dates import in_year, year_before
+from tallyhall.functions.dates import year_before
+from tallyhall.functions.periods import during
 from tallyhall.lending.fines import fine_discounts
 from tallyhall.lending.loans import returned_late
-from tallyhall.operators.lookups import lookup, with_child_count, with_labels
+from tallyhall.operators.lookups import KeySkew, lookup, with_child_count, with_labels
 from tallyhall.sources.extracts import read_tables
 
 
@@ -29,10 +29,12 @@ def engagement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "engagements", "companies", "professionals", "code_labels"
     )
     staff = with_labels(professionals, code_labels, "profession")
+    skew = KeySkew(engagements, "company_id", "professional_id")
     ledger = lookup(
-        with_sector(engagements, companies),
+        with_sector(engagements, companies, skew=skew),
         staff.select("professional_id", "profession"),
         "professional_id",
+        skew_from=skew,
     )
     return ledger.select("engagement_id", "sector_id", "profession", "fee")
 
@@ -66,11 +68,11 @@ def late_returns_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_fees_last_year(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Sum child rows for every parent, giving null where there are none."""
     companies, engagements = read_tables(spark, data_dir, "companies", "engagements")
-    last_year = engagements.where(in_year("ended_at", year_before(as_of)))
+    last_year = during(engagements, "ended_at", year_before(as_of))
     fees = last_year.groupBy("company_id").agg(F.sum("fee").alias("total_fees"))
     return companies.select("company_id").join(fees, "company_id", "left")
 

@@ -25,7 +25,7 @@ def professional_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def display_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capitalise each word, also after a hyphen or an apostrophe."""
     books = read_table(spark, data_dir, "books")
-    return books.select("book_id", title_case("title").alias("title"))
+    return books.select("book_id", title_case("title", accents_join=True).alias("title"))
 
 
 def copy_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.consulting.sectors import BANKING, RETAIL
-from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import Number, exact, ratio, whole_pesos
-from tallyhall.functions.dates import in_month, instant, year_before
+from tallyhall.functions.dates import instant, year_before
+from tallyhall.functions.periods import during
 from tallyhall.functions.text import given_name_first
 from tallyhall.lending.loans import returned_late
 from tallyhall.rentals.clients import CLIENT_HEADINGS, income_band
@@ -65,11 +65,11 @@ def banks_and_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagements_of_month_last_year(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, month: int = 12
+    spark: SparkSession, data_dir: str, as_of: date | None = None, month: int = 12
 ) -> DataFrame:
-    """Filter on a period counted back from the reporting date."""
+    """Filter on a period counted back from the reporting date. On a copy it skips the rest."""
     engagements = read_table(spark, data_dir, "engagements")
-    return engagements.where(in_month("ended_at", year_before(as_of), month))
+    return during(engagements, "ended_at", year_before(as_of), month)
 
 
 def client_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loan_row_states(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+def loan_row_states(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Decide in two levels: first whether a book is back, then whether that was or is in time."""
     if_out = F.when(F.col("due_at") < instant(as_of), "overdue").otherwise("out")
     if_back = F.when(returned_late(), "returned late").otherwise("returned")

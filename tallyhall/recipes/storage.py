@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.defaults import AS_OF
 from tallyhall.functions.arithmetic import percent_of
-from tallyhall.functions.dates import in_year, year_before
+from tallyhall.functions.dates import year_before
+from tallyhall.functions.periods import during
 from tallyhall.lending.fine_views import publish_late_counts
 from tallyhall.operators.merging import update_where
 from tallyhall.operators.ordered import ascending, number_rows
@@ -49,11 +49,11 @@ def taxpayer_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def written_down_books(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF, kept_pct: int = 90
+    spark: SparkSession, data_dir: str, as_of: date | None = None, kept_pct: int = 90
 ) -> DataFrame:
     """Update matched rows: a stored catalogue in which books lent last year lose some value."""
     books, loans = read_tables(spark, data_dir, "books", "loans")
-    worn = loans.where(in_year("started_at", year_before(as_of))).select("book_id").distinct()
+    worn = during(loans, "started_at", year_before(as_of)).select("book_id").distinct()
     new_price = F.round(percent_of("price", F.lit(kept_pct)))
     table = Warehouse.scratch(spark).table("valued_books")
     table.create(books)
@@ -97,13 +97,13 @@ def library_card_numbers(
 
 
 def loans_started_last_year(
-    spark: SparkSession, data_dir: str, as_of: date | None = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Arrange for a year filter: last year's loans, read from their own folder alone."""
     loans = read_table(spark, data_dir, "loans")
     warehouse = Warehouse.scratch(spark)
-    copy = layouts.store_by_year(warehouse, "loans", loans, "started_at", "start_year")
-    return copy.where(F.col("start_year") == year_before(as_of))
+    copy = layouts.store_by_year(warehouse, "loans", loans, "started_at")
+    return during(copy, "started_at", year_before(as_of))
 
 
 def engagements_ended_between(
@@ -115,8 +115,8 @@ def engagements_ended_between(
     """Arrange for a date range: the engagements of some weeks, skipping the other files."""
     warehouse = Warehouse.scratch(spark)
     engagements = read_table(spark, data_dir, "engagements")
-    layouts.store_by_time(warehouse, "engagements", engagements, ["ended_at", "recorded_at"])
-    return layouts.read_days(warehouse, "engagements", first_day, last_day)
+    copy = layouts.store_by_time(warehouse, "engagements", engagements, ["ended_at", "recorded_at"])
+    return layouts.read_days(copy, "ended_at", first_day, last_day)
 
 
 def shelf_value_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,7 @@ def shelf_value_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     books, copies = read_tables(spark, data_dir, "books", "book_copies")
     layouts.store_by_key(warehouse, "copies", copies, "book_id")
-    counts = layouts.read_for_totals(warehouse, "copies").groupBy("book_id").count()
+    by_book = layouts.open_by_key(warehouse, "copies")
+    counts = by_book.per_key(lambda rows: rows.groupBy("book_id").count())
     value = (F.col("price") * F.col("count")).alias("shelf_value")
     return counts.join(books, "book_id").select("book_id", value)

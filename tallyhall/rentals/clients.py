@@ -100,12 +100,13 @@ def load_export(
     folder: str,
     table: str = "loaded_clients",
     quarantine: str = "rejected_clients",
+    line_end: str = "\n",
 ) -> DataFrame:
     """Load a delimited client export into a typed table, setting aside records that do not fit.
 
     Returns every record, read back from where it was stored, with its ``status``.
     """
-    records = read_delimited(warehouse.spark, folder, SCHEMAS["rental_clients"])
+    records = read_delimited(warehouse.spark, folder, SCHEMAS["rental_clients"], line_end=line_end)
     warehouse.store_screened(records, FAULT_COLUMN, table, quarantine)
     loaded = warehouse.read(table).withColumn("status", F.lit("loaded"))
     rejected = warehouse.read(quarantine).drop(FAULT_COLUMN).withColumn("status", F.lit("rejected"))

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -17,29 +16,46 @@ def fingerprint(text: str) -> str:
 
 
 def publish_folders(
-    spark: SparkSession, sql_name: str, root: str, folders: Sequence[str], schema: StructType
+    spark: SparkSession,
+    sql_name: str,
+    root: str,
+    folders: Sequence[str],
+    schema: StructType,
+    derived: Sequence[str] = (),
 ) -> None:
     """Make ``sql_name`` show the rows of exactly these folders below ``root``.
 
     The folders become partitions of an external table, and the name is a view that picks them.
-    Replacing a view is a single step, so readers never see half of a change.
+    Replacing a view is a single step, so readers never see half of a change. ``derived`` adds
+    columns computed from ``_folder``, and a filter on one of those skips whole folders.
     """
-    columns = schema.toNullable().toDDL()
-    parts = f"{sql_name}_parts_{fingerprint(root + columns)}"
+    parts = _parts_table(sql_name, root, schema)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {parts} ({columns}) USING parquet"
+        f"CREATE TABLE IF NOT EXISTS {parts} ({schema.toNullable().toDDL()}) USING parquet"
         f" PARTITIONED BY (_folder string) LOCATION {quote_text(files.join(root, '_catalog'))}"
     )
-    listed = spark.sql(f"SHOW PARTITIONS {parts}").collect()
-    known = {unquote(partition.removeprefix("_folder=")) for (partition,) in listed}
     additions = " ".join(
-        f"PARTITION (_folder = {quote_text(folder)})"
-        f" LOCATION {quote_text(files.join(root, folder))}"
+        f"{_partition(folder)} LOCATION {quote_text(files.join(root, folder))}"
         for folder in folders
-        if folder not in known
     )
     if additions:
         spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {additions}")
     is_live = f"_folder IN ({', '.join(map(quote_text, folders))})" if folders else "false"
-    query = f"SELECT * EXCEPT (_folder) FROM {parts} WHERE {is_live}"
-    spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS {query}")
+    columns = ", ".join(["* EXCEPT (_folder)", *derived])
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS SELECT {columns} FROM {parts} WHERE {is_live}")
+
+
+def forget_folders(
+    spark: SparkSession, sql_name: str, root: str, folders: Sequence[str], schema: StructType
+) -> None:
+    """Take folders that ``sql_name`` no longer shows out of the catalog."""
+    dropped = ", ".join(map(_partition, folders))
+    spark.sql(f"ALTER TABLE {_parts_table(sql_name, root, schema)} DROP IF EXISTS {dropped}")
+
+
+def _parts_table(sql_name: str, root: str, schema: StructType) -> str:
+    return f"{sql_name}_parts_{fingerprint(root + schema.toNullable().toDDL())}"
+
+
+def _partition(folder: str) -> str:
+    return f"PARTITION (_folder = {quote_text(folder)})"

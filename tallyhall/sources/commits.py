@@ -18,19 +18,30 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = files.join(folder, "commits")
+        self._last_seen = 0
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
-        """The last entry and its number, or ``(0, None)`` before the first commit."""
-        name = files.last_match(self._spark, files.join(self._folder, "*.json"))
-        if name is None:
-            return 0, None
-        text = files.read_text(self._spark, files.join(self._folder, name))
-        return int(name.removesuffix(".json")), json.loads(text)
+        """The last entry and its number, or ``(0, None)`` before the first commit.
+
+        The folder is listed once. After that, only the numbers that follow are looked for.
+        """
+        if not self._last_seen:
+            name = files.last_match(self._spark, files.join(self._folder, "*.json"))
+            if name is None:
+                return 0, None
+            self._last_seen = int(name.removesuffix(".json"))
+        while files.exists(self._spark, self._path(self._last_seen + 1)):
+            self._last_seen += 1
+        text = files.read_text(self._spark, self._path(self._last_seen))
+        return self._last_seen, json.loads(text)
 
     def add(self, entry: dict[str, Any], after: int) -> None:
         """Put an entry in force, provided that entry number ``after`` is still the last."""
-        path = files.join(self._folder, f"{after + 1:012d}.json")
+        path = self._path(after + 1)
         try:
             files.publish_text(self._spark, path, json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentCommitError(path) from error
+
+    def _path(self, number: int) -> str:
+        return files.join(self._folder, f"{number:012d}.json")

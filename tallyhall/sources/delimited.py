@@ -80,6 +80,13 @@ def read_delimited(
     return records.select(*values, fault.alias(FAULT_COLUMN))
 
 
+def describe_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with an export's ``header`` and ``row_count``, both read from its files."""
+    records = spark.read.options(**_DIALECT).csv(folder, multiLine=True, lineSep="\n")
+    header = _DIALECT["sep"].join(records.columns)
+    return records.agg(F.lit(header).alias("header"), F.count("*").alias("row_count"))
+
+
 def _parse(text: Column, column: StructField, style: NumberStyle) -> Column:
     data_type = column.dataType
     if isinstance(data_type, DecimalType):

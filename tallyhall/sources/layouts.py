@@ -7,38 +7,59 @@ stored is kept.
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_of
+from tallyhall.functions.periods import day_column, month_column, year_column
+from tallyhall.operators.lookups import lookup
 from tallyhall.operators.sizing import estimated_bytes
+from tallyhall.operators.sketches import frequent_values
 from tallyhall.sources import files
 from tallyhall.sources.commits import CommitLog
+from tallyhall.sources.scratch import materialize
 from tallyhall.sources.sql_text import quote_name
 from tallyhall.sources.warehouse import Warehouse
 
-SORT_DAY = "sort_day"
-SORT_MONTH = "sort_month"
-
 MIN_BUCKETS = 8
 MAX_BUCKETS = 2**16
 TARGET_BUCKET_BYTES = 256 * 2**20
-HOT_BUCKET_FACTOR = 4
+
+
+@dataclass(frozen=True)
+class KeyedCopy:
+    """A bucketed copy, read as two parts that share no key.
+
+    One task reads a whole bucket, so ``ordinary`` leaves out the keys that alone outweigh a
+    bucket. Those, and null, have files of their own, which ``hot`` reads in even pieces.
+    """
+
+    key: str
+    is_hot: Column
+    ordinary: DataFrame
+    hot: DataFrame
+
+    def per_key(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply work that treats each key alone, such as a grouping. Only hot subtotals move."""
+        return work(self.ordinary).unionByName(work(self.hot))
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Match with another table on the key, bringing its rows to where the copy's lie."""
+        of_hot_keys = lookup(self.hot, materialize(other.where(self.is_hot)), self.key, how)
+        return self.ordinary.join(other, self.key, how).unionByName(of_hot_keys)
 
 
 def store_by_year(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    time_column: str,
-    year_column: str,
-    label: str | None = None,
+    warehouse: Warehouse, name: str, rows: DataFrame, time_column: str, label: str | None = None
 ) -> DataFrame:
-    """Store a copy with a folder per year. A filter on ``year_column`` opens no other folder."""
-    arranged = rows.withColumn(year_column, F.year(time_column)).hint("rebalance", year_column)
-    return _store_partitioned(warehouse, name, arranged, year_column, label)
+    """Store a copy with a folder per year, of which a period filter opens only one."""
+    year = year_column(time_column)
+    arranged = rows.withColumn(year, F.year(time_column)).hint("rebalance", year)
+    return _store_partitioned(warehouse, name, arranged, year, label)
 
 
 def store_by_time(
@@ -48,24 +69,25 @@ def store_by_time(
     time_columns: Sequence[str],
     label: str | None = None,
 ) -> DataFrame:
-    """Store a copy ordered by the time columns, for ``read_days`` to read ranges of the first.
+    """Store a copy ordered by the time columns, for reading periods of the first.
 
     Spark skips Parquet row groups by dates but not by zoneless timestamps, so the copy also
     holds the day of the first column, and has a folder per month.
     """
-    leading = F.col(time_columns[0])
-    dated = rows.withColumns({SORT_DAY: leading.cast("date"), SORT_MONTH: month_of(leading)})
+    leading = time_columns[0]
+    day, month = day_column(leading), month_column(leading)
+    dated = rows.withColumns({day: F.col(leading).cast("date"), month: month_of(leading)})
     # The input partition breaks ties, so that a crowded instant is split over several files.
     ranged = dated.repartitionByRange(*time_columns, F.spark_partition_id())
-    arranged = ranged.sortWithinPartitions(SORT_MONTH, *time_columns)
-    return _store_partitioned(warehouse, name, arranged, SORT_MONTH, label)
+    arranged = ranged.sortWithinPartitions(month, *time_columns)
+    return _store_partitioned(warehouse, name, arranged, month, label)
 
 
-def read_days(warehouse: Warehouse, name: str, first_day: date, last_day: date) -> DataFrame:
+def read_days(copy: DataFrame, time_column: str, first_day: date, last_day: date) -> DataFrame:
     """The rows of a ``store_by_time`` copy that fall on a range of days, both ends included."""
-    in_months = F.col(SORT_MONTH).between(first_day.replace(day=1), last_day)
-    in_days = F.col(SORT_DAY).between(first_day, last_day)
-    return warehouse.read(name).where(in_months & in_days).drop(SORT_DAY, SORT_MONTH)
+    day, month = day_column(time_column), month_column(time_column)
+    in_months = F.col(month).between(first_day.replace(day=1), last_day)
+    return copy.where(in_months & F.col(day).between(first_day, last_day)).drop(day, month)
 
 
 def store_by_key(
@@ -78,47 +100,45 @@ def store_by_key(
 ) -> DataFrame:
     """Store a copy bucketed by a key, which joins and groups on that key without a shuffle.
 
-    The number of buckets follows the size of the rows unless it is given.
+    The number of buckets follows the size of the rows unless it is given. The key holds whole
+    numbers or text. ``open_by_key`` reads the copy so that no key can overload a task.
     """
-    buckets = buckets or _bucket_count(rows)
-    # Rebalancing hashes as bucketing does, but lets several tasks write a hot key's bucket.
-    arranged = rows.hint("rebalance", buckets, key)
-
-    def write(path: str) -> None:
+    spark, buckets = warehouse.spark, buckets or _bucket_count(rows)
+
+    def write(path: str) -> dict[str, Any]:
+        hot_keys = [found.value for found in frequent_values(rows, key, 1 / buckets).collect()]
+        is_hot = _is_hot(key, hot_keys)
+        # Rebalancing by the key hashes as bucketing does. Hot rows are written where they are.
+        ordinary = rows.where(~is_hot).hint("rebalance", buckets, key)
+        writer = ordinary.union(rows.where(is_hot)).write.format("parquet")
         # Spark writes buckets only through a catalog entry. Dropping this one keeps the files.
         staging = warehouse.sql_name(f"{name}_{files.unique_name()}")
-        writer = arranged.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        writer.option("path", path).saveAsTable(staging)
-        warehouse.spark.sql(f"DROP TABLE {staging}")
+        writer.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(staging)
+        spark.sql(f"DROP TABLE {staging}")
+        return {"key": key, "buckets": buckets, "hot_keys": hot_keys}
 
     column = quote_name(key)
     layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS"
-    return _store(warehouse, name, arranged, write, layout, label)
+    return _store(warehouse, name, rows, write, layout, label)
 
 
-def read_for_totals(
-    warehouse: Warehouse, name: str, max_task_bytes: int = TARGET_BUCKET_BYTES
-) -> DataFrame:
-    """Read a ``store_by_key`` copy in order to total it by its key.
+def open_by_key(warehouse: Warehouse, name: str) -> KeyedCopy:
+    """Open a ``store_by_key`` copy for grouping or matching on its key."""
+    spark, whole = warehouse.spark, warehouse.read(name)
+    _, entry = _log(warehouse, name).latest()
+    key, is_hot = entry["key"], _is_hot(entry["key"], entry["hot_keys"])
+    hot_key = F.explode(F.lit([*entry["hot_keys"], None])).alias(key)
+    bucket = F.pmod(F.hash(F.col(key).cast(whole.schema[key].dataType)), F.lit(entry["buckets"]))
+    hot_buckets = spark.range(1, numPartitions=1).select(hot_key).select(bucket).collect()
+    # Spark ends the name of each file with the number of its bucket.
+    names = "*_{" + ",".join({f"{number:05d}" for (number,) in hot_buckets}) + "}.*"
+    reader = spark.read.schema(whole.schema).option("pathGlobFilter", names)
+    in_pieces = reader.parquet(warehouse.path(entry["folder"]))
+    return KeyedCopy(key, is_hot, whole.where(~is_hot), in_pieces.where(is_hot))
 
-    One task reads a whole bucket. If a hot key has made one far larger than the rest, the files
-    are read in even pieces instead; the rows still stay put, and only subtotals are shuffled.
-    """
-    spark, bucketed = warehouse.spark, warehouse.read(name)
-    if estimated_bytes(bucketed) <= max_task_bytes:
-        return bucketed
-    path = warehouse.path(_log(warehouse, name).latest()[1]["folder"])
-    largest, mean = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1).alias("bucket"))
-        .agg(F.sum("length").alias("bytes"))
-        .agg(F.max("bytes"), F.avg("bytes"))
-        .first()
-    )
-    if largest > max(max_task_bytes, HOT_BUCKET_FACTOR * mean):
-        return spark.read.schema(bucketed.schema).parquet(path)
-    return bucketed
+
+def _is_hot(key: str, hot_keys: list[int | str]) -> Column:
+    return F.col(key).isNull() | F.col(key).isin(hot_keys)
 
 
 def _bucket_count(rows: DataFrame) -> int:
@@ -141,7 +161,7 @@ def _store(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    write: Callable[[str], None],
+    write: Callable[[str], dict[str, Any] | None],
     layout: str,
     label: str | None,
 ) -> DataFrame:
@@ -154,7 +174,7 @@ def _store(
             "layout": layout,
             "label": label,
         }
-        write(warehouse.path(entry["folder"]))
+        entry |= write(warehouse.path(entry["folder"])) or {}
         log.add(entry, after=number)
     path = warehouse.path(entry["folder"])
     warehouse.register_files(name, path, entry["columns"], entry["layout"])

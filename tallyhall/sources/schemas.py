@@ -64,6 +64,17 @@ SCHEMAS = {
         ended_at=_TIME,
         recorded_at=_TIME,
     ),
+    "pay_terms": _table(
+        terms_id=_ID,
+        professional_id=_ID,
+        pay_month=_TIME,
+        profession_id=_ID,
+        insurer_id=_ID,
+        contract_type_id=_ID,
+        salary=_MONEY,
+        commission=DecimalType(5, 4),
+        recorded_at=_TIME,
+    ),
     "books": _table(book_id=_ID, title=_TEXT, price=_MONEY),
     "book_copies": _table(copy_id=_ID, book_id=_ID),
     "students": _table(student_id=_ID, first_name=_TEXT, surname1=_TEXT, program_id=_ID),
@@ -86,4 +97,14 @@ SCHEMAS = {
         salary_max=_MONEY,
         pct=DecimalType(5, 2),
     ),
+    "rate_history": _table(
+        version_id=_ID,
+        kind=_TEXT,
+        program_id=_ID,
+        salary_min=_MONEY,
+        salary_max=_MONEY,
+        pct=DecimalType(5, 2),
+        valid_from=_TIME,
+        valid_to=_TIME,
+    ),
 }

@@ -2,7 +2,8 @@
 
 Spark writes every change to a new folder. One small commit entry then lists the folders that
 make up the table, so a job that fails halfway leaves the table as it was. No file is ever
-overwritten or removed.
+overwritten. A table must have one writer at a time: a second one is noticed only on file systems
+whose rename refuses to overwrite.
 
 A change may carry a ``label``, which is committed with it. A second change with the same label
 is skipped; this is what lets a restarted job repeat its steps without paying anyone twice.
@@ -10,8 +11,11 @@ is skipped; this is what lets a restarted job repeat its steps without paying an
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +24,14 @@ from pyspark.sql.types import StructType
 
 from tallyhall.functions.columns import ColumnOrName, as_column
 from tallyhall.sources import files
-from tallyhall.sources.catalog import publish_folders
+from tallyhall.sources.catalog import forget_folders, publish_folders
 from tallyhall.sources.commits import CommitLog
 
-_PARTITION = "_partition"
+PARTITION = "_partition"
+
+# A partition that appends have split into this many folders is gathered into one by the next.
+MAX_FOLDERS = 32
+
 _WHOLE_TABLE = ""
 
 Folders = dict[str, list[str]]
@@ -37,12 +45,42 @@ class TableNotFoundError(LookupError):
     """No table of that name is stored."""
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one that its table was built with."""
+
+
+class StreamBatch(NamedTuple):
+    """The label of a stream's batch. Numbers only rise, so a table keeps just the latest."""
+
+    query_id: str
+    number: int
+
+
+Label = str | StreamBatch | None
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: StructType | None = None
     folders: Folders = field(default_factory=dict)
     labels: Sequence[str] = ()
+    batch: StreamBatch | None = None
+
+    def has(self, label: Label) -> bool:
+        if not isinstance(label, StreamBatch):
+            return label in self.labels
+        if self.batch is None and not self.folders:
+            return False
+        if self.batch is None or self.batch.query_id != label.query_id or label < self.batch:
+            raise ForeignCheckpointError(
+                "The table holds rows that this checkpoint does not know of. Restore the stream's"
+                " own checkpoint, or rebuild the table in a new warehouse."
+            )
+        return label == self.batch
+
+    def live_folders(self) -> list[str]:
+        return [folder for group in self.folders.values() for folder in group]
 
 
 class Table:
@@ -66,14 +104,16 @@ class Table:
         self._partition_by = partition_by
         self._sql_name = sql_name
         self._log = CommitLog(spark, files.join(root, name))
+        # The folders written through this object, and when each was first seen to be superseded.
+        self._written: dict[str, float | None] = {}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
         return self._version().number > 0
 
-    def has_applied(self, label: str | None) -> bool:
+    def has_applied(self, label: Label) -> bool:
         """Whether a change with this label has been committed."""
-        return label in self._version().labels
+        return self._version().has(label)
 
     def partitions(self) -> list[str]:
         """The stored values of ``partition_by``, as text."""
@@ -97,19 +137,19 @@ class Table:
             self._commit(version, declared, {}, None)
         return self
 
-    def create(self, rows: DataFrame, label: str | None = None) -> None:
+    def create(self, rows: DataFrame, label: Label = None) -> None:
         """Store rows as a new table. Fails, changing nothing, if the table exists."""
         version = self._version()
-        if label in version.labels:
+        if version.has(label):
             return
         if version.number:
             raise TableExistsError(self.name)
         self._commit(version, rows.schema, self._write(rows), label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: Label = None) -> None:
         """Make the rows the table's whole content, whether or not it exists."""
         version = self._version()
-        if label not in version.labels:
+        if not version.has(label):
             self._commit(version, rows.schema, self._write(rows), label)
 
     def adopt(self, folders: Sequence[str], schema: StructType) -> None:
@@ -117,7 +157,7 @@ class Table:
         self._commit(self._version(), schema, {_WHOLE_TABLE: list(folders)}, None)
 
     def append(
-        self, rows: DataFrame, columns: Sequence[str] | None = None, label: str | None = None
+        self, rows: DataFrame, columns: Sequence[str] | None = None, label: Label = None
     ) -> None:
         """Add rows to an existing table.
 
@@ -130,25 +170,26 @@ class Table:
             rows = rows.toDF(*columns)
         self._add(self._existing_version(), rows, label)
 
-    def extend(self, addition: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
-        """Append ``addition(stored)``, failing if the stored rows change in the meantime."""
+    def extend(self, addition: Callable[[DataFrame], DataFrame], label: Label = None) -> None:
+        """Append ``addition(stored)``. As ever, nobody else may write to the table meanwhile."""
         version = self._existing_version()
-        if label not in version.labels:
+        if not version.has(label):
             self._add(version, addition(self._read(version, None)), label)
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[str] | None = None,
-        label: str | None = None,
+        label: Label = None,
     ) -> None:
         """Replace the stored rows by ``change(stored)``, in all partitions or only those named."""
         version = self._existing_version()
-        if label in version.labels:
+        if version.has(label):
             return
-        written = self._write(_conform(change(self._read(version, partitions)), version.schema))
         replaced = version.folders if partitions is None else partitions
         kept = {part: old for part, old in version.folders.items() if part not in replaced}
+        changed = _conform(change(self._read(version, partitions)), version.schema)
+        written = self._write(changed, kept)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"Rows fall in stored partitions that are not rewritten: {strays}")
         self._commit(version, version.schema, kept | written, label)
@@ -157,7 +198,7 @@ class Table:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
+        label: Label = None,
     ) -> None:
         """Rewrite just the partitions that the changes fall in, as ``combine(stored, changes)``."""
         if not self.has_applied(label) and (touched := self.partitions_of(changes)):
@@ -168,15 +209,34 @@ class Table:
         if self._sql_name is None:
             return
         version = self._existing_version()
-        folders = [folder for group in version.folders.values() for folder in group]
-        publish_folders(self.spark, self._sql_name, self._root, folders, version.schema)
+        folders, derived = version.live_folders(), self._derived_columns()
+        publish_folders(self.spark, self._sql_name, self._root, folders, version.schema, derived)
+
+    def release(self, retention: timedelta) -> None:
+        """Remove the folders that this object wrote, once superseded for ``retention``.
+
+        The retention must outlast any reader. What earlier runs wrote is never touched.
+        """
+        version, now = self._existing_version(), time.monotonic()
+        superseded = self._written.keys() - version.live_folders()
+        self._written |= {folder: now for folder in superseded if self._written[folder] is None}
+        due = [old for old in superseded if now - self._written[old] >= retention.total_seconds()]
+        if due and self._sql_name:
+            forget_folders(self.spark, self._sql_name, self._root, due, version.schema)
+        for folder in due:
+            files.remove_folder(self.spark, files.join(self._root, folder))
+            del self._written[folder]
+
+    def _derived_columns(self) -> list[str]:
+        return []
 
     def _version(self) -> _Version:
         number, entry = self._log.latest()
         if entry is None:
             return _Version()
         schema = StructType.fromJson(entry["schema"])
-        return _Version(number, schema, entry["folders"], entry["labels"])
+        batch = StreamBatch(*entry["batch"]) if entry.get("batch") else None
+        return _Version(number, schema, entry["folders"], entry["labels"], batch)
 
     def _existing_version(self) -> _Version:
         version = self._version()
@@ -197,45 +257,52 @@ class Table:
         ]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def _add(self, version: _Version, rows: DataFrame, label: str | None) -> None:
-        if label in version.labels:
+    def _add(self, version: _Version, rows: DataFrame, label: Label) -> None:
+        if version.has(label):
             return
-        added = self._write(_conform(rows, version.schema))
-        grown = {part: version.folders.get(part, []) + new for part, new in added.items()}
-        self._commit(version, version.schema, version.folders | grown, label)
-
-    def _write(self, rows: DataFrame) -> Folders:
+        rows = _conform(rows, version.schema)
+        kept = {part: old for part, old in version.folders.items() if len(old) < MAX_FOLDERS}
+        if crowded := version.folders.keys() - kept.keys():
+            rows = self._read(version, crowded).unionByName(rows)
+        grown = {part: kept.get(part, []) + new for part, new in self._write(rows, kept).items()}
+        self._commit(version, version.schema, kept | grown, label)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and splits a large one over tasks."""
+        return rows.hint("rebalance", PARTITION)
+
+    def _write(self, rows: DataFrame, kept: Collection[str] = ()) -> Folders:
+        """Write rows that will stand beside the stored folders of the partitions ``kept``."""
         folder = files.join(self.name, files.unique_name())
         path = files.join(self._root, folder)
         if self._partition_by is None:
             rows.write.parquet(path)
+            self._written[folder] = None
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.withColumn(_PARTITION, self._partition_text()).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
-        return {
-            unquote(name.removeprefix(prefix)): [files.join(folder, name)]
+        arranged = self._arrange(rows.withColumn(PARTITION, self._partition_text()))
+        arranged.write.partitionBy(PARTITION).parquet(path)
+        prefix = f"{PARTITION}="
+        parts = {
+            unquote(name.removeprefix(prefix)): files.join(folder, name)
             for name in files.list_names(self.spark, path)
             if name.startswith(prefix)
         }
+        self._written |= dict.fromkeys(parts.values())
+        return {part: [written] for part, written in parts.items()}
 
-    def _commit(
-        self, base: _Version, schema: StructType, folders: Folders, label: str | None
-    ) -> None:
+    def _commit(self, base: _Version, schema: StructType, folders: Folders, label: Label) -> None:
         if _WHOLE_TABLE in folders and len(folders) > 1:
             raise ValueError(f"{self.name} was made with another partition_by")
-        labels = list(base.labels) if label is None else [*base.labels, label]
-        entry = {"schema": schema.jsonValue(), "folders": folders, "labels": labels}
+        entry = {
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "labels": [*base.labels, label] if isinstance(label, str) else list(base.labels),
+            "batch": label if isinstance(label, StreamBatch) else base.batch,
+        }
         self._log.add(entry, after=base.number)
         self.publish()
 
 
-def id_stripe(id_column: str, width: int = 50_000_000, stripes: int = 64) -> Column:
-    """A partitioning that keeps runs of ``width`` ids together, so new ids touch few partitions."""
-    return F.pmod(F.call_function("div", F.col(id_column), F.lit(width)), F.lit(stripes))
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if len(set(rows.columns)) != len(rows.columns):
         raise ValueError(f"A column is listed twice in {rows.columns}")

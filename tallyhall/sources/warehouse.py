@@ -7,9 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.columns import ColumnOrName
 from tallyhall.sources import extracts, files
 from tallyhall.sources.catalog import fingerprint
+from tallyhall.sources.partitioning import Partitioning, open_table
 from tallyhall.sources.schemas import SCHEMAS
 from tallyhall.sources.scratch import shared_folder
 from tallyhall.sources.sql_text import quote_name, quote_text
@@ -51,18 +51,18 @@ class Warehouse:
         """The current rows of a table, view or alias."""
         return self.spark.table(self.sql_name(name))
 
-    def table(self, name: str, partition_by: ColumnOrName | None = None) -> Table:
+    def table(self, name: str, partition_by: Partitioning = None) -> Table:
         """Open a table, which need not exist yet, by its own name or by an alias."""
         name = self._resolve(name)
-        table = Table(self.spark, self.root, name, partition_by, self.sql_name(name))
+        table = open_table(self.spark, self.root, name, partition_by, self.sql_name(name))
         if table.exists():
             # The catalog may be new, or an earlier job may have died just after its commit.
             table.publish()
         return table
 
-    def private_table(self, name: str, partition_by: ColumnOrName | None = None) -> Table:
+    def private_table(self, name: str, partition_by: Partitioning = None) -> Table:
         """Open a table that holds a job's own state and has no name in the catalog."""
-        return Table(self.spark, self.root, name, partition_by)
+        return open_table(self.spark, self.root, name, partition_by, None)
 
     def attach(self, data_dir: str, *names: str) -> None:
         """Name input tables in the catalog where they lie, with their declared schemas."""

@@ -1,6 +1,6 @@
 """Streams over the consulting firm's engagements."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.consulting.fees import fee_statistics
@@ -10,8 +10,9 @@ from tallyhall.functions.cases import decode
 from tallyhall.functions.dates import month_of
 from tallyhall.operators.merging import upsert
 from tallyhall.operators.ordered import top_rows
+from tallyhall.sources.partitioning import KeyRanges
 from tallyhall.sources.scratch import cached
-from tallyhall.sources.table import id_stripe
+from tallyhall.sources.table import StreamBatch
 from tallyhall.streaming.job import StreamJob
 
 OFFER_THRESHOLDS = {least_yearly_count(monthly): offer for monthly, offer in OFFERS.items()}
@@ -39,7 +40,7 @@ class MonthlyFees(StreamJob):
             .agg(*fee_statistics(), F.count_if(recorded_late).alias("late_count"))
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         self.table.merge(batch, upsert("professional_id", "end_month"), label)
 
 
@@ -55,13 +56,13 @@ class DualSector(StreamJob):
 
     _SECTORS = {"first_banking_at": BANKING, "first_retail_at": RETAIL}
 
-    def partition_by(self) -> Column:
-        return id_stripe("professional_id")
+    def partition_by(self) -> KeyRanges:
+        return KeyRanges("professional_id")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.select("professional_id", "company_id", "recorded_at").dropna()
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         professionals, companies = self.standing("professionals", "companies")
         seen_at = {
             name: F.when(F.col("sector_id") == sector_id, F.col("recorded_at"))
@@ -73,9 +74,10 @@ class DualSector(StreamJob):
         firsts = self.state("firsts", sightings, self.partition_by())
         with cached(sightings):
             firsts.merge(sightings, lambda old, new: self._earliest(old.unionByName(new)), label)
-            touched = firsts.partitions_of(sightings)
-        both = firsts.read(touched).dropna().withColumn("qualified_at", F.greatest(*self._SECTORS))
-        self.table.merge(both, upsert("professional_id"), label)
+            both = firsts.read(firsts.partitions_of(sightings)).dropna()
+            sighted = both.join(sightings, "professional_id", "left_semi")
+            qualified = sighted.withColumn("qualified_at", F.greatest(*self._SECTORS))
+            self.table.merge(qualified, upsert("professional_id"), label)
 
     def _earliest(self, sightings: DataFrame) -> DataFrame:
         earliest = (F.min(name).alias(name) for name in self._SECTORS)
@@ -104,7 +106,7 @@ class CompanyOffers(StreamJob):
         staffed = arriving.dropna(subset=["professional_id", "company_id", "ended_at"])
         return staffed.select("company_id", F.year("ended_at").alias("end_year"), "recorded_at")
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         (companies,) = self.standing("companies")
         arrivals = self._earliest(batch).join(companies, "company_id", "left_semi")
         earliest = self.state("earliest", arrivals, self.partition_by())

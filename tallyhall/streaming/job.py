@@ -1,15 +1,18 @@
 """What all the streams share: exactly-once delivery of each batch into a stored table."""
 
+import json
 from abc import ABC, abstractmethod
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.columns import ColumnOrName
+from tallyhall.sources import files
 from tallyhall.sources.extracts import read_stream, read_tables
+from tallyhall.sources.partitioning import Partitioning
 from tallyhall.sources.scratch import cached
-from tallyhall.sources.table import Table
+from tallyhall.sources.table import StreamBatch, Table
 from tallyhall.sources.warehouse import Warehouse
 
 
@@ -17,21 +20,28 @@ class StreamJob(ABC):
     """Keeps the table ``name`` current from the files that arrive for the input ``source``.
 
     After a crash Spark delivers the unfinished batch again. Every commit is labelled with its
-    batch number, so the commits that had already been made are skipped. The checkpoint lies in
-    the table's own folder, so that the two cannot be parted.
+    batch number, so the commits that had already been made are skipped. The label also names the
+    checkpoint, and a table refuses the batches of any other: after a lost checkpoint the job
+    stops, where it would otherwise skip or double rows.
+
+    A running job removes the folders that it wrote once they have been superseded for
+    ``retention``, which must outlast the longest reader.
     """
 
     name: ClassVar[str]
     source: ClassVar[str]
     schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    retention = timedelta(hours=6)
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         self.warehouse = warehouse
         self.data_dir = data_dir
         self.table = warehouse.table(self.name, self.partition_by()).ensure(self.schema)
+        self._checkpoint = warehouse.path(self.name, "checkpoint")
+        self._states: dict[str, Table] = {}
 
-    def partition_by(self) -> ColumnOrName | None:
+    def partition_by(self) -> Partitioning:
         """How the table is split, so that a batch rewrites only the parts that it changes."""
         return None
 
@@ -40,17 +50,19 @@ class StreamJob(ABC):
         """The streaming part of the job: what to make of the rows before they are stored."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         """Commit one batch of prepared rows under the label."""
 
     def standing(self, *names: str) -> list[DataFrame]:
         """The present content of input tables that are not streamed."""
         return read_tables(self.warehouse.spark, self.data_dir, *names)
 
-    def state(self, name: str, like: DataFrame, partition_by: ColumnOrName) -> Table:
+    def state(self, name: str, like: DataFrame, partition_by: Partitioning) -> Table:
         """A table in which the job remembers rows of the given shape between batches."""
-        table = self.warehouse.private_table(f"{self.name}/{name}", partition_by)
-        return table.ensure(like.schema)
+        if name not in self._states:
+            table = self.warehouse.private_table(f"{self.name}/{name}", partition_by)
+            self._states[name] = table.ensure(like.schema)
+        return self._states[name]
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume, polling at an interval such as ``"5 minutes"``.
@@ -62,7 +74,7 @@ class StreamJob(ABC):
         return (
             self.prepare(arriving)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path(self.name, "checkpoint"))
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._store_batch)
             .start()
@@ -74,7 +86,10 @@ class StreamJob(ABC):
         return self.table.read()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
+        metadata = files.read_text(self.warehouse.spark, files.join(self._checkpoint, "metadata"))
         with cached(batch):
             # Spark saves a batch's state only if all of it is computed, even when it is a replay.
             batch.count()
-            self.store(batch, f"batch {number}")
+            self.store(batch, StreamBatch(json.loads(metadata)["id"], number))
+        for table in (self.table, *self._states.values()):
+            table.release(self.retention)

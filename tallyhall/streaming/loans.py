@@ -1,17 +1,20 @@
 """Streams over the library's loans."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.dates import MICROS_PER_DAY, micros_between, month_of
+from tallyhall.functions.dates import MICROS_PER_DAY, instant, micros_between, month_of
 from tallyhall.lending.fines import late_return_fines
 from tallyhall.lending.habits import VISIT_GAP, desk_visits
 from tallyhall.lending.loans import LOAN_COLUMNS, current_loans, returned_late
 from tallyhall.lending.stock import with_total_copies
 from tallyhall.operators.lookups import join_null_safe, lookup
 from tallyhall.operators.merging import upsert
+from tallyhall.sources.partitioning import KeyRanges
 from tallyhall.sources.scratch import cached
-from tallyhall.sources.table import Table, id_stripe
+from tallyhall.sources.table import StreamBatch, Table
 from tallyhall.streaming.job import StreamJob
 
 
@@ -19,7 +22,7 @@ class LoanIngest(StreamJob):
     """Every distinct loan row stored once, flagged if it took more than a day to be recorded.
 
     A repeat has the record time of its original, so new rows are compared with the stored rows
-    of the same months only. That finds repeats at any distance without an ever-growing state.
+    of the same times only. That finds repeats at any distance without an ever-growing state.
     """
 
     name = "landed_loans"
@@ -30,16 +33,17 @@ class LoanIngest(StreamJob):
         recorded_at timestamp_ntz, arrived_late boolean
     """
 
-    def partition_by(self) -> Column:
-        return month_of("recorded_at")
+    def partition_by(self) -> KeyRanges:
+        return KeyRanges(micros_between(instant(date(1970, 1, 1)), "recorded_at"))
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         delay = micros_between(F.greatest("started_at", "returned_at"), "recorded_at")
         return arriving.withColumn("arrived_late", F.coalesce(delay > MICROS_PER_DAY, F.lit(False)))
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         landed = self.table.read(self.table.partitions_of(batch))
-        unseen = join_null_safe(batch.distinct(), landed, LOAN_COLUMNS, "left_anti")
+        rivals = landed.join(batch.select("recorded_at").distinct(), "recorded_at", "left_semi")
+        unseen = join_null_safe(batch.distinct(), rivals, LOAN_COLUMNS, "left_anti")
         self.table.append(unseen, label=label)
 
 
@@ -53,10 +57,13 @@ class LateFines(StreamJob):
         days_late double, fine bigint, discount_pct decimal(5,2), final_fine bigint
     """
 
+    def partition_by(self) -> KeyRanges:
+        return KeyRanges(F.unix_date(F.col("returned_at").cast("date")))
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(returned_late())
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         standing = self.standing("students", "books", "code_labels", "rate_rules")
         self.table.append(late_return_fines(batch, *standing), label=label)
 
@@ -72,14 +79,14 @@ class StockLevels(StreamJob):
     source = "loans"
     schema = "book_id bigint, open_loans bigint, total_copies bigint, available bigint"
 
-    def partition_by(self) -> Column:
-        return id_stripe("book_id")
+    def partition_by(self) -> KeyRanges:
+        return KeyRanges("book_id")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        states = self.state("loans", batch, id_stripe("loan_id"))
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
+        states = self.state("loans", batch, KeyRanges("loan_id"))
         is_open = F.col("returned_at").isNull().cast("bigint")
         loan_ids = batch.select("loan_id").distinct()
         before = states.read(states.partitions_of(batch)).join(loan_ids, "loan_id", "left_semi")
@@ -91,7 +98,7 @@ class StockLevels(StreamJob):
                 self._store_levels(changes, label)
             states.merge(after, upsert("loan_id"), label)
 
-    def _store_levels(self, changes: DataFrame, label: str) -> None:
+    def _store_levels(self, changes: DataFrame, label: StreamBatch) -> None:
         books, copies = self.standing("books", "book_copies")
         # Unknown books are counted too, in case they are catalogued after their first loan.
         counts = self.state("open_loans", changes, self.partition_by())
@@ -99,7 +106,8 @@ class StockLevels(StreamJob):
         changed = changes.join(books, "book_id", "left_semi")
         lent = counts.read(counts.partitions_of(changes)).join(changed, "book_id", "left_semi")
         available = F.col("total_copies") - F.col("open_loans")
-        levels = with_total_copies(lent, copies).withColumn("available", available)
+        shelved = copies.join(changes.select("book_id"), "book_id", "left_semi")
+        levels = with_total_copies(lent, shelved).withColumn("available", available)
         self.table.merge(levels, upsert("book_id"), label)
 
     @staticmethod
@@ -112,7 +120,8 @@ class DeskVisits(StreamJob):
 
     A late row can extend a visit or join two. A batch therefore reopens the student's visits
     from its earliest row on, and builds them again from the stored checkouts. Visits are stored
-    by the last month in which they could go on, so earlier ones are neither read nor rewritten.
+    by the last month in which they could go on, so earlier ones are not read, and only the months
+    in which a visit has changed are rewritten.
     """
 
     name = "live_desk_visits"
@@ -127,22 +136,19 @@ class DeskVisits(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.select("student_id", "started_at", "loan_id").dropna()
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, label: StreamBatch) -> None:
         if batch.isEmpty():
             return
         checkouts = self.state("checkouts", batch, month_of("started_at"))
         checkouts.append(batch.distinct(), label=label)
 
-        open_months = _months_from(self.table, batch, "started_at")
-        visits = self.table.read(open_months)
+        visits = self.table.read(_months_from(self.table, batch, "started_at"))
         with cached(self._rebuild_points(visits, batch)) as points:
             recent = checkouts.read(_months_from(checkouts, points, "since"))
-            reopened = lookup(recent, points, "student_id").where("started_at >= since")
-            settled = lookup(visits, points, "student_id", "left").where(
-                F.col("since").isNull() | (F.col("visit_start") < F.col("since"))
-            )
-            revised = settled.drop("since").unionByName(desk_visits(reopened))
-            self.table.rewrite(lambda _: revised, open_months, label)
+            rebuilt = desk_visits(lookup(recent, points, "student_id").where("started_at >= since"))
+            reopened = lookup(visits, points, "student_id").where("visit_start >= since")
+            with cached(_differences(reopened.drop("since"), rebuilt)) as changes:
+                self.table.merge(changes, _apply_differences, label)
 
     @staticmethod
     def _rebuild_points(visits: DataFrame, batch: DataFrame) -> DataFrame:
@@ -158,3 +164,15 @@ def _months_from(table: Table, rows: DataFrame, time: str) -> list[str]:
     """The stored months of a table from that of the rows' earliest time on."""
     (first_month,) = rows.agg(month_of(F.min(time)).cast("string")).first()
     return [month for month in table.partitions() if month >= first_month]
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one side has, with ``is_new`` saying which. Neither side repeats a row."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = both.groupBy(*old.columns).agg(F.count("*").alias("n"), F.max("is_new").alias("is_new"))
+    return sides.where("n = 1").drop("n")
+
+
+def _apply_differences(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    kept = stored.join(changes.where("NOT is_new"), stored.columns, "left_anti")
+    return kept.unionByName(changes.where("is_new").drop("is_new"))
