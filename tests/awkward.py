@@ -83,6 +83,13 @@ def awkward_tables(seed):
         details = pick(NAMES[:2]), pick(["-50", "150"]), pick(MOMENTS[:1])
         return (account, pick([3, 3, 4, 4, 5, 2**33]), pick([1, 2, 3, 76543210]), *details)
 
+    def pay_terms(terms_id):
+        month = rng.choice([datetime(2025, 11, 1), datetime(2025, 12, 1), datetime(2026, 1, 1)])
+        codes = [pick([1, 1, 2, 2, 3, 4, 5, 99]) for _ in range(3)]
+        recorded_at = month + timedelta(days=rng.choice([0, 30, 31])) + rng.choice(OFFSETS)
+        pay = pick(SALARIES), pick(["0", "0.1", "0.3025"])
+        return (terms_id, key() or 0, month, *codes, *pay, recorded_at)
+
     labels = {
         "profession": ["b", "B", "b", None, "á"],
         "district": ["one", None, "three"],
@@ -94,6 +101,8 @@ def awkward_tables(seed):
     discounts = [(1, "0.5"), (1, "12.5"), (2, None), (3, 100), (99, 10), (None, 50)]
     rules = [("salary_band", None, *band) for band in bands]
     rules += [("fine_discount", program, None, None, pct) for program, pct in discounts]
+    past = [(*rule[:-1], "7.25", MOMENTS[0], MOMENTS[-2]) for rule in rules[1:]]
+    past += [(*rule, MOMENTS[-2], datetime(2100, 1, 1)) for rule in rules]
     return {
         "rental_clients": with_repeats([client() for _ in range(200)]),
         "employees": [
@@ -115,4 +124,6 @@ def awkward_tables(seed):
             for code, label in enumerate(listed, start=1)
         ],
         "rate_rules": [(number, *rule) for number, rule in enumerate(rules)],
+        "pay_terms": [pay_terms(number) for number in range(400)],
+        "rate_history": [(number, *version) for number, version in enumerate(past)],
     }

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhall import standard_pack
+from tallyhall.named_queries import named_queries
 from tallyhall.sources.commits import CommitLog
 from tallyhall.sources.schemas import SCHEMAS
 
@@ -77,6 +80,11 @@ def duck(data_dir, **results):
     return connection
 
 
+def standard_queries():
+    """All named queries, with those that take a reporting date held at the standard pack's."""
+    return {name: getattr(standard_pack, name, query) for name, query in named_queries().items()}
+
+
 def expected_sql_of(query):
     """The SQL that states a named query's result, or None for an estimate or a model."""
     package = query.__module__.rpartition(".")[0]
@@ -113,6 +121,24 @@ def plan_of(result):
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def scanned(result, source):
+    """Run a result, and total the files and rows of the scans whose location names ``source``."""
+    result.collect()
+    files, rows, waiting = 0, 0, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec" and source in str(node.relation().location().rootPaths()):
+            files += node.metrics().apply("numFiles").value()
+            rows += node.metrics().apply("numOutputRows").value()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return SimpleNamespace(files=files, rows=rows)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

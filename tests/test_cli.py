@@ -40,6 +40,18 @@ def test_the_reporting_date_defaults_to_today():
     assert options.as_of is None
 
 
+def test_a_list_option_takes_several_values():
+    command = ["query", "overdue_aging_by_program", "--data-dir", "x", "--age-limits", "7", "60"]
+    assert build_parser().parse_args(command).age_limits == [7, 60]
+
+
+def test_a_delivery_is_served_once(spark, extracts, tmp_path):
+    options = ["--data-dir", extracts(loans=[{}, {}]), "--warehouse", str(tmp_path / "served")]
+    for _ in range(2):
+        main(["run", "serve_extracts", *options, "--batch", "noon", "--database", "served"], spark)
+    assert spark.table("served.served_loans").count() == 2
+
+
 def test_a_bad_amount_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "report_client_income", "--data-dir", "x", "--min-income", "much"])

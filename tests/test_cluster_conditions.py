@@ -1,13 +1,14 @@
 """Results stay whole under what a cluster brings: lost executors and tables in many folders."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.named_queries import named_queries
+from tallyhall.operators import effects, lookups
 from tallyhall.sources.extracts import read_table, table_path
-from tests.support import assert_matches_sql, expected_sql_of
+from tests.support import assert_matches_sql, expected_sql_of, standard_queries
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def partitioned_data(spark, small_data, tmp_path_factory):
     "name", ["report_late_fines", "run_library_close", "validate_loans", "stream_loan_ingest"]
 )
 def test_an_extract_may_be_split_into_folders(spark, small_data, partitioned_data, name):
-    query = named_queries()[name]
+    query = standard_queries()[name]
     assert_matches_sql(query(spark, partitioned_data), expected_sql_of(query), small_data)
 
 
@@ -33,9 +34,31 @@ def test_an_extract_may_be_split_into_folders(spark, small_data, partitioned_dat
     "name", ["sort_late_returns", "continuous_holding_spells", "student_fine_statements"]
 )
 def test_slices_and_salts_survive_lost_shuffle_output(spark, awkward_data, large_data_plans, name):
-    query = named_queries()[name]
+    query = standard_queries()[name]
     result = query(spark, awkward_data)
     result.collect()
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_matches_sql(result, expected_sql_of(query), awkward_data)
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("engagement_ledger", 2),
+        ("predict_engagement_fee", 2),
+        ("predict_late_return", 2),
+        ("recommend_books", 4),
+    ],
+)
+def test_hot_keys_are_sought_once_per_table(spark, small_data, large_data_plans, name, tables):
+    with patch.object(lookups, "frequent_values", wraps=lookups.frequent_values) as search:
+        standard_queries()[name](spark, small_data)
+    assert search.call_count == tables
+
+
+def test_fitting_a_model_joins_no_factor_twice(spark, large_data_plans):
+    rows = spark.range(1, 50).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "id AS d")
+    with patch.object(effects, "lookup", wraps=lookups.lookup) as join:
+        effects.AdditiveModel.fit(rows, "id", ["a", "b", "c", "d"], effects.AMOUNT, shrinkage=1)
+    assert [call.args[2] for call in join.call_args_list] == ["a", "b", "c"]

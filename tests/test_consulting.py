@@ -1,14 +1,17 @@
 """The consulting firm's jobs, on made-up rows whose results were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhall.consulting import payroll, queries
+from tallyhall import standard_pack
+from tallyhall.consulting import company_months, payroll, queries
+from tallyhall.consulting.expected_sql import MERGE_LATE_ENGAGEMENTS
+from tallyhall.sources.extracts import read_table
 from tallyhall.sources.table import TableExistsError
-from tests.support import bag, column, plan_of, rows_of
+from tests.support import assert_matches_sql, bag, column, plan_of, rows_of
 
 LISTS = ("profession", "district", "insurer", "contract_type")
 CODES = [(name, 1, f"a {name}") for name in LISTS]
@@ -48,7 +51,8 @@ def test_the_monthly_report_covers_april_and_is_never_overwritten(spark, extract
         code_labels=CODES,
     )
     expected = [(1, " , ", "a profession", "a district", 3, 3, 2, 1, 2)]
-    assert rows_of(queries.report_monthly_fees(spark, data_dir, warehouse=warehouse)) == expected
+    report = standard_pack.report_monthly_fees(spark, data_dir, warehouse=warehouse)
+    assert rows_of(report) == expected
     with pytest.raises(TableExistsError):
         queries.report_monthly_fees(spark, data_dir, date(2030, 1, 1), warehouse)
     assert rows_of(warehouse.read("monthly_fees")) == expected
@@ -61,13 +65,13 @@ def test_the_raise_follows_march_fees_and_can_be_granted_again(spark, extracts,
         + [engagement(4, ended_at="2025-04-01"), engagement(5)],
     )
     for expected in ([1100, 1150, 1150], [1210, 1323, 1323]):
-        raised = queries.apply_salary_raise(spark, data_dir, warehouse=warehouse)
+        raised = standard_pack.apply_salary_raise(spark, data_dir, warehouse=warehouse)
         salaries = [salary for _, salary in bag(raised, "professional_id", "salary")]
         assert salaries == [*expected, Decimal("1000.25"), None]
 
 
 def test_the_fee_month_reaches_the_scan_as_a_range(spark, small_data):
-    plan = plan_of(queries.report_fee_snapshot(spark, small_data))
+    plan = plan_of(standard_pack.report_fee_snapshot(spark, small_data))
     assert "GreaterThanOrEqual(ended_at,2025-03-01T00:00)" in plan
     assert "LessThan(ended_at,2025-04-01T00:00)" in plan
     assert "recorded_at" not in plan
@@ -122,7 +126,7 @@ def test_tiers_and_offers_change_at_the_rounded_monthly_mean(spark, extracts):
         companies=[(n, None, None, f"{n:02}", 50, None) for n in counts],
         engagements=[engagement(company_id=n) for n in counts for _ in range(n)],
     )
-    view = queries.report_company_tiers(spark, data_dir)
+    view = standard_pack.report_company_tiers(spark, data_dir)
     assert column(view, "monthly_engagements") == [0, 1, 2, 3, 4, 5, 5, 6, 6, 7]
     assert column(view, "vat_refund") == [0, 1, 1, 2, 2, 3, 3, 3, 3, 4]
     tiers = ["CLIENTE POCO CONCURRIDO"] * 3 + ["CLIENTE"] * 4 + ["CLIENTE PREMIUM"] * 3
@@ -172,5 +176,189 @@ def test_a_retried_merge_counts_nothing_twice(spark, extracts, warehouse):
 
 def test_the_trailing_year_runs_through_idle_months(spark, extracts):
     data_dir = extracts(companies=[{}], engagements=[engagement(fee=5, ended_at="2025-05-31")])
-    months = bag(queries.company_trailing_fees(spark, data_dir), "report_month", "total_fees")
+    months = bag(standard_pack.company_trailing_fees(spark, data_dir), "report_month", "total_fees")
     assert [fees for _, fees in months] == [5] * 12 + [0, 0]
+
+
+def test_batches_may_overlap_in_time_come_twice_and_be_corrected(spark, awkward_data, warehouse):
+    engagements = read_table(spark, awkward_data, "engagements")
+    table = company_months.open_company_months(warehouse)
+    misdated = engagements.withColumn("ended_at", engagements["recorded_at"] - timedelta(days=9999))
+    company_months.merge_engagements(table, misdated, "part 0")
+    for part in (2, 0, 2, 1):
+        batch = engagements.where(f"engagement_id % 3 = {part}")
+        company_months.merge_engagements(table, batch, f"part {part}")
+    totals = company_months.totals_against_close(table, date(2026, 1, 1))
+    assert_matches_sql(totals, MERGE_LATE_ENGAGEMENTS, awkward_data)
+
+
+def test_a_raise_can_lower_pay_or_move_a_salary_into_a_gap(spark, extracts):
+    data_dir = extracts(
+        professionals=[{"salary": 1000, "commission": 0.1}, {"salary": 1900}, {"salary": 5}],
+        engagements=[engagement(1, fee=5), engagement(2)],
+        rate_rules=[band(0, 1000, 50), band(1001, 2000, 10)],
+    )
+    assert bag(standard_pack.raise_payroll_impact(spark, data_dir)) == [
+        (1, 1000, 1100, 1600, 1320, -280),
+        (2, 1900, 2185, 2090, None, None),
+    ]
+
+
+def test_raises_compound_on_rounded_salaries(spark, extracts):
+    work = [engagement(fee=1, ended_at="2024-03-31"), engagement(ended_at="2026-03-01")]
+    data_dir = extracts(professionals=[{"salary": "104.50"}], engagements=work)
+    assert bag(queries.compound_salary_raises(spark, data_dir)) == [
+        (1, 2023, 0, 104.5, 104.5),
+        (1, 2024, 10, 104.5, 115),
+        (1, 2025, 0, 115, 115),
+        (1, 2026, 15, 115, 132),
+    ]
+
+
+def test_payroll_cost_counts_the_unpaid_at_every_level(spark, extracts):
+    staff = [professional(salary=100), professional(salary=900), professional(insurer_id=None)]
+    data_dir = extracts(
+        professionals=[*staff, professional(salary=200, contract_type_id=2)],
+        code_labels=[*CODES, ("contract_type", 2, "Honorarios")],
+        rate_rules=[band(0, 500, 10)],
+    )
+    assert bag(queries.payroll_cost_summary(spark, data_dir)) == [
+        ("all", None, None, 3, 1, 50_330),
+        ("contract", 1, 1, 2, 1, 110),
+        ("contract", 1, 2, 1, 0, 50_220),
+        ("profession", 1, None, 3, 1, 50_330),
+    ]
+
+
+def test_a_tier_goes_up_and_comes_down_in_an_idle_year(spark, extracts):
+    data_dir = extracts(companies=[{}], engagements=[engagement(ended_at="2024-12-31")] * 30)
+    base = "CLIENTE POCO CONCURRIDO"
+    assert bag(standard_pack.company_tier_changes(spark, data_dir)) == [
+        (1, 2023, 0, base, None, None),
+        (1, 2024, 3, "CLIENTE", base, "up"),
+        (1, 2025, 0, base, "CLIENTE", "down"),
+    ]
+
+
+def test_lapsed_companies_are_told_from_returning_and_new_ones(spark, extracts):
+    work = [(1, 5, "2025-01-01"), (2, 7, "2024-12-31"), (2, None, "2023-01-01"), (3, 9, "2026-01-01")]
+    data_dir = extracts(companies=[{}] * 4, engagements=[engagement(1, *row) for row in work])
+    assert bag(standard_pack.lapsed_companies(spark, data_dir)) == [
+        (2, None, datetime(2024, 12, 31), 7, "lapsed"),
+        (3, None, None, None, "active_since"),
+        (4, None, None, None, "never"),
+    ]
+
+
+def test_unreported_fees_get_the_first_reason_that_applies(spark, extracts):
+    data_dir = extracts(
+        professionals=[professional(), professional(district_id=9), {}],
+        engagements=[engagement(who, fee=who) for who in (1, 1, 2, 3, 4)] + [{}],
+        code_labels=CODES,
+    )
+    march = date(2025, 3, 1)
+    assert bag(queries.reconcile_monthly_fees(spark, data_dir)) == [
+        (None, "no_end", 1, None),
+        (march, "no_district", 1, 2),
+        (march, "no_profession", 1, 3),
+        (march, "no_professional", 1, 4),
+        (march, "reported", 2, 2),
+    ]
+
+
+def test_year_totals_tell_no_work_from_work_without_fees(spark, extracts):
+    work = [engagement(1, fee=30), engagement(1, fee=-5), engagement(2), engagement(3, fee=1)]
+    data_dir = extracts(professionals=[{"salary": n} for n in (100, 100, 0, 100)], engagements=work)
+    assert bag(standard_pack.professional_year_totals(spark, data_dir)) == [
+        (1, 2, 2, 25, 0.25),
+        (2, 1, 0, None, None),
+        (3, 1, 1, 1, None),
+        (4, 0, 0, None, None),
+    ]
+
+
+def test_an_account_s_class_follows_the_share_of_the_larger_ones(spark, extracts):
+    fees = {1: 5, 2: 80, 3: 15, 4: -3, 99: 1000}
+    data_dir = extracts(companies=[{}] * 4, engagements=[engagement(1, *fee) for fee in fees.items()])
+    assert bag(standard_pack.company_fee_concentration(spark, data_dir)) == [
+        (1, 3, 5, 1.0, "C"),
+        (2, 1, 80, 0.8, "A"),
+        (3, 2, 15, 0.95, "B"),
+    ]
+
+
+def test_a_cohort_s_idle_year_counts_as_zero(spark, extracts):
+    work = [(1, 1, "2023-01-01"), (2, 2, "2023-12-31"), (1, 4, "2025-01-01"), (3, 8, "2024-01-01")]
+    data_dir = extracts(companies=[{}] * 3, engagements=[engagement(1, *row) for row in work])
+    assert bag(queries.company_cohort_retention(spark, data_dir)) == [
+        (2023, 2023, 2, 3, 1.0),
+        (2023, 2024, 0, None, 0.0),
+        (2023, 2025, 1, 4, 0.5),
+        (2024, 2024, 1, 8, 1.0),
+        (2024, 2025, 0, None, 0.0),
+    ]
+
+
+def test_a_listed_month_replaces_itself_and_keeps_the_others(spark, extracts, warehouse):
+    twins = [professional(tax_id=7, salary=100), professional(tax_id=7, salary=100, commission=0.5)]
+    data_dir = extracts(professionals=twins, code_labels=CODES, rate_rules=[band(0, 100, 10)])
+    for as_of in (date(2026, 6, 15), date(2026, 5, 31), date(2026, 6, 30)):
+        listing = queries.list_pay_statements(spark, data_dir, as_of, warehouse)
+    assert rows_of(listing, "pay_month", "statement_number", "professional_id", "total_pay") == [
+        (date(2026, month, 1), *row) for month in (5, 6) for row in [(1, 2, 160), (2, 1, 110)]
+    ]
+
+
+def terms(who, month, recorded_at, salary, **values):
+    named = {"professional_id": who, "pay_month": f"{month}-01", "recorded_at": recorded_at}
+    return {f"{name}_id": 1 for name in payroll.REQUIRED_CODES} | named | {"salary": salary} | values
+
+
+PAST_BANDS = [
+    band(0, 5000, 10) | {"valid_from": "2020-01-01", "valid_to": "2026-01-01"},
+    band(0, 5000, 20) | {"valid_from": "2026-01-01", "valid_to": "2100-01-01"},
+]
+
+
+def test_back_pay_follows_terms_recorded_after_the_close(spark, extracts):
+    history = [
+        terms(1, "2025-11", "2025-11-30 23:59:59", 1000),
+        terms(1, "2025-11", "2025-12-01", 2000),
+        terms(1, "2025-12", "2025-12-05", 1),
+        terms(1, "2025-12", "2025-12-05", 1000),
+        terms(1, "2025-12", "2026-01-09", 9000),
+        terms(1, "2026-01", "2026-02-01", 1000),
+        terms(2, "2026-01", "2026-01-02", 1000),
+        terms(2, "2026-01", "2026-02-02", 1000, insurer_id=9),
+        terms(3, "2026-01", "2026-01-02", 9000),
+    ]
+    data_dir = extracts(pay_terms=history, rate_history=PAST_BANDS, code_labels=CODES)
+    assert bag(queries.payroll_back_pay(spark, data_dir)) == [
+        (1, date(2025, 11, 1), 1100, 2200, 1100, 1100),
+        (1, date(2025, 12, 1), 1100, None, None, 1100),
+        (1, date(2026, 1, 1), 0, 1200, 1200, 2300),
+        (2, date(2026, 1, 1), 1200, 0, -1200, -1200),
+    ]
+    data_dir = extracts(pay_terms=history, rate_history=PAST_BANDS * 2, code_labels=CODES)
+    with pytest.raises(PySparkException, match="lies in several bands"):
+        queries.payroll_back_pay(spark, data_dir).collect()
+
+
+def test_a_change_in_pay_is_split_by_cause(spark, extracts):
+    history = [
+        terms(1, "2025-12", "2025-12-01", 1000, commission=0.1),
+        terms(1, "2026-01", "2026-01-01", 2000, commission=0.15, contract_type_id=2),
+        terms(2, "2025-12", "2025-12-01", 1000),
+        terms(2, "2026-01", "2026-02-01", 1000),
+        terms(3, "2026-01", "2026-01-31", 1000),
+        terms(4, "2025-12", "2025-12-01", 1000),
+        terms(4, "2026-01", "2026-01-01", 9000),
+    ]
+    codes = [*CODES, ("contract_type", 2, "Plazo fijo")]
+    data_dir = extracts(pay_terms=history, rate_history=PAST_BANDS, code_labels=codes)
+    assert bag(queries.payroll_month_changes(spark, data_dir)) == [
+        (1, "stayed", 1200, 62_700, 61_500, 1200, 200, 60_000, 100),
+        (2, "left", 1100, *[None] * 6),
+        (3, "joined", None, 1200, *[None] * 5),
+        (4, "stayed", 1100, *[None] * 6),
+    ]

@@ -1,13 +1,21 @@
 """Every named query with an exact result agrees with its SQL, on usual, awkward and no data."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhall.named_queries import named_queries
-from tests.support import LARGE_DATA_PLANS, assert_matches_sql, expected_sql_of, plan_of, settings
+from tests.support import (
+    LARGE_DATA_PLANS,
+    assert_matches_sql,
+    expected_sql_of,
+    plan_of,
+    settings,
+    standard_queries,
+)
 
-EXACT_QUERIES = [query for query in named_queries().values() if expected_sql_of(query)]
+EXACT_QUERIES = [query for query in standard_queries().values() if expected_sql_of(query)]
 SETTINGS_FOR = {"medium_data": {}, "awkward_data": LARGE_DATA_PLANS, "empty_data": {}}
 
 
@@ -46,3 +54,11 @@ def test_only_estimates_and_models_lack_sql():
     }
     unstated = {name for name, query in named_queries().items() if not expected_sql_of(query)}
     assert unstated == models | {f"approx_{name}" for name in estimates}
+
+
+def test_dated_queries_default_to_today_and_the_standard_pack_holds_them_all():
+    held = standard_queries()
+    for name, query in named_queries().items():
+        as_of = inspect.signature(query).parameters.get("as_of")
+        assert (as_of is None) == (held[name] is query)
+        assert as_of is None or as_of.default is None

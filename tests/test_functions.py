@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions import dates, formats
 from tallyhall.functions.arithmetic import exact, ratio, rounded_quotient
 from tallyhall.functions.cases import decode, grade
+from tallyhall.functions.periods import in_period
 from tallyhall.functions.text import join_text, title_case
 from tests.support import column, frame
 
@@ -116,8 +117,8 @@ def test_codes_and_floors_fall_back_on_their_default(check):
     check("x int", grade("x", {3: "mid", 6: "top"}, "low"), {2: "low", 3: "mid", 7: "top"})
 
 
-def test_periods_include_their_first_instant_and_exclude_the_next_period(check):
-    april = dates.in_month("x", dates.year_before(date(2026, 1, 1)), 4)
+def test_periods_include_their_first_instant_and_exclude_the_next_period(spark, check):
+    april = in_period(spark.range(0), "x", dates.year_before(date(2026, 1, 1)), 4)
     cases = {"2025-04-01": True, "2025-04-30 23:59:59.999999": True, "2025-05-01": False}
     check("x timestamp_ntz", april, cases | {"2024-04-15": False, None: None})
 

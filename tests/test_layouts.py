@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import date
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -11,17 +12,23 @@ from pyspark.sql import functions as F
 
 from tallyhall.consulting import copies as engagement_copies
 from tallyhall.consulting.expected_sql import REPORT_COMPANY_TIERS
+from tallyhall.consulting.fees import monthly_fees
+from tallyhall.consulting.raises import fee_snapshot, raised_salaries
 from tallyhall.consulting.tiers import publish_company_tiers
-from tallyhall.defaults import AS_OF
+from tallyhall.functions.periods import during
 from tallyhall.lending import copies as loan_copies
 from tallyhall.lending.expected_sql import REPORT_LATE_FINES
 from tallyhall.lending.fine_views import publish_late_fines
+from tallyhall.lending.stock import stock_control
+from tallyhall.plans.library_close import library_close
+from tallyhall.plans.payroll_close import payroll_close
 from tallyhall.sources import layouts
-from tallyhall.sources.extracts import read_table
-from tests.support import assert_matches_sql, bag, plan_of, settings
+from tallyhall.sources.extracts import read_table, read_tables
+from tallyhall.standard_pack import AS_OF
+from tests.support import assert_matches_sql, bag, plan_of, scanned
 
 STORES = {
-    "year": lambda w, rows, **kw: layouts.store_by_year(w, "copy", rows, "due_at", "year", **kw),
+    "year": lambda w, rows, **kw: layouts.store_by_year(w, "copy", rows, "due_at", **kw),
     "time": lambda w, rows, **kw: layouts.store_by_time(w, "copy", rows, ["due_at"], **kw),
     "key": lambda w, rows, **kw: layouts.store_by_key(w, "copy", rows, "book_id", **kw),
 }
@@ -33,10 +40,6 @@ def loans(spark, awkward_data):
     return read_table(spark, awkward_data, "loans")
 
 
-def partition_filters(result):
-    return "".join(line for line in plan_of(result).splitlines() if "PartitionFilters" in line)
-
-
 @each_layout
 def test_a_rerun_replaces_the_copy_and_a_failed_one_keeps_it(warehouse, loans, store):
     store(warehouse, loans.where("book_id = 3"))
@@ -66,12 +69,13 @@ def test_files_are_ordered_and_overlap_only_at_their_ends(warehouse, loans, larg
 
 
 def test_a_range_of_days_reaches_the_folders_and_the_row_groups(warehouse, loans):
-    STORES["time"](warehouse, loans)
+    copy = STORES["time"](warehouse, loans)
     first, last = date(2023, 12, 31), date(2024, 2, 29)
-    due = layouts.read_days(warehouse, "copy", first, last)
+    due = layouts.read_days(copy, "due_at", first, last)
+    months = ("=2023-12", "=2024-01", "=2024-02")
+    assert scanned(due, "copy").files == sum(m in path for m in months for path in copy.inputFiles())
     assert bag(due) == bag(loans.where(F.col("due_at").cast("date").between(first, last)))
-    assert "sort_month" in partition_filters(due)
-    assert "LessThanOrEqual(sort_day,2024-02-29)" in plan_of(due)
+    assert "LessThanOrEqual(due_at_day,2024-02-29)" in plan_of(due)
 
 
 def test_bucketed_copies_group_and_join_without_a_shuffle(
@@ -83,34 +87,69 @@ def test_bucketed_copies_group_and_join_without_a_shuffle(
     assert "Exchange" not in plan_of(by_book.join(titles, "book_id").groupBy("book_id").count())
 
 
-def test_a_hot_bucket_is_written_and_totalled_in_pieces(spark, warehouse):
-    def copy_with_hot_share(percent):
-        rows = spark.range(80_000, numPartitions=16).selectExpr(
-            f"if(id % 100 < {percent}, 5, id) AS key", "xxhash64(id) AS payload"
-        )
-        with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-            stored = layouts.store_by_key(warehouse, "copy", rows, "key", buckets=16)
-        totals = layouts.read_for_totals(warehouse, "copy", max_task_bytes=1).groupBy("key").count()
-        return stored, totals
-
-    stored, totals = copy_with_hot_share(70)
-    assert stored.where("key = 5").select(F.input_file_name()).distinct().count() > 1
-    assert "Bucketed: true" not in plan_of(totals)
-    assert bag(totals.where("key = 5")) == [(5, 56_000)]
-    assert "Exchange" not in plan_of(copy_with_hot_share(0)[1])
-
-
-def test_the_tier_view_reads_one_year_of_a_copy_split_by_year(warehouse, awkward_data):
-    warehouse.attach(awkward_data, "companies", "engagements")
-    engagement_copies.store_by_year(warehouse, warehouse.read("engagements"))
-    view = publish_company_tiers(warehouse, AS_OF, engagements=engagement_copies.BY_YEAR)
-    assert "end_year" in partition_filters(view)
-    assert_matches_sql(view, REPORT_COMPANY_TIERS, awkward_data)
-
-
-def test_the_fines_view_reads_one_year_of_a_copy_in_due_order(warehouse, awkward_data, loans):
-    warehouse.attach(awkward_data, "students", "books", "code_labels", "rate_rules")
-    loan_copies.store_by_due_date(warehouse, loans)
-    view = publish_late_fines(warehouse, AS_OF, loans=loan_copies.BY_DUE_DATE)
-    assert "sort_month" in partition_filters(view)
-    assert_matches_sql(view, REPORT_LATE_FINES, awkward_data)
+def test_a_hot_key_is_spread_over_tasks_and_the_others_stay_put(spark, warehouse, large_data_plans):
+    rows = spark.range(80_000, numPartitions=16).selectExpr(
+        "CASE WHEN id % 100 < 30 THEN 5 WHEN id % 100 > 30 THEN id END AS key", "id AS payload"
+    )
+    names = layouts.store_by_key(warehouse, "names", spark.range(500).toDF("key"), "key", 16)
+    assert layouts.store_by_key(warehouse, "copy", rows, "key", buckets=16).count() == 80_000
+    copy = layouts.open_by_key(warehouse, "copy")
+
+    assert "Exchange" not in plan_of(copy.ordinary.join(names, "key").groupBy("key").count())
+    assert scanned(copy.ordinary, "copy").rows == 55_200
+    per_task = copy.hot.groupBy(F.spark_partition_id()).count()
+    assert max(bag(per_task, "count")) < (24_800 / 3,)
+    totals = copy.per_key(lambda part: part.groupBy("key").count())
+    assert bag(totals) == bag(rows.groupBy("key").count())
+    for how in ("inner", "left"):
+        assert bag(copy.join(names, how)) == bag(rows.join(names, "key", how))
+
+
+@pytest.mark.parametrize(
+    "close, view, sql, copy, year",
+    [
+        (payroll_close, "company_tiers", REPORT_COMPANY_TIERS, engagement_copies.BY_YEAR, "=2025"),
+        (library_close, "late_fines", REPORT_LATE_FINES, loan_copies.BY_DUE_DATE, "=2024"),
+    ],
+    ids=["tiers", "fines"],
+)
+def test_the_view_of_a_close_reads_one_year(warehouse, awkward_data, close, view, sql, copy, year):
+    close(warehouse, awkward_data, AS_OF)
+    stored = warehouse.read(copy).inputFiles()
+    assert 0 < scanned(warehouse.read(view), copy).files == sum(year in path for path in stored)
+    assert_matches_sql(warehouse.read(view), sql, awkward_data)
+
+
+@pytest.mark.parametrize("layout", ["year", "time"])
+def test_period_reports_open_no_file_of_other_years(spark, warehouse, awkward_data, loans, layout):
+    def one_sound_year(rows, time, year):
+        if layout == "year":
+            copy = layouts.store_by_year(warehouse, f"by_{time}", rows, time)
+        else:
+            copy = layouts.store_by_time(warehouse, f"by_{time}", rows, [time])
+        # The other years' files are corrupted on purpose, so that opening one fails the test.
+        for uri in copy.inputFiles():
+            if f"={year}" not in uri:
+                Path(unquote(urlparse(uri).path)).write_text("not Parquet")
+        return copy
+
+    names = ("professionals", "engagements", "code_labels", "books", "book_copies")
+    staff, work, codes, books, copies = read_tables(spark, awkward_data, *names)
+    arranged = one_sound_year(work, "ended_at", 2025), one_sound_year(loans, "started_at", 2024)
+    for report in (
+        lambda work, _: monthly_fees(staff, work, codes, AS_OF),
+        lambda work, _: fee_snapshot(staff, work, AS_OF),
+        lambda work, _: raised_salaries(staff, work, AS_OF),
+        lambda work, _: during(work, "ended_at", 2025, 12).select("engagement_id"),
+        lambda _, loans: stock_control(books, copies, loans, AS_OF),
+    ):
+        assert bag(report(*arranged)) == bag(report(work, loans)) != []
+
+
+def test_a_reader_s_filter_reaches_the_scans_beneath_the_views(warehouse, small_data):
+    tables = ("loans", "students", "books", "companies", "engagements", "code_labels", "rate_rules")
+    warehouse.attach(small_data, *tables)
+    one_loan = publish_late_fines(warehouse, AS_OF).where("loan_id = 77")
+    assert "EqualTo(loan_id,77)" in plan_of(one_loan)
+    one_company = publish_company_tiers(warehouse, AS_OF).where("company_tax_id = 77")
+    assert "EqualTo(company_tax_id,77)" in plan_of(one_company)

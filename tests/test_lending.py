@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from tallyhall import standard_pack
 from tallyhall.lending import loans, queries
 from tallyhall.lending.expected_sql import MERGE_LOAN_VERSIONS
 from tallyhall.quality import loan_faults
 from tallyhall.quality.queries import validate_loans, validate_tax_ids
+from tallyhall.recipes.printing import display_titles
 from tallyhall.sources.extracts import read_table
 from tallyhall.sources.table import TableExistsError
 from tests.support import assert_matches_sql, bag, column, rows_of
@@ -46,12 +48,12 @@ def test_stock_counts_all_loans_of_the_books_that_the_clerks_lent(spark, extract
         loans=[lent(10, 180), lent(20, 999), lent(30, 150), lent(30, 999)]
         + [lent(30, 150, started_at="2025-01-01")],
     )
-    assert bag(queries.report_stock_control(spark, data_dir, warehouse=warehouse)) == [
+    assert bag(standard_pack.report_stock_control(spark, data_dir, warehouse=warehouse)) == [
         (1, 10, None, 0, 1, -1, "%", "N"),
         (2, 30, None, 5, 2, 3, "40%", "S"),
     ]
     with pytest.raises(TableExistsError):
-        queries.report_stock_control(spark, data_dir, warehouse=warehouse)
+        standard_pack.report_stock_control(spark, data_dir, warehouse=warehouse)
 
 
 @pytest.mark.parametrize("step", [10, -10])
@@ -90,12 +92,12 @@ def test_the_fines_view_follows_the_clock_without_a_date(spark, fines_for):
 
 def test_the_reconciliation_accounts_for_every_row_of_the_fines_view(spark, awkward_data):
     listed = queries.reconcile_late_fines(spark, awkward_data).where("due_year = 2024")
-    view = queries.report_late_fines(spark, awkward_data)
+    view = standard_pack.report_late_fines(spark, awkward_data)
     assert sum(column(listed, "listed_rows")) == view.count()
 
 
 def test_late_returns_are_delivered_in_rank_order(spark, small_data, large_data_plans):
-    positions = column(queries.sort_late_returns(spark, small_data), "sort_position")
+    positions = column(standard_pack.sort_late_returns(spark, small_data), "sort_position")
     assert positions[0] == 1 and positions == sorted(positions)
 
 
@@ -112,7 +114,7 @@ def test_a_copy_handed_straight_on_counts_once_but_continues_a_spell(spark, extr
     data_dir = extracts(books=[{}], loans=chain)
     start, as_of = datetime(2026, 6, 1), datetime(2026, 6, 15)
     assert rows_of(queries.peak_concurrent_loans(spark, data_dir)) == [(1, 1, start, 0, 1)]
-    spells = queries.continuous_holding_spells(spark, data_dir)
+    spells = standard_pack.continuous_holding_spells(spark, data_dir)
     assert rows_of(spells) == [(1, 1, start, as_of, 2, 14)]
 
 
@@ -139,3 +141,96 @@ def test_check_digits_ignore_case_and_outer_spaces(spark, extracts):
         ("1", "missing"),
         (None, "out_of_range"),
     ]
+
+
+def test_a_one_row_extract_rewrites_one_range_of_the_loans(spark, large_data, warehouse):
+    before = set(queries.merge_loan_versions(spark, large_data, warehouse).inputFiles())
+    table = loans.open_current_loans(warehouse)
+    loans.merge_extract(table, read_table(spark, large_data, "loans").orderBy("loan_id").limit(1))
+    assert len(before) > 10 and len(before - set(table.read().inputFiles())) == 1
+
+
+def test_a_book_is_idle_only_if_no_loan_overlaps_the_period(spark, extracts):
+    history = [
+        period("2022-01-01", None, book_id=1),
+        period("2022-01-01", "2025-06-15", book_id=2),
+        period("2022-01-01", None, book_id=3, loan_id=9, recorded_at="2022-01-01"),
+        period("2022-01-01", "2022-02-01", book_id=3, loan_id=9),
+        period("2026-01-01", "2026-01-02", book_id=4),
+    ]
+    shelved = [{"book_id": book} for book in (1, 2, 3, 3, 4)]
+    data_dir = extracts(books=[{"price": 10}] * 5, book_copies=shelved, loans=history)
+    long_back = (3, None, 2, datetime(2022, 1, 1), 20)
+    assert bag(standard_pack.idle_books(spark, data_dir)) == [long_back]
+    earlier = queries.idle_books(spark, data_dir, date(2024, 6, 15))
+    assert bag(earlier) == [long_back, (4, None, 1, None, 10)]
+
+
+def test_an_accent_typed_apart_does_not_start_a_word_of_a_title(spark, extracts):
+    data_dir = extracts(books=[{"title": "la cancio\u0301n «a\u0301gil»"}])
+    assert column(display_titles(spark, data_dir), "title") == ["La Cancio\u0301n «A\u0301gil»"]
+
+
+def test_a_statement_bills_each_loan_once_at_the_best_discount(spark, extracts):
+    late = period(None, "2025-01-01", due_at="2024-12-31")
+    data_dir = extracts(
+        books=[{"price": 1050}, {}],
+        students=[{"program_id": 1}],
+        rate_rules=[(n, "fine_discount", 1, None, None, pct) for n, pct in enumerate([5, 10, None])],
+        loans=[late | {"loan_id": 1}] * 2 + [late, late | {"book_id": 2}, late | {"book_id": 9}],
+    )
+    assert rows_of(queries.student_fine_statements(spark, data_dir)) == [(1, 2024, 3, 1, 64, 56)]
+
+
+def test_overdue_loans_accrue_and_age_with_inclusive_limits(spark, extracts):
+    open_loans = [
+        period(None, None, due_at="2026-05-16"),
+        period(None, None, due_at="2026-05-15 12:00"),
+        period(None, None, due_at="2025-06-14", book_id=9, student_id=9),
+        period(None, None, due_at="2026-06-15"),
+        period(None, None, due_at="2026-01-01"),
+        period(None, "2026-02-01", due_at="2026-01-01", loan_id=5),
+    ]
+    data_dir = extracts(
+        books=[{"price": 100}],
+        students=[{"program_id": 1}],
+        code_labels=[("program", 1, "Arte")],
+        loans=open_loans,
+    )
+    accruals = standard_pack.overdue_loan_accruals(spark, data_dir)
+    figures = bag(accruals, "loan_id", "days_overdue", "accrued_fine")
+    assert figures == [(1, 30, 90), (2, 30.5, 92), (3, 366, None)]
+    assert bag(standard_pack.overdue_aging_by_program(spark, data_dir)) == [
+        (None, None, "over 365", 1, 1, None),
+        (1, "Arte", "up to 30", 1, 0, 90),
+        (1, "Arte", "up to 90", 1, 0, 92),
+    ]
+    coarse = standard_pack.overdue_aging_by_program(spark, data_dir, age_limits=[31])
+    assert bag(coarse, "age_band", "loan_count") == [("over 31", 1), ("up to 31", 2)]
+
+
+def test_the_late_share_is_of_the_returned_loans(spark, extracts):
+    returns = ["2025-01-31", "2025-02-01", "2025-02-02", "2025-01-02", None]
+    history = [period(None, returned_at, due_at="2025-01-31") for returned_at in returns]
+    data_dir = extracts(
+        students=[{"program_id": 7}], loans=[*history, period(None, None, due_at="2025-02-01")]
+    )
+    assert bag(queries.program_late_return_trend(spark, data_dir)) == [
+        (7, date(2025, 1, 1), 5, 4, 2, 0.5, 1.5),
+        (7, date(2025, 2, 1), 1, 0, 0, None, None),
+    ]
+
+
+def test_a_fine_is_restated_at_the_discount_of_its_return(spark, extracts):
+    versions = [(50, "2024-01-01", "2024-03-03"), (10, "2024-01-01", "2024-03-04")]
+    data_dir = extracts(
+        books=[{"price": 1000}],
+        students=[{"program_id": 1}],
+        rate_rules=[(1, "fine_discount", 1, None, None, 10)],
+        rate_history=[(n, "fine_discount", 1, None, None, *row) for n, row in enumerate(versions)],
+        loans=[period(None, f"2024-03-0{day}", due_at="2024-03-01") for day in (2, 3, 4)],
+    )
+    assert bag(queries.restate_late_fines(spark, data_dir)) == [
+        (1, 1, 1, datetime(2024, 3, 2), 10, 50, 27, 15, -12),
+        (3, 1, 1, datetime(2024, 3, 4), 10, 0, 81, 90, 9),
+    ]

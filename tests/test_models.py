@@ -11,6 +11,7 @@ from tallyhall.lending import queries as lending
 from tallyhall.quality.queries import audit_property_listings
 from tallyhall.rentals import queries as rentals
 from tallyhall.sources.schemas import SCHEMAS
+from tallyhall.standard_pack import segment_companies
 from tests.awkward import awkward_tables
 from tests.support import bag, column, duck, rows_of
 
@@ -98,7 +99,7 @@ def test_forecasts_beat_a_twelfth_of_last_year(spark, data_dir):
 
 
 def test_segments_are_compact_and_ordered_by_frequency(spark, data_dir):
-    rows = np.array(rows_of(consulting.segment_companies(spark, data_dir)))
+    rows = np.array(rows_of(segment_companies(spark, data_dir)))
     logs, segment = np.log1p(rows[:, 1:4]), rows[:, 4].astype(int) - 1
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(segment) == set(range(5))
@@ -147,7 +148,7 @@ def test_segments_are_compact_and_ordered_by_frequency(spark, data_dir):
                JOIN started USING (program_id) GROUP BY program_id, ahead""",
         ),
         (
-            consulting.segment_companies,
+            segment_companies,
             "segment",
             (0, 6),
             """SELECT company_id, count(*), coalesce(avg(fee) FILTER (fee > 0), 0),
@@ -246,7 +247,7 @@ def test_held_out_rows_teach_nothing(spark, extracts, query, outputs, table, is_
 
 def test_identical_companies_share_one_segment(spark, extracts):
     work = [{"company_id": company, "ended_at": "2025-01-01"} for company in (1, 2, 3)]
-    segments = consulting.segment_companies(spark, extracts(companies=[{}] * 3, engagements=work))
+    segments = segment_companies(spark, extracts(companies=[{}] * 3, engagements=work))
     assert rows_of(segments.agg(F.count("*"), F.max("segment"))) == [(3, 1)]
 
 

@@ -1,19 +1,35 @@
 """The periodic runs give the same outputs however often they are stopped and resumed."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tallyhall.defaults import AS_OF
+from tallyhall import standard_pack
+from tallyhall.consulting.expected_sql import REPORT_COMPANY_TIERS
+from tallyhall.lending.expected_sql import REPORT_LATE_FINES
 from tallyhall.plans import expected_sql
-from tallyhall.plans.fee_review import fee_review
+from tallyhall.plans.fee_review import fee_review, successive_reviews
 from tallyhall.plans.library_close import library_close
 from tallyhall.plans.payroll_close import payroll_close
 from tallyhall.plans.real_estate import real_estate_reports
+from tallyhall.plans.report_files import current_export
 from tallyhall.plans.run import MONTHLY, Run
+from tallyhall.plans.served_views import ServedViews
+from tallyhall.rentals.queries import report_client_income
 from tallyhall.sources.commits import CommitLog
+from tallyhall.sources.extracts import read_table
 from tallyhall.sources.warehouse import Warehouse
-from tests.support import Crash, assert_matches_sql, crash_after_each_commit, rows_of
+from tallyhall.standard_pack import AS_OF
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    bag,
+    crash_after_each_commit,
+    rows_of,
+    scanned,
+)
 
 
 @pytest.mark.parametrize(
@@ -65,3 +81,63 @@ def test_the_stored_client_report_has_its_printed_headings(warehouse, small_data
     counts = real_estate_reports(warehouse, small_data, 0, 10**7, min_avg_salary=10**9)
     assert dict(rows_of(counts))["branch_salaries"] == 0
     assert warehouse.read("client_income").select("`Dirección Cliente`").count() > 0
+
+
+def test_successive_reviews_compound_and_admit_newcomers(spark, warehouse, extracts):
+    work = [
+        {"professional_id": who, "fee": 1, "ended_at": f"{year}-03-01"}
+        for who in (1, 2)
+        for year in (2024, 2025)
+    ]
+    first, second = date(2025, 6, 15), date(2026, 6, 15)
+    fee_review(warehouse, extracts(professionals=[{"salary": 1000}], engagements=work), first)
+    data_dir = extracts(professionals=[{"salary": 1000}, {"salary": 500}], engagements=work)
+    raised = fee_review(warehouse, data_dir, second)
+    assert bag(raised, "salary_before", "salary_after") == [(500, 550), (1100, 1210)]
+    assert bag(successive_reviews(warehouse, data_dir, [second, first])) == [
+        (2025, 1, 1, 1000, 1100, 1210, None),
+        (2026, 1, 1, 1100, 1210, 1210, None),
+        (2026, 2, 1, 500, 550, 550, None),
+    ]
+    snapshot = standard_pack.report_fee_snapshot(spark, data_dir, warehouse=warehouse)
+    assert bag(snapshot, "salary") == [(550,), (1210,)]
+
+
+def test_served_views_follow_batches_and_read_only_their_year(spark, warehouse, awkward_data):
+    views = ServedViews(warehouse, awkward_data, AS_OF)
+    sources = {name: read_table(spark, awkward_data, name) for name in views.copies}
+    assert warehouse.read("late_fines").count() == 0
+    for part in (1, 0, 1):
+        wanted = f"pmod(hash(recorded_at), 2) = {part}"
+        views.add(f"part {part}", **{name: rows.where(wanted) for name, rows in sources.items()})
+    for view, sql, source, year in [
+        ("late_fines", REPORT_LATE_FINES, "loans", "=2024"),
+        ("company_tiers", REPORT_COMPANY_TIERS, "engagements", "=2025"),
+    ]:
+        copy = views.copies[source].read()
+        assert bag(copy) == bag(sources[source])
+        assert_matches_sql(warehouse.read(view), sql, awkward_data)
+        of_year = sum(year in path for path in copy.inputFiles())
+        assert 0 < scanned(warehouse.read(view), f"served_{source}").files == of_year
+
+
+def test_exported_files_hold_every_value_in_order(spark, awkward_data, tmp_path, large_data_plans):
+    def records(report):
+        folder = Path(current_export(spark, str(tmp_path)), report)
+        for path in sorted(folder.glob("*.csv")):
+            with path.open(newline="", encoding="utf-8") as lines:
+                yield from list(csv.reader(lines, delimiter=";", quoting=csv.QUOTE_NOTNULL))[1:]
+
+    def as_text(result):
+        return [[None if value is None else str(value) for value in row] for row in rows_of(result)]
+
+    standard_pack.export_report_files(spark, awkward_data, folder=str(tmp_path), max_income=10**7)
+    summary = standard_pack.export_report_files(spark, awkward_data, folder=str(tmp_path))
+    assert_matches_sql(summary, expected_sql.EXPORT_REPORT_FILES, awkward_data)
+    stock = standard_pack.report_stock_control(spark, awkward_data).orderBy("control_id")
+    assert list(records("report_stock_control")) == as_text(stock)
+    assert list(records("report_client_income")) == as_text(report_client_income(spark, awkward_data))
+    listing = standard_pack.list_pay_statements(spark, awkward_data).select("full_name", "total_pay")
+    assert [[row[1], row[-1]] for row in records("report_payroll")] == as_text(listing)
+    fines = standard_pack.report_late_fines(spark, awkward_data).select("loan_id")
+    assert [row[:1] for row in records("report_late_fines")] == as_text(fines)

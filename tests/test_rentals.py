@@ -93,3 +93,14 @@ def test_a_budget_reaches_a_rent_only_to_the_cent(spark, extracts):
     )
     answers = bag(queries.affordable_property_counts(spark, data_dir).drop("income"))
     assert answers == [(1, 0, None, None), (2, 1, None, None), (3, 3, 3, Decimal(50))]
+
+
+def test_a_property_is_placed_by_its_rounded_rent_per_square_metre(spark, extracts):
+    listings = [("A", "4999995", 1000), ("A", 5000, 1), ("A", 20000, 1), (None, 1, 2), ("A", 9, 0)]
+    data_dir = extracts(rental_properties=[(n, *row) for n, row in enumerate(listings, start=1)])
+    assert bag(queries.property_price_position(spark, data_dir)) == [
+        (1, "A", 5000, "Medio", 10_000, 0),
+        (2, "A", 5000, "Medio", 10_000, 0),
+        (3, "A", 20_000, "Alto", 10_000, 2 / 3),
+        (4, None, 0.5, "Económico", 0.5, 0),
+    ]

@@ -1,5 +1,6 @@
 """Extracts, stored tables, views, aliases and text exports."""
 
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,12 +11,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhall.operators.merging import upsert
 from tallyhall.rentals.clients import load_export
 from tallyhall.sources.commits import ConcurrentCommitError
 from tallyhall.sources.delimited import read_delimited, write_delimited
 from tallyhall.sources.extracts import MissingColumnsError, read_stream, read_table
+from tallyhall.sources.partitioning import KeyRanges
 from tallyhall.sources.scratch import materialize, shared_folder
-from tallyhall.sources.table import TableExistsError, TableNotFoundError
+from tallyhall.sources.table import (
+    ForeignCheckpointError,
+    StreamBatch,
+    TableExistsError,
+    TableNotFoundError,
+)
 from tallyhall.sources.warehouse import Warehouse
 from tests.support import bag, frame
 
@@ -107,6 +115,49 @@ def test_a_writer_that_was_overtaken_commits_nothing(spark, warehouse, table):
     assert table.read().count() == 4
 
 
+def test_a_table_takes_only_the_next_batches_of_its_own_stream(spark, warehouse):
+    table, rows = warehouse.table("landed").ensure(SCHEMA), frame(spark, SCHEMA, [(1, "a")])
+    for number in (0, 0, 1, 5, 5):
+        table.append(rows, label=StreamBatch("ours", number))
+    for stranger in (StreamBatch("ours", 1), StreamBatch("theirs", 5), StreamBatch("theirs", 6)):
+        with pytest.raises(ForeignCheckpointError):
+            table.append(rows, label=stranger)
+    assert table.read().count() == 3
+
+
+def test_appends_gather_a_crowded_partition(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyhall.sources.table.MAX_FOLDERS", 3)
+    for number in range(10, 15):
+        table.append(frame(spark, SCHEMA, [(number, "a")]))
+        assert len(table.read(["a"]).inputFiles()) <= 3
+    assert bag(table.read(), "id") == [(n,) for n in (1, 2, 3, *range(10, 15))]
+
+
+def test_only_own_superseded_folders_are_released_and_only_in_time(warehouse, table):
+    def stored_files():
+        return len(list(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")))
+
+    reopened = warehouse.table("items", partition_by="part")
+    for _ in range(3):
+        reopened.rewrite(lambda stored: stored, partitions=["a"])
+    reopened.release(timedelta(hours=1))
+    assert stored_files() == 6
+    reopened.release(timedelta(0))
+    assert stored_files() == 4
+    assert bag(warehouse.read("items")) == [(1, "a"), (2, "b"), (3, None)]
+
+
+def test_key_ranges_split_as_the_table_grows(spark, warehouse):
+    keys, counts = [None, -(2**63), 2**63 - 1], []
+    for more in (range(5), range(0, 3000, 3), range(10**12, 10**12 + 20_000), [7]):
+        table = warehouse.table("ranged", KeyRanges("id")).ensure("id bigint")
+        table.merge(frame(spark, "id bigint", [(key,) for key in (*keys[:3], *more)]), upsert("id"))
+        keys += more
+        assert bag(table.read()) == bag(frame(spark, "id bigint", [(key,) for key in set(keys)]))
+        counts.append(len(table.partitions()))
+    assert counts[0] == 1 and counts[0] < counts[1] < counts[2] == counts[3] < 40
+
+
 def test_tables_outlive_the_catalog(spark, warehouse, table):
     spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
     reopened = Warehouse(spark, warehouse.root)
@@ -162,6 +213,14 @@ def test_an_export_with_other_headings_is_refused(spark, tmp_path):
         read_delimited(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()
 
 
+def test_an_export_with_other_line_ends_loads(warehouse, tmp_path):
+    lines = ["tax_id;check_digit;first_name;surname1;surname2;address;income;mobile", "1;K;;;;;;5"]
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "clients.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    records = load_export(warehouse, str(tmp_path / "export"), line_end="\r\n")
+    assert bag(records, "tax_id", "mobile", "status") == [(1, 5, "loaded")]
+
+
 def test_misfit_records_are_quarantined_with_their_text(warehouse, tmp_path):
     # Made-up clients, three of them deliberately damaged.
     lines = [

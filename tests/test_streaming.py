@@ -1,5 +1,6 @@
 """A stream's final table depends on neither the batches, nor their order, nor on crashes."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhall.sources.commits import CommitLog
+from tallyhall.sources.extracts import table_path
 from tallyhall.sources.schemas import SCHEMAS
 from tallyhall.streaming import expected_sql
 from tallyhall.streaming.engagements import CompanyOffers, DualSector, MonthlyFees
@@ -67,6 +69,36 @@ def test_shuffled_batches_with_a_crash_after_every_commit(warehouse, tmp_path, m
     assert_matches_sql(warehouse.read(stream.name), EXPECTED[stream], inbox.data_dir)
 
 
+@pytest.mark.parametrize("stream", [LoanIngest, StockLevels], ids=lambda stream: stream.name)
+def test_a_stream_that_lost_its_checkpoint_stops_and_changes_nothing(warehouse, tmp_path, stream):
+    inbox = Inbox(tmp_path, "loans", books=[{}])
+    inbox.deliver([{"book_id": 1}])
+    stored = bag(stream(warehouse, inbox.data_dir).catch_up())
+    shutil.rmtree(warehouse.path(stream.name, "checkpoint").removeprefix("file:"))
+    inbox.deliver([{"loan_id": 2, "book_id": 1}])
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpointError"):
+        stream(warehouse, inbox.data_dir).catch_up()
+    assert bag(warehouse.read(stream.name)) == stored
+
+
+@pytest.mark.parametrize(
+    "stream", [LoanIngest, StockLevels, DeskVisits, DualSector], ids=lambda stream: stream.name
+)
+def test_a_one_row_batch_leaves_most_files_alone(warehouse, tmp_path, large_data, stream):
+    inbox = Inbox(tmp_path, stream.source)
+    for name in SCHEMAS:
+        folder = Path(table_path(inbox.data_dir, name)) if name == stream.source else inbox.data_dir
+        shutil.copyfile(table_path(large_data, name), table_path(folder, name))
+    before = set(stream(warehouse, inbox.data_dir).catch_up().inputFiles())
+    written = len(list(tmp_path.rglob("part-*.parquet")))
+
+    (row,) = pq.read_table(table_path(large_data, stream.source)).drop_null()[:1].to_pylist()
+    inbox.deliver([row | {SCHEMAS[stream.source].names[0]: -1}])
+    after = set(stream(warehouse, inbox.data_dir).catch_up().inputFiles())
+    assert len(before) >= 4 and len(before - after) <= 1
+    assert len(list(tmp_path.rglob("part-*.parquet"))) <= written + 3
+
+
 def test_a_late_row_joins_two_visits_across_a_month_end(warehouse, tmp_path):
     times = [datetime(2025, 1, 31, 23, 30), datetime(2025, 2, 1), datetime(2025, 2, 1, 0, 30)]
     inbox = Inbox(tmp_path, "loans")
