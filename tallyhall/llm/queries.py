@@ -13,7 +13,7 @@ from tallyhall.llm.secret_scan import LEARNED, PATTERNS, scan_secrets
 from tallyhall.llm.token_files import read_documents, write_token_files
 from tallyhall.llm.tokens import ID_TYPE, Encoder
 from tallyhall.llm.top_k import quantize, top_k_search
-from tallyhall.llm.url_filter import UrlRule, filter_urls
+from tallyhall.llm.url_filter import UrlModel, UrlRule, filter_urls, label_by_host_words
 from tallyhall.sources import files
 from tallyhall.sources.extracts import table_path
 from tallyhall.sources.scratch import shared_folder
@@ -56,8 +56,9 @@ def packed_pieces(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by rule or by trees trained on the ruled URLs."""
-    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed: by rule, or by trees that learn from the spam hosts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, UrlModel.fit(label_by_host_words(pages)))
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

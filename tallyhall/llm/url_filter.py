@@ -5,7 +5,7 @@ Features and scoring run in the JVM, and only the URLs of a page table are read.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -17,6 +17,11 @@ from tallyhall.llm.texts import let, or_empty, url_host, url_path
 from tallyhall.operators.lookups import lookup
 from tallyhall.sources.scratch import cached, materialize
 
+# Words that give away a spam, gambling or adult host.
+SPAM_HOST_WORDS = (
+    "ads adult bet bets betting casino escort gambling payday pills poker porn spam viagra warez xxx"
+).split()
+
 # Each kind of suffix: the part of the URL that it ends, and its pattern.
 _SUFFIXES = {
     "top_level": ("host", r"(?:^|\.)([^.]*)\z"),
@@ -51,27 +56,36 @@ class UrlModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_examples: int = 20_000, n_trees: int = 12, depth: int = 4
+        cls, labelled: DataFrame, max_per_label: int = 10_000, n_trees: int = 12, depth: int = 4
     ) -> "UrlModel":
         """Learn from ``url`` and a boolean ``blocked``; rows without a label are ignored.
 
-        Suffix statistics count all labelled rows. The trees are fitted on at most
-        ``max_examples`` distinct ones, chosen by hash.
+        Suffix statistics count all labelled URLs. The trees are fitted on at most
+        ``max_per_label`` of each label, chosen by hash and weighted to stand for the rest.
         """
         known = _with_parts(labelled.select("url", "blocked").dropna(subset="blocked").distinct())
         known = materialize(known)
-        total, blocked = known.agg(F.count("*"), F.count_if("blocked")).first()
-        share = blocked / max(total, 1)
+        counts = dict(known.groupBy("blocked").count().collect())
+        share = counts.get(True, 0) / max(sum(counts.values()), 1)
         untrained = cls(None, materialize(_count_suffixes(known)), share)
-        if blocked in (0, total):
+        if len(counts) < 2:
             return untrained
-        draw = F.pmod(F.xxhash64("url", "blocked"), F.lit(total))
-        order = [draw, "url", "blocked"]
-        examples = untrained._with_features(known.where(draw < max_examples))
-        examples = examples.orderBy(*order).limit(max_examples)
-        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-        with cached(examples.select("features", F.col("blocked").cast("int").alias("label"))) as rows:
-            return cls(learner.setMinInstancesPerNode(3).fit(rows), untrained.suffix_counts, share)
+
+        def sample(label: bool) -> DataFrame:
+            draw = F.pmod(F.xxhash64("url", "blocked"), F.lit(counts[label]))
+            drawn = known.where((F.col("blocked") == label) & (draw < max_per_label))
+            weight = F.lit(max(counts[label] / max_per_label, 1.0))
+            return drawn.orderBy(draw, "url").limit(max_per_label).withColumn("weight", weight)
+
+        examples = untrained._with_features(sample(False).union(sample(True)))
+        # The sample is put in one fixed order, so that the same URLs always give the same trees.
+        in_order = examples.repartition(1).sortWithinPartitions("url", "blocked")
+        label = F.col("blocked").cast("int").alias("label")
+        learner = GBTClassifier(
+            weightCol="weight", maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0
+        )
+        with cached(in_order.select("features", "weight", label)) as rows:
+            return replace(untrained, trees=learner.fit(rows))
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_score``, from 0 to 1, to rows with ``url``, ``host`` and ``path``."""
@@ -95,24 +109,27 @@ class UrlModel:
         return joined.withColumn("features", array_to_vector(vector))
 
 
+def label_by_host_words(urls: DataFrame, words: Sequence[str] = SPAM_HOST_WORDS) -> DataFrame:
+    """Labels for a crawl that has none: ``blocked`` where a word of the host is on the list.
+
+    The trees never see the words, so what they learn carries over to hosts spelled otherwise.
+    """
+    host_words = F.split(url_host("url"), "[^a-z]+")
+    return urls.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
+
+
 def filter_urls(
-    pages: DataFrame,
-    rules: Sequence[UrlRule],
-    model: UrlModel | None = None,
-    threshold: float = 0.5,
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """Judge every ``url``: page_id, host, path, rule, verdict and the model's block_score.
 
-    The longest rule that fits decides, and of equally long ones the first. Without a ``model``,
-    one is trained on the URLs that the rules label.
+    The longest rule that fits decides, and of equally long ones the first.
 
     A null URL, or one without ``://``, has an empty host and path and is left to the model. Each
     row gets a result, also with a null or repeated id. Other columns are ignored, and an empty
     table gives an empty result.
     """
     ruled = _with_parts(pages.select("page_id", "url")).withColumn("fit", _longest_fit(rules))
-    if model is None:
-        model = UrlModel.fit(ruled.withColumn("blocked", F.col("fit.verdict") == "block"))
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", learned).alias("verdict")
     return model.score(ruled).select("page_id", "host", "path", "fit.rule", verdict, "block_score")

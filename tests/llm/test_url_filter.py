@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.llm import queries
-from tallyhall.llm.url_filter import UrlModel, entropy, filter_urls
+from tallyhall.llm.url_filter import UrlModel, entropy, filter_urls, label_by_host_words
 from tests.llm.corpus import prose
 from tests.support import bag, column, frame, rows_of
 
@@ -44,7 +44,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         (None, "", "", None),
     ]
     pages = frame(spark, PAGES, [(number, case[0], "extra") for number, case in enumerate(cases)] * 2)
-    judged = bag(filter_urls(pages, queries.URL_RULES))
+    judged = bag(filter_urls(pages, queries.URL_RULES, UrlModel.fit(label_by_host_words(pages))))
     assert len(judged) == 2 * len(cases)
     for number, *found in judged:
         _, *expected = cases[number]
@@ -60,19 +60,30 @@ def test_entropy_in_bits(spark):
 
 def test_trees_judge_held_out_urls(spark):
     labelled = frame(spark, "url string, blocked boolean", [*made_up_urls(1, 600), (None, None)])
-    model = UrlModel.fit(labelled, max_examples=300, n_trees=4)
+    model = UrlModel.fit(labelled, max_per_label=150, n_trees=4)
     held_out = list(made_up_urls(2, 200))
     pages = frame(spark, PAGES, [(number, url, None) for number, (url, _) in enumerate(held_out)])
     verdicts = rows_of(filter_urls(pages, [], model), "page_id", "verdict")
     assert sum((verdict == "block") == held_out[number][1] for number, verdict in verdicts) >= 196
 
 
-@pytest.mark.parametrize("rows", [[], [(None, "http://a.org/", None)]], ids=["empty", "unlabelled"])
-def test_without_labels_urls_are_allowed(spark, rows):
+@pytest.mark.parametrize("rows", [[], [(None, "http://a.org/", None)]], ids=["empty", "harmless"])
+def test_without_blocked_labels_urls_are_allowed(spark, rows):
     judged = filter_urls(frame(spark, PAGES, rows), queries.URL_RULES)
     assert column(judged, "verdict") == ["allow"] * len(rows)
 
 
+def test_a_spam_host_that_training_never_saw_is_blocked(spark, large_data):
+    pages = queries.read_corpus_table(spark, large_data, "pages")
+    is_held_out = F.col("url").rlike("cheap-pills|therou|ththan")
+    model = UrlModel.fit(label_by_host_words(pages.where(~is_held_out)), n_trees=4)
+    verdicts = rows_of(filter_urls(pages.where(is_held_out), [], model), "host", "verdict")
+    assert {("pills" in host, verdict) for host, verdict in verdicts} == {
+        (True, "block"),
+        (False, "allow"),
+    }
+
+
 def test_every_sample_page_is_judged_the_same_way_twice(spark, small_data):
     first, second = (bag(queries.url_verdicts(spark, small_data)) for _ in range(2))
     assert first == second
