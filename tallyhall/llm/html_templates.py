@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.html_outline import Outline, read_outline
+from tallyhall.llm.workers import ship_library
 from tallyhall.operators.lookups import lookup
 from tallyhall.sources.scratch import materialize
 
@@ -80,6 +81,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         template = json.dumps([_valid_classes(rows), list(_slots(rows).items())])
         return pa.table({"host": [rows[0]["host"]], "template": [template]})
 
+    ship_library(pages.sparkSession)
     weight = F.pmod(F.xxhash64("html"), F.lit(_VECTOR_MODULUS)).alias("weight")
     counted = pages.select("host", weight, "html").mapInArrow(
         _count_tokens, from_arrow_schema(_TOKEN_COUNTS)

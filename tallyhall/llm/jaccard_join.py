@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import bounds_of
 from tallyhall.llm.shingles import ordered_shingle_sets
+from tallyhall.llm.workers import ship_library
 from tallyhall.operators.graphs import connected_clusters
 from tallyhall.operators.lookups import lookup
 from tallyhall.sources.scratch import materialize
@@ -48,6 +49,7 @@ def jaccard_components(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent")
+    ship_library(docs.sparkSession)
     described = materialize(ordered_shingle_sets(docs, width, percent, block_bytes))
     candidates = described.dropna(subset=["doc_id", "set_id"])
     sets = materialize(_link_to_anchors(_distinct_sets(candidates), percent))

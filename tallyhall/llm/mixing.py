@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import bounds_of, scramble
 from tallyhall.llm.texts import WORD, columns_with_text, document_key, let, words
+from tallyhall.llm.workers import ship_library
 from tallyhall.operators.lookups import join_null_safe, lookup
 from tallyhall.operators.ordered import OrderedRows, ascending, number_rows
 from tallyhall.sources.scratch import materialize
@@ -103,6 +104,7 @@ def mix_sources(
     A null source is a source of its own, and a null or empty text has no words to give. Rows with
     a null or repeated id each count. Other columns are ignored, and an empty table mixes nothing.
     """
+    ship_library(docs.sparkSession)
     size = F.size(words("text")).cast("long").alias("size")
     document = document_key("text", "source").alias("document")
     sizes = materialize(docs.select(document, "source", size))

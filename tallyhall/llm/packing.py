@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.tokens import ID_TYPE, Encoder
+from tallyhall.llm.workers import ship_library
 from tallyhall.sources.scratch import materialize
 
 PARTITIONS_PER_MERGE = 32
@@ -98,6 +99,7 @@ def pack_documents(
         merged = merge_leftovers(windows.values(), max_padding)
         return pa.table(_as_rows(zip(windows, merged), max_padding))
 
+    ship_library(docs.sparkSession)
     schema = from_arrow_schema(_PIECES)
     # Stored once, so that closed and leftover windows come from the same attempt of each task.
     packed = materialize(docs.select("doc_id", "text").mapInArrow(pack_partition, schema))

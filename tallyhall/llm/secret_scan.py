@@ -17,6 +17,7 @@ from tallyhall.llm.arrays import small_batches
 from tallyhall.llm.char_network import Finding
 from tallyhall.llm.secret_model import CONTEXT_CHARS, SecretModel
 from tallyhall.llm.texts import or_empty
+from tallyhall.llm.workers import ship_library
 from tallyhall.sources.scratch import materialize
 
 LEARNED = "learned"
@@ -61,6 +62,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame
     A null or empty text has no spans. Each row gets a result, also with a null or repeated id.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     scanned = materialize(texts.mapInArrow(_scan_batches, from_arrow_schema(_SCANNED)))
     fitted = model or SecretModel.fit(weak_labels(scanned.select(F.inline("candidates"))))

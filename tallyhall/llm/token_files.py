@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.tokens import ID_TYPE, Encoder
+from tallyhall.llm.workers import ship_library
 from tallyhall.sources import files
 
 _DOCUMENT_ENDS = pa.list_(pa.struct({"doc_id": pa.int64(), "end": pa.int64()}))
@@ -42,6 +43,7 @@ def write_token_files(
     is the end id alone. Null ids come first, and rows with one id are all written, in a fixed
     order. Other columns are ignored, and an empty table gives a data set without shards.
     """
+    ship_library(docs.sparkSession)
     shards = files.join(files.absolute(docs.sparkSession, folder), "shards")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +75,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a data set back: ``doc_id``, ``start`` among all ids, and the document's ``ids``."""
+    ship_library(spark)
     shards = files.join(files.absolute(spark, folder), "shards")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName
+from tallyhall.llm.workers import ship_library
 from tallyhall.operators.ordered import top_rows
 
 _QUERIES_AT_ONCE = 128
@@ -58,6 +59,7 @@ def top_k_search(
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k, skip_own_id)
 
+    ship_library(rows.sparkSession)
     queries, rows = _usable(queries).distinct(), _usable(rows)
     query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
     row_blocks = max(math.ceil(rows.count() / rows_per_block), 1)
