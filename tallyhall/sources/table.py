@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -29,7 +29,7 @@ from tallyhall.sources.commits import CommitLog
 
 PARTITION = "_partition"
 
-# A partition that appends have split into this many folders is gathered into one by the next.
+# Once appends have split a partition into this many folders, the next gathers the small ones.
 MAX_FOLDERS = 32
 
 _WHOLE_TABLE = ""
@@ -261,12 +261,22 @@ class Table:
         if version.has(label):
             return
         rows = _conform(rows, version.schema)
-        kept = {part: old for part, old in version.folders.items() if len(old) < MAX_FOLDERS}
-        if crowded := version.folders.keys() - kept.keys():
-            rows = self._read(version, crowded).unionByName(rows)
+        settled = {part: self._count_settled(old) for part, old in version.folders.items()}
+        kept = {part: version.folders[part][:count] for part, count in settled.items() if count}
+        small = {part: version.folders[part][count:] for part, count in settled.items()}
+        if any(small.values()):
+            rows = self._read(replace(version, folders=small), None).unionByName(rows)
         grown = {part: kept.get(part, []) + new for part, new in self._write(rows, kept).items()}
         self._commit(version, version.schema, kept | grown, label)
 
+    def _count_settled(self, folders: list[str]) -> int:
+        """How many folders stay: in a crowded partition, those that outweigh all newer ones."""
+        if len(folders) < MAX_FOLDERS:
+            return len(folders)
+        sizes = [files.size(self.spark, files.join(self._root, folder)) for folder in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return next(outweighed, len(folders) - 1)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a small partition into one file and splits a large one over tasks."""
         return rows.hint("rebalance", PARTITION)

@@ -125,12 +125,15 @@ def test_a_table_takes_only_the_next_batches_of_its_own_stream(spark, warehouse)
     assert table.read().count() == 3
 
 
-def test_appends_gather_a_crowded_partition(spark, table, monkeypatch):
-    monkeypatch.setattr("tallyhall.sources.table.MAX_FOLDERS", 3)
-    for number in range(10, 15):
-        table.append(frame(spark, SCHEMA, [(number, "a")]))
-        assert len(table.read(["a"]).inputFiles()) <= 3
-    assert bag(table.read(), "id") == [(n,) for n in (1, 2, 3, *range(10, 15))]
+def test_appends_gather_the_small_folders_of_a_crowded_partition(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyhall.sources.table.MAX_FOLDERS", 4)
+    table.append(frame(spark, SCHEMA, [(number, "c") for number in range(4, 5000)]))
+    (large,) = table.read(["c"]).inputFiles()
+    for number in range(5000, 5008):
+        table.append(frame(spark, SCHEMA, [(number, "c")]))
+        stored = table.read(["c"]).inputFiles()
+        assert large in stored and len(stored) <= 4
+    assert bag(table.read(), "id") == [(number,) for number in range(1, 5008)]
 
 
 def test_only_own_superseded_folders_are_released_and_only_in_time(warehouse, table):
