@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents. As a script, this writes the packed pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.llm.jaccard_join import keep_one_per_component
@@ -16,6 +18,7 @@ from tallyhall.llm.queries import (
     standard_encoder,
     standard_mixture,
 )
+from tallyhall.session import build_session
 from tallyhall.sources.scratch import materialize
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
