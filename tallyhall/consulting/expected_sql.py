@@ -221,7 +221,8 @@ PAYROLL_BACK_PAY = f"""
 PAYROLL_MONTH_CHANGES = f"""
     SELECT professional_id,
            if(a.terms_id IS NULL, 'joined', if(b.terms_id IS NULL, 'left', 'stayed')) AS status,
-           a.total_pay AS pay_before, b.total_pay AS pay_after, pay_after - pay_before AS pay_change,
+           a.total_pay AS pay_before, b.total_pay AS pay_after,
+           pay_after - pay_before AS pay_change,
            CAST(round(
                CAST(b.salary - a.salary AS DECIMAL(28,2)) * (1 + a.commission_rate + a.pct * 0.01)
            ) AS BIGINT) + 0 * pay_change AS salary_effect,
@@ -360,7 +361,8 @@ COMPANY_COHORT_RETENTION = """
            CAST(sum(fee) AS DECIMAL(28,2)) AS total_fees,
            count(DISTINCT engagements.company_id) / min(cohort_size) AS retained_share
     FROM (SELECT *, unnest(generate_series(first_year, last_year)) AS each_year FROM cohorts) years
-    LEFT JOIN engagements ON engagements.company_id = years.company_id AND year(ended_at) = each_year
+    LEFT JOIN engagements
+    ON engagements.company_id = years.company_id AND year(ended_at) = each_year
     GROUP BY ALL
 """
 

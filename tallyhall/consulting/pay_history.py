@@ -113,7 +113,8 @@ def _at_past_rates(terms: DataFrame, rate_history: DataFrame, code_labels: DataF
     """The terms whose codes are known, with their pay. A salary in several bands fails the job."""
     terms = materialize(terms)
     listed = with_labels(terms, code_labels, *REQUIRED_CODES)
-    banded = lookup(listed, _bands_by_month(rate_history, terms), "pay_month", "left", skew_from=terms)
+    bands = _bands_by_month(rate_history, terms)
+    banded = lookup(listed, bands, "pay_month", "left", skew_from=terms)
     fits = F.filter("bands", lambda band: F.col("salary").between(band["low"], band["high"]))
     complaint = F.concat_ws(" ", F.lit("salary"), "salary", F.lit("lies in several bands"))
     pct = F.when(F.size(fits) > 1, F.raise_error(complaint)).otherwise(F.get(fits, 0)["pct"])

@@ -172,7 +172,9 @@ def restated_fines(
     late = current_loans(loans).where(returned_late())
     enrolled = _with_price_and_program(late, books, students, skew_from=loans)
     returned = F.col("returned_at")
-    valid = F.filter("versions", lambda v: (v["valid_from"] <= returned) & (returned < v["valid_to"]))
+    valid = F.filter(
+        "versions", lambda rule: (rule["valid_from"] <= returned) & (returned < rule["valid_to"])
+    )
     now, then = F.coalesce("pct", exact(0)), F.coalesce(F.array_max(valid["pct"]), exact(0))
     return (
         lookup(enrolled, discounts, "program_id", "left", skew_from=students)

@@ -182,7 +182,8 @@ def idle_stock(
     after ``as_of`` are ignored.
     """
     idle_since = F.add_months(as_of_date(as_of), -idle_months).cast("timestamp_ntz")
-    was_out = F.col("returned_at").isNull() | (F.greatest("started_at", "returned_at") >= idle_since)
+    returned = F.col("returned_at")
+    was_out = returned.isNull() | (F.greatest("started_at", returned) >= idle_since)
     last_lent = (
         current_loans(loans)
         .where(F.col("started_at") <= instant(as_of))

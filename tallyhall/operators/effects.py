@@ -83,7 +83,8 @@ class AdditiveModel:
         for factor in factors:
             effects[factor] = materialize(scored.groupBy(factor).agg(step.alias(_EFFECT)))
             if len(effects) < len(factors):
-                scored = materialize(_add_effect(scored, factor, effects[factor], skew).drop(factor))
+                scored = _add_effect(scored, factor, effects[factor], skew)
+                scored = materialize(scored.drop(factor))
         return cls(family, base_score, effects)
 
     def predict(self, rows: DataFrame, name: str, skew: KeySkew | None = None) -> DataFrame:

@@ -29,8 +29,8 @@ class KeySkew:
     @cached_property
     def shares(self) -> dict[int, float]:
         """The share of the rows that each hot value has, by its ``key_hash``."""
-        count = len(self._keys)
-        hashes = self._rows.select(F.explode(F.array(*map(self.key_hash, self._keys))).alias("hash"))
+        count, each_key = len(self._keys), F.array(*map(self.key_hash, self._keys))
+        hashes = self._rows.select(F.explode(each_key).alias("hash"))
         least = max(MIN_HOT_SHARE, 0.5 / shuffle_partitions(self._rows))
         hot = frequent_values(hashes, "hash", least / count).collect()
         return {found.value: count * found.estimate / found.total for found in hot}

@@ -81,10 +81,10 @@ def export_reports(
 
     current = current_export(spark, folder)
     summaries = (
-        describe_export(spark, files.join(current, report)).select(F.lit(report).alias("report"), "*")
+        describe_export(spark, files.join(current, report)).withColumn("report", F.lit(report))
         for report in HEADINGS
     )
-    return reduce(DataFrame.union, summaries)
+    return reduce(DataFrame.union, summaries).select("report", "header", "row_count")
 
 
 def current_export(spark: SparkSession, folder: str) -> str:

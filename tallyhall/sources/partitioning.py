@@ -78,7 +78,8 @@ class _RangedTable(Table):
         """Where to cut the ranges that are written whole and have grown to twice their due."""
         key = as_column(self._partition_by.key).alias("key")
         placed = rows.select(self._partition_text().alias("part"), key)
-        sizes = {part: n for part, n in placed.groupBy("part").count().collect() if part not in kept}
+        counts = placed.groupBy("part").count().collect()
+        sizes = {part: n for part, n in counts if part not in kept}
         elsewhere = len(kept) * _RANGE_SCALE * len(self._version().folders) ** 2
         due = _RANGE_SCALE * ((elsewhere + sum(sizes.values())) / _RANGE_SCALE) ** (2 / 3)
         oversized = {part: n for part, n in sizes.items() if n > 2 * due}

@@ -241,7 +241,8 @@ def test_a_tier_goes_up_and_comes_down_in_an_idle_year(spark, extracts):
 
 
 def test_lapsed_companies_are_told_from_returning_and_new_ones(spark, extracts):
-    work = [(1, 5, "2025-01-01"), (2, 7, "2024-12-31"), (2, None, "2023-01-01"), (3, 9, "2026-01-01")]
+    work = [(1, 5, "2025-01-01"), (2, 7, "2024-12-31"), (2, None, "2023-01-01")]
+    work.append((3, 9, "2026-01-01"))
     data_dir = extracts(companies=[{}] * 4, engagements=[engagement(1, *row) for row in work])
     assert bag(standard_pack.lapsed_companies(spark, data_dir)) == [
         (2, None, datetime(2024, 12, 31), 7, "lapsed"),
@@ -279,7 +280,8 @@ def test_year_totals_tell_no_work_from_work_without_fees(spark, extracts):
 
 def test_an_account_s_class_follows_the_share_of_the_larger_ones(spark, extracts):
     fees = {1: 5, 2: 80, 3: 15, 4: -3, 99: 1000}
-    data_dir = extracts(companies=[{}] * 4, engagements=[engagement(1, *fee) for fee in fees.items()])
+    work = [engagement(1, company, fee) for company, fee in fees.items()]
+    data_dir = extracts(companies=[{}] * 4, engagements=work)
     assert bag(standard_pack.company_fee_concentration(spark, data_dir)) == [
         (1, 3, 5, 1.0, "C"),
         (2, 1, 80, 0.8, "A"),
@@ -311,7 +313,8 @@ def test_a_listed_month_replaces_itself_and_keeps_the_others(spark, extracts, wa
 
 def terms(who, month, recorded_at, salary, **values):
     named = {"professional_id": who, "pay_month": f"{month}-01", "recorded_at": recorded_at}
-    return {f"{name}_id": 1 for name in payroll.REQUIRED_CODES} | named | {"salary": salary} | values
+    codes = {f"{name}_id": 1 for name in payroll.REQUIRED_CODES}
+    return codes | named | {"salary": salary} | values
 
 
 PAST_BANDS = [

@@ -73,7 +73,8 @@ def test_a_range_of_days_reaches_the_folders_and_the_row_groups(warehouse, loans
     first, last = date(2023, 12, 31), date(2024, 2, 29)
     due = layouts.read_days(copy, "due_at", first, last)
     months = ("=2023-12", "=2024-01", "=2024-02")
-    assert scanned(due, "copy").files == sum(m in path for m in months for path in copy.inputFiles())
+    in_months = sum(month in path for month in months for path in copy.inputFiles())
+    assert scanned(due, "copy").files == in_months
     assert bag(due) == bag(loans.where(F.col("due_at").cast("date").between(first, last)))
     assert "LessThanOrEqual(due_at_day,2024-02-29)" in plan_of(due)
 

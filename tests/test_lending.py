@@ -176,7 +176,7 @@ def test_a_statement_bills_each_loan_once_at_the_best_discount(spark, extracts):
     data_dir = extracts(
         books=[{"price": 1050}, {}],
         students=[{"program_id": 1}],
-        rate_rules=[(n, "fine_discount", 1, None, None, pct) for n, pct in enumerate([5, 10, None])],
+        rate_rules=[(n, "fine_discount", 1, None, None, p) for n, p in enumerate([5, 10, None])],
         loans=[late | {"loan_id": 1}] * 2 + [late, late | {"book_id": 2}, late | {"book_id": 9}],
     )
     assert rows_of(queries.student_fine_statements(spark, data_dir)) == [(1, 2024, 3, 1, 64, 56)]

@@ -136,8 +136,9 @@ def test_exported_files_hold_every_value_in_order(spark, awkward_data, tmp_path,
     assert_matches_sql(summary, expected_sql.EXPORT_REPORT_FILES, awkward_data)
     stock = standard_pack.report_stock_control(spark, awkward_data).orderBy("control_id")
     assert list(records("report_stock_control")) == as_text(stock)
-    assert list(records("report_client_income")) == as_text(report_client_income(spark, awkward_data))
-    listing = standard_pack.list_pay_statements(spark, awkward_data).select("full_name", "total_pay")
-    assert [[row[1], row[-1]] for row in records("report_payroll")] == as_text(listing)
+    clients = report_client_income(spark, awkward_data)
+    assert list(records("report_client_income")) == as_text(clients)
+    pay = standard_pack.list_pay_statements(spark, awkward_data).select("full_name", "total_pay")
+    assert [[row[1], row[-1]] for row in records("report_payroll")] == as_text(pay)
     fines = standard_pack.report_late_fines(spark, awkward_data).select("loan_id")
     assert [row[:1] for row in records("report_late_fines")] == as_text(fines)
