@@ -101,9 +101,8 @@ class _Pass:
 
     def __init__(self, weights: dict[str, np.ndarray], findings: Sequence[Finding]):
         margin = "\0" * (_KERNEL // 2)
-        zones = [
-            zone for before, value, after in findings for zone in (margin + before, value, after + margin)
-        ]
+        padded = ((margin + before, value, after + margin) for before, value, after in findings)
+        zones = [zone for finding in padded for zone in finding]
         text = margin + "".join(zones) + margin
         codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), _ALPHABET - 1)
         self._weights = weights

@@ -23,7 +23,8 @@ QUALITY_VERDICTS = r"""
     WITH texts AS (
         SELECT doc_id, coalesce(text, '') AS body,
             regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-            [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+            [line FOR line IN string_split(body, chr(10))
+                IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
         FROM documents
     ), placed AS (
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -42,7 +43,7 @@ QUALITY_VERDICTS = r"""
     )
     SELECT doc_id,
         len(words) AS n_words,
-        length(array_to_string(words, '')) AS word_chars,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n, 0) AS n_repeat_words,

@@ -47,6 +47,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Beyond any code point, and possibly too long for Python to read as a number.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME = re.compile(r"[^\s\"']+")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -110,7 +112,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if self._muted_by is None:
-            self._parts.append(html.unescape(raw))
+            self._parts.append(html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)))
             self._link_chars += len(self._parts[-1].strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -94,7 +94,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     )
     hosts = tokens.where(F.col("parent").isNull()).select("host", F.col("pages").alias("of_host"))
     frequent = lookup(tokens, hosts, "host").where(F.col("pages") >= min_share * F.col("of_host"))
-    return materialize(frequent.groupBy("host").applyInArrow(deduce, "host string, template string"))
+    templates = frequent.groupBy("host").applyInArrow(deduce, "host string, template string")
+    return materialize(templates)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +106,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for page in batch.slice(start, PAGES_AT_ONCE).to_pylist():
                 for key, (count, *sums) in _page_tokens(read_outline(page["html"])).items():
                     totals[page["host"], *key].append((1, count, *sums, count * page["weight"]))
-            rows = [
-                (*key, *(sum(column) % _VECTOR_MODULUS for column in zip(*parts)))
-                for key, parts in totals.items()
-            ]
+            rows = []
+            for key, parts in totals.items():
+                *sums, vector = map(sum, zip(*parts))
+                rows.append((*key, *sums, vector % _VECTOR_MODULUS))
             yield pa.record_batch(list(zip(*rows)), schema=_TOKEN_COUNTS)
 
 

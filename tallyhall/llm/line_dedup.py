@@ -43,10 +43,10 @@ def remove_repeated_lines(
     runs = later_copies(docs, min_lines, min_chars, seed_length)
     spans = runs.groupBy("document").agg(F.collect_list(F.struct("position", "end")).alias("spans"))
     keyed = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
-    deleted = F.flatten(F.transform("spans", lambda run: F.sequence(run["position"], run["end"] - 1)))
+    deleted = F.transform("spans", lambda run: F.sequence(run["position"], run["end"] - 1))
 
     def without_deleted(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(deleted))
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     untouched, original = F.col("spans").isNull(), F.col("row.text")
@@ -90,9 +90,10 @@ def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
         "document", F.posexplode(_lines(F.col("text"))).alias("position", "line")
     )
     hashes = (F.xxhash64(F.lit(name), line).alias(name) for name in _FINGERPRINT)
-    hashed = materialize(split.select("document", "position", F.length(line).alias("chars"), *hashes))
+    chars = F.length(line).alias("chars")
+    hashed = materialize(split.select("document", "position", chars, *hashes))
     recurring = hashed.where("chars > 0").groupBy(*_FINGERPRINT).count().where("count > 1")
-    ids = materialize(recurring.select(*_FINGERPRINT, F.monotonically_increasing_id().alias("symbol")))
+    ids = materialize(recurring.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
     enough = (
         F.when(F.sum("chars").over(_in_document().rowsBetween(0, count - 1)) >= min_chars, count)
         for count in range(1, min_lines)

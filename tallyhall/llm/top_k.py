@@ -50,8 +50,8 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part, and a shorter vector is read as padded
     with zeros. Rows that share an id are separate candidates; queries that share one get a joint
-    list. Other columns are ignored, and an empty input gives no result. Vectors so large that a
-    score could pass 64 bits fail the job.
+    list. Other columns are ignored, and an empty input gives no result. Scores are exact up to 64
+    bits, and stay at that limit beyond.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -98,7 +98,7 @@ class SortedLists:
             met[self._order[done:depth, (asking < 0).any(axis=0)]] = True
             fresh = np.flatnonzero(met & ~seen)
             seen |= met
-            scores = (asking @ self._vectors[fresh].T).astype(np.int64)
+            scores = _as_scores(asking @ self._vectors[fresh].T)
             self.scored += scores.size
             if own_ids is not None:
                 scores[own_ids[active, None] == self._ids[fresh]] = _NO_SCORE
@@ -106,7 +106,7 @@ class SortedLists:
                 best_scores[active], best_ids[active], scores, self._ids[fresh]
             )
             frontier = np.where(asking >= 0, self._sorted[-depth], self._sorted[depth - 1])
-            bound = (asking * frontier).sum(axis=1).astype(np.int64)
+            bound = _as_scores((asking * frontier).sum(axis=1))
             # A row that merely ties with the k-th could still win by its smaller id.
             active = active[bound >= best_scores[active, -1]]
             done, depth = depth, min(depth * _DEPTH_GROWTH, size)
@@ -114,6 +114,12 @@ class SortedLists:
         return np.column_stack([query, best_ids[query, place], best_scores[query, place]])
 
 
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    if products.dtype == object:
+        products = np.clip(products, _NO_SCORE + 1, -_NO_SCORE - 1)
+    return products.astype(np.int64)
+
+
 def _keep_best(
     best_scores: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -143,16 +149,16 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int, skip_own_id: bool)
 
 
 def _as_matrices(queries: pa.ChunkedArray, rows: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at one width. Doubles multiply much faster, and serve while they are exact."""
+    """Both sides at one width, in the fastest type that multiplies them exactly."""
     vectors = pa.concat_arrays([*queries.chunks, *rows.chunks])
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     as_doubles = np.split(matrix.astype(np.float64), [len(queries)])
     largest = np.dot(*(np.abs(side).max(axis=0) for side in as_doubles))
-    if largest >= 2.0**63:
-        raise OverflowError("Inner products of these vectors may not fit in 64 bits")
-    return as_doubles if largest < 2.0**52 else np.split(matrix, [len(queries)])
+    if largest < 2.0**52:
+        return as_doubles
+    return np.split(matrix if largest < 2.0**62 else matrix.astype(object), [len(queries)])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhall.sources.scratch import cached, materialize
 
 # Words that give away a spam, gambling or adult host.
 SPAM_HOST_WORDS = (
-    "ads adult bet bets betting casino escort gambling payday pills poker porn spam viagra warez xxx"
+    "ads adult bet bets betting casino escort gambling payday pills poker porn spam viagra warez"
 ).split()
 
 # Each kind of suffix: the part of the URL that it ends, and its pattern.

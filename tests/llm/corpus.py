@@ -3,7 +3,7 @@
 import random
 import re
 
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, frame, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -47,10 +47,11 @@ def odd_rows():
 
 def table_rows(spark, data_dir, name, *columns):
     """A sample table's rows as tuples."""
-    return [tuple(row) for row in spark.read.parquet(f"{data_dir}/{name}.parquet")[columns].collect()]
+    return rows_of(spark.read.parquet(f"{data_dir}/{name}.parquet"), *columns)
 
 
 def assert_matches_corpus_sql(result, sql, data_dir):
     """The result is that of SQL over the sample documents and embeddings."""
-    tables = (f"{name} AS (FROM '{data_dir}/{name}.parquet')" for name in ("documents", "embeddings"))
+    names = ("documents", "embeddings")
+    tables = (f"{name} AS (FROM '{data_dir}/{name}.parquet')" for name in names)
     assert_matches_sql(result, f"WITH {', '.join(tables)} FROM ({sql})", data_dir)

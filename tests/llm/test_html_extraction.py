@@ -33,7 +33,8 @@ LAYOUTS = {
         </div><div>{terms}</div>
     """,
     "tables": """
-        <form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{rest}<tr><td>{advert}</table></form>
+        <form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{rest}
+        <tr><td>{advert}</table></form>
     """,
 }
 
@@ -61,7 +62,7 @@ def made_up_page(layout, number):
 
 def test_templates_recover_the_articles_of_every_layout(spark, either_plan):
     made = [(layout, *made_up_page(layout, number)) for layout in LAYOUTS for number in range(15)]
-    rows = [(at, f"http://{host}.test/{at}", markup, "") for at, (host, markup, _) in enumerate(made)]
+    rows = [(at, f"http://{host}.test/{at}", page, "") for at, (host, page, _) in enumerate(made)]
     extracted = extract_main_text(frame(spark, PAGES, rows).repartition(4))
     assert bag(extracted, "page_id", "text") == [(at, page[2]) for at, page in enumerate(made)]
 
@@ -79,7 +80,8 @@ def test_the_obscure_layout_cannot_be_read_without_its_template():
         ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600;\n\t c&nbsp;</p>", "a&b <p> é😀 c"),
         ("<P>un<b>clo</b>sed<br>line<p><i>next</div></p>", "unclosed\nline\nnext"),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>x --><p>y', "y"),
-        ('<p title="a>b">see <a href=x>this</a><button>Buy</button><span hidden>z</span>', "see this"),
+        ('<p title="a>b">see <a href=x>it</a><button>Buy</button><i hidden>z</i>', "see it"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless number"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<article><ul><li>one<li>two</ul><table><tr><td>3<td>4</table>", "one\ntwo\n3\n4"),
         ("<p>cut</p><a href='never closed", "cut"),

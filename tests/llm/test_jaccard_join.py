@@ -56,7 +56,8 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 def test_sample_documents_agree_with_all_pairs(spark, small_data):
     rows = table_rows(spark, small_data, "documents", "doc_id", "text")
-    assert bag(queries.near_duplicate_classes(spark, small_data)) == all_pairs_components(rows, 3, 90)
+    found = queries.near_duplicate_classes(spark, small_data)
+    assert bag(found) == all_pairs_components(rows, 3, 90)
 
 
 def test_odd_rows_stay_and_their_copies_go(spark):

@@ -38,7 +38,7 @@ def test_full_sources_pass_their_excess_on_and_every_target_is_met(spark, large_
     sources = [source for source, size in sizes.items() for _ in range(size // 10)]
     rows = [(doc_id, prose(doc_id, 10), source) for doc_id, source in enumerate(sources)]
     docs = documents(spark, rows)
-    weights = frame(spark, "source string, weight double", [("a", 5), ("b", 2), ("c", 1), (None, 3)])
+    weights = frame(spark, "source string, weight int", [("a", 5), ("b", 2), ("c", 1), (None, 3)])
     mixture = mix_sources(docs, weights, block_words=7, shard_blocks=2)
     usage = bag(mixture.usage())
 

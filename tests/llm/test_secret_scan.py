@@ -27,7 +27,8 @@ def test_gradients_agree_with_finite_differences():
     dice = np.random.default_rng(0)
     start = CharNetwork.initial(dice).weights
     weights = {name: value + dice.normal(0, 0.01, value.shape) for name, value in start.items()}
-    findings, labels = [Finding("key: ", "a1B2c3é", ""), Finding("", "aaaaaaaa", " x")], np.eye(2)[0]
+    findings = [Finding("key: ", "a1B2c3é", ""), Finding("", "aaaaaaaa", " x")]
+    labels = np.array([1.0, 0.0])
 
     def loss(name, change):
         logits = CharNetwork(weights | {name: weights[name] + change}).logits(findings)
@@ -79,9 +80,9 @@ def test_the_network_finds_unknown_keys_and_spares_look_alikes(spark, model):
         for size in (15, 30, 30, 45, 900)
     ]
     harmless = """
-        getElementsByClassName MAX_RETRY_ATTEMPTS src/main/resources/application.yaml 192.168.100.200
+        getElementsByClassName MAX_RETRY_ATTEMPTS src/main/resources/application.yaml
         4111111111111111 2024-11-30/2024-12-31 state-of-the-art mail7.example.com ParquetFileReader
-        internationalization convert_to_utf8_string docs.example.org/guide/install
+        internationalization convert_to_utf8_string docs.example.org/guide/install 192.168.100.200
     """.split()
     rows = [(n, f"{prose(n, 9)} {value} {prose(-n, 9)}") for n, value in enumerate(keys + harmless)]
     found = {

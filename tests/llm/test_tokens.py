@@ -44,7 +44,8 @@ def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "TEXT_BYTES_AT_ONCE", 300)
     dice = random.Random(0)
     bits = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0\u0301'.!aAéΣ1", "'s", "the", "<|endoftext|>"]
-    texts = [text for _, text in odd_rows()] + ["".join(dice.choices(bits, k=30)) for _ in range(300)]
+    texts = [text for _, text in odd_rows()]
+    texts += ["".join(dice.choices(bits, k=30)) for _ in range(300)]
     encoder = Encoder.from_folder(name, end_id=2)
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     encoded = [ids.tolist() for _, ids in encoder.documents([batch])]

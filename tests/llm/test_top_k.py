@@ -26,7 +26,7 @@ def best_of_all(rows, k):
 @pytest.mark.parametrize("scale", [1, 10**9 + 1], ids=["ties", "beyond doubles"])
 def test_tiles_agree_with_scoring_every_row(spark, scale):
     dice = random.Random(0)
-    rows = [(n, [scale * dice.randint(-1, 1) for _ in range(dice.randint(0, 4))]) for n in range(90)]
+    rows = [(n, dice.choices([-scale, 0, scale], k=dice.randint(0, 4))) for n in range(90)]
     unusable = [(100, None), (101, [1, None]), (None, [5])]
     vectors = frame(spark, VECTORS, [(*row, "extra") for row in rows + unusable])
     found = top_k_search(vectors, vectors, k=5, rows_per_block=25, queries_per_block=40)
@@ -39,6 +39,12 @@ def test_fewer_rows_than_asked_for(spark, rows):
     assert bag(top_k_search(vectors, vectors, k=5)) == sorted(set(best_of_all(rows, 5)))
 
 
+def test_scores_beyond_64_bits_stay_at_the_limit(spark):
+    vectors = frame(spark, VECTORS, [(1, [2**40], None), (2, [2**40], None), (3, [-3], None)])
+    found = top_k_search(vectors.where("vec_id = 1"), vectors, k=5)
+    assert bag(found) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -3 * 2**40)]
+
+
 def test_the_bound_stops_the_search_early_without_losing_a_row():
     random_numbers = np.random.default_rng(0)
     vectors = np.floor(random_numbers.normal(0, 100, (5000, 3)))

@@ -43,7 +43,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("", "", "", None),
         (None, "", "", None),
     ]
-    pages = frame(spark, PAGES, [(number, case[0], "extra") for number, case in enumerate(cases)] * 2)
+    pages = frame(spark, PAGES, [(n, case[0], "extra") for n, case in enumerate(cases)] * 2)
     judged = bag(filter_urls(pages, queries.URL_RULES, UrlModel.fit(label_by_host_words(pages))))
     assert len(judged) == 2 * len(cases)
     for number, *found in judged:
@@ -69,7 +69,8 @@ def test_trees_judge_held_out_urls(spark):
 
 @pytest.mark.parametrize("rows", [[], [(None, "http://a.org/", None)]], ids=["empty", "harmless"])
 def test_without_blocked_labels_urls_are_allowed(spark, rows):
-    judged = filter_urls(frame(spark, PAGES, rows), queries.URL_RULES)
+    pages = frame(spark, PAGES, rows)
+    judged = filter_urls(pages, queries.URL_RULES, UrlModel.fit(label_by_host_words(pages)))
     assert column(judged, "verdict") == ["allow"] * len(rows)
 
 
