@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from tallyhall.llm.arrays import bounds_of
 from tallyhall.llm.shingles import ordered_shingle_sets
@@ -36,12 +37,16 @@ def jaccard_components(
     percent: int = 80,
     block_bytes: int = 4 * 2**20,
     sets_per_chunk: int = 512,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the least id reachable by links as ``component_id``.
 
     A document is the set of its ``width``-word shingles, with A to Z lower-cased, and two are
     linked if their intersection is at least ``percent`` of their union. Shingles are compared by
-    64-bit hashes. The last two parameters bound the memory of a task and affect no result.
+    64-bit hashes. Block and chunk sizes bound the memory of a task and affect no result.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to. Pairs are still
+    never emitted, but all pairs within a family of near copies must then be verified.
 
     A text with fewer words is one shingle. A null or wordless one has none and links to nothing.
     A row with a null id links to nothing and has a null component. Rows that share an id each get
@@ -53,17 +58,24 @@ def jaccard_components(
     described = materialize(ordered_shingle_sets(docs, width, percent, block_bytes))
     candidates = described.dropna(subset=["doc_id", "set_id"])
     sets = materialize(_link_to_anchors(_distinct_sets(candidates), percent))
+    pairs = _cluster_pairs(sets, percent)
     memberships = (
         candidates.select("doc_id", "set_id")
         .union(sets.where("cluster.is_linked").select("doc_id", "cluster.anchor"))
-        .union(_remaining_links(sets, percent, sets_per_chunk))
+        .union(_spanning_links(_tiles(sets, pairs.where("NOT is_known"), sets_per_chunk), percent))
     )
     components = connected_clusters(materialize(memberships), "doc_id", "set_id")
-    return described.join(components, "doc_id", "left").select(
+    columns = [
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("cluster_id", "doc_id").alias("component_id"),
-    )
+    ]
+    if count_links:
+        counts = _link_counts(candidates, _tiles(sets, pairs, sets_per_chunk), percent)
+        described = lookup(described, counts, "set_id", "left")
+        n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
+        columns.append(F.coalesce(n_links, F.lit(0)).alias("n_links"))
+    return described.join(components, "doc_id", "left").select(*columns)
 
 
 def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -88,17 +100,11 @@ def largest_partner(size: Counts, possible_overlap: Counts, percent: int) -> Cou
 
 
 def _distinct_sets(candidates: DataFrame) -> DataFrame:
-    """One row per set, under the least id of its copies."""
-    firsts = candidates.groupBy("set_id").agg(F.min_by(F.struct("*"), "doc_id").alias("first"))
-    return materialize(firsts.select("first.*"))
-
-
-def _postings(sets: DataFrame, *carried: str) -> DataFrame:
-    """A row per prefix shingle, with the overlap still possible if it is the first one shared."""
-    prefix = F.slice("shared", 1, F.col("n_prefix"))
-    trimmed = sets.select(*carried, F.size("shared").alias("n_shared"), prefix.alias("prefix"))
-    exploded = trimmed.select(*carried, "n_shared", F.posexplode("prefix").alias("at", "shingle"))
-    return exploded.withColumn("possible_overlap", (F.col("n_shared") - F.col("at")).cast("long"))
+    """One row per set, with the least id and the number of its ``copies``."""
+    firsts = candidates.groupBy("set_id").agg(
+        F.min_by(F.struct("*"), "doc_id").alias("first"), F.count("*").alias("copies")
+    )
+    return materialize(firsts.select("first.*", "copies"))
 
 
 def _link_to_anchors(sets: DataFrame, percent: int) -> DataFrame:
@@ -139,10 +145,17 @@ def _link_to_anchors(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _cluster_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of clusters, a cluster and itself included, that may hold a link not yet known."""
-    reach = largest_partner(F.col("size"), F.col("possible_overlap"), percent)
+    """The pairs of clusters, a cluster and itself included, that may hold a link.
+
+    ``is_known`` marks those whose sets are all connected through their anchor already.
+    """
+    prefix = F.slice("shared", 1, F.col("n_prefix")).alias("prefix")
+    # If a shingle is the first that two sets share, only it and those after it can overlap.
+    possible_overlap = (F.col("n_shared") - F.col("at")).cast("long")
+    reach = largest_partner(F.col("size"), possible_overlap, percent)
     bounds = (
-        _postings(sets, "cluster", "size")
+        sets.select("cluster", "size", F.size("shared").alias("n_shared"), prefix)
+        .select("cluster", "size", "n_shared", F.posexplode("prefix").alias("at", "shingle"))
         .groupBy("shingle", "cluster")
         .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
     )
@@ -153,17 +166,17 @@ def _cluster_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return (
         bounds.join(smaller, "shingle")
         .where("size <= other_reach AND other_size <= reach")
-        .where(~known)
-        .select(F.least(cluster, other).alias("left"), F.greatest(cluster, other).alias("right"))
+        .select(F.least(cluster, other), F.greatest(cluster, other), known)
+        .toDF("left", "right", "is_known")
         .distinct()
     )
 
 
-def _remaining_links(sets: DataFrame, percent: int, sets_per_chunk: int) -> DataFrame:
-    """Cut clusters into chunks, and join the two chunks of every tile within one task."""
+def _tiles(sets: DataFrame, pairs: DataFrame, sets_per_chunk: int) -> GroupedData:
+    """Cut clusters into chunks, and group the sets of each two chunks whose clusters are paired."""
     load = F.greatest(F.count("*") / sets_per_chunk, F.sum("size") / SHINGLES_PER_CHUNK)
     chunk_counts = materialize(sets.groupBy("cluster").agg(F.ceil(load).alias("chunks")))
-    tiles = _cluster_pairs(sets, percent)
+    tiles = pairs
     for side in ("left", "right"):
         every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
         tiles = (
@@ -180,16 +193,31 @@ def _remaining_links(sets: DataFrame, percent: int, sets_per_chunk: int) -> Data
     members = wanted.join(chunked, "chunk").select(
         F.xxhash64("left", "right").alias("tile"),
         *((F.col("chunk") == F.col(side)).alias(f"is_{side}") for side in ("left", "right")),
-        *("doc_id", "set_id", "group_id", "size", "shared", "n_prefix"),
+        *("doc_id", "set_id", "group_id", "size", "shared", "n_prefix", "copies"),
     )
+    return members.groupBy("tile")
+
 
+def _spanning_links(tiles: GroupedData, percent: int) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         links = np.array(list(_Tile(tile, percent).spanning_links()), np.int64).reshape(-1, 2)
         return pa.table(
             {"doc_id": tile["doc_id"].take(links[:, 0]), "set_id": tile["set_id"].take(links[:, 1])}
         )
 
-    return members.groupBy("tile").applyInArrow(join_tile, "doc_id long, set_id binary")
+    return tiles.applyInArrow(join_tile, "doc_id long, set_id binary")
+
+
+def _link_counts(candidates: DataFrame, tiles: GroupedData, percent: int) -> DataFrame:
+    """Per set, the links of one of its documents: to its own copies and to those of other sets."""
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        counts = _Tile(tile, percent).link_counts(tile["copies"].to_numpy())
+        return pa.table({"set_id": tile["set_id"], "n_links": counts})
+
+    to_copies = candidates.groupBy("set_id").agg(F.count("*") - 1)
+    counts = tiles.applyInArrow(count_tile, "set_id binary, n_links long").union(to_copies)
+    return counts.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
 
 class _Tile:
@@ -210,19 +238,31 @@ class _Tile:
         )
 
     def spanning_links(self) -> Iterator[tuple[int, int]]:
-        """Expand the surviving pairs of groups, and verify members that are not yet connected."""
-        may_link = self._filter_group_pairs()
+        """Enough links to connect all that is linked. Connected members are not verified again."""
         component = np.arange(len(self._sets))
-        waiting = self._is_right.copy()
-        for member in np.flatnonzero(self._is_left):
-            waiting[member] = False
-            expanded = may_link[self._group_of[member]][self._group_of]
-            partners = np.flatnonzero(expanded & waiting & (component != component[member]))
-            for partner in self._verify(member, partners):
+        for member, partners in self._candidates():
+            for partner in self._verify(member, partners[component[partners] != component[member]]):
                 if component[partner] != component[member]:
                     component[component == component[partner]] = component[member]
                     yield member, partner
 
+    def link_counts(self, copies: np.ndarray) -> np.ndarray:
+        """For each member, the copies of all members that it links to."""
+        counts = np.zeros_like(copies)
+        for member, partners in self._candidates():
+            linked = self._verify(member, partners)
+            counts[member] += copies[linked].sum()
+            counts[linked] += copies[member]
+        return counts
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Expand the surviving pairs of groups into members, each pair once."""
+        may_link = self._filter_group_pairs()
+        waiting = self._is_right.copy()
+        for member in np.flatnonzero(self._is_left):
+            waiting[member] = False
+            yield member, np.flatnonzero(may_link[self._group_of[member]][self._group_of] & waiting)
+
     def _filter_group_pairs(self) -> np.ndarray:
         """Groups survive if they share a prefix shingle early enough for both of their sizes."""
         postings = defaultdict(list)

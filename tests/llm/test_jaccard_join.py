@@ -1,6 +1,7 @@
 """Classes of near duplicates, against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -12,7 +13,8 @@ from tests.support import bag
 
 
 def all_pairs_components(rows, width, percent):
-    sets = {}
+    """Each document's size, component and number of links."""
+    sets, links = {}, Counter()
     for doc_id, text in rows:
         words = WORD.findall((text or "").encode().lower().decode())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
@@ -21,9 +23,10 @@ def all_pairs_components(rows, width, percent):
     for (one, ours), (other, theirs) in combinations(sets.items(), 2):
         shared = len(ours & theirs)
         if shared and 100 * shared >= percent * (len(ours) + len(theirs) - shared):
+            links.update([one, other])
             low, high = sorted([component[one], component[other]])
             component = {doc: low if old == high else old for doc, old in component.items()}
-    return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
+    return sorted((doc_id, len(sets[doc_id]), component[doc_id], links[doc_id]) for doc_id in sets)
 
 
 def edited_families(seed):
@@ -44,7 +47,7 @@ def edited_families(seed):
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 100)])
 def test_edited_families_agree_with_all_pairs(spark, large_data_plans, width, percent):
     rows = edited_families(width)
-    found = jaccard_components(documents(spark, rows), width, percent, 20_000, sets_per_chunk=8)
+    found = jaccard_components(documents(spark, rows), width, percent, 20_000, 8, count_links=True)
     assert bag(found) == all_pairs_components(rows, width, percent)
 
 
@@ -57,7 +60,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 def test_sample_documents_agree_with_all_pairs(spark, small_data):
     rows = table_rows(spark, small_data, "documents", "doc_id", "text")
     found = queries.near_duplicate_classes(spark, small_data)
-    assert bag(found) == all_pairs_components(rows, 3, 90)
+    assert bag(found) == [row[:3] for row in all_pairs_components(rows, 3, 90)]
 
 
 def test_odd_rows_stay_and_their_copies_go(spark):
