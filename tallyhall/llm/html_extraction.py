@@ -7,22 +7,24 @@ evidence, and the only evidence for a host with too few pages to have a template
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.html_outline import CONTAINERS, HEADINGS, Block, Element, Outline, read_outline
+from tallyhall.llm.html_outline import CONTAINERS, HEADINGS, Block, Element, read_outline
 from tallyhall.llm.html_templates import PAGES_AT_ONCE, Slot, Template, deduce_templates
 from tallyhall.llm.texts import or_empty, url_host
 from tallyhall.operators.lookups import lookup
 
-# Prose inside <article> or <main> counts this many times over.
-_MARKED_WEIGHT = 3
+# Prose counts this many times over inside <article> or <main>, and again beside the page's title.
+_CUE_WEIGHT = 3
 # A slot with less prose than this holds links or stock phrases.
 _MIN_PROSE_SHARE = 0.25
-_RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote", "td", "th"}
+# A container like the best one is part of the article if it has this share of that one's prose.
+_MIN_PART_SHARE = 0.25
+_RUNNING_TEXT = HEADINGS | {"pre", "blockquote", "td", "th"}
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
@@ -50,19 +52,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
 
 def main_text(markup: str, template: Template) -> str:
     """The article of one page."""
-    outline = read_outline(markup)
-    furniture = _furniture(outline)
-    fixed = _fixed_tokens(outline, template)
-    region = _article_region(outline, template, furniture, fixed)
-    inside = _with_descendants(outline, {region}) - furniture
-    body = [block for block in outline.blocks if block.parent in inside]
-    if _is_mostly_stock(body, template):
-        # The host's pages are copies of one article, which only looks like a template.
-        template, fixed = Template(), set()
-    kept = [block for block in body if block.token not in fixed and _holds_prose(block, template)]
-    if kept and not any(block.parent.tag == "h1" for block in kept):
-        kept[:0] = _headline_before(kept[0], outline, fixed)
-    return "\n".join(block.text for block in kept)
+    return "\n".join(block.text for block in _Page(markup, template).article())
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,105 +64,166 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield some.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
 
-def _fixed_tokens(outline: Outline, template: Template) -> set[int]:
-    """The tokens of the classes that this page shows in their order, as a template would."""
-    tokens = sorted(outline.elements + outline.blocks, key=lambda token: token.position)
-    class_of = {token: number for number, own in enumerate(template.classes) for token in own}
-    shown = [[] for _ in template.classes]
-    for token in tokens:
-        if token.token in class_of:
-            shown[class_of[token.token]].append(token.token)
-    return {
-        token
-        for order, seen in zip(template.classes, shown)
-        if seen == order * (len(seen) // len(order))
-        for token in order
-    }
-
-
-def _furniture(outline: Outline) -> set[Element]:
-    """Elements named as furniture, and all within them, but for wrappers of the whole article."""
-    prose = Counter()
-    for block in outline.blocks:
-        prose[block.parent] += 0 if block.parent.tag == "h1" else _unlinked_chars(block)
-    wraps_headline = set()
-    for element in reversed(outline.elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in wraps_headline:
-            wraps_headline.add(element.parent)
-    wrappers = {element for element in wraps_headline if 2 * prose[element] > prose[None]}
-    named = {element for element in outline.elements if element.named_furniture}
-    return _with_descendants(outline, named - wrappers)
-
-
-def _article_region(
-    outline: Outline, template: Template, furniture: set[Element], fixed: set[int]
-) -> Element:
-    """The container whose slots hold the most prose, widened to the article that it is part of.
-
-    Prose is counted per occurrence, so that many comments do not outweigh one article.
-    """
-    root, *others = outline.elements
-    container, marked = {root: root}, {root: None}
-    for element in others:
-        container[element] = element if element.tag in CONTAINERS else container[element.parent]
-        marked[element] = element if element.tag in ("article", "main") else marked[element.parent]
-    candidates = [element for element in outline.elements if element not in furniture]
-
-    on_host = Counter()
-    for token, holder in {e.token: container[e].token for e in candidates}.items():
-        if token in template.slots:
-            on_host[holder] += template.slots[token].prose / template.slots[holder].occurrences
-    on_page = Counter()
-    for block in outline.blocks:
-        if block.parent not in furniture and (block.token not in fixed or marked[block.parent]):
-            on_page[container[block.parent]] += _unlinked_chars(block)
-
-    def score(element: Element) -> float:
-        weight = _MARKED_WEIGHT if marked[element] else 1
-        return weight * (on_page[element] + on_host[element.token])
-
-    region = max(candidates, key=score)
-    if marked[region] and marked[region].tag == "article":
-        return marked[region]
-    repeats = Counter(element.token for element in candidates)
-    while repeats[region.token] > 1:
-        region = region.parent
-    return region
-
-
-def _holds_prose(block: Block, template: Template) -> bool:
-    """Running text always does. Other slots may be lists of links or rotating notices."""
+class _Page:
+    """A page, read against the template of its host."""
+
+    def __init__(self, markup: str, template: Template):
+        outline = read_outline(markup)
+        self._elements, self._blocks, self._template = outline.elements, outline.blocks, template
+        root, *others = self._elements
+        # For each element, the nearest container and the nearest <article> or <main> around it.
+        self._container, self._marked = {root: root}, {root: None}
+        for element in others:
+            is_container, is_marked = element.tag in CONTAINERS, element.tag in ("article", "main")
+            self._container[element] = element if is_container else self._container[element.parent]
+            self._marked[element] = element if is_marked else self._marked[element.parent]
+        self._furniture = self._find_furniture()
+        self._fixed = self._find_fixed_tokens()
+
+    def article(self) -> list[Block]:
+        """The blocks of the article, in page order."""
+        parts = self._article_parts()
+        headline = self._headline(parts[0])
+        inside = self._with_descendants(self._region(parts, headline))
+        inside -= self._furniture | self._trailing_boxes(parts)
+        body = [block for block in self._blocks if block.parent in inside or block is headline]
+        slots, fixed = self._template.slots, self._fixed
+        filled = {block.parent.token for block in body} & slots.keys()
+        if _is_mostly_stock(slots[token] for token in filled):
+            # The host's pages are copies of one article, which only looks like a template.
+            slots, fixed = {}, set()
+        return [block for block in body if block.token not in fixed and _is_prose(block, slots)]
+
+    def _find_fixed_tokens(self) -> set[int]:
+        """The tokens of the classes that this page shows in their order, as a template would."""
+        classes = self._template.classes
+        class_of = {token: number for number, own in enumerate(classes) for token in own}
+        shown = [[] for _ in classes]
+        for item in sorted(self._elements + self._blocks, key=lambda item: item.position):
+            if item.token in class_of:
+                shown[class_of[item.token]].append(item.token)
+        return {
+            token
+            for order, seen in zip(classes, shown)
+            if seen == order * (len(seen) // len(order))
+            for token in order
+        }
+
+    def _find_furniture(self) -> set[Element]:
+        """Elements named as furniture and all within them, but for wrappers of the whole page."""
+        prose = Counter()
+        for block in self._blocks:
+            prose[block.parent] += 0 if block.parent.tag == "h1" else _unlinked_chars(block)
+        wraps_headline = set()
+        for element in reversed(self._elements):
+            prose[element.parent] += prose[element]
+            if element.tag in ("h1", "main") or element in wraps_headline:
+                wraps_headline.add(element.parent)
+        wrappers = {element for element in wraps_headline if 2 * prose[element] > prose[None]}
+        named = {element for element in self._elements if element.named_furniture}
+        return self._with_descendants(named - wrappers)
+
+    def _article_parts(self) -> list[Element]:
+        """The container whose own slots hold the most prose, and any like it that hold much too.
+
+        Prose is counted per occurrence, so that many comments do not outweigh one article.
+        """
+        slots = self._template.slots
+        candidates = [element for element in self._elements if element not in self._furniture]
+        on_host, on_page = Counter(), Counter()
+        for token, holder in {e.token: self._container[e].token for e in candidates}.items():
+            if token in slots:
+                on_host[holder] += slots[token].prose / slots[holder].occurrences
+        for block in self._blocks:
+            is_filler = block.token not in self._fixed or self._marked[block.parent]
+            if is_filler and block.parent not in self._furniture:
+                on_page[self._container[block.parent]] += _unlinked_chars(block)
+        titled = self._titled_container()
+
+        def score(element: Element) -> float:
+            cues = bool(self._marked[element]) + (titled in (element, element.parent))
+            return _CUE_WEIGHT**cues * (on_page[element] + on_host[element.token])
+
+        best = max(candidates, key=score)
+
+        def holds_much(element: Element) -> bool:
+            if element.token in slots and best.token in slots:
+                return on_host[element.token] >= _MIN_PART_SHARE * on_host[best.token]
+            # A place too rare to be in the template continues a list. Without one, size decides.
+            return on_page[element] > (0 if slots else _MIN_PART_SHARE * on_page[best])
+
+        return [e for e in candidates if e is best or (e.shape == best.shape and holds_much(e))]
+
+    def _titled_container(self) -> Element:
+        """The container of the first of the page's highest headings, or else the root."""
+        titles = [
+            block.parent
+            for block in self._blocks
+            if block.parent.tag in ("h1", "h2") and not self._is_site_name(block)
+        ]
+        titled = self._container[min(titles, key=lambda e: e.tag, default=self._elements[0])]
+        return titled.parent if titled.named_furniture else titled
+
+    def _headline(self, first: Element) -> Block | None:
+        """The main heading that opens the first part, or else the nearest one before it."""
+        own, nearby = self._with_descendants({first}), self._with_descendants({first.parent})
+        headline = None
+        for block in self._blocks:
+            heading, is_furniture = block.parent, block.parent in self._furniture
+            if heading in own and heading.tag == "h1" and not self._is_site_name(block):
+                return block
+            if heading in own and not is_furniture:
+                return headline
+            is_lesser = heading.tag == "h2" and heading in nearby and not (is_furniture or headline)
+            if (heading.tag == "h1" or is_lesser) and not self._is_site_name(block):
+                headline = block
+        return None
+
+    def _is_site_name(self, block: Block) -> bool:
+        around = block.parent.parent
+        is_topmost = around.named_furniture and around.parent.parent is None
+        return is_topmost or block.link_chars > 0 or block.token in self._fixed
+
+    def _region(self, parts: list[Element], headline: Block | None) -> set[Element]:
+        """The parts with all that lies between them and a close headline, or their <article>."""
+        first, last = parts[0], parts[-1]
+        if (marked := self._marked[first]) and marked.tag == "article":
+            return {self._marked[part] for part in parts}
+        while first.parent is not last.parent:
+            first, last = first.parent, last.parent
+        if headline and headline.parent.parent is first.parent and first.parent.parent:
+            first = min(first, headline.parent, key=lambda element: element.position)
+        siblings = (element for element in self._elements if element.parent is first.parent)
+        return {e for e in siblings if first.position <= e.position <= last.position}
+
+    def _trailing_boxes(self, parts: list[Element]) -> set[Element]:
+        """Boxes of further boxes after the last paragraph, which is how comments are laid out."""
+        holders = set(parts)
+        own = (block for block in self._blocks if self._container[block.parent] in holders)
+        end = max((block.position for block in own), default=0)
+        boxes = (e.parent for e in self._elements if e.tag in ("div", "article"))
+        return self._with_descendants({box for box in boxes if box.position > end})
+
+    def _with_descendants(self, tops: set[Element]) -> set[Element]:
+        found = set(tops)
+        for element in self._elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
+
+def _is_prose(block: Block, slots: dict[int, Slot]) -> bool:
+    """Running text always is. Other slots may hold lists of links or rotating notices."""
+    element = block.parent
+    if element.tag in _RUNNING_TEXT or (element.tag == "p" and not element.name):
+        return True
     alone = Slot(1, _unlinked_chars(block), block.link_chars, 0)
-    _, prose, links, stock = template.slots.get(block.parent.token, alone)
-    return block.parent.tag in _RUNNING_TEXT or prose >= _MIN_PROSE_SHARE * (prose + links + stock)
-
-
-def _is_mostly_stock(body: list[Block], template: Template) -> bool:
-    tokens = {block.parent.token for block in body} & template.slots.keys()
-    prose = sum(template.slots[token].prose for token in tokens)
-    stock = sum(template.slots[token].stock for token in tokens)
-    return prose < _MIN_PROSE_SHARE * (prose + stock)
-
-
-def _headline_before(first: Block, outline: Outline, fixed: set[int]) -> list[Block]:
-    """The nearest top-level heading, unless it is the site's name: fixed, linked or topmost."""
-    headlines = [
-        block
-        for block in outline.blocks
-        if block.parent.tag == "h1" and block.position < first.position
-        if block.token not in fixed and not block.link_chars
-        if not (block.parent.parent.named_furniture and block.parent.parent.parent.parent is None)
-    ]
-    return headlines[-1:]
-
-
-def _with_descendants(outline: Outline, tops: set[Element]) -> set[Element]:
-    found = set(tops)
-    for element in outline.elements:
-        if element.parent in found:
-            found.add(element)
-    return found
+    _, prose, links, stock = slots.get(element.token, alone)
+    return prose >= _MIN_PROSE_SHARE * (prose + links + stock)
+
+
+def _is_mostly_stock(slots: Iterable[Slot]) -> bool:
+    return sum(slot.prose - _MIN_PROSE_SHARE * (slot.prose + slot.stock) for slot in slots) < 0
 
 
 def _unlinked_chars(block: Block) -> int:

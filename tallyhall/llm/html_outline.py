@@ -39,6 +39,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# The rows of a layout are few. Further like siblings are items of a list, and share one role.
+_PLACES_TOLD_APART = 8
+
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)"""
     r"""|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
@@ -50,15 +53,22 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Beyond any code point, and possibly too long for Python to read as a number.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME = re.compile(r"[^\s\"']+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``token`` stands for its path from the root, classes included."""
+    """A block element.
+
+    ``shape`` stands for the tags and names on its path from the root. ``token`` also tells which
+    of its like siblings each container on that path is.
+    """
 
     tag: str
+    name: str
+    shape: int
     token: int
     position: int
     parent: "Element | None" = None
@@ -80,7 +90,7 @@ class Block:
 class Outline:
     """A page's elements, the root first, and its blocks, both in page order."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("", 0, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", "", 0, 0, 0)])
     blocks: list[Block] = field(default_factory=list)
 
 
@@ -106,7 +116,7 @@ class _Reader:
         self.outline = Outline()
         self._open = [self.outline.elements[0]]
         self._open_tags = Counter()
-        self._nameless_children = Counter()
+        self._like_siblings = Counter()
         self._parts, self._link_chars = [], 0
         self._in_link, self._muted_by = False, None
 
@@ -140,20 +150,19 @@ class _Reader:
         self._muted_by = None
         if self._parts and (text := " ".join("".join(self._parts).split())):
             parent, links = self._open[-1], min(self._link_chars, len(text))
-            block = Block(text, _token(parent, text), self._position(), parent, links)
+            block = Block(text, _extend(parent.token, text), self._position(), parent, links)
             self.outline.blocks.append(block)
         self._parts, self._link_chars = [], 0
 
-    def _open_element(self, tag: str, names: str, named_furniture: bool) -> None:
+    def _open_element(self, tag: str, name: str, named_furniture: bool) -> None:
         ended = _ENDS.get(tag, ())
         while (top := self._open[-1]).tag == "p" or top.tag in HEADINGS or top.tag in ended:
             self._close_element()
-        if tag in ("div", "td") and not names:
-            # Containers without a name can only be told apart by their place.
-            self._nameless_children[top] += 1
-            names = str(self._nameless_children[top])
-        token = _token(top, f"<{tag}\n{names}")
-        self._open.append(Element(tag, token, self._position(), top, named_furniture))
+        self._like_siblings[top, tag, name] += tag in CONTAINERS
+        place = min(self._like_siblings[top, tag, name], _PLACES_TOLD_APART)
+        shape = _extend(top.shape, f"{tag}\n{name}")
+        token = _extend(top.token, f"{tag}\n{name}\n{place}")
+        self._open.append(Element(tag, name, shape, token, self._position(), top, named_furniture))
         self._open_tags[tag] += 1
         self.outline.elements.append(self._open[-1])
 
@@ -166,14 +175,15 @@ class _Reader:
 
 @lru_cache(maxsize=4096)
 def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
-    """The words that name an element, without numbers, and whether it is furniture."""
+    """An element's name, without any serial number, and whether it is furniture."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     names = _NAME.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
     words = re.findall("[a-z]+", " ".join(n for n in names if not _DESCRIBES_LAYOUT.search(n)))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_named = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-    return " ".join(words), is_hidden or is_named
+    name = _SERIAL_NUMBER.sub("", values.get("class") or values.get("id", ""))
+    return name.strip("\"' "), is_hidden or is_named
 
 
-def _token(parent: Element, content: str) -> int:
-    return xxhash.xxh3_64_intdigest(content.encode(), seed=parent.token) >> 1
+def _extend(path: int, step: str) -> int:
+    return xxhash.xxh3_64_intdigest(step.encode(), seed=path) >> 1

@@ -32,6 +32,24 @@ LAYOUTS = {
         <div>{menu}</div><div><div><h1>{title}</h1>{opening}{rest}</div><div><p>{advert}</p></div>
         </div><div>{terms}</div>
     """,
+    "numbered": """
+        <div class="c1">{menu}</div>{notice}<div class="c2" id="post-{number}"><h2>{title}</h2>
+        <div class="c3">{opening}</div><div class="c4">{rest}<p class="c5">{rotating}</p></div>
+        <div class="c6">{comments}</div></div><div class="c7"><p>{advert}</p></div>
+    """,
+    "rows": """
+        <div class="row">{menu}</div><div class="row"><p>{advert}</p></div>
+        <div class="row"><h1>{title}</h1>{opening}{rest}<div>{comments}</div></div>
+        <div class="row"><p>{terms}</p></div>
+    """,
+    "divisions": """
+        <div id="a">{menu}</div><div id="b"><h1>{title}</h1>{divisions}</div>
+        <div id="c">{comments}</div><div id="d">{advert}</div>
+    """,
+    "breaks": """
+        <div class="a">{menu}</div><div class="b"><h1>{title}</h1><div class="c">{breaks}</div>
+        <div class="d">{advert}</div></div>
+    """,
     "tables": """
         <form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{rest}
         <tr><td>{advert}</table></form>
@@ -49,7 +67,10 @@ def made_up_page(layout, number):
     markup = LAYOUTS[layout].format(
         menu="".join(f'<li><a href="/{word}">{word}</a>' for word in prose(number, 5).split()),
         notice=dice.choice(["", '<div class="qn">This site keeps crumbs.</div>']),
+        number=1000 + number,
         title=title,
+        divisions="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+        breaks="<br><br>".join(paragraphs),
         opening=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
         advert=prose(dice.random(), 6),
@@ -64,7 +85,8 @@ def test_templates_recover_the_articles_of_every_layout(spark, either_plan):
     made = [(layout, *made_up_page(layout, number)) for layout in LAYOUTS for number in range(15)]
     rows = [(at, f"http://{host}.test/{at}", page, "") for at, (host, page, _) in enumerate(made)]
     extracted = extract_main_text(frame(spark, PAGES, rows).repartition(4))
-    assert bag(extracted, "page_id", "text") == [(at, page[2]) for at, page in enumerate(made)]
+    texts = dict(bag(extracted, "page_id", "text"))
+    assert [(host, at) for at, (host, _, article) in enumerate(made) if texts[at] != article] == []
 
 
 def test_the_obscure_layout_cannot_be_read_without_its_template():
