@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhall.functions.arithmetic import Number
 from tallyhall.functions.dates import in_year, month_of, year_before

@@ -58,7 +58,7 @@ def test_hot_keys_are_sought_once_per_table(spark, small_data, large_data_plans,
 
 
 def test_fitting_a_model_joins_no_factor_twice(spark, large_data_plans):
-    rows = spark.range(1, 50).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "1 AS d")
+    rows = spark.range(1, 50).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id AS c", "1 AS d")
     with patch.object(effects, "lookup", wraps=lookups.lookup) as join:
         effects.AdditiveModel.fit(rows, "id", ["a", "b", "c", "d"], effects.AMOUNT, shrinkage=1)
     assert [call.args[2] for call in join.call_args_list] == ["a", "b", "c"]
