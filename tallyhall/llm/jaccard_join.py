@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
@@ -58,11 +58,11 @@ def jaccard_components(
     described = materialize(ordered_shingle_sets(docs, width, percent, block_bytes))
     candidates = described.dropna(subset=["doc_id", "set_id"])
     sets = materialize(_link_to_anchors(_distinct_sets(candidates), percent))
-    pairs = _cluster_pairs(sets, percent)
+    pairs, chunked = _cluster_pairs(sets, percent), _in_chunks(sets, sets_per_chunk, percent)
     memberships = (
         candidates.select("doc_id", "set_id")
         .union(sets.where("cluster.is_linked").select("doc_id", "cluster.anchor"))
-        .union(_spanning_links(_tiles(sets, pairs.where("NOT is_known"), sets_per_chunk), percent))
+        .union(_spanning_links(_tiles(chunked, pairs.where("NOT is_known")), percent))
     )
     components = connected_clusters(materialize(memberships), "doc_id", "set_id")
     columns = [
@@ -71,7 +71,7 @@ def jaccard_components(
         F.coalesce("cluster_id", "doc_id").alias("component_id"),
     ]
     if count_links:
-        counts = _link_counts(candidates, _tiles(sets, pairs, sets_per_chunk), percent)
+        counts = _link_counts(candidates, _tiles(chunked, pairs), percent)
         described = lookup(described, counts, "set_id", "left")
         n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
         columns.append(F.coalesce(n_links, F.lit(0)).alias("n_links"))
@@ -172,25 +172,35 @@ def _cluster_pairs(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, pairs: DataFrame, sets_per_chunk: int) -> GroupedData:
-    """Cut clusters into chunks, and group the sets of each two chunks whose clusters are paired."""
+def _in_chunks(sets: DataFrame, sets_per_chunk: int, percent: int) -> DataFrame:
+    """Cut each cluster into chunks of bounded load, each of sets with a like ``reach``.
+
+    Most pairs of chunks within a large family then fail the size filter as a whole.
+    """
+    reach = largest_partner(F.col("size"), F.size("shared").cast("long"), percent)
+    graded = sets.withColumn("reach", F.floor(reach))
     load = F.greatest(F.count("*") / sets_per_chunk, F.sum("size") / SHINGLES_PER_CHUNK)
-    chunk_counts = materialize(sets.groupBy("cluster").agg(F.ceil(load).alias("chunks")))
-    tiles = pairs
-    for side in ("left", "right"):
-        every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-        tiles = (
-            tiles.join(chunk_counts.toDF(side, "chunks"), side)
-            .withColumn("number", every_chunk)
-            .withColumn(side, F.struct(F.col(side).alias("cluster"), "number"))
-            .select("left", "right")
-        )
-    wanted = tiles.where(F.col("left") <= F.col("right")).withColumn(
-        "chunk", F.explode(F.array_distinct(F.array("left", "right")))
+    # This window covers one row per distinct reach, however many sets a cluster has.
+    filled = F.sum("load").over(Window.partitionBy("cluster").orderBy("reach"))
+    grades = graded.groupBy("cluster", "reach").agg(load.alias("load")).withColumn("filled", filled)
+    fraction = (F.pmod(F.xxhash64("set_id"), F.lit(2**32)) + 1) / (2**32 + 1)
+    number = F.floor(F.col("filled") - fraction * F.col("load")).alias("number")
+    placed = lookup(graded, materialize(grades), ["cluster", "reach"])
+    return placed.withColumn("chunk", F.struct("cluster", number))
+
+
+def _tiles(sets: DataFrame, pairs: DataFrame) -> GroupedData:
+    """Group the sets of each two chunks whose clusters are paired and whose sizes may fit."""
+    chunks = sets.groupBy("chunk").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    chunks = materialize(chunks.select("chunk.cluster", F.struct("*").alias("bounds")))
+    wanted = (
+        pairs.join(chunks.toDF("left", "a"), "left")
+        .join(chunks.toDF("right", "b"), "right")
+        .where("a.chunk <= b.chunk AND a.size <= b.reach AND b.size <= a.reach")
+        .select(F.col("a.chunk").alias("left"), F.col("b.chunk").alias("right"))
+        .withColumn("chunk", F.explode(F.array_distinct(F.array("left", "right"))))
     )
-    number = F.pmod(F.xxhash64("set_id"), "chunks").alias("number")
-    chunked = lookup(sets, chunk_counts, "cluster").withColumn("chunk", F.struct("cluster", number))
-    members = wanted.join(chunked, "chunk").select(
+    members = wanted.join(sets, "chunk").select(
         F.xxhash64("left", "right").alias("tile"),
         *((F.col("chunk") == F.col(side)).alias(f"is_{side}") for side in ("left", "right")),
         *("doc_id", "set_id", "group_id", "size", "shared", "n_prefix", "copies"),
