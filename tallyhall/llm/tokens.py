@@ -105,4 +105,6 @@ class _CachingTokenizer:
 @lru_cache(maxsize=1)
 def _load(path: str) -> _CachingTokenizer:
     """One tokenizer per Python worker, kept from task to task."""
+    # A task has one core, where the tokenizer would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _CachingTokenizer(path)
