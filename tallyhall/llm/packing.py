@@ -23,7 +23,7 @@ from tallyhall.llm.tokens import ID_TYPE, Encoder
 from tallyhall.llm.workers import ship_library
 from tallyhall.sources.scratch import materialize
 
-PARTITIONS_PER_MERGE = 32
+PARTITIONS_PER_MERGE = 4
 
 _SEQUENCE_BITS = 32
 _WINDOWS_PER_BATCH = 256
