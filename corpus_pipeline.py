@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents. As a script, this writes the packed pieces.
+the last return the columns of the documents, extra ones included, whatever their names. Texts are
+processed whole, and an empty table gives an empty one. As a script, this writes the packed pieces.
 """
 
 import argparse
@@ -23,27 +24,39 @@ from tallyhall.sources.scratch import materialize
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, null and empty texts included. Rows count alone."""
     return keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else."""
+    """Delete later copies of runs of lines, and the documents that had nothing else.
+
+    Null and empty texts pass, a null id is earliest, and identical rows get the same result.
+    """
     return remove_repeated_lines(docs, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents with 80% of their five-word shingles in common."""
+    """Keep the first of each class of documents with 80% of their five-word shingles in common.
+
+    Rows without words or without an id link to nothing and stay. Identical rows stay once.
+    """
     return keep_one_per_component(docs, width=5, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice is two rows."""
+    """Bring the sources to their weights. A document that is taken twice is two rows.
+
+    A null source is one of its own. Rows without words go, and identical rows each count.
+    """
     return standard_mixture(docs).texts(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and pack it, giving one row per piece with its token ids."""
+    """Encode every row and pack it, giving one row per piece with its token ids.
+
+    A null or empty text is the end id alone. Rows with a null or repeated id are all packed.
+    """
     return pack_documents(docs, standard_encoder(), SEQUENCE_LENGTH)
 
 
