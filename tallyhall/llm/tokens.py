@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhall.llm.arrays import small_batches, split_words
+from tallyhall.llm.arrays import bounds_of, small_batches, split_words
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 CACHED_WORDS = 1_500_000
 
-_TEXTS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's  42, or\tso...\n\nÉté\r\n(x)\x0b-\x0c'll do "
 
@@ -88,18 +88,26 @@ class _CachingTokenizer:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)
-        new_ids = self._encode_each(new_words)
+        new_ids = map(self._encode_words, _in_slices(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words is cheaper than one each. Offsets say which ids are whose."""
+        joined = " ".join(words.to_numpy(zero_copy_only=False))
+        encoding = self._tokenizer.encode(joined, add_special_tokens=False)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, ID_TYPE))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+def _in_slices(words: pa.Array) -> Iterator[pa.Array]:
+    return (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
 
 
 @lru_cache(maxsize=1)
