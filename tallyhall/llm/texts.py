@@ -50,7 +50,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key(*content: ColumnOrName) -> Column:
     """A join key that is never null and tells apart rows with one id but different content."""
-    return F.struct("doc_id", F.xxhash64(*content).alias("version"))
+    # Typed as it is when read back from Parquet, or a join would cast it and shuffle once more.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: long, version: long>")
 
 
 def columns_with_text(docs: DataFrame, text: Column) -> list[Column]:
