@@ -75,7 +75,7 @@ def jaccard_components(
         described = lookup(described, counts, "set_id", "left")
         n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
         columns.append(F.coalesce(n_links, F.lit(0)).alias("n_links"))
-    return described.join(components, "doc_id", "left").select(*columns)
+    return lookup(described, components, "doc_id", "left").select(*columns)
 
 
 def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -85,7 +85,7 @@ def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80) -
     """
     copies = jaccard_components(docs, width, percent).where("doc_id != component_id")
     wrapped = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    kept = wrapped.join(copies, "doc_id", "left_anti")
+    kept = lookup(wrapped, copies.select("doc_id").distinct(), "doc_id", "left_anti")
     return kept.dropDuplicates(["doc_id", "version"]).select("row.*")
 
 

@@ -51,7 +51,7 @@ def remove_repeated_lines(
 
     untouched, original = F.col("spans").isNull(), F.col("row.text")
     text = F.when(untouched, original).otherwise(let(_lines(original), without_deleted))
-    cleaned = keyed.join(spans, "document", "left").withColumn("cleaned", text)
+    cleaned = lookup(keyed, spans, "document", "left").withColumn("cleaned", text)
     if drop_emptied:
         cleaned = cleaned.where(untouched | (_trimmed(F.col("cleaned")) != ""))
     return cleaned.select(*columns_with_text(docs, F.col("cleaned")))

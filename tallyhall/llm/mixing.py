@@ -75,7 +75,8 @@ class Mixture:
         )
         text = F.when(F.col("is_whole"), F.col("row.text"))
         text = text.otherwise(F.rtrim(F.array_join(F.flatten(cut), "")))
-        return distinct.join(taken, "document").select(*columns_with_text(docs, text))
+        mixed = lookup(taken, distinct, "document", skew_from=self.documents)
+        return mixed.select(*columns_with_text(docs, text))
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.arrays import bounds_of, scramble, split_words
+from tallyhall.llm.blocks import block_by_lot, draw_lots
 from tallyhall.operators.sizing import shuffle_partitions
 
 _BYTES_PER_ROW = 100
@@ -47,8 +48,9 @@ def ordered_shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes:
     - ``set_id`` and ``group_id``: fingerprints of the whole set, and of its size and prefix;
     - ``commonness``: the mean logarithm of their shingles' counts.
     """
-    volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)
-    filled_blocks = math.ceil((docs.agg(volume).first()[0] or 1) / block_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    volume = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+    texts, filled_blocks = draw_lots(texts, volume, block_bytes)
     blocks = max(filled_blocks, shuffle_partitions(docs))
     counters = math.ceil(filled_blocks / _BLOCKS_PER_COUNTER)
 
@@ -59,9 +61,8 @@ def ordered_shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes:
         rows = _describe_sets(block, answers, width, percent, counters)
         return pa.Table.from_pylist(list(rows), _SETS)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
     # Both uses of the blocks read one and the same shuffle of the texts.
-    dealt = docs.select(block, F.col("doc_id").cast("long"), "text").groupBy("block")
+    dealt = texts.select(block_by_lot(blocks).alias("block"), "doc_id", "text").groupBy("block")
     requests = dealt.applyInArrow(ask, "counter long, asker long, keys binary, counts binary")
     answers = requests.groupBy("counter").applyInArrow(
         _answer, "counter long, asker long, levels binary"

@@ -60,10 +60,11 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **sizes}])
 
     order = ["doc_id", F.xxhash64("text")]
-    ranged = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition splits even identical rows between shards.
+    ranged = docs.select("doc_id", "text").repartitionByRange(*order, F.spark_partition_id())
     # This window covers one row per shard.
     through = F.sum("n_tokens").over(Window.orderBy("shard"))
-    manifest = ranged.mapInArrow(write_shard, _SHARD)
+    manifest = ranged.sortWithinPartitions(*order).mapInArrow(write_shard, _SHARD)
     manifest = manifest.withColumn("first_token", through - F.col("n_tokens"))
     manifest.write.parquet(files.join(folder, "manifest"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import ColumnOrName
+from tallyhall.llm.blocks import block_by_lot, draw_lots
 from tallyhall.llm.workers import ship_library
 from tallyhall.operators.ordered import top_rows
 
@@ -60,9 +61,8 @@ def top_k_search(
         return _search_tile(asked, offered, k, skip_own_id)
 
     ship_library(rows.sparkSession)
-    queries, rows = _usable(queries).distinct(), _usable(rows)
-    query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    row_blocks = max(math.ceil(rows.count() / rows_per_block), 1)
+    queries, query_blocks = draw_lots(_usable(queries).distinct(), F.lit(1), queries_per_block)
+    rows, row_blocks = draw_lots(_usable(rows), F.lit(1), rows_per_block)
     asked = _in_tiles(queries, query_block=_one_of(query_blocks), row_block=_each_of(row_blocks))
     offered = _in_tiles(rows, query_block=_each_of(query_blocks), row_block=_one_of(row_blocks))
     tile = ["query_block", "row_block"]
@@ -167,11 +167,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _in_tiles(vectors: DataFrame, **blocks: Column) -> DataFrame:
-    return vectors.select("*", *(block.alias(name) for name, block in blocks.items()))
+    tile = (block.alias(name) for name, block in blocks.items())
+    return vectors.select("vec_id", "vector", *tile)
 
 
 def _one_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
+    return block_by_lot(blocks).cast("int")
 
 
 def _each_of(blocks: int) -> Column:
