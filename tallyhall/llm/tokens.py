@@ -20,9 +20,12 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 CACHED_WORDS = 1_500_000
 
-_WORDS_PER_CALL = 200
+_WORDS_PER_CALL = 400
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's  42, or\tso...\n\nÉté\r\n(x)\x0b-\x0c'll do "
+_SPELLING_PROBE = " The end. It's Señor Inn, I said, e.g. at x.org,'s so..."
+# In UTF-8, no combining accent begins with a lower byte than this.
+_FIRST_ACCENT_BYTE = 0xCC
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,23 @@ class _CachingTokenizer:
     """Encodes each distinct word once, where the tokenizer discards the space between words.
 
     Nearly every word of a corpus has been seen before, which makes this several times faster
-    than encoding running text. Tokenizers that keep white space are given whole texts.
+    than encoding running text. Tokenizers that keep white space are given whole texts. Where it
+    changes no id, ``word``, ``Word``, ``word,`` and ``word.`` share one entry.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        whole, by_word = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
-        self._by_word = self._encode_each(whole).values == self._encode_each(by_word).values
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._by_word = self._same_ids(pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split()))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_SPELLING_PROBE, *(f" {token} {token.capitalize()}" for token in added)])
+        self._by_plain_word = self._same_ids(probe, _with_plain_words(probe))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], _ID_LISTS)
 
@@ -72,7 +82,7 @@ class _CachingTokenizer:
         if not self._by_word:
             encoded = self._encode_each(texts.fill_null(""))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words, bounds = split_words(texts)
+        words, bounds = split_words(_with_plain_words(texts) if self._by_plain_word else texts)
         encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
 
@@ -86,6 +96,7 @@ class _CachingTokenizer:
         places = np.full(len(distinct), -1)
         places[matches[hits]] = hits
         missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(pc.utf8_is_alpha(distinct.take(missing))).to_numpy()]
         places[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)
         new_ids = map(self._encode_words, _in_slices(new_words))
@@ -94,8 +105,17 @@ class _CachingTokenizer:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """One call for many words is cheaper than one each. Offsets say which ids are whose."""
+        """One call for many words is cheaper than one each. Offsets say which ids are whose.
+
+        They are costly to track, so words of letters alone go by their word-end tokens instead,
+        provided that each has just one.
+        """
         joined = " ".join(words.to_numpy(zero_copy_only=False))
+        if self._ends_word.any() and not pc.utf8_is_alpha(words).false_count:
+            ids = self._encode_each(pa.array([joined])).values
+            ends = 1 + np.flatnonzero(self._ends_word[ids.to_numpy()])
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
         encoding = self._tokenizer.encode(joined, add_special_tokens=False)
         word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
         bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
@@ -105,6 +125,34 @@ class _CachingTokenizer:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
+    def _same_ids(self, texts: pa.Array, others: pa.Array) -> bool:
+        return self._encode_each(texts).values == self._encode_each(others).values
+
+
+def _with_plain_words(texts: pa.Array) -> pa.Array:
+    """Lower a word's initial A to Z, and put a space between a to z and a comma or full stop.
+
+    A capital before a combining accent stays, since it may compose unlike its small letter.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    chars = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].copy()
+    bounds = bounds - bounds[0]
+
+    capitals = 1 + np.flatnonzero(_between(chars[1:-1], "A", "Z"))
+    opens_word = np.isin(chars[capitals - 1], list(b" \n"))
+    chars[capitals[opens_word & (chars[capitals + 1] < _FIRST_ACCENT_BYTE)]] += ord("a") - ord("A")
+
+    marks = 1 + np.flatnonzero((chars[1:] == ord(",")) | (chars[1:] == ord(".")))
+    gaps = marks[_between(chars[marks - 1], "a", "z")]
+    moved, spaced = bounds + np.searchsorted(gaps, bounds), np.insert(chars, gaps, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
+
+
+def _between(chars: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (chars >= ord(first)) & (chars <= ord(last))
+
 
 def _in_slices(words: pa.Array) -> Iterator[pa.Array]:
     return (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyhall.llm import queries, tokens
 from tallyhall.llm.packing import Piece, best_fit, merge_leftovers, pack_documents, padded_sequences
@@ -52,6 +52,38 @@ def test_cached_words_give_the_ids_of_whole_texts(monkeypatch, name):
     assert encoded == [ids_of(text, encoder) for text in texts]
 
 
+@pytest.mark.parametrize(
+    "bits",
+    [
+        [*" \n,.'IJWaszé\u0307\u030a\u030c", " J", " <|Endoftext|>", "<|endoftext|>", "The", "'S"],
+        [*"  aZéßİΣǅ漢ʰ\u0958\u1100\u1161", "the"],
+        [*"  aZéß漢", "the"],
+    ],
+    ids=["capitals and marks", "letters that normalise", "plain letters"],
+)
+def test_shortcuts_for_simple_words_change_no_id(monkeypatch, bits):
+    monkeypatch.setattr(tokens, "TEXT_BYTES_AT_ONCE", 200)
+    dice = random.Random(1)
+    texts = ["".join(dice.choices(bits, k=dice.randrange(12))) for _ in range(3000)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    assert [ids.tolist() for _, ids in ENCODER.documents([batch])] == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("text", [None, "", "A", "a.", " A"])
+def test_a_batch_of_one_tiny_text(text):
+    batch = pa.record_batch({"doc_id": [1], "text": pa.array([text], pa.string())})
+    assert [ids.tolist() for _, ids in ENCODER.documents([batch])] == [ids_of(text)]
+
+
+def test_a_tokenizer_that_tells_spellings_apart_still_sees_them(tmp_path):
+    cased = Tokenizer(models.WordLevel({"?": 0, "the": 1, "The": 3, "end": 4, "end.": 5}, "?"))
+    cased.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    cased.save(str(tmp_path / "cased.json"))
+    encoder = Encoder.from_folder("cased.json", 2, str(tmp_path))
+    batch = pa.record_batch({"doc_id": [1], "text": ["the end The end."]})
+    assert [ids.tolist() for _, ids in encoder.documents([batch])] == [[1, 4, 3, 5, 2]]
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_is_emitted():
     windows = best_fit(pieces_of([5, 7, 2, 6, 4]), capacity=10, open_windows=2, max_padding=1)
     assert layout(windows) == [[(1, 7), (2, 2)], [(3, 6), (4, 4)], [(0, 5)]]
