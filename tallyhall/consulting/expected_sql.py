@@ -218,6 +218,22 @@ PAYROLL_BACK_PAY = f"""
     FROM compared WHERE paid IS DISTINCT FROM owed
 """
 
+PAYROLL_COST_BY_MONTH = f"""
+    SELECT pay_month, profession_id, contract_type_id,
+           count(*) FILTER (at_close) AS paid_headcount,
+           count(*) FILTER (at_close AND total_pay IS NULL) AS paid_unpriced,
+           CAST(coalesce(sum(total_pay) FILTER (at_close), 0) AS BIGINT) AS paid,
+           count(*) FILTER (NOT at_close) AS owed_headcount,
+           count(*) FILTER (NOT at_close AND total_pay IS NULL) AS owed_unpriced,
+           CAST(coalesce(sum(total_pay) FILTER (NOT at_close), 0) AS BIGINT) AS owed,
+           owed - paid AS adjustment
+    FROM (
+        SELECT *, true AS at_close FROM {_PAID_AT_CLOSE}
+        UNION ALL SELECT *, false FROM {_past_pay("true")}
+    )
+    GROUP BY pay_month, profession_id, contract_type_id
+"""
+
 PAYROLL_MONTH_CHANGES = f"""
     SELECT professional_id,
            if(a.terms_id IS NULL, 'joined', if(b.terms_id IS NULL, 'left', 'stayed')) AS status,

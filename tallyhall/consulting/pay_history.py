@@ -27,14 +27,6 @@ def back_pay(pay_terms: DataFrame, rate_history: DataFrame, code_labels: DataFra
     ``paid`` and ``owed`` are 0 without terms or with an unknown code, and null for a salary in no
     band. ``balance`` adds up a professional's known adjustments through each month.
     """
-    version = F.struct(*_VERSION_ORDER, *_TERMS)
-    versions = (
-        _by_month(pay_terms)
-        .groupBy(*_PAY_SLIP)
-        .agg(F.max(F.when(_is_timely(), version)).alias("paid"), F.max(version).alias("owed"))
-        .unpivot(_PAY_SLIP, ["paid", "owed"], "side", "version")
-        .select(*_PAY_SLIP, "side", "version.*")
-    )
 
     def pay(side: str) -> Column:
         on_payroll = F.col("side") == side
@@ -44,7 +36,7 @@ def back_pay(pay_terms: DataFrame, rate_history: DataFrame, code_labels: DataFra
     # A professional has one row per month, so no window can grow large.
     so_far = F.sum("adjustment").over(Window.partitionBy("professional_id").orderBy("pay_month"))
     return (
-        _at_past_rates(versions, rate_history, code_labels)
+        _at_past_rates(_paid_and_owed_terms(pay_terms), rate_history, code_labels)
         .groupBy(*_PAY_SLIP)
         .agg(pay("paid"), pay("owed"))
         .where(~F.col("paid").eqNullSafe(F.col("owed")))
@@ -53,6 +45,32 @@ def back_pay(pay_terms: DataFrame, rate_history: DataFrame, code_labels: DataFra
     )
 
 
+def cost_by_month(
+    pay_terms: DataFrame, rate_history: DataFrame, code_labels: DataFrame
+) -> DataFrame:
+    """Every close's payroll by profession and type of employment, as paid and as owed.
+
+    Each side counts a professional under the codes of its own terms, so a late change of contract
+    moves the cost between rows. A salary in no band adds to the headcount and to ``unpriced``,
+    but to no total.
+    """
+
+    def figures(side: str) -> list[Column]:
+        on_side, pay = F.col("side") == side, F.col("total_pay")
+        return [
+            F.count_if(on_side).alias(f"{side}_headcount"),
+            F.count_if(on_side & pay.isNull()).alias(f"{side}_unpriced"),
+            F.coalesce(F.sum(F.when(on_side, pay)), F.lit(0)).alias(side),
+        ]
+
+    return (
+        _at_past_rates(_paid_and_owed_terms(pay_terms), rate_history, code_labels)
+        .groupBy("pay_month", "profession_id", "contract_type_id")
+        .agg(*figures("paid"), *figures("owed"))
+        .withColumn("adjustment", F.col("owed") - F.col("paid"))
+    )
+
+
 def month_changes(
     pay_terms: DataFrame,
     rate_history: DataFrame,
@@ -101,6 +119,18 @@ def month_changes(
     )
 
 
+def _paid_and_owed_terms(pay_terms: DataFrame) -> DataFrame:
+    """Each month's terms by ``side``: those that its close ``paid``, and the latest, ``owed``."""
+    version = F.struct(*_VERSION_ORDER, *_TERMS)
+    return (
+        _by_month(pay_terms)
+        .groupBy(*_PAY_SLIP)
+        .agg(F.max(F.when(_is_timely(), version)).alias("paid"), F.max(version).alias("owed"))
+        .unpivot(_PAY_SLIP, ["paid", "owed"], "side", "version")
+        .select(*_PAY_SLIP, "side", "version.*")
+    )
+
+
 def _by_month(pay_terms: DataFrame) -> DataFrame:
     return pay_terms.withColumn("pay_month", month_of("pay_month"))
 

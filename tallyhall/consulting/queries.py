@@ -191,6 +191,11 @@ def payroll_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_history.back_pay(*read_tables(spark, data_dir, *_PAST_PAY_TABLES))
 
 
+def payroll_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each past payroll cost by profession and type of employment, as paid and as owed."""
+    return pay_history.cost_by_month(*read_tables(spark, data_dir, *_PAST_PAY_TABLES))
+
+
 def payroll_month_changes(
     spark: SparkSession,
     data_dir: str,

@@ -347,6 +347,24 @@ def test_back_pay_follows_terms_recorded_after_the_close(spark, extracts):
         queries.payroll_back_pay(spark, data_dir).collect()
 
 
+def test_late_terms_move_a_months_cost_between_contracts(spark, extracts, either_plan):
+    history = [
+        terms(1, "2025-12", "2025-12-01", 1000),
+        terms(1, "2025-12", "2026-01-01", 1000, contract_type_id=2),
+        terms(2, "2025-12", "2025-12-01", 2000),
+        terms(1, "2026-01", "2026-02-01", 1000),
+        terms(2, "2026-01", "2026-01-01", 9000),
+        terms(3, "2026-01", "2026-01-01", 1000, insurer_id=9),
+    ]
+    codes = [*CODES, ("contract_type", 2, "Plazo fijo")]
+    data_dir = extracts(pay_terms=history, rate_history=PAST_BANDS, code_labels=codes)
+    assert bag(queries.payroll_cost_by_month(spark, data_dir)) == [
+        (date(2025, 12, 1), 1, 1, 2, 0, 3300, 1, 0, 2200, -1100),
+        (date(2025, 12, 1), 1, 2, 0, 0, 0, 1, 0, 61_100, 61_100),
+        (date(2026, 1, 1), 1, 1, 1, 1, 0, 2, 1, 1200, 1200),
+    ]
+
+
 def test_a_change_in_pay_is_split_by_cause(spark, extracts):
     history = [
         terms(1, "2025-12", "2025-12-01", 1000, commission=0.1),
