@@ -19,6 +19,7 @@ from tallyhall.operators.ordered import OrderedRows
 from tallyhall.sources.scratch import materialize
 
 _BEFORE_FILLED_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
+_BETWEEN_WORDS = r"[\x20\x09-\x0D]"
 _FINGERPRINT = ["high_hash", "low_hash"]
 
 
@@ -28,19 +29,22 @@ def remove_repeated_lines(
     min_chars: int = 50,
     drop_emptied: bool = False,
     seed_length: int = 16,
+    min_documents: int = 5,
 ) -> DataFrame:
     """The rows of ``docs``, without the later copies of repeated runs of lines.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so that short lines
-    which recur by chance stay. The first occurrence of every line stays too, and a text without
-    copies is returned as it is. With ``drop_emptied``, a document that loses all its lines goes.
+    A run counts if it has ``min_lines`` lines or ``min_chars`` characters. A shorter one counts if
+    it has several words and ``min_documents`` documents hold it, so that boilerplate goes, while
+    single words and rare repeats, which recur by chance, stay. The first occurrence of every line
+    stays too, and a text without copies is returned as it is. With ``drop_emptied``, a document
+    that loses all its lines goes.
 
     Null and empty texts pass through. A null id is earliest. Rows that repeat both id and text
     are one document and get the same result; with one id and different texts they are separate
     documents in a fixed order. Other columns are kept, and ``n_chars`` follows the text. An empty
     table gives an empty result.
     """
-    runs = later_copies(docs, min_lines, min_chars, seed_length)
+    runs = later_copies(docs, min_lines, min_chars, seed_length, min_documents)
     spans = runs.groupBy("document").agg(F.collect_list(F.struct("position", "end")).alias("spans"))
     keyed = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
     deleted = F.transform("spans", lambda run: F.sequence(run["position"], run["end"] - 1))
@@ -58,7 +62,11 @@ def remove_repeated_lines(
 
 
 def later_copies(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 50, seed_length: int = 16
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 50,
+    seed_length: int = 16,
+    min_documents: int = 5,
 ) -> DataFrame:
     """Runs that also occur earlier: ``document``, and its lines from ``position`` up to ``end``.
 
@@ -69,12 +77,14 @@ def later_copies(
     lines = materialize(_recurring_lines(docs, min_lines, min_chars))
     array = build_suffix_array(lines, seed_length)
     copies = _earlier_matches(array, min_lines).select("place.*", "matched")
+    long_enough = F.when(F.max("matched") >= F.max("needed"), F.max("matched"))
     longest = (
-        copies.unionByName(lines.drop("symbol"), allowMissingColumns=True)
+        copies.unionByName(lines.select("document", "position", "needed"), allowMissingColumns=True)
+        .unionByName(_common_copies(lines, min_documents), allowMissingColumns=True)
         .groupBy("document", "position")
-        .agg(F.max("matched").alias("matched"), F.max("needed").alias("needed"))
-        .where("matched >= needed")
-        .select("document", "position", (F.col("position") + F.col("matched")).alias("end"))
+        .agg(F.greatest(long_enough, F.max("common")).alias("length"))
+        .where("length IS NOT NULL")
+        .select("document", "position", (F.col("position") + F.col("length")).alias("end"))
     )
     reach = F.max("end").over(_in_document().rowsBetween(Window.unboundedPreceding, -1))
     return longest.withColumn("reach", reach).where("end > coalesce(reach, 0)").drop("reach")
@@ -83,6 +93,7 @@ def later_copies(
 def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each line that occurs twice or more: its id, and the lines that a run from it needs.
 
+    ``short_runs`` has the ids of each run from it that has several words but is not long enough.
     A line that occurs once ends every run anyway, so it is left out of the suffix array.
     """
     line = _trimmed(F.col("line"))
@@ -91,7 +102,8 @@ def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
     )
     hashes = (F.xxhash64(F.lit(name), line).alias(name) for name in _FINGERPRINT)
     chars = F.length(line).alias("chars")
-    hashed = materialize(split.select("document", "position", chars, *hashes))
+    is_phrase = line.rlike(_BETWEEN_WORDS).alias("is_phrase")
+    hashed = materialize(split.select("document", "position", chars, is_phrase, *hashes))
     recurring = hashed.where("chars > 0").groupBy(*_FINGERPRINT).count().where("count > 1")
     ids = materialize(recurring.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
     enough = (
@@ -100,7 +112,32 @@ def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
     )
     needed = F.coalesce(*enough, F.lit(min_lines)).alias("needed")
     identified = lookup(hashed, ids, _FINGERPRINT).drop(*_FINGERPRINT).distinct()
-    return identified.select("document", "position", "symbol", needed)
+    runs = F.array(*(_short_run(count, min_chars) for count in range(1, min_lines)))
+    short_runs = runs.cast("array<array<long>>").alias("short_runs")
+    return identified.select("document", "position", "symbol", needed, short_runs)
+
+
+def _short_run(count: int, min_chars: int) -> Column:
+    """The ids of ``count`` lines from here, or null if they are long, one word or interrupted."""
+    run = _in_document().rowsBetween(0, count - 1)
+    is_short = F.sum("chars").over(run) < min_chars
+    is_unbroken = F.lead("position", count - 1).over(_in_document()) - F.col("position") < count
+    has_words = F.col("is_phrase") | F.lit(count > 1)
+    ids = F.array(*(F.lead("symbol", ahead).over(_in_document()) for ahead in range(count)))
+    return F.when(is_short & is_unbroken & has_words, ids)
+
+
+def _common_copies(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Later copies of the short runs that many documents hold, with their length as ``common``."""
+    place = F.struct("document", "position").alias("place")
+    runs = lines.select(place, F.explode("short_runs").alias("run")).where("run IS NOT NULL")
+    originals = materialize(
+        runs.groupBy("run")
+        .agg(F.min("place").alias("original"), F.count_distinct("place.document").alias("holders"))
+        .where(F.col("holders") >= min_documents)
+    )
+    later = lookup(runs, originals, "run").where("place > original")
+    return later.select("place.*", F.size("run").alias("common"))
 
 
 def _earlier_matches(array: SuffixArray, min_lines: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -13,25 +14,42 @@ from tests.llm.corpus import WORD, documents, odd_rows, prose, table_rows
 from tests.support import bag, frame, plan_of, rows_of
 
 
-def without_copies(rows, min_lines=3, min_chars=50):
+def lines_of(text):
+    lines = []
+    for line in text.split("\n"):
+        if lines and not WORD.search(line):
+            lines[-1] += f"\n{line}"
+        else:
+            lines.append(line)
+    return lines
+
+
+def without_copies(rows, min_lines=3, min_chars=50, min_documents=5):
     """Try every run of every document against all runs before it."""
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        bare = tuple(line.strip(WHITE_SPACE) for line in lines_of(text))
+        for start in range(len(bare)):
+            for count in range(1, min_lines):
+                holders[bare[start : start + count]].add((doc_id, text))
+    common = {
+        run
+        for run, own in holders.items()
+        if len(own) >= min_documents and len(WORD.findall(" ".join(run))) > 1
+    }
     runs_seen, cleaned = {}, []
     for doc_id, text in sorted(rows):
-        lines = []
-        for line in text.split("\n"):
-            if lines and not WORD.search(line):
-                lines[-1] += f"\n{line}"
-            else:
-                lines.append(line)
+        lines = lines_of(text)
+        bare = tuple(line.strip(WHITE_SPACE) for line in lines)
         deleted = set()
         for start in range(len(lines)):
             branch, chars = runs_seen, 0
-            for end, line in enumerate(lines[start:], start + 1):
-                line = line.strip(WHITE_SPACE)
+            for end, line in enumerate(bare[start:], start + 1):
                 if not line:
                     break
                 chars += len(line)
-                if line in branch and (end - start >= min_lines or chars >= min_chars):
+                is_long = end - start >= min_lines or chars >= min_chars
+                if line in branch and (is_long or bare[start:end] in common):
                     deleted.update(range(start, end))
                 branch = branch.setdefault(line, {})
         cleaned.append((doc_id, "\n".join(x for at, x in enumerate(lines) if at not in deleted)))
@@ -77,14 +95,29 @@ def test_later_copies_go_and_chance_repeats_stay(spark):
     assert not [step for step in ("Python", "Pandas", "InArrow") if step in plan_of(cleaned)]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 50), (5, 9)])
-def test_random_corpus_agrees_with_brute_force(spark, large_data_plans, min_lines, min_chars):
+def test_short_runs_that_many_documents_hold_go(spark, either_plan):
+    rows = [(n, f"All rights reserved.\nfirst {n}\nHome\nHelp\nlast {n}\nYes.") for n in range(5)]
+    # Common words in a new order, and a phrase that occurs often but in only four documents.
+    rare = [(10, "Help\nHome\nbetween\nHelp")]
+    rare += [(n, f"See you.\nmiddle {n}\nSee you.") for n in (11, 12, 13, 14, 14)]
+    cleaned = remove_repeated_lines(documents(spark, rows + rare))
+    later = [(n, f"first {n}\nlast {n}\nYes.") for n in range(1, 5)]
+    assert bag(cleaned, "doc_id", "text") == [rows[0], *later, *rare]
+
+
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "min_documents"), [(1, 50, 5), (5, 9, 5), (5, 9, 1000)]
+)
+def test_random_corpus_agrees_with_brute_force(
+    spark, large_data_plans, min_lines, min_chars, min_documents
+):
     dice = random.Random(min_lines)
     lines = ["a", "a", "a", "b", " b", "cc", "dddd", "e" * 9, "", " "]
     rows = [(doc, "\n".join(dice.choices(lines, k=dice.randint(1, 16)))) for doc in range(80)]
     rows += [(100 + copy, rows[5][1]) for copy in range(40)]
-    cleaned = remove_repeated_lines(documents(spark, rows), min_lines, min_chars, seed_length=4)
-    assert bag(cleaned, "doc_id", "text") == without_copies(rows, min_lines, min_chars)
+    rule = {"min_lines": min_lines, "min_chars": min_chars, "min_documents": min_documents}
+    cleaned = remove_repeated_lines(documents(spark, rows), seed_length=4, **rule)
+    assert bag(cleaned, "doc_id", "text") == without_copies(rows, **rule)
 
 
 def test_sample_documents_agree_with_brute_force(spark, medium_data):
