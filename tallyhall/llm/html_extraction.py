@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.html_outline import CONTAINERS, HEADINGS, Block, Element, read_outline
-from tallyhall.llm.html_templates import PAGES_AT_ONCE, Slot, Template, deduce_templates
+from tallyhall.llm.html_templates import PAGES_AT_ONCE, Slot, Template, with_templates
 from tallyhall.llm.texts import or_empty, url_host
-from tallyhall.operators.lookups import lookup
 
 # Prose counts this many times over inside <article> or <main>, and again beside the page's title.
 _CUE_WEIGHT = 3
@@ -31,7 +30,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """Per page: ``page_id``, ``url``, the article as ``text``, and its ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks
-    are joined by line breaks. Hosts need ``min_pages`` pages for a template.
+    are joined by line breaks. A layout needs ``min_pages`` pages for a template, on any host.
 
     Null or empty html gives an empty text. Pages without a host get no template. Each row gets a
     result, also with a null or repeated id, and copies of a page keep their article. Other columns
@@ -43,8 +42,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
         url_host("url").alias("host"),
         or_empty("html").alias("html"),
     )
-    templates = deduce_templates(hosted.where("host != ''"), min_pages)
-    extracted = lookup(hosted, templates, "host", "left").mapInArrow(
+    extracted = with_templates(hosted, min_pages).mapInArrow(
         _extract_batches, "page_id long, url string, text string"
     )
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -145,14 +143,16 @@ class _Page:
             return _CUE_WEIGHT**cues * (on_page[element] + on_host[element.token])
 
         best = max(candidates, key=score)
+        alike = [element for element in candidates if element.shape == best.shape]
+        has_template = any(element.token in slots for element in alike)
 
         def holds_much(element: Element) -> bool:
             if element.token in slots and best.token in slots:
                 return on_host[element.token] >= _MIN_PART_SHARE * on_host[best.token]
             # A place too rare to be in the template continues a list. Without one, size decides.
-            return on_page[element] > (0 if slots else _MIN_PART_SHARE * on_page[best])
+            return on_page[element] > (0 if has_template else _MIN_PART_SHARE * on_page[best])
 
-        return [e for e in candidates if e is best or (e.shape == best.shape and holds_much(e))]
+        return [element for element in alike if element is best or holds_much(element)]
 
     def _titled_container(self) -> Element:
         """The container of the first of the page's highest headings, or else the root."""

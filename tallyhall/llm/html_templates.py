@@ -6,17 +6,19 @@ an equivalence class. Frequent classes that nest properly are the template. What
 are its slots.
 
 A vector is never built: its fingerprint is a sum over pages, which Spark totals in parts however
-many pages a host has.
+many pages a host has. Nor is a host's template ever built whole. Pages with the same set of
+elements share a layout, and each layout gets the classes and slots of just those elements.
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,10 +34,11 @@ PAGES_AT_ONCE = 500
 _PAGES_BEYOND_CHANCE = 6
 _VECTOR_MODULUS = 2**61 - 1
 _TOTALS = ("pages", "occurrences", "positions", "chars", "link_chars")
-_TOKEN_COUNTS = pa.schema(
-    {"host": pa.string(), "token": pa.int64(), "parent": pa.int64(), "is_text": pa.bool_()}
-    | dict.fromkeys([*_TOTALS, "vector"], pa.int64())
-)
+_TOKEN = {"host": pa.string(), "token": pa.int64(), "parent": pa.int64(), "is_text": pa.bool_()}
+_TOKEN_COUNTS = _TOKEN | dict.fromkeys([*_TOTALS, "vector"], pa.int64())
+# One reading of the pages gives rows of two kinds: token counts, and the layout of each page.
+_PAGE_LAYOUT = {"layout": pa.int64(), "elements": pa.list_(pa.int64())}
+_COUNTS_AND_LAYOUTS = pa.schema(_TOKEN_COUNTS | _PAGE_LAYOUT)
 
 
 class _Class(NamedTuple):
@@ -54,7 +57,7 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Template:
-    """A host's valid classes, each in page order, and its slots by token."""
+    """A layout's valid classes, each in page order, and its slots by token."""
 
     classes: list[list[int]] = field(default_factory=list)
     slots: dict[int, Slot] = field(default_factory=dict)
@@ -62,55 +65,99 @@ class Template:
     @staticmethod
     @lru_cache(maxsize=256)
     def parse(text: str | None) -> "Template":
-        """Read a template as ``deduce_templates`` stores it. None is the empty template."""
+        """Read a template as ``with_templates`` gives it. None is the empty template."""
         if text is None:
             return Template()
         classes, slots = json.loads(text)
         return Template(classes, {token: Slot(*counts) for token, counts in slots})
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
-    """One ``template`` per ``host`` that has ``min_pages`` pages, from all of their ``html``.
+def with_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
+    """Add each page's ``template``, deduced from the ``html`` of all pages of its ``host``.
 
-    A token is frequent if it is on ``min_pages`` pages and on ``min_share`` of its host's. The
-    share bounds a template by the size of a few pages, whatever the size of the host.
+    A token is frequent if it is on ``min_pages`` pages, however many others the host has. Frequent
+    text is a stock phrase, rather than part of a copied article, if it is on ``min_share`` of the
+    pages that have its element. The template is null for an empty host or one with too few pages.
     """
 
     def deduce(tokens: pa.Table) -> pa.Table:
         rows = tokens.to_pylist()
         template = json.dumps([_valid_classes(rows), list(_slots(rows).items())])
-        return pa.table({"host": [rows[0]["host"]], "template": [template]})
+        return tokens.select(["host", "layout"])[:1].append_column("template", [[template]])
 
     ship_library(pages.sparkSession)
     weight = F.pmod(F.xxhash64("html"), F.lit(_VECTOR_MODULUS)).alias("weight")
-    counted = pages.select("host", weight, "html").mapInArrow(
-        _count_tokens, from_arrow_schema(_TOKEN_COUNTS)
+    hosted = pages.where("host != ''").select("host", weight, "html")
+    counted = materialize(hosted.mapInArrow(_read_pages, from_arrow_schema(_COUNTS_AND_LAYOUTS)))
+    tokens = _template_tokens(counted.where("token IS NOT NULL"), min_pages, min_share)
+    placed = counted.where("layout IS NOT NULL")
+    elements = placed.select("host", "layout", F.explode("elements").alias("element"))
+    shown = lookup(elements.distinct(), tokens, ["host", "element"])
+    templates = shown.groupBy("host", "layout").applyInArrow(
+        deduce, "host string, layout long, template string"
     )
+    # Reading a page again for its layout spares the shuffle of all html that a join would need.
+    schema = pages.withColumn("layout", F.lit(None).cast("long")).schema
+    laid_out = pages.mapInArrow(_add_layouts, schema)
+    matched = lookup(laid_out, materialize(templates), ["host", "layout"], "left", skew_from=placed)
+    return matched.select(*pages.columns, "template")
+
+
+def _template_tokens(counted: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Per frequent ``element``: its own token with its ``stock``, and the texts that it always has.
+
+    No other text can share a vector with the element or one around it. So the tokens of a layout's
+    elements are all on each of its pages, which bounds a template by the size of one page.
+    """
     vector = F.sum(F.col("vector").cast("decimal(28)")) % _VECTOR_MODULUS
     tokens = materialize(
         counted.groupBy("host", "token", "parent", "is_text")
         .agg(*(F.sum(name).alias(name) for name in _TOTALS), vector.cast("long").alias("vector"))
         .where(F.col("pages") >= min_pages)
+        .withColumn("element", F.when(F.col("is_text"), F.col("parent")).otherwise(F.col("token")))
     )
-    hosts = tokens.where(F.col("parent").isNull()).select("host", F.col("pages").alias("of_host"))
-    frequent = lookup(tokens, hosts, "host").where(F.col("pages") >= min_share * F.col("of_host"))
-    templates = frequent.groupBy("host").applyInArrow(deduce, "host string, template string")
-    return materialize(templates)
+    key, elements = ["host", "element"], tokens.where("NOT is_text")
+    holders = elements.select(*key, F.col("pages").alias("of_element"))
+    texts = lookup(tokens.where("is_text"), holders, key)
+    phrases = texts.where(F.col("pages") >= min_share * F.col("of_element"))
+    stock = phrases.groupBy(*key).agg(F.sum(F.col("chars") - F.col("link_chars")).alias("stock"))
+    constant = texts.where("pages = of_element").drop("of_element")
+    both = elements.join(stock, key, "left").unionByName(constant, allowMissingColumns=True)
+    return materialize(both.fillna({"stock": 0}))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total each token over some pages at a time. A page adds its weight times its count."""
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each page's layout, and total each token over some pages at a time.
+
+    A page adds its weight times its count to the token's vector.
+    """
     for batch in batches:
         for start in range(0, len(batch), PAGES_AT_ONCE):
-            totals = defaultdict(list)
+            rows, totals = [], defaultdict(list)
             for page in batch.slice(start, PAGES_AT_ONCE).to_pylist():
-                for key, (count, *sums) in _page_tokens(read_outline(page["html"])).items():
+                outline = read_outline(page["html"])
+                layout, elements = _layout(outline)
+                rows.append({"host": page["host"], "layout": layout, "elements": elements})
+                for key, (count, *sums) in _page_tokens(outline).items():
                     totals[page["host"], *key].append((1, count, *sums, count * page["weight"]))
-            rows = []
             for key, parts in totals.items():
                 *sums, vector = map(sum, zip(*parts))
-                rows.append((*key, *sums, vector % _VECTOR_MODULUS))
-            yield pa.record_batch(list(zip(*rows)), schema=_TOKEN_COUNTS)
+                rows.append(dict(zip(_TOKEN_COUNTS, (*key, *sums, vector % _VECTOR_MODULUS))))
+            yield pa.RecordBatch.from_pylist(rows, _COUNTS_AND_LAYOUTS)
+
+
+def _add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            some = batch.slice(start, PAGES_AT_ONCE)
+            layouts = [_layout(read_outline(markup))[0] for markup in some["html"].to_pylist()]
+            yield some.append_column("layout", pa.array(layouts, pa.int64()))
+
+
+def _layout(outline: Outline) -> tuple[int, list[int]]:
+    """The fingerprint of a page's set of elements, and their tokens."""
+    elements = sorted({element.token for element in outline.elements})
+    return xxhash.xxh3_64_intdigest(str(elements).encode()) >> 1, elements
 
 
 def _page_tokens(outline: Outline) -> dict[tuple, list[int]]:
@@ -162,16 +209,12 @@ def _valid_classes(tokens: list[dict]) -> list[list[int]]:
 
 def _slots(tokens: list[dict]) -> dict[int, Slot]:
     """Divide each element's characters into links, stock phrases that recur, and prose."""
-    stock = Counter()
-    for token in tokens:
-        if token["is_text"]:
-            stock[token["parent"]] += token["chars"] - token["link_chars"]
     return {
         token["token"]: Slot(
             occurrences=token["occurrences"],
-            prose=token["chars"] - token["link_chars"] - stock[token["token"]],
+            prose=token["chars"] - token["link_chars"] - token["stock"],
             links=token["link_chars"],
-            stock=stock[token["token"]],
+            stock=token["stock"],
         )
         for token in tokens
         if not token["is_text"]

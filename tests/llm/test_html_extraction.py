@@ -8,9 +8,9 @@ import pytest
 
 from tallyhall.llm import queries
 from tallyhall.llm.html_extraction import extract_main_text, main_text
-from tallyhall.llm.html_templates import Template
+from tallyhall.llm.html_templates import Template, with_templates
 from tests.llm.corpus import prose, table_rows
-from tests.support import bag, frame
+from tests.support import bag, column, frame
 
 PAGES = "page_id long, url string, html string, template string"
 
@@ -89,6 +89,29 @@ def test_templates_recover_the_articles_of_every_layout(spark, either_plan):
     assert [(host, at) for at, (host, _, article) in enumerate(made) if texts[at] != article] == []
 
 
+def test_rare_layouts_of_a_large_host_keep_their_templates(spark, either_plan):
+    sizes = dict.fromkeys(LAYOUTS, 15) | {"semantic": 800}
+    made = [(layout, *made_up_page(layout, n)) for layout in sizes for n in range(sizes[layout])]
+    rows = [(at, f"http://large.test/{at}", page, "") for at, (_, page, _) in enumerate(made)]
+    extracted = extract_main_text(frame(spark, PAGES, rows).repartition(4))
+    texts = dict(bag(extracted, "page_id", "text"))
+    assert [(kind, at) for at, (kind, _, article) in enumerate(made) if texts[at] != article] == []
+
+
+def test_a_template_holds_only_the_elements_of_its_layout(spark):
+    rows = [("large.test", f'<div class="k{n // 3}"><p>{prose(n, 9)}') for n in range(600)]
+    pages = with_templates(frame(spark, "host string, html string", rows))
+    assert [len(Template.parse(text).slots) for text in column(pages, "template")] == [3] * 600
+
+
+def test_a_page_like_no_other_of_its_host_is_read_as_if_alone(spark):
+    article = prose("alone", 80)
+    markups = [f'<div class="z"><p>{article}</div><div class="z">Buy now</div>']
+    markups += [made_up_page("semantic", number)[0] for number in range(5)]
+    rows = [(at, f"http://a.test/{at}", markup, "") for at, markup in enumerate(markups)]
+    assert bag(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text")[0] == (0, article)
+
+
 def test_the_obscure_layout_cannot_be_read_without_its_template():
     markup, article = made_up_page("obscure", 3)
     assert main_text(markup, Template()) != article
