@@ -35,12 +35,19 @@ PATTERNS = {
 }
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
-# A candidate is a run of twelve or more key characters that is not just a word.
-_CANDIDATE = re.compile(
-    r"(?<![\w+/.-])(?=[\w+/.-]{12})(?!(?:[A-Z]?[a-z]++|[A-Z]++)\.*+(?![\w+/-]))"
-    r"[\w+/.-]{11,}[\w+/-]={0,2}",
+# A candidate is a run of eight or more key characters that is not just a word.
+_KEY_RUN = re.compile(
+    r"(?<![\w+/.-])(?=[\w+/.-]{8})(?!(?:[A-Z]?[a-z]++|[A-Z]++)\.*+(?![\w+/-]))"
+    r"[\w+/.-]{7,}[\w+/-]={0,2}",
     re.ASCII,
 )
+# So is a whole value of that length, whatever its characters: assigned and quoted, assigned up to
+# the next white space, or quoted and without white space.
+_ASSIGNED = re.compile(
+    r"""[:=](?!//)[\x20\t]*+(?:"((?:[^"\\\n]|\\.){8,}+)"|'((?:[^'\\\n]|\\.){8,}+)'"""
+    r"""|([^\s"']{7,}[^\s"',;.]))"""
+)
+_QUOTED = re.compile(r""""([^\s"]{8,}+)(?=")|'([^\s']{8,}+)(?=')""")
 # Numbers, addresses, dates and names made of words, which are labelled as no secrets.
 _HARMLESS = r"^([0-9+/.-]+|/*(?:(?:[A-Z]?[a-z]{1,24}[0-9]?|[0-9]{1,4})(?:[_./-]+|\z)){2,8})\z"
 
@@ -96,14 +103,15 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple]:
-    """Each candidate with its context, and whether one of the spans covers it."""
+    """Each candidate with its context and whether a span covers it, a whole before its parts."""
     waiting, covered_to = sorted((span[1:] for span in spans), reverse=True), 0
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
+    matches = (match for shape in (_KEY_RUN, _ASSIGNED, _QUOTED) for match in shape.finditer(text))
+    places = {match.span(match.lastindex or 0) for match in matches}
+    for start, end in sorted(places, key=lambda place: (place[0], -place[1])):
         while waiting and waiting[-1][0] <= start:
             covered_to = max(covered_to, waiting.pop()[1])
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-        yield start, before, match.group(), after, end <= covered_to
+        yield start, before, text[start:end], after, end <= covered_to
 
 
 def _with_learned_spans(batch: pa.RecordBatch, model: SecretModel) -> pa.RecordBatch:
@@ -115,9 +123,11 @@ def _with_learned_spans(batch: pa.RecordBatch, model: SecretModel) -> pa.RecordB
     ]
     verdicts = iter(model.probabilities(findings) >= model.threshold)
     for row in rows:
+        learned_to = 0
         for candidate, is_secret in zip(row["candidates"], verdicts):
-            if is_secret and not candidate["is_proven"]:
-                end = candidate["start"] + len(candidate["value"])
+            end = candidate["start"] + len(candidate["value"])
+            if is_secret and not candidate["is_proven"] and end > learned_to:
+                learned_to = end
                 row["spans"].append({"kind": LEARNED, "start": candidate["start"], "end": end})
         row["spans"].sort(key=lambda span: span["start"])
     return pa.RecordBatch.from_pylist(rows, _RESULT)

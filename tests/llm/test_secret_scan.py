@@ -94,6 +94,31 @@ def test_the_network_finds_unknown_keys_and_spares_look_alikes(spark, model):
     assert found <= set(keys)
 
 
+def test_short_and_punctuated_passwords_are_found_whole(spark, model):
+    # These passwords are made up for this test.
+    secrets = [
+        ("pwd: {}", "x9Kq2mZ7aB"),
+        ("pwd={}", "r4Tz8Wq1"),
+        ('password = "{}"', "P@ssw0rd!2024"),
+        ("secret: '{}'", "k7#Vq$2x!Lm9"),
+        ('"pass": "{}"', "Zx81kQp0Lm3vB7!aR5tY9uW2cN4"),
+    ]
+    harmless = [
+        ('title = "{}"', "Read the report!"),
+        ("time: {}", "12:30:45"),
+        ("contact: {}", "help@example.org"),
+        ("result = {}", "load(config)"),
+        ("see {}", "setup.py"),
+    ]
+    lines = [form.format(value) for form, value in secrets + harmless]
+    rows = [(n, f"{prose(n, 9)} {line} {prose(-n, 9)}") for n, line in enumerate(lines)]
+    found = [
+        [rows[doc_id][1][span.start : span.end] for span in spans]
+        for doc_id, spans in sorted(rows_of(scan_secrets(documents(spark, rows), model)))
+    ]
+    assert found == [[value] for _, value in secrets] + [[]] * len(harmless)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_rows_without_secrets_have_no_spans(spark, rows):
     docs = documents(spark, rows)
