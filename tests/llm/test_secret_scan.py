@@ -61,7 +61,7 @@ def test_the_cut_off_drops_until_the_wanted_recall_is_reached(spark):
 
 def test_pattern_matches_worked_by_hand(spark, model):
     cases = {
-        "😀 Api_Key' : \"" + "ab12" * 8: [("assign", 14, 46), ("hex", 14, 46)],
+        "😀 Api_Key' : \"" + "ab12" * 8: [("assign", 2, 46), ("hex", 14, 46)],
         "passwd=1234567 token:secret:abcdefgh": [],
         "ſecret=abcdefgh to\u212aen=abcdefgh password\n=abcdefgh": [],
         "AKIA" + "A1" * 6 + " AKIA" + "B" * 11 + " " + "f" * 31: [("access", 0, 16)],
@@ -71,6 +71,23 @@ def test_pattern_matches_worked_by_hand(spark, model):
         assert [tuple(span) for span in scanned[doc_id] if span.kind != "learned"] == expected
 
 
+def test_an_assignment_is_spanned_from_its_name_but_measured_by_its_value(spark, model):
+    # These credentials are made up for this test.
+    cases = {
+        "password = '1234567'": [],
+        "password = '12345678'": [("assign", 0, 20)],
+        "é db_passwd:abcdefgh;APIKEY=abcdefgh": [("assign", 5, 20), ("assign", 21, 36)],
+        "f" * 32 + " secret=AKIA" + "B" * 12: [
+            ("hex", 0, 32),
+            ("assign", 33, 56),
+            ("access", 40, 56),
+        ],
+    }
+    scanned = dict(rows_of(scan_secrets(documents(spark, list(enumerate(cases))), model)))
+    for doc_id, expected in enumerate(cases.values()):
+        assert [tuple(span) for span in scanned[doc_id] if span.kind != "learned"] == expected
+
+
 def test_the_network_finds_unknown_keys_and_spares_look_alikes(spark, model):
     dice = random.Random(1)
     keys = [
@@ -129,7 +146,7 @@ def test_rows_without_secrets_have_no_spans(spark, rows):
 def test_sample_documents_get_their_planted_spans_and_no_others(spark, large_data):
     expected = []
     for doc_id, text in table_rows(spark, large_data, "documents", "doc_id", "text"):
-        assigned = [(*m.span(1), "assign") for m in re.finditer(r'(?i)token = "(\w{8,})', text)]
+        assigned = [(*m.span(), "assign") for m in re.finditer(r'(?i)token = "(\w{8,})', text)]
         hexadecimal = [(*m.span(), "hex") for m in re.finditer("[0-9a-f]{32,}", text)]
         spans = ",".join(f"{kind}:{a}:{b}" for a, b, kind in sorted(assigned + hexadecimal))
         digest = hashlib.sha256(spans.encode()).hexdigest()
