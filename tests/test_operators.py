@@ -27,7 +27,7 @@ from tallyhall.operators.ordered import (
 )
 from tallyhall.operators.pairs import shared_baskets
 from tallyhall.operators.sketches import frequent_values, percentiles
-from tests.support import bag, column, frame, plan_of, rows_of
+from tests.support import bag, column, frame, plan_of, rows_of, settings
 
 
 def skewed_rows(count=600):
@@ -86,6 +86,39 @@ def test_running_aggregates_carry_across_slices(skewed, either_plan, span, own_r
     assert bag(running.result(), "position", "total", "least", "most") == expected
 
 
+@pytest.mark.parametrize("partitions", ["1", "2"])
+def test_a_running_total_takes_more_tasks_rather_than_larger_ones(spark, partitions):
+    rows = spark.range(1_200_000).withColumns({"key": F.lit(5), "step": F.lit(1)})
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        running = OrderedRows.sort(rows, "key", "id").with_running(["key"], total=(F.sum, "step"))
+        per_task = running.result().groupBy(F.spark_partition_id())
+        is_wrong = ~F.col("total").eqNullSafe(F.col("id") + 1)
+        _, sizes, wrong = zip(*rows_of(per_task.agg(F.count("*"), F.count_if(is_wrong))))
+    assert sum(sizes) == 1_200_000 and not any(wrong)
+    assert max(sizes) <= 500_000
+
+
+@pytest.mark.parametrize("slice_rows", [7, 599, 600])
+def test_chained_aggregates_carry_across_cut_slices(skewed, either_plan, monkeypatch, slice_rows):
+    monkeypatch.setattr("tallyhall.operators.ordered.MAX_SLICE_ROWS", slice_rows)
+    chained = (
+        OrderedRows.sort(skewed, "key", "position")
+        .with_row_number("early")
+        .with_running(["key"], Frame.BEFORE, total=(F.sum, "value"))
+        .with_running(["key"], most=(F.max, "total"))
+        .with_row_number("late")
+    )
+    in_order = sorted(skewed_rows(), key=lambda row: (row[0] is not None, row[0], row[1]))
+    totals, most, expected = {}, {}, []
+    for number, (key, position, value) in enumerate(in_order, start=1):
+        if key in totals:
+            most[key] = max(most.get(key, totals[key]), totals[key])
+        expected.append((number, number, position, totals.get(key), most.get(key)))
+        if value is not None:
+            totals[key] = totals.get(key, 0) + value
+    assert bag(chained.result(), "early", "late", "position", "total", "most") == expected
+
+
 def test_numbers_follow_the_order_without_gaps(skewed, either_plan):
     numbered = number_rows(skewed, [F.desc("position")], "number", start=100, step=-3)
     assert bag(numbered, "position", "number") == [(p, 100 - 3 * (599 - p)) for p in range(600)]
